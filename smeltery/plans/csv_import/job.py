@@ -1,0 +1,235 @@
+"""One table per file name, with the columns of the first header that came under that name.
+
+Both loaders take rows of ``file_id`` (unique, in order of arrival), ``file_name`` and
+``file_text``, as :func:`smeltery.sources.csv_text.read_csv_folder` gives them. Records load by
+position. One with another number of fields than its table is bad, and an empty field is null.
+Every row records its file, so a load that is repeated adds only what is missing.
+"""
+
+from __future__ import annotations
+
+import logging
+from collections.abc import Collection
+from dataclasses import dataclass
+from functools import reduce
+from itertools import chain, count
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from smeltery.errors import FAILED, SPARK_FAILURES, SUCCESS, RejectedInput, describe
+from smeltery.functions.text import quote_name
+from smeltery.operators.columns import with_column_once
+from smeltery.session import map_concurrently, stage
+from smeltery.sources import csv_text
+from smeltery.sources.datasets import literal_table
+from smeltery.sources.jdbc import CONNECTIONS, Database, TableName
+from smeltery.storage.tables import Table
+from smeltery.storage.warehouse import Schema, plain_name
+
+log = logging.getLogger(__name__)
+
+MAX_BAD_RECORDS = 10
+
+_DIRECTORY = "imported_tables"
+_INSERT_ATTEMPTS = 3
+
+
+def header_names(files: DataFrame) -> DataFrame:
+    """One row per file and header field, with its raw name and its safe, unique column name."""
+    headers = files.select("file_id", csv_text.header(F.col("file_text")).alias("header"))
+    raw = with_column_once(headers, "raw_name", csv_text.fields(F.col("header")))
+    named = with_column_once(raw, "column_name", csv_text.column_names(F.col("raw_name")))
+    columns = named.select("file_id", F.posexplode(F.arrays_zip("raw_name", "column_name")))
+    return columns.select("file_id", (F.col("pos") + 1).alias("column_no"), "col.*")
+
+
+def load_tables(files: DataFrame, schema: Schema) -> dict[str, Table]:
+    """Load the files into lake tables, and return those by the name that their files give them.
+
+    Catalog names are plain and ignore case, so the table ``imported_tables`` records which one
+    stands for which file name. A table that fails stops no other; ending with none is an error.
+    """
+    headers = _table_headers(files)
+    tables = _lake_tables(schema, headers)
+
+    def load(name: str) -> bool:
+        table, incoming = tables[name], files.filter(_table_name() == name)
+        try:
+            if table.exists():
+                stored = table.read()
+                columns = stored.columns
+                loaded = stored.select(F.col(quote_name(columns[-1])).alias("file_id")).distinct()
+                incoming = incoming.join(loaded, "file_id", "anti")
+            else:
+                columns = [*headers[name], _free_name("_file_id", headers[name])]
+            records = incoming.select("file_id", F.explode(_data_records()).alias("record"))
+            rows = _as_columns(records, len(columns) - 1, "file_id").toDF(*columns)
+            if not table.create(rows.schema, f"Imported from CSV files named {name}", seed=rows):
+                table.insert(rows)
+            return True
+        except SPARK_FAILURES as failure:
+            log.error("cannot load the files named %s: %s", name, describe(failure))
+            return False
+
+    succeeded = map_concurrently(schema.spark, load, tables)
+    if not any(succeeded):
+        raise RejectedInput("no table could be created from the files")
+    return {name: tables[name] for name, ok in zip(tables, succeeded, strict=True) if ok}
+
+
+def loaded_records(tables: dict[str, Table]) -> DataFrame:
+    """The rows of all imported tables as ``table_name``, ``file_id`` and a list of ``cells``."""
+
+    def as_cells(name: str) -> DataFrame:
+        rows = tables[name].read()
+        *cells, file_id = (F.col(quote_name(column)) for column in rows.columns)
+        listed = rows.select(F.lit(name), file_id, F.array(*cells))
+        return listed.toDF("table_name", "file_id", "cells")
+
+    return reduce(DataFrame.union, map(as_cells, tables))
+
+
+@dataclass(frozen=True)
+class DatabaseLoad:
+    """What a bulk load did: one row per file, and the final ``row_count`` of each table."""
+
+    files: DataFrame
+    tables: DataFrame
+
+
+def load_database(
+    files: DataFrame, database: Database, schema: str, max_bad: int = MAX_BAD_RECORDS
+) -> DatabaseLoad:
+    """Bulk load the files into tables of a database schema, creating those that are missing.
+
+    A file without a header or with more than ``max_bad`` bad records fails and loads nothing.
+    ``loaded_rows`` is counted in the database afterwards.
+    """
+    spark, headers, existing = database.spark, _table_headers(files), set(database.base_tables())
+    layouts = {
+        name: database.read(TableName(schema, name)).columns
+        if TableName(schema, name) in existing
+        else [*header, _free_name("_file_id", header), _free_name("_record_no", header)]
+        for name, header in headers.items()
+    }
+    widths = [(name, len(columns) - 2) for name, columns in layouts.items()]
+    checked = stage(_check_files(files, widths, max_bad), "checked_files")
+    file_id_type = files.schema["file_id"].dataType
+
+    def load(name: str) -> DataFrame | None:
+        table, columns = TableName(schema, name), layouts[name]
+        accepted = checked.filter(F.col("accepted") & (F.col("table_name") == name))
+        records = accepted.select("file_id", F.posexplode("good").alias("record_no", "record"))
+        rows = _as_columns(records, len(columns) - 2, "file_id", "record_no").toDF(*columns)
+        try:
+            if table not in existing:
+                database.create_table(table, rows.schema, key=columns[-2:])
+            _insert_missing(database, table, rows, columns[-2:], is_empty=table not in existing)
+        except SPARK_FAILURES as failure:
+            log.error("cannot load %s: %s", table, describe(failure))
+            return None
+        counts = database.count_by(table, columns[-2])
+        return counts.select(F.lit(name), F.col("value").cast(file_id_type), "rows")
+
+    none = literal_table(
+        spark, [], f"table_name STRING, file_id {file_id_type.simpleString()}, loaded_rows BIGINT"
+    )
+    counted = (counts for counts in map_concurrently(spark, load, layouts) if counts is not None)
+    loaded = stage(reduce(DataFrame.union, counted, none), "loaded_rows")
+    complete = F.col("accepted") & (F.col("loaded_rows") == F.col("good_rows"))
+    outcomes = (
+        checked.join(loaded, ["file_id", "table_name"], "left")
+        .fillna(0, "loaded_rows")
+        .withColumn("status", F.when(complete, SUCCESS).otherwise(FAILED))
+        .select("file_id", "table_name", "good_rows", "bad_rows", "status", "loaded_rows")
+    )
+    names = literal_table(spark, [(name,) for name in layouts], "table_name STRING")
+    sizes = loaded.groupBy("table_name").agg(F.sum("loaded_rows").alias("row_count"))
+    return DatabaseLoad(outcomes, names.join(sizes, "table_name", "left").fillna(0))
+
+
+def _insert_missing(
+    database: Database, table: TableName, rows: DataFrame, key: list[str], is_empty: bool
+) -> None:
+    """Insert the rows whose key the table lacks.
+
+    Each task commits by itself. If one is lost just after its commit, the primary key refuses its
+    repeat, and the next attempt sends only what is still missing.
+    """
+    quoted_key = list(map(quote_name, key))
+    for attempt in range(1, _INSERT_ATTEMPTS + 1):
+        missing = rows
+        if attempt > 1 or not is_empty:
+            missing = rows.join(database.read_by_key(table, key[-1]).select(quoted_key), key, "anti")
+        try:
+            database.append(missing.repartition(CONNECTIONS, *quoted_key), table)
+            return
+        except SPARK_FAILURES:
+            if attempt == _INSERT_ATTEMPTS:
+                raise
+
+
+def _check_files(files: DataFrame, widths: list[tuple[str, int]], max_bad: int) -> DataFrame:
+    """Each file with its ``good`` records, its counts, and whether it is ``accepted``."""
+    tables = literal_table(files.sparkSession, widths, "table_name STRING, width INT")
+    split = files.select(
+        "file_id",
+        _table_name().alias("table_name"),
+        csv_text.header(F.col("file_text")).isNotNull().alias("has_header"),
+        F.coalesce(_data_records(), F.array()).alias("records"),
+    )
+    good = F.filter("records", lambda record: F.size(csv_text.fields(record)) == F.col("width"))
+    return (
+        split.join(tables, "table_name", "left")
+        .withColumn("good", good)
+        .withColumn("good_rows", F.size("good").cast("bigint"))
+        .withColumn("bad_rows", F.size("records") - F.col("good_rows"))
+        .withColumn("accepted", F.col("has_header") & (F.col("bad_rows") <= max_bad))
+        .select("file_id", "table_name", "good", "good_rows", "bad_rows", "accepted")
+    )
+
+
+def _table_name() -> Column:
+    return F.regexp_replace("file_name", r"\.[^.]*\z", "")
+
+
+def _data_records() -> Column:
+    return F.filter(csv_text.records(F.col("file_text")), lambda _, index: index > 0)
+
+
+def _as_columns(records: DataFrame, width: int, *lineage: str) -> DataFrame:
+    """The records that have ``width`` fields, as that many columns followed by ``lineage``."""
+    split = with_column_once(records, "cells", csv_text.fields(F.col("record")))
+    cells = (F.nullif(F.col("cells")[position], F.lit("")) for position in range(width))
+    return split.filter(F.size("cells") == width).select(*cells, *lineage)
+
+
+def _table_headers(files: DataFrame) -> dict[str, list[str]]:
+    """The column names of each table. This is one row per table, however many files there are."""
+    headers = with_column_once(files, "header", csv_text.header(F.col("file_text")))
+    first = (
+        headers.filter("header IS NOT NULL")
+        .groupBy(_table_name().alias("table_name"))
+        .agg(csv_text.column_names(csv_text.fields(F.min_by("header", "file_id"))))
+    )
+    return dict(sorted(first.collect()))
+
+
+def _lake_tables(schema: Schema, names: Collection[str]) -> dict[str, Table]:
+    directory = schema.table(_DIRECTORY)
+    known = dict(directory.read().collect()) if directory.exists() else {}
+    new_names = [name for name in names if name not in known]
+    for name in new_names:
+        known[name] = _free_name(plain_name(name), [_DIRECTORY, *known.values()])
+    if new_names:
+        pairs = [(name, known[name]) for name in new_names]
+        entries = literal_table(schema.spark, pairs, "file_stem STRING, catalog_name STRING")
+        directory.append(entries.coalesce(1))
+    return {name: schema.table(known[name]) for name in names}
+
+
+def _free_name(name: str, taken: Collection[str]) -> str:
+    used = {other.lower() for other in taken}
+    candidates = chain([name], (f"{name}_{number}" for number in count(1)))
+    return next(candidate for candidate in candidates if candidate not in used)
