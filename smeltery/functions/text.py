@@ -35,8 +35,11 @@ def fill_template(template: str, **values: Column) -> Column:
 def plain_number(number: Column) -> Column:
     """A double in its shortest decimal form, with at least one decimal place and no exponent."""
     text = number.cast("string")
-    digits = F.regexp_replace(F.substring_index(text, "E", 1), r"\.0$|[-.]", "")
-    whole_digits = F.substring_index(text, "E", -1).try_cast("int") + 1
+    # Before version 19, Java prints some large numbers with more digits than they need.
+    attempts = [F.format_string(f"%.{places}E", number) for places in (14, 15)]
+    scientific = F.coalesce(*(F.when(a.try_cast("double") == number, a) for a in attempts), text)
+    digits = F.regexp_replace(scientific, r"0*E.*|[-.]", "")
+    whole_digits = F.substring_index(scientific, "E", -1).try_cast("int") + 1
     zero = F.lit("0")
     spelled_out = (
         F.when(whole_digits <= 0, F.concat(F.lit("0."), F.repeat(zero, -whole_digits), digits))

@@ -70,10 +70,10 @@ class Table:
         comment: str | None = None,
         properties: Mapping[str, str] | None = None,
         options: Mapping[str, str] | None = None,
-    ) -> None:
-        """Make the table known to the catalog, if it is not yet."""
+    ) -> bool:
+        """Make the table known to the catalog if it is not yet; say whether that happened."""
         if self._registered():
-            return
+            return False
         location = self.location
         filesystem.make_folder(self.spark, location)
         clauses = [f"USING {self.format}", f"LOCATION {sql_text(location)}"]
@@ -86,6 +86,7 @@ class Table:
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} ({_column_list(schema)}) {' '.join(clauses)}"
         )
+        return True
 
     def unregister(self) -> None:
         """Take the name out of the catalog. The files stay."""
@@ -109,14 +110,18 @@ class Table:
         self.register(schema, comment, properties)
         return absent
 
+    def widen(self, schema: StructType) -> None:
+        """Add the columns of ``schema`` that the table lacks; its rows read them as null."""
+        known = {name.lower() for name in self.read().columns}
+        if added := [field for field in schema if field.name.lower() not in known]:
+            columns = _column_list(StructType(added))
+            self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({columns})")
+
     def append(self, df: DataFrame) -> None:
         """Append rows by column name, creating the table or adding columns to it as needed."""
         if not self.exists():
             self.create(df.schema)
-        known = {name.lower() for name in self.read().columns}
-        if added := [field for field in df.schema if field.name.lower() not in known]:
-            columns = _column_list(StructType(added))
-            self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({columns})")
+        self.widen(df.schema)
         self.insert(conform(df, self.read().schema))
 
     def insert(self, df: DataFrame, *, overwrite: bool = False) -> None:

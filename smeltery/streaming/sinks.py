@@ -33,8 +33,9 @@ _MOUNTED_CHECKPOINT = {
 
 
 def append_stream(stream: DataFrame, table: Table, every: str | None = None) -> StreamingQuery:
-    """Append the stream's rows to ``table``, which is created if it is absent."""
-    table.register(stream.schema)
+    """Append the stream's rows to ``table``, which is created or widened to hold them."""
+    if not table.register(stream.schema):
+        table.widen(stream.schema)
     return start(stream.writeStream.format(table.format).option("path", table.path), table, every)
 
 

@@ -3,6 +3,7 @@ import os
 import pytest
 
 from smeltery import Schema, Warehouse, build_session
+from tests.awkward_data import write_awkward_data
 
 
 @pytest.fixture(scope="session")
@@ -26,6 +27,16 @@ def data_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(data_dir, tmp_path_factory):
+    return write_awkward_data(tmp_path_factory.mktemp("awkward"), like=data_dir)
+
+
+@pytest.fixture(params=["data_dir", "awkward_dir"])
+def either_dir(request):
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def warehouse(spark):
     return Warehouse.scratch(spark, "test")
