@@ -8,7 +8,7 @@ from string import Formatter
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-WORD = r"[\p{L}\p{Nd}]+"
+WORD = r"\p{javaLetterOrDigit}++"
 
 
 def quote_name(name: str) -> str:

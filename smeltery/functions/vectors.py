@@ -20,7 +20,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 SCORE_PLACES = 9
 SLOTS_PER_WORD = 4
 
-_SCORES_AT_A_TIME = 2_000_000
+_SCORES_AT_A_TIME = 1_000_000
+_WORDS_AT_A_TIME = 512
 
 
 def unit_rows(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -33,7 +34,7 @@ def list_rows(matrix: np.ndarray, missing: np.ndarray | None = None) -> pa.ListA
     """The rows of a matrix as a list column, with a null at each position that is ``missing``."""
     missing = np.zeros(len(matrix), bool) if missing is None else missing
     offsets = np.concatenate([[0], np.cumsum(~missing)]) * matrix.shape[1]
-    return pa.ListArray.from_arrays(offsets.astype(np.int32), matrix.ravel(), mask=pa.array(missing))
+    return pa.ListArray.from_arrays(offsets, matrix.ravel(), mask=pa.array(missing))
 
 
 def embed_words(
@@ -90,43 +91,79 @@ def nearest_cells(vectors: pa.Array, leaders: np.ndarray, count: int) -> np.ndar
     return np.concatenate(blocks).astype(np.int32)
 
 
-def best_pairs(
+def best_vector_pairs(
     queries: pa.Table, entries: pa.Table, equal: Sequence[str], above: Sequence[str]
 ) -> Iterator[pa.RecordBatch]:
-    """Each query's ``k`` best entries that pass its filters, as query_id, k, id and score.
-
-    Scores that agree to ``SCORE_PLACES`` places are tied, and the lower id wins.
-    """
-    if not queries.num_rows or not entries.num_rows:
-        return
+    """Each query's best entries by the cosine of their ``embedding``, among those that pass."""
     entries = entries.sort_by("id")
     stored = unit_rows(entries["embedding"])
-    step = max(1, _SCORES_AT_A_TIME // len(stored))
-    for start in range(0, queries.num_rows, step):
-        block = queries.slice(start, step)
+    for block in _blocks(queries, entries):
         asked = unit_rows(block["embedding"])
-        scores = np.round(asked @ stored.T, SCORE_PLACES)
-        for failing in _failed_filters(block, entries, equal, above):
-            scores[failing] = -np.inf
+        scores = _without_failures(asked @ stored.T, block, entries, equal, above)
         rows, columns = _top_columns(scores, pc.max(block["k"]).as_py())
         # Unlike a matrix product, this gives equal vectors the same score to the last bit.
         exact = (asked[rows] * stored[columns]).sum(axis=1)
-        pairs = block.select(["query_id", "k"]).take(rows)
-        pairs = pairs.append_column("id", entries["id"].take(columns))
-        yield from pairs.append_column("score", pa.array(exact)).to_batches()
+        yield from _pairs(block, rows, entries["id"].take(columns), exact)
 
 
-def _failed_filters(
+def best_word_pairs(
     queries: pa.Table, entries: pa.Table, equal: Sequence[str], above: Sequence[str]
-) -> Iterator[np.ndarray]:
+) -> Iterator[pa.RecordBatch]:
+    """Each query's best ids by the cosine of their ``words``, among those that pass and share one."""
+    entries = entries.sort_by("id")
+    ids = pc.dictionary_encode(entries["id"].combine_chunks())
+    first_of_id = np.flatnonzero(np.diff(ids.indices, prepend=-1))
+    for block in _blocks(queries, entries):
+        vocabulary = pc.unique(pc.list_flatten(block["words"]))
+        dots = np.zeros((block.num_rows, entries.num_rows))
+        for start in range(0, len(vocabulary), _WORDS_AT_A_TIME):
+            some = vocabulary.slice(start, _WORDS_AT_A_TIME)
+            dots += _word_counts(block["words"], some) @ _word_counts(entries["words"], some).T
+        norms = np.sqrt(_numbers(block["squared_norm"]).T * _numbers(entries["squared_norm"]))
+        scores = np.divide(dots, norms, out=np.full_like(dots, -np.inf), where=dots > 0)
+        scores = _without_failures(scores, block, entries, equal, above)
+        best_of_id = np.maximum.reduceat(scores, first_of_id, axis=1)
+        rows, columns = _top_columns(best_of_id, pc.max(block["k"]).as_py())
+        yield from _pairs(block, rows, ids.dictionary.take(columns), best_of_id[rows, columns])
+
+
+def _blocks(queries: pa.Table, entries: pa.Table) -> Iterator[pa.Table]:
+    step = max(1, _SCORES_AT_A_TIME // entries.num_rows)
+    return (queries.slice(start, step) for start in range(0, queries.num_rows, step))
+
+
+def _word_counts(word_lists: pa.ChunkedArray, vocabulary: pa.Array) -> np.ndarray:
+    """How often each text has each word of ``vocabulary``."""
+    texts, size = len(word_lists), len(vocabulary)
+    positions = np.asarray(pc.index_in(pc.list_flatten(word_lists), vocabulary).fill_null(-1))
+    cells = np.repeat(np.arange(texts) * size, pc.list_value_length(word_lists)) + positions
+    return np.bincount(cells[positions >= 0], minlength=texts * size).reshape(-1, size).astype(float)
+
+
+def _pairs(
+    queries: pa.Table, rows: np.ndarray, ids: pa.Array, scores: np.ndarray
+) -> list[pa.RecordBatch]:
+    askers = queries.select(["query_id", "k"]).take(rows)
+    return askers.append_column("id", ids).append_column("score", pa.array(scores)).to_batches()
+
+
+def _without_failures(
+    scores: np.ndarray,
+    queries: pa.Table,
+    entries: pa.Table,
+    equal: Sequence[str],
+    above: Sequence[str],
+) -> np.ndarray:
+    """Set the score of each entry that fails a query's filters to minus infinity."""
     for name in (*equal, *above):
         wanted, actual = queries[f"filter_{name}"], entries[name]
         if name in equal:
             values = pc.unique(wanted).drop_null()
-            passes = _numbers(pc.index_in(wanted, values)).T == _numbers(pc.index_in(actual, values))
-        else:
-            passes = _numbers(wanted).T < _numbers(actual)
-        yield np.asarray(pc.is_valid(wanted))[:, None] & ~passes
+            wanted, actual = pc.index_in(wanted, values), pc.index_in(actual, values)
+        compare = np.equal if name in equal else np.greater
+        passes = compare(_numbers(actual), _numbers(wanted).T)
+        scores[np.asarray(pc.is_valid(wanted))[:, None] & ~passes] = -np.inf
+    return scores
 
 
 def _numbers(column: pa.ChunkedArray) -> np.ndarray:
@@ -135,7 +172,8 @@ def _numbers(column: pa.ChunkedArray) -> np.ndarray:
 
 
 def _top_columns(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    k = min(k, scores.shape[1])
+    """The positions of each row's k best finite scores. Of tied scores, the first column wins."""
+    scores, k = np.round(scores, SCORE_PLACES), min(k, scores.shape[1])
     floor = np.maximum(np.partition(scores, -k, axis=1)[:, -k, None], np.finfo(float).min)
     rows, columns = np.nonzero(scores >= floor)
     order = np.lexsort((columns, -scores[rows, columns], rows))

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from smeltery.sources.datasets import estimated_bytes
+
 _SHARES_PER_PARTITION = 4
 
 
 def fits_broadcast(df: DataFrame) -> bool:
     """Whether the size of ``df`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+    return estimated_bytes(df) <= limit
 
 
 def hot_keys(df: DataFrame, key: str, shares: int) -> DataFrame:
@@ -49,7 +51,7 @@ def lookup_join(
     hot = hot_keys(facts if traffic is None else traffic, key, partitions * _SHARES_PER_PARTITION)
     ways = F.coalesce("_ways", F.lit(1))
 
-    def salted(side: DataFrame, salt) -> DataFrame:
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
         marked = side.join(F.broadcast(hot), F.col(key).eqNullSafe(F.col("_hot_key")), "left")
         return marked.withColumn("_salt", salt).drop("_hot_key", "_ways")
 

@@ -1,22 +1,30 @@
-"""What word search and vector search share: filters and the ranking of matches.
+"""What word search and vector search share: filters, the scan of an index and the ranking.
 
 A batch of queries has the columns ``query_id``, ``k`` (how many matches it wants), what it searches
-for, and one ``filter_<column>`` per filtered column of the index. A null filter passes everything.
-Matches have the columns ``query_id``, ``match_rank``, ``id`` and ``score``.
+for, and one ``filter_<column>`` per filtered column of the index. A null or absent filter passes
+everything. Matches have the columns ``query_id``, ``match_rank``, ``id`` and ``score``.
 """
 
 from __future__ import annotations
 
 import operator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructField, StructType
 
 from smeltery.functions.vectors import SCORE_PLACES
 from smeltery.operators.ranking import top_per_group
 
+MAX_BROADCAST_QUERIES = 5_000
+
+_MAX_BROADCAST_BYTES = 64 * 1024 * 1024
+
 
 @dataclass(frozen=True)
 class Filters:
@@ -35,6 +43,14 @@ class Filters:
         """The columns of the queries that hold the filters' values."""
         return tuple(f"filter_{name}" for name in self.columns)
 
+    def used_by(self, queries: DataFrame) -> Filters:
+        """Only the filters for which ``queries`` has a column."""
+
+        def used(names: tuple[str, ...]) -> tuple[str, ...]:
+            return tuple(name for name in names if f"filter_{name}" in queries.columns)
+
+        return Filters(used(self.equal), used(self.above))
+
     def condition(self) -> Column:
         """Whether the entry in a row passes the filters of the query in that row."""
         passes = [F.lit(True)]
@@ -48,6 +64,36 @@ class Filters:
 NO_FILTERS = Filters()
 
 
+def small_batch(queries: DataFrame, max_rows: int) -> pa.Table | None:
+    """The queries as a local table, or None if they are too many or too large to broadcast."""
+    batch = queries.limit(max_rows + 1).toArrow()
+    return batch if batch.num_rows <= max_rows and batch.nbytes <= _MAX_BROADCAST_BYTES else None
+
+
+def scan_matches(
+    entries: DataFrame, batch: pa.Table, filters: Filters, best_pairs: Callable
+) -> DataFrame:
+    """Broadcast a :func:`small_batch` and scan the entries once, where they lie.
+
+    ``best_pairs`` is a kernel of :mod:`smeltery.functions.vectors`. Only its winners are shuffled.
+    """
+    shared = entries.sparkSession.sparkContext.broadcast(batch)
+    equal, above = filters.equal, filters.above
+
+    def scan(stored: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in stored:
+            yield from best_pairs(shared.value, pa.table(rows), equal, above)
+
+    scored = entries.mapInArrow(scan, pair_schema(entries.schema, from_arrow_schema(batch.schema)))
+    return rank_matches(scored, max(batch["k"].to_pylist(), default=1))
+
+
+def pair_schema(entries: StructType, queries: StructType) -> StructType:
+    """The schema of what the kernels return."""
+    fields = [queries["query_id"], queries["k"], entries["id"]]
+    return StructType([StructField(f.name, f.dataType) for f in fields]).add("score", "double")
+
+
 def rank_matches(scored: DataFrame, greatest_k: int) -> DataFrame:
     """The ``k`` best rows of each query. Scores equal to nine places go by ascending id."""
     order = [F.col("_rounded").desc(), "id"]

@@ -10,6 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.errors import RejectedInput
+from smeltery.operators.columns import with_column_once
+
+CLASH = "the source has different rows for the key"
 
 
 def one_per_key(
@@ -26,13 +29,16 @@ def one_per_key(
 
 
 def require_unique(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Drop exact copies of a row, and refuse two different rows for one complete key."""
-    distinct = df.distinct()
-    clashes = distinct.filter(_complete(keys)).groupBy(*keys).agg(F.count("*").alias("_rows"))
-    clash = clashes.filter(F.col("_rows") > 1).select(*keys).first()
-    if clash is not None:
-        raise RejectedInput(f"the source has different rows for the key {clash.asDict()}")
-    return distinct
+    """Drop exact copies of a row. Two different rows for one complete key fail the job.
+
+    The check is part of the plan and costs no pass of its own. Its message starts with ``CLASH``.
+    """
+    row = F.struct(*df.columns)
+    groups = df.groupBy(*keys, F.when(~_complete(keys), row))
+    extremes = groups.agg(F.min(row).alias("_least"), F.max(row).alias("_greatest"))
+    clash = F.raise_error(F.concat(F.lit(f"{CLASH} "), F.to_json(F.struct(*keys))))
+    checked = F.when(F.col("_least") == F.col("_greatest"), F.col("_least")).otherwise(clash)
+    return with_column_once(extremes, "_row", checked).select("_row.*")
 
 
 def upsert(

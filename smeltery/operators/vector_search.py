@@ -7,22 +7,27 @@ embeddings must be equally long, finite and not all zero, which :func:`usable` c
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from smeltery.functions import vectors
-from smeltery.operators.matches import NO_FILTERS, Filters, rank_matches
+from smeltery.operators.aggregate import summarize
+from smeltery.operators.matches import (
+    MAX_BROADCAST_QUERIES,
+    NO_FILTERS,
+    Filters,
+    pair_schema,
+    rank_matches,
+    scan_matches,
+    small_batch,
+)
 from smeltery.operators.ranking import top_per_group
 from smeltery.session import stage
 
-MAX_BROADCAST_QUERIES = 10_000
 TILE_ROWS = 8_192
 
 _MIN_CELL_ROWS = 128
@@ -49,23 +54,17 @@ def search_exact(
     Up to ``max_broadcast`` queries are broadcast, and the entries are scanned once where they lie.
     Beyond that, both sides are cut into tiles and shuffled.
     """
+    filters = filters.used_by(queries)
     entries = entries.select("id", "embedding", *filters.columns)
     queries = queries.filter("k > 0").select("query_id", "k", "embedding", *filters.query_columns)
-    batch = queries.limit(max_broadcast + 1).toArrow()
-    if batch.num_rows > max_broadcast:
-        one_cell = [side.withColumn("cell", F.lit(0)) for side in (entries, queries)]
-        scored = _score_cells(*one_cell, filters, tile_rows)
-        return rank_matches(scored, queries.agg(F.max("k")).first()[0])
-
-    shared = entries.sparkSession.sparkContext.broadcast(batch)
-    best_pairs = partial(vectors.best_pairs, equal=filters.equal, above=filters.above)
-
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in batches:
-            yield from best_pairs(shared.value, pa.table(rows))
-
-    scored = entries.mapInArrow(scan, _pair_schema(entries, queries))
-    return rank_matches(scored, max(batch["k"].to_pylist(), default=1))
+    batch = small_batch(queries, max_broadcast)
+    if batch is not None:
+        return scan_matches(entries, batch, filters, vectors.best_vector_pairs)
+    queries = stage(queries, "queries")
+    count, greatest_k = queries.agg(F.count("*"), F.max("k")).first()
+    sizes = {"cell": F.lit(0), "entries": F.lit(entries.count()), "queries": F.lit(count)}
+    scored = _score_tiles(entries.withColumns(sizes), queries.withColumns(sizes), filters, tile_rows)
+    return rank_matches(scored, greatest_k)
 
 
 def search_approximate(
@@ -97,7 +96,13 @@ def search_approximate(
     probes = _probes_needed(homes, queries, leaders, k, quality)
     routed = stage(queries.withColumn("cell", _nearest_cells(queries, leaders, probes)), "probes")
     visits = routed.withColumn("cell", F.explode("cell"))
-    return rank_matches(_score_cells(homes, visits, NO_FILTERS, tile_rows), k)
+    sides = homes.selectExpr("cell", "true AS home").union(visits.selectExpr("cell", "false"))
+    # One row per cell, of which there are at most _MAX_CELLS.
+    sizes = F.broadcast(
+        summarize(sides, ["cell"], entries="count_if(home)", queries="count_if(NOT home)")
+    )
+    homes, visits = homes.join(sizes, "cell"), visits.join(sizes, "cell")
+    return rank_matches(_score_tiles(homes, visits, NO_FILTERS, tile_rows), k)
 
 
 def _nearest_cells(df: DataFrame, leaders: np.ndarray, count: int) -> Column:
@@ -136,40 +141,27 @@ def _probes_needed(
     return len(leaders)
 
 
-def _score_cells(
+def _score_tiles(
     entries: DataFrame, queries: DataFrame, filters: Filters, tile_rows: int
 ) -> DataFrame:
-    """Each query's best entries within its ``cell``, one tile of bounded size at a time."""
-    sides = entries.selectExpr("cell", "true AS is_entry").union(queries.selectExpr("cell", "false"))
-    # One row per cell, of which there are at most _MAX_CELLS.
-    grid = F.broadcast(
-        sides.groupBy("cell")
-        .agg(
-            F.ceil(F.count_if("is_entry") / tile_rows).alias("entry_tile"),
-            F.ceil(F.count_if(~F.col("is_entry")) / tile_rows).alias("query_tile"),
-        )
-        .filter("entry_tile > 0 AND query_tile > 0")
-    )
+    """Each query's best entries within its ``cell``, one tile of bounded size at a time.
+
+    Both sides carry the numbers of ``entries`` and ``queries`` in their cell.
+    """
 
-    def tiled(side: DataFrame, key: str, own: str, other: str):
-        placed = side.join(grid, "cell").withColumn(own, F.pmod(F.xxhash64(key), own))
-        copied = placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
-        return copied.groupBy("cell", "entry_tile", "query_tile")
+    def tiled(side: DataFrame, key: str, own: str, other: str) -> GroupedData:
+        own_tiles, other_tiles = (F.floor(F.col(size) / tile_rows) + 1 for size in (own, other))
+        placed = side.withColumn(f"{own}_tile", F.pmod(F.xxhash64(key), own_tiles))
+        copied = placed.withColumn(f"{other}_tile", F.explode(F.sequence(F.lit(0), other_tiles - 1)))
+        return copied.drop(own, other).groupBy("cell", "entries_tile", "queries_tile")
 
-    schema = _pair_schema(entries, queries)
-    no_pairs = to_arrow_schema(schema).empty_table()
-    best_pairs = partial(vectors.best_pairs, equal=filters.equal, above=filters.above)
+    schema = pair_schema(entries.schema, queries.schema)
+    no_pairs, equal, above = to_arrow_schema(schema).empty_table(), filters.equal, filters.above
 
     def score(asked: pa.Table, stored: pa.Table) -> pa.Table:
-        found = list(best_pairs(asked, stored))
+        found = list(vectors.best_vector_pairs(asked, stored, equal, above)) if len(stored) else []
         return pa.Table.from_batches(found) if found else no_pairs
 
-    query_tiles = tiled(queries, "query_id", "query_tile", "entry_tile")
-    entry_tiles = tiled(entries, "id", "entry_tile", "query_tile")
+    query_tiles = tiled(queries, "query_id", "queries", "entries")
+    entry_tiles = tiled(entries, "id", "entries", "queries")
     return query_tiles.cogroup(entry_tiles).applyInArrow(score, schema)
-
-
-def _pair_schema(entries: DataFrame, queries: DataFrame) -> StructType:
-    query_id, entry_id = queries.schema["query_id"].dataType, entries.schema["id"].dataType
-    pairs = StructType().add("query_id", query_id).add("k", "integer")
-    return pairs.add("id", entry_id).add("score", "double")

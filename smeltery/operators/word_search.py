@@ -6,62 +6,80 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.functions.text import words
-from smeltery.operators.joins import fits_broadcast, lookup_join
-from smeltery.operators.matches import NO_FILTERS, Filters, rank_matches
+from smeltery.functions.vectors import best_word_pairs
+from smeltery.operators.columns import with_column_once
+from smeltery.operators.joins import lookup_join
+from smeltery.operators.matches import (
+    MAX_BROADCAST_QUERIES,
+    NO_FILTERS,
+    Filters,
+    rank_matches,
+    scan_matches,
+    small_batch,
+)
+from smeltery.session import stage
 
 
 def with_words(df: DataFrame, text: str) -> DataFrame:
     """Add the sorted ``words`` of a text column, and the ``squared_norm`` of their counts."""
-    with_list = df.withColumn("words", F.sort_array(words(F.col(text))))
+    with_list = with_column_once(df, "words", F.sort_array(words(F.col(text))))
     return with_list.withColumn("squared_norm", _squared_norm(F.col("words")))
 
 
-def word_cosine(left: Column, right: Column) -> Column:
-    """The cosine between two structs of ``words`` and ``squared_norm``; null if one is empty."""
+def with_word_cosine(pairs: DataFrame, left: str, right: str) -> DataFrame:
+    """Add the ``score`` between two struct columns of ``words`` and ``squared_norm``."""
+    both = F.sort_array(F.concat(f"{left}.words", f"{right}.words"))
+    a, b = F.col(f"{left}.squared_norm"), F.col(f"{right}.squared_norm")
     # The counts of the joined lists are a + b, and |a + b|^2 = |a|^2 + |b|^2 + 2 a.b
-    together = _squared_norm(F.sort_array(F.concat(left["words"], right["words"])))
-    a, b = left["squared_norm"], right["squared_norm"]
-    return F.try_divide((together - a - b) / 2, F.sqrt(a * b))
+    dot = (_squared_norm(F.col("_both")) - a - b) / 2
+    joined = with_column_once(pairs, "_both", both)
+    return joined.withColumn("score", F.try_divide(dot, F.sqrt(a * b))).drop("_both")
 
 
-def search_words(entries: DataFrame, queries: DataFrame, filters: Filters = NO_FILTERS) -> DataFrame:
+def search_words(
+    entries: DataFrame,
+    queries: DataFrame,
+    filters: Filters = NO_FILTERS,
+    max_broadcast: int = MAX_BROADCAST_QUERIES,
+) -> DataFrame:
     """The best entries that share a word with each query; both come from :func:`with_words`.
 
-    An entry has an ``id`` and a unique ``entry`` number. An id that several entries share counts
-    once, with its best score.
+    An entry has an ``id``, and an ``entry`` number that tells apart entries with the same id. Such
+    an id counts once, with its best score. Up to ``max_broadcast`` queries are answered by one scan
+    of the entries. More are joined to the entries on their words.
     """
-    queries = queries.filter("k > 0")
-    asked = queries.select(
-        "query_id",
-        "k",
-        *filters.query_columns,
-        F.col("squared_norm").alias("query_norm"),
-        F.explode("words").alias("word"),
-    )
+    filters = filters.used_by(queries)
     entries = entries.select("id", "entry", "words", "squared_norm", *filters.columns)
-    if fits_broadcast(asked):
-        # One shuffle of the entries serves both aggregates, so no scored pair is ever shuffled.
-        entries = entries.repartition("id")
-    postings = entries.withColumn("word", F.explode("words")).drop("words")
+    queries = queries.filter("k > 0").select(
+        "query_id", "k", "words", "squared_norm", *filters.query_columns
+    )
+    batch = small_batch(queries, max_broadcast)
+    if batch is not None:
+        return scan_matches(entries, batch, filters, best_word_pairs)
+
+    def postings(side: DataFrame) -> DataFrame:
+        return side.withColumn("word", F.explode("words")).drop("words")
+
+    asked = stage(postings(queries).withColumnRenamed("squared_norm", "query_norm"), "query_words")
     cosine = F.count("*") / F.sqrt(F.col("squared_norm") * F.col("query_norm"))
     scored = (
-        lookup_join(postings, asked, "word")
+        lookup_join(postings(entries), asked, "word")
         .filter(filters.condition())
         .groupBy("id", "entry", "squared_norm", "query_id", "k", "query_norm")
         .agg(cosine.alias("score"))
         .groupBy("id", "query_id", "k")
         .agg(F.max("score").alias("score"))
     )
-    return rank_matches(scored, queries.agg(F.max("k")).first()[0] or 1)
+    return rank_matches(scored, asked.agg(F.max("k")).first()[0] or 1)
 
 
 def _squared_norm(sorted_words: Column) -> Column:
-    """The sum of the squared counts: the n-th repeat of a word adds 2n + 1."""
+    """The sum of the squared counts: every word adds 1, and its n-th repeat 2n more."""
 
     def step(state: Column, word: Column) -> Column:
-        repeats = F.when(word == state["word"], state["repeats"] + 1).otherwise(0)
-        total = state["total"] + 2 * repeats + 1
-        return F.struct(word.alias("word"), repeats.alias("repeats"), total.alias("total"))
+        run = F.when(word == state["word"], state["run"] + 1).otherwise(1)
+        return F.struct(word.alias("word"), run.alias("run"), (state["sum"] + run).alias("sum"))
 
-    start = F.expr("named_struct('word', string(NULL), 'repeats', 0, 'total', 0D)")
-    return F.aggregate(sorted_words, start, step, lambda state: state["total"])
+    repeats = F.filter(sorted_words, lambda word, index: word == F.get(sorted_words, index - 1))
+    start = F.expr("named_struct('word', string(NULL), 'run', 0, 'sum', 0D)")
+    return F.size(sorted_words) + 2 * F.aggregate(repeats, start, step, lambda state: state["sum"])

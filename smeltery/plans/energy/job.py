@@ -95,10 +95,11 @@ class EnergyJob:
             self.load_readings(readings), self.load_customers(customers), self.load_plans(plans)
         )
         reports |= finish(self.clean_customers(), self.clean_plans())
-        reports |= finish(self.enrich(self.readings.read_stream(), self.readings.read()))
+        reports |= finish(self.enrich(self.readings.read_stream(), self.readings.recent_rows()))
         outcomes = rule_outcomes(self.warehouse.spark, reports.values())
         self.rule_log.append(stamp(outcomes, "checked_at").coalesce(1))
-        return reports | finish(self.keep_customer_usage(), self.keep_plan_usage())
+        enriched = self.enriched.read_stream()
+        return reports | finish(self.keep_customer_usage(enriched), self.keep_plan_usage(enriched))
 
     def load_readings(self, landing: str, every: str | None = None) -> StreamingQuery:
         """Append each new JSON file to bronze: as a backlog, or ``every="10 seconds"``."""
@@ -133,14 +134,14 @@ class EnergyJob:
         rows = silver.enriched_readings(readings, self.customers.read(), self.plans.read(), traffic)
         return append_stream(stamp(rows, "processing_timestamp"), self.enriched)
 
-    def keep_customer_usage(self, every: str | None = None) -> StreamingQuery:
-        """Add the new enriched readings to each customer's daily totals."""
-        usage = gold.daily_customer_usage(self.enriched.read_stream())
+    def keep_customer_usage(self, enriched: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Add a stream of enriched readings to each customer's daily totals."""
+        usage = gold.daily_customer_usage(enriched)
         return replace_stream(usage, self.customer_usage, every, many_groups=True)
 
-    def keep_plan_usage(self, every: str | None = None) -> StreamingQuery:
-        """Add the new enriched readings to each plan's daily totals."""
-        usage = gold.daily_plan_usage(self.enriched.read_stream())
+    def keep_plan_usage(self, enriched: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Add a stream of enriched readings to each plan's daily totals."""
+        usage = gold.daily_plan_usage(enriched)
         return replace_stream(usage, self.plan_usage, every)
 
     def register_meters(self, delivery: DataFrame) -> None:

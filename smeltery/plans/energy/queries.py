@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from smeltery.plans.energy import gold, silver
 from smeltery.plans.energy.job import EnergyJob
-from smeltery.session import map_concurrently, stage
+from smeltery.session import stage
 from smeltery.sources.datasets import read_dataset, stream_dataset
 from smeltery.storage.warehouse import Warehouse
 from smeltery.streaming.progress import finish
@@ -31,14 +31,18 @@ def _plans(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver.clean_plans(read_dataset(spark, data_dir, PLANS))
 
 
-def _enriched_job(spark: SparkSession, data_dir: str) -> EnergyJob:
-    job = EnergyJob(Warehouse.scratch(spark, "energy"))
-    lookups = [(job.customers, _customers), (job.plans, _plans)]
-    map_concurrently(spark, lambda pair: pair[0].replace(pair[1](spark, data_dir)), lookups)
-    readings = _timed(stream_dataset(spark, data_dir, READINGS))
-    reports = finish(job.enrich(readings, traffic=read_dataset(spark, data_dir, READINGS)))
-    log.info("rule counts: %s", reports[job.enriched.name].rule_counts)
-    return job
+def _new_job(spark: SparkSession) -> EnergyJob:
+    return EnergyJob(Warehouse.scratch(spark, "energy"))
+
+
+def _reading_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _timed(stream_dataset(spark, data_dir, READINGS, spread=True))
+
+
+def _enriched_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    lookups = _customers(spark, data_dir), _plans(spark, data_dir)
+    traffic = read_dataset(spark, data_dir, READINGS)
+    return silver.enriched_readings(_reading_stream(spark, data_dir), *lookups, traffic)
 
 
 def usage_of(readings: DataFrame, data_dir: str) -> DataFrame:
@@ -50,25 +54,31 @@ def usage_of(readings: DataFrame, data_dir: str) -> DataFrame:
 
 def daily_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's daily use and cost, computed in one batch."""
-    return usage_of(read_dataset(spark, data_dir, READINGS), data_dir)
+    return usage_of(read_dataset(spark, data_dir, READINGS, spread=True), data_dir)
 
 
 def enriched_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid readings, streamed into silver with their customers and plans."""
-    return _enriched_job(spark, data_dir).enriched.read().drop("processing_timestamp")
+    job = _new_job(spark)
+    job.customers.replace(_customers(spark, data_dir))
+    job.plans.replace(_plans(spark, data_dir))
+    traffic = read_dataset(spark, data_dir, READINGS)
+    reports = finish(job.enrich(_reading_stream(spark, data_dir), traffic))
+    log.info("rule counts: %s", reports[job.enriched.name].rule_counts)
+    return job.enriched.read().drop("processing_timestamp")
 
 
 def daily_customer_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's daily use and cost, kept over the stream of enriched readings."""
-    job = _enriched_job(spark, data_dir)
-    finish(job.keep_customer_usage())
+    job = _new_job(spark)
+    finish(job.keep_customer_usage(_enriched_stream(spark, data_dir)))
     return job.customer_usage.read()
 
 
 def daily_plan_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each plan's daily use and cost, kept over the stream of enriched readings."""
-    job = _enriched_job(spark, data_dir)
-    finish(job.keep_plan_usage())
+    job = _new_job(spark)
+    finish(job.keep_plan_usage(_enriched_stream(spark, data_dir)))
     return job.plan_usage.read()
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.functions.times import parse_iso_time
+from smeltery.operators.columns import with_column_once
 from smeltery.operators.merge import one_per_key
 from smeltery.sources.messages import ARRIVAL_ORDER, decode_messages
 
@@ -42,7 +43,8 @@ def decode_orders(messages: DataFrame, *fields: str) -> DataFrame:
     orders = decode_messages(messages, ", ".join(f"{name} {types[name]}" for name in fields))
     if "order_timestamp" not in fields:
         return orders
-    return orders.withColumn("order_timestamp_parsed", parse_iso_time(F.col("order_timestamp")))
+    parsed = parse_iso_time(F.col("order_timestamp"))
+    return with_column_once(orders, "order_timestamp_parsed", parsed)
 
 
 def product_sightings(orders: DataFrame) -> DataFrame:

@@ -93,7 +93,9 @@ def customer_insights(
         total_items_purchased="sum(quantity)",
         first_order_date="min(order_timestamp)",
         last_order_date="max(order_timestamp)",
-        unique_products_bought="approx_count_distinct(product_name)",
+        # Most customers buy few products, and this sketch then takes only a few bytes. It skips
+        # empty text, hence the prefix.
+        unique_products_bought="hll_sketch_estimate(hll_sketch_agg('-' || product_name))",
         brands_purchased="sort_array(collect_set(brand))",
         categories_purchased="sort_array(collect_set(category))",
         avg_discount_pct=exact.rounded_percent(exact.total("nvl(discount_pct, 0)"), "count(*)"),

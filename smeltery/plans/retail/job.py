@@ -69,7 +69,9 @@ class RetailJob:
         reports = finish(self.load_orders(messages))
         reports |= finish(self.load_products(self.orders.read_stream()))
         reports |= finish(self.load_details())
-        reports |= finish(*map(self.keep_totals, gold.RUNNING_TOTALS), self.close_days())
+        details = self.details.read_stream()
+        totals = [self.keep_totals(name, details) for name in gold.RUNNING_TOTALS]
+        reports |= finish(*totals, self.close_days(details))
         map_concurrently(self.warehouse.spark, self.define_view, VIEWS)
         return reports
 
@@ -93,18 +95,18 @@ class RetailJob:
     def load_details(self) -> StreamingQuery:
         """Append the new bronze orders to the silver table."""
         details = silver.order_details(
-            self.orders.read_stream(), self.products.read(), traffic=self.orders.read()
+            self.orders.read_stream(), self.products.read(), traffic=self.orders.recent_rows()
         )
         return append_stream(stamp(details, "silver_timestamp"), self.details)
 
-    def keep_totals(self, name: str, every: str | None = None) -> StreamingQuery:
-        """Add the new silver orders to one running gold aggregate."""
-        totals = stamp(gold.RUNNING_TOTALS[name](self.details.read_stream()), "gold_timestamp")
+    def keep_totals(self, name: str, details: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Add a stream of silver orders to one running gold aggregate."""
+        totals = stamp(gold.RUNNING_TOTALS[name](details), "gold_timestamp")
         return replace_stream(totals, self.totals(name), every, many_groups=name in _GROWING_TOTALS)
 
-    def close_days(self, every: str | None = None) -> StreamingQuery:
-        """Append the sales of the days that the new silver orders close."""
-        days = stamp(gold.daily_summary(self.details.read_stream()), "gold_timestamp")
+    def close_days(self, details: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Append the sales of the days that a stream of silver orders closes."""
+        days = stamp(gold.daily_summary(details), "gold_timestamp")
         return append_stream(days, self.closed_days, every)
 
     def refresh_days(self, details: DataFrame) -> None:

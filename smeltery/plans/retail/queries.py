@@ -26,21 +26,28 @@ def _new_job(spark: SparkSession) -> RetailJob:
     return RetailJob(Warehouse.scratch(spark, "retail"))
 
 
+def _message_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stream_dataset(spark, data_dir, MESSAGES, spread=True)
+
+
 def _orders(spark: SparkSession, data_dir: str, *fields: str) -> DataFrame:
-    return bronze.decode_orders(read_dataset(spark, data_dir, MESSAGES), *fields)
+    return bronze.decode_orders(read_dataset(spark, data_dir, MESSAGES, spread=True), *fields)
 
 
-def silver_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All silver orders as one batch. The bodies are decoded once for orders and products."""
-    orders = stage(_orders(spark, data_dir).drop("order_timestamp"), "orders")
-    products = stage(bronze.first_seen_products(orders), "products")
-    return stamp(silver.order_details(orders, products), "silver_timestamp")
+def silver_orders(spark: SparkSession, data_dir: str, *, as_stream: bool = False) -> DataFrame:
+    """All silver orders, straight from the messages. Only the products are stored on the way."""
+    messages = read_dataset(spark, data_dir, MESSAGES, spread=True)
+    sightings = bronze.decode_orders(messages, "product_id", *PRODUCT_FIELDS)
+    products = stage(bronze.first_seen_products(sightings), "products")
+    source = _message_stream(spark, data_dir) if as_stream else messages
+    orders = bronze.decode_orders(source, *ORDER_FIELDS)
+    traffic = bronze.decode_orders(messages, "product_id")
+    return stamp(silver.order_details(orders, products, traffic), "silver_timestamp")
 
 
 def _running_totals(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     job = _new_job(spark)
-    job.details.replace(silver_orders(spark, data_dir))
-    finish(job.keep_totals(name))
+    finish(job.keep_totals(name, silver_orders(spark, data_dir, as_stream=True)))
     return job.totals(name).read().drop("gold_timestamp")
 
 
@@ -53,13 +60,13 @@ def _job_with_totals(spark: SparkSession, data_dir: str, *names: str) -> RetailJ
 def bronze_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message, streamed into the bronze orders table with its broker position."""
     job = _new_job(spark)
-    finish(job.load_orders(stream_dataset(spark, data_dir, MESSAGES)))
+    finish(job.load_orders(_message_stream(spark, data_dir)))
     return job.orders.read().select(*ORDER_FIELDS, "order_timestamp_parsed", *POSITION_COLUMNS)
 
 
 def bronze_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product as the order stream first described it."""
-    job, messages = _new_job(spark), stream_dataset(spark, data_dir, MESSAGES)
+    job, messages = _new_job(spark), _message_stream(spark, data_dir)
     finish(job.load_products(bronze.decode_orders(messages, "product_id", *PRODUCT_FIELDS)))
     return job.products.read().select("product_id", *PRODUCT_FIELDS)
 
@@ -67,7 +74,7 @@ def bronze_products(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message, streamed through bronze into the silver order table."""
     job = _new_job(spark)
-    finish(job.load_orders(stream_dataset(spark, data_dir, MESSAGES)))
+    finish(job.load_orders(_message_stream(spark, data_dir)))
     finish(job.load_products(job.orders.read_stream()))
     finish(job.load_details())
     return job.details.read().drop("silver_timestamp")

@@ -9,7 +9,7 @@ from smeltery.operators.encoders import WordEncoder
 from smeltery.operators.joins import lookup_join
 from smeltery.operators.merge import one_per_key
 from smeltery.operators.vector_search import search_approximate
-from smeltery.operators.word_search import search_words, with_words, word_cosine
+from smeltery.operators.word_search import search_words, with_word_cosine, with_words
 from smeltery.session import stage
 from smeltery.storage.indexes import VectorIndex, WordIndex
 
@@ -89,9 +89,8 @@ def _best_of_shortlists(solved: DataFrame, waiting: DataFrame) -> DataFrame:
     shortlists = search_approximate(
         solved.select("id", embedding), waiting.select("query_id", embedding), _SHORTLIST
     )
-    scored = (
-        shortlists.join(solved.select("id", counts.alias("solved")), "id")
-        .join(waiting.select("query_id", counts.alias("waiting")), "query_id")
-        .select("query_id", "id", word_cosine(F.col("waiting"), F.col("solved")).alias("score"))
+    pairs = shortlists.join(solved.select("id", counts.alias("solved")), "id").join(
+        waiting.select("query_id", counts.alias("waiting")), "query_id"
     )
+    scored = with_word_cosine(pairs, "waiting", "solved").select("query_id", "id", "score")
     return one_per_key(scored, ["query_id"], ["score", "id"], last=True).filter("score > 0")

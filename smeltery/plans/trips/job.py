@@ -44,9 +44,9 @@ class TripsJob:
         """The stored star schema, for the functions of :mod:`reports`."""
         return star.Star(self.fact.read(), self.warehouse.silver)
 
-    def run(self, landing: str, *, multi_line: bool = True) -> DataFrame:
+    def run(self, landing: str) -> DataFrame:
         """Load the new files of ``landing``, rebuild silver and gold, and return the metrics."""
-        finish(self.load_files(landing, multi_line=multi_line))
+        finish(self.load_files(landing))
         self.build_star(self.records.read())
         stored = self.stored_star()
         map_concurrently(
@@ -55,11 +55,9 @@ class TripsJob:
         self.define_enriched_view()
         return self.metrics()
 
-    def load_files(
-        self, landing: str, every: str | None = None, *, multi_line: bool = True
-    ) -> StreamingQuery:
+    def load_files(self, landing: str, every: str | None = None) -> StreamingQuery:
         """Append each CSV file of ``landing`` to bronze once, accepting new columns."""
-        return self.records.load(landing, every, multi_line=multi_line)
+        return self.records.load(landing, every)
 
     def build_fact(self, records: DataFrame) -> DataFrame:
         """Replace the fact table, and return its rows."""

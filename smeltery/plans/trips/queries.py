@@ -29,14 +29,18 @@ def _new_job(spark: SparkSession) -> TripsJob:
     return TripsJob(Warehouse.scratch(spark, "trips"))
 
 
+def _records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_dataset(spark, data_dir, TRIPS, spread=True)
+
+
 def _star(spark: SparkSession, data_dir: str) -> Star:
-    return Star(trip_fact(read_dataset(spark, data_dir, TRIPS)))
+    return Star(trip_fact(_records(spark, data_dir)))
 
 
 def star_schema_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored fact table after a build of the whole star; the dimensions' sizes are logged."""
     job = _new_job(spark)
-    job.build_star(read_dataset(spark, data_dir, TRIPS))
+    job.build_star(_records(spark, data_dir))
     for row in job.dimension_report().collect():
         log.info("%s: %s rows, under 10 MB: %s", row.table_name, row.row_count, row.is_small)
     return job.fact.read().drop(*_FACT_STAMPS)
@@ -50,7 +54,7 @@ def date_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
 def enriched_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every trip with the names of its codes, its calendar day and both its zones."""
     job = _new_job(spark)
-    job.build_star(read_dataset(spark, data_dir, TRIPS))
+    job.build_star(_records(spark, data_dir))
     return job.define_enriched_view().drop(*_FACT_STAMPS)
 
 
@@ -82,7 +86,7 @@ def star_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vendor_payment_slice(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first vendor's card trips per day, read from the clustered fact table."""
-    stored = Star(_new_job(spark).build_fact(read_dataset(spark, data_dir, TRIPS)))
+    stored = Star(_new_job(spark).build_fact(_records(spark, data_dir)))
     return reports.vendor_payment_slice(
         stored, date(2000, 1, 1), FIRST_WEEK_END, vendor_id=1, payment_type_id=1
     )

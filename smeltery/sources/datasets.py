@@ -10,22 +10,40 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+_LEAST_BYTES_PER_TASK = 256 * 1024
+_SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
+
 
 def dataset_path(data_dir: str, name: str) -> str:
     """Where the dataset lies: ``<name>.parquet``, which is one file or a folder of files."""
     return f"{data_dir}/{name}.parquet"
 
 
-def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A dataset as a batch."""
-    return spark.read.parquet(dataset_path(data_dir, name))
+def read_dataset(
+    spark: SparkSession, data_dir: str, name: str, *, spread: bool = False
+) -> DataFrame:
+    """A dataset as a batch.
+
+    Ask to ``spread`` it when its rows are costly to parse. A dataset whose files would leave most
+    cores idle is then dealt out to them; a large one is never shuffled for this.
+    """
+    rows = spark.read.parquet(dataset_path(data_dir, name))
+    return _spread(rows, like=rows) if spread else rows
 
 
-def stream_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A dataset as a stream of its files."""
-    schema = read_dataset(spark, data_dir, name).schema
+def stream_dataset(
+    spark: SparkSession, data_dir: str, name: str, *, spread: bool = False
+) -> DataFrame:
+    """A dataset as a stream of its files. ``spread`` is as for :func:`read_dataset`."""
+    rows = read_dataset(spark, data_dir, name)
     # A file stream accepts a single file only when a glob names it.
-    return spark.readStream.schema(schema).parquet(f"{data_dir}/{{{name}.parquet}}")
+    stream = spark.readStream.schema(rows.schema).parquet(f"{data_dir}/{{{name}.parquet}}")
+    return _spread(stream, like=rows) if spread else stream
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """Catalyst's estimate of the size of ``df``; for a table, the size of its files."""
+    return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
 def literal_path(path: str) -> str:
@@ -41,3 +59,12 @@ def literal_table(
         schema = StructType.fromDDL(schema)
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
+def _spread(df: DataFrame, like: DataFrame) -> DataFrame:
+    cores, size = df.sparkSession.sparkContext.defaultParallelism, estimated_bytes(like)
+    if size >= cores * _SMALLEST_SPLIT_BYTES:
+        return df
+    tasks = min(cores, size // _LEAST_BYTES_PER_TASK)
+    splits = max(len(like.inputFiles()), size / _SMALLEST_SPLIT_BYTES)
+    return df.repartition(tasks) if tasks > 2 * splits else df

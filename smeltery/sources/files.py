@@ -2,9 +2,19 @@
 
 from __future__ import annotations
 
+import csv
+from collections import defaultdict
+from collections.abc import Collection, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from smeltery.operators.columns import with_source_file
+from smeltery.session import map_concurrently
+from smeltery.sources.datasets import literal_path, literal_table
+from smeltery.storage import filesystem
+
 FILES_PER_BATCH = 1_000
 
 # RFC 4180: quotes are doubled, a backslash is plain text, and blanks belong to the field.
@@ -35,6 +45,12 @@ def stream_files(
     return reader.options(**{**defaults, **options}).load(folder)
 
 
+def stream_paths(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``path`` of each file as it arrives, at most ``FILES_PER_BATCH`` in a batch."""
+    listing = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
+    return stream_files(spark, folder, "binaryFile", listing).select("path")
+
+
 def stream_json(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
     """A stream of JSON-lines files with a declared schema."""
     return stream_files(spark, folder, "json", schema)
@@ -45,17 +61,45 @@ def stream_csv(spark: SparkSession, folder: str, schema: StructType | str) -> Da
     return stream_files(spark, folder, "csv", schema, multiLine=True, **CSV_DIALECT)
 
 
-def read_csv(
-    spark: SparkSession, paths: str | list[str], schema: StructType | str, multi_line: bool = True
-) -> DataFrame:
+def read_csv(spark: SparkSession, paths: str | list[str], schema: StructType | str) -> DataFrame:
     """CSV files with a header, bound to ``schema`` by position. Empty fields are null.
 
-    A file that may hold quoted line breaks cannot be split between tasks. Pass
-    ``multi_line=False`` for large files that are known to have none.
+    A large file can be split between tasks only if no quoted field spans lines. A quick scan for
+    lines that leave a quote open finds out whether that is so.
     """
+    line = F.col("value")
+    leaves_quote_open = line.contains('"') & (F.regexp_count(line, F.lit('"')) % 2 == 1)
+    multi_line = not spark.read.text(paths).filter(leaves_quote_open).isEmpty()
     return spark.read.options(multiLine=multi_line, **CSV_DIALECT).csv(paths, schema)
 
 
+def read_csv_by_header(
+    spark: SparkSession, paths: Sequence[str], source: str, reserved: Collection[str] = ()
+) -> DataFrame:
+    """CSV files with differing headers, as text columns that are matched by lower-cased name.
+
+    The column ``source`` names each row's file. A header name that is blank, repeated or
+    ``reserved`` gets its position appended.
+    """
+    headers = map_concurrently(spark, lambda path: filesystem.first_line(spark, path), paths)
+    groups = defaultdict(list)
+    for header, path in zip(headers, paths, strict=True):
+        if header is not None:
+            groups[header].append(literal_path(path))
+
+    rows = literal_table(spark, [], f"{source} STRING")
+    for header, files in groups.items():
+        schema = StructType()
+        for position, field in enumerate(next(csv.reader([header])), 1):
+            name = field.strip().lower()
+            while name in ("", source, *reserved, *schema.names):
+                name = f"{name}_{position}"
+            schema.add(name, "string")
+        group = with_source_file(read_csv(spark, files, schema), source)
+        rows = rows.unionByName(group, allowMissingColumns=True)
+    return rows
+
+
 def write_csv(df: DataFrame, folder: str, mode: str = "overwrite") -> None:
     """Write UTF-8 CSV files, each with a header. Null and empty text are both an empty field."""
     df.write.options(

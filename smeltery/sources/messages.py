@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from smeltery.operators.columns import with_column_once
 from smeltery.sources.files import stream_files
 
 ENVELOPE = """
@@ -55,5 +56,4 @@ def decode_messages(messages: DataFrame, schema: StructType | str) -> DataFrame:
     # The JSON reader stops at the end of the object and would overlook junk after it.
     closed = F.btrim(text, F.lit(" \t\r\n")).endswith("}")
     fields = F.from_json(F.when(text.endswith("}") | closed, text), schema, _STRICT_JSON)
-    decoded = messages.select(fields.alias("fields"), *POSITION_COLUMNS)
-    return decoded.select("fields.*", *POSITION_COLUMNS)
+    return with_column_once(messages, "fields", fields).select("fields.*", *POSITION_COLUMNS)

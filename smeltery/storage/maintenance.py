@@ -6,6 +6,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 
+from smeltery.errors import SPARK_FAILURES, RejectedInput, describe
 from smeltery.operators import merge
 from smeltery.storage.tables import SwapTable, Table
 
@@ -23,7 +24,7 @@ def upsert_table(
     rows = merge.require_unique(source, keys)
     if table.exists():
         rows = merge.upsert(table.read(), rows, keys, update_columns)
-    table.replace(rows)
+    _store_merged(table, rows)
 
 
 def record_versions(
@@ -37,7 +38,7 @@ def record_versions(
     versions = merge.open_versions(merge.require_unique(source, keys), effective)
     if table.exists():
         versions = merge.merge_versions(table.read(), versions, keys, compare_columns)
-    table.replace(versions)
+    _store_merged(table, versions)
 
 
 def copy_table(source: Table, target: Table, added: Mapping[str, Column] | None = None) -> None:
@@ -48,3 +49,12 @@ def copy_table(source: Table, target: Table, added: Mapping[str, Column] | None
 def backfill_columns(table: SwapTable, added: Mapping[str, Column]) -> None:
     """Add columns to a table and fill them in every row."""
     copy_table(table, table, added)
+
+
+def _store_merged(table: SwapTable, rows: DataFrame) -> None:
+    try:
+        table.replace(rows)
+    except SPARK_FAILURES as failure:
+        if merge.CLASH in str(failure):
+            raise RejectedInput(describe(failure)) from failure
+        raise

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from smeltery.functions.text import quote_name
 from smeltery.operators.columns import conform
-from smeltery.sources.datasets import literal_table
+from smeltery.sources.datasets import literal_path, literal_table
 from smeltery.storage import filesystem
 
 
@@ -64,6 +65,12 @@ class Table:
         self.read()
         return self.spark.readStream.table(self.name)
 
+    def recent_rows(self, files: int = 200) -> DataFrame:
+        """The rows of the last files that a stream appended, to judge its current traffic by."""
+        rows = self.read()
+        paths = [literal_path(unquote(uri)) for uri in rows._jdf.inputFiles()[-files:]]
+        return self.spark.read.load(paths, self.format, rows.schema) if len(paths) == files else rows
+
     def register(
         self,
         schema: StructType,

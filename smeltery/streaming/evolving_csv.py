@@ -1,190 +1,131 @@
 """Loading of CSV files whose columns are not known in advance and change over time.
 
 A file stream fixes its schema when it starts and binds CSV fields by position. This loader streams
-only the paths of new files. Each batch reads them in groups that share a header, matches columns by
-name, and widens the table to fit.
+only the paths of new files. Each batch reads them by header name and widens the table to fit.
 """
 
 from __future__ import annotations
 
-import csv
 import json
-from collections import defaultdict
+import math
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from smeltery.functions.text import quote_name
-from smeltery.operators.columns import stamp, with_source_file
-from smeltery.session import map_concurrently
-from smeltery.sources.datasets import literal_path
-from smeltery.sources.files import read_csv, stream_files
+from smeltery.operators.columns import stamp
+from smeltery.sources.csv_types import NUMBERS, common_type, convert, types_shown
+from smeltery.sources.files import read_csv_by_header, replace_parquet, stream_paths
 from smeltery.storage import filesystem
 from smeltery.storage.tables import Table
 from smeltery.streaming.sinks import start
 
-_FILE_LISTING = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 _AUDIT_COLUMNS = {
     "rescued_data": "string",
     "source_file": "string",
     "ingestion_timestamp": "timestamp",
 }
-
-# The types that a column's text can show, narrowest first, and the text that each accepts.
-_TYPE_PATTERNS = {
-    "int": r"[+-]?\d{1,9}",
-    "bigint": r"[+-]?\d{1,18}",
-    "double": r"[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?",
-    "boolean": r"(?i:true|false)",
-    "date": r"\d{4}-\d\d-\d\d",
-    "timestamp": r"\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d+)?(?:Z|[+-]\d\d:\d\d)?",
-}
-_TYPES = (*_TYPE_PATTERNS, "string")
-_FAMILIES = (("int", "bigint", "double"), ("date", "timestamp"), ("boolean",))
+_ROWS_FOR_FIRST_GUESS = 5_000
 
 
 @dataclass(frozen=True)
 class EvolvingCsvTable:
     """A Parquet table that takes its columns and their types from the CSV files loaded into it.
 
-    A column joins the table with its first value, and older rows read it as null. Its type comes
-    from ``type_hints`` or else from the values of that batch. An ``int`` column widens when larger
-    or fractional numbers come. Any other value that does not fit its column is null there and is
-    kept as JSON in ``rescued_data``, so no file can stop the load or lose a value.
+    Column names are lower-cased. A column joins the table with its first value, and older rows read
+    it as null. Its type comes from ``type_hints`` or else from all its values in that batch. An
+    ``int`` column widens when larger or fractional numbers come. Any other value that does not fit
+    its column is null there and is kept as JSON in ``rescued_data``, so that it neither stops the
+    load nor gets lost.
     """
 
     table: Table
     type_hints: Mapping[str, str] = field(default_factory=dict)
 
-    def load(
-        self, landing: str, every: str | None = None, *, multi_line: bool = True
-    ) -> StreamingQuery:
-        """Start a stream that loads each file of ``landing`` once.
-
-        ``multi_line=False`` promises that no field holds a line break, so large files can be split.
-        """
-
-        def load_batch(files: DataFrame, batch_id: int) -> None:
-            self._load([file.path for file in files.collect()], batch_id, multi_line)
-
-        files = stream_files(self.table.spark, landing, "binaryFile", _FILE_LISTING).select("path")
-        return start(files.writeStream.foreachBatch(load_batch), self.table, every)
+    def load(self, landing: str, every: str | None = None) -> StreamingQuery:
+        """Start a stream that loads each file of ``landing`` once."""
+        paths = stream_paths(self.table.spark, landing)
+        return start(paths.writeStream.foreachBatch(self._load_batch), self.table, every)
 
     def read(self) -> DataFrame:
         """All loaded rows, in the latest schema."""
         self._register(self._column_types())
         return self.table.read()
 
-    def _load(self, paths: list[str], batch_id: int, multi_line: bool) -> None:
-        text = self._read_as_text(paths, multi_line)
-        if text is None:
+    def _load_batch(self, files: DataFrame, batch_id: int) -> None:
+        """Write the files with types guessed from their first rows, and again if that was wrong."""
+        paths = [file.path for file in files.collect()]
+        text = read_csv_by_header(self.table.spark, paths, "source_file", reserved=_AUDIT_COLUMNS)
+        names = text.drop("source_file").columns
+        if not names:
             return
         known = self._column_types(before_batch=batch_id)
-        types = self._fit_types(text, known)
-        present = {name.lower() for name in text.columns}
-        rows = _typed(text, {name: kind for name, kind in types.items() if name.lower() in present})
-        if types != known:
-            path = f"{self._schema_folder}/{batch_id}.json"
-            filesystem.write_line(self.table.spark, path, json.dumps(types))
-            self.table.unregister()
-        self._register(types)
-        # One folder per batch: a batch that runs again replaces its own rows.
-        rows.write.parquet(f"{self.table.path}/batch-{batch_id}", "overwrite")
-
-    def _read_as_text(self, paths: list[str], multi_line: bool) -> DataFrame | None:
-        spark = self.table.spark
-        headers = map_concurrently(spark, lambda path: filesystem.first_line(spark, path), paths)
-        groups = defaultdict(list)
-        for header, path in zip(headers, paths, strict=True):
-            if header is not None:
-                groups[header].append(literal_path(path))
-        parts = [
-            with_source_file(read_csv(spark, files, _as_text(header), multi_line), "source_file")
-            for header, files in groups.items()
-        ]
-        if not parts:
-            return None
-        return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
-
-    def _fit_types(self, text: DataFrame, known: Mapping[str, str]) -> dict[str, str]:
-        stored_names = {name.lower(): name for name in known}
-        hints = {name.lower(): kind for name, kind in self.type_hints.items()}
-        names = [stored_names.get(name.lower(), name) for name in text.drop("source_file").columns]
-        unsettled = [n for n in names if n.lower() not in hints and known.get(n) in (None, "int")]
-        seen = _types_seen(text, unsettled) if unsettled else {}
+        first_rows = text.limit(_ROWS_FOR_FIRST_GUESS)
+        early = first_rows.agg(*(types_shown(F.col(quote_name(n))).alias(n) for n in names)).first()
+        guess = self._fit(known, {name: {*early[name]} for name in names})
+        misfits = self._write(text, guess, batch_id)
+        types = self._fit(known, {name: {*early[name], *misfits.get(name, [])} for name in names})
+        if types != guess:
+            self._write(text, types, batch_id)
+
+    def _fit(self, known: Mapping[str, str], shown: Mapping[str, set[str]]) -> dict[str, str]:
         types = dict(known)
-        for name in names:
-            if name.lower() in hints:
-                types.setdefault(name, hints[name.lower()])
+        for name, kinds in shown.items():
+            if name in self.type_hints:
+                types.setdefault(name, self.type_hints[name])
             elif known.get(name) == "int":
-                types[name] = _common_type({"int"} | seen[name] & {"bigint", "double"})
-            elif seen.get(name):
-                types[name] = _common_type(seen[name])
+                types[name] = common_type({"int", *kinds.intersection(NUMBERS)})
+            elif kinds:
+                types.setdefault(name, common_type(kinds))
         return types
 
+    def _write(self, text: DataFrame, types: Mapping[str, str], batch_id: int) -> dict[str, list]:
+        """Store a batch, and return for each column the types of the values that did not fit."""
+        names = text.drop("source_file").columns
+        raw, typed = F.col("raw"), F.col("typed")
+        converted = [convert(raw[name], types[name]).alias(name) for name in names if name in types]
+        both = text.select(F.struct("*").alias("raw")).withColumn("typed", F.struct(*converted))
+        misfits = {
+            name: F.when(typed[name].isNull(), raw[name]) if name in types else raw[name]
+            for name in names
+        }
+        kept = F.to_json(F.struct(*(value.alias(name) for name, value in misfits.items())))
+        rescued = F.when(F.coalesce(*misfits.values()).isNotNull(), kept).alias("rescued_data")
+        rows = stamp(both.select("typed.*", rescued, "raw.source_file"), "ingestion_timestamp")
+
+        self._record(types, batch_id)
+        # One folder per batch: a batch that runs again replaces its own rows.
+        stored = replace_parquet(rows, f"{self.table.path}/batch-{batch_id}")
+        values = stored.dropna(subset="rescued_data").select(
+            F.explode(F.from_json("rescued_data", "MAP<STRING, STRING>"))
+        )
+        return dict(values.groupBy("key").agg(types_shown(F.col("value"))).collect())
+
     @property
     def _schema_folder(self) -> str:
         return f"{self.table.path}/_schemas"
 
-    def _column_types(self, before_batch: float = float("inf")) -> dict[str, str]:
+    def _column_types(self, before_batch: float = math.inf) -> dict[str, str]:
         names = filesystem.match_names(self.table.spark, self._schema_folder, "*.json")
         batches = [int(name.removesuffix(".json")) for name in names]
         latest = max((batch for batch in batches if batch < before_batch), default=None)
         if latest is None:
             return {}
-        path = f"{self._schema_folder}/{latest}.json"
-        return json.loads(filesystem.first_line(self.table.spark, path))
+        line = filesystem.first_line(self.table.spark, f"{self._schema_folder}/{latest}.json")
+        return json.loads(line or "{}")
+
+    def _record(self, types: Mapping[str, str], batch_id: int) -> None:
+        if types != self._column_types():
+            path = f"{self._schema_folder}/{batch_id}.json"
+            filesystem.write_line(self.table.spark, path, json.dumps(types))
+            self.table.unregister()
+        self._register(types)
 
     def _register(self, types: Mapping[str, str]) -> None:
         columns = (f"{quote_name(name)} {kind}" for name, kind in (types | _AUDIT_COLUMNS).items())
         schema = StructType.fromDDL(", ".join(columns))
         self.table.register(schema, options={"recursiveFileLookup": "true"})
-
-
-def _as_text(header: str) -> StructType:
-    """Text columns for a header line. A blank, repeated or reserved name gets its position."""
-    taken, fields = {"", *_AUDIT_COLUMNS}, []
-    for position, name in enumerate(map(str.strip, next(csv.reader([header]))), 1):
-        while name.lower() in taken:
-            name = f"{name}_{position}"
-        taken.add(name.lower())
-        fields.append(StructField(name, StringType()))
-    return StructType(fields)
-
-
-def _types_seen(text: DataFrame, names: list[str]) -> dict[str, set[str]]:
-    """For each column, the narrowest type of each of its values, from one pass over all rows."""
-
-    def type_bit(value: Column) -> Column:
-        bit = F.when(value.isNull(), 0)
-        for position, pattern in enumerate(_TYPE_PATTERNS.values()):
-            bit = bit.when(value.rlike(rf"\A{pattern}\z"), 1 << position)
-        return bit.otherwise(1 << _TYPES.index("string"))
-
-    masks = text.agg(*(F.bit_or(type_bit(F.col(quote_name(name)))) for name in names)).first()
-    return {
-        name: {kind for position, kind in enumerate(_TYPES) if (mask or 0) >> position & 1}
-        for name, mask in zip(names, masks, strict=True)
-    }
-
-
-def _common_type(seen: set[str]) -> str:
-    for family in _FAMILIES:
-        if seen <= set(family):
-            return max(seen, key=family.index)
-    return "string"
-
-
-def _typed(text: DataFrame, types: Mapping[str, str]) -> DataFrame:
-    raw = {name: F.col(quote_name(name)) for name in types}
-    typed = {name: raw[name].try_cast(kind) for name, kind in types.items()}
-    misfits = [F.when(typed[name].isNull(), raw[name]).alias(name) for name in types]
-    rescued = F.when(F.coalesce(*misfits, F.lit(None)).isNotNull(), F.to_json(F.struct(*misfits)))
-    values = [value.alias(name) for name, value in typed.items()]
-    rows = text.select(*values, rescued.alias("rescued_data"), "source_file")
-    return stamp(rows, "ingestion_timestamp")

@@ -88,6 +88,10 @@ def start(
     settings = dict(settings or {})
     if filesystem.full_path(table.spark, table.checkpoint).startswith("file:"):
         settings |= _MOUNTED_CHECKPOINT
+    context = table.spark.sparkContext
+    if context.master.startswith("local"):
+        # Nothing merges a stream's small partitions, and each of them opens a state store.
+        settings["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
     writer = writer.queryName(table.name).option("checkpointLocation", table.checkpoint)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     with default_settings(table.spark, settings):

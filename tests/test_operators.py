@@ -2,6 +2,7 @@ import random
 import statistics
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from smeltery.errors import RejectedInput
@@ -141,8 +142,8 @@ def test_an_upsert_overwrites_with_null_and_never_matches_a_null_key(spark):
 def test_copies_count_once_and_clashing_rows_are_refused(spark):
     copies = frame(spark, KEYED, (1, "a", None), (1, "a", None), (None, "x", ""), (None, "y", ""))
     assert merge.require_unique(copies, ["id"]).count() == 3
-    with pytest.raises(RejectedInput, match="'id': 1"):
-        merge.require_unique(copies.union(frame(spark, KEYED, (1, "a", ""))), ["id"])
+    with pytest.raises(SparkRuntimeException, match='different rows for the key {"id":1}'):
+        merge.require_unique(copies.union(frame(spark, KEYED, (1, "a", ""))), ["id"]).count()
 
 
 def test_a_value_that_turns_null_and_back_makes_three_versions(spark):

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from smeltery.operators import vector_search
 from smeltery.operators.encoders import ModelEncoder, WordEncoder
 from smeltery.operators.matches import Filters
-from smeltery.storage.indexes import VectorIndex, WordIndex
+from smeltery.operators.word_search import search_words, with_words
+from smeltery.storage.indexes import VectorIndex
 from tests.support import column, final_plan, frame, rows
 
 FILTERS = Filters(equal=("state",), above=("size",))
@@ -53,6 +54,7 @@ def test_exact_vector_search_equals_brute_force(spark, max_broadcast):
         best = sorted(passing, key=lambda n: (-round(scores[query, n], 9), n))[:k]
         expected += [(query, r, n, pytest.approx(scores[query, n])) for r, n in enumerate(best, 1)]
     assert rows(found) == expected
+    assert "NestedLoop" not in final_plan(found)
 
 
 @pytest.mark.parametrize("shape", ["uniform", "clustered", "one third copies"])
@@ -81,15 +83,16 @@ def test_vector_searches_accept_an_empty_side(spark):
     assert vector_search.search_approximate(entries, queries.limit(0), 3).isEmpty()
 
 
-@pytest.mark.parametrize("broadcast_limit", ["10MB", "-1"])
-def test_word_search_equals_brute_force(spark, schema, settings, broadcast_limit):
-    settings("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+@pytest.mark.parametrize(("max_broadcast", "join_limit"), [(9, "10MB"), (2, "10MB"), (2, "-1")])
+def test_word_search_equals_brute_force(spark, settings, max_broadcast, join_limit):
+    settings("spark.sql.autoBroadcastJoinThreshold", join_limit)
     documents = [("a", "the cat"), ("a", "the cat"), ("a", "dog dog the"), ("b", "CAT the")]
     documents += [("c", None), ("d", "bird"), *((f"e{n}", f"the {n} {n % 3}") for n in range(40))]
-    asked = {1: "the the cat", 2: "dog", 3: "fish", 4: None}
-    index = WordIndex(schema, "words", "key", "body")
-    index.rebuild(frame(spark, DOCUMENT, *documents))
-    found = index.search(frame(spark, REQUEST, *((n, 3, text) for n, text in asked.items())))
+    asked = {1: "the the the cat", 2: "dog", 3: "fish", 4: None, 5: " ".join(map(str, range(999)))}
+    numbered = [(number, *document) for number, document in enumerate(documents)]
+    entries = with_words(frame(spark, "entry INT, id STRING, text STRING", *numbered), "text")
+    queries = with_words(frame(spark, REQUEST, *((n, 3, t) for n, t in asked.items())), "text")
+    found = search_words(entries, queries, max_broadcast=max_broadcast)
 
     def cosine(*texts):
         a, b = (Counter((text or "").lower().split()) for text in texts)
