@@ -16,9 +16,18 @@ def summarize(df: DataFrame, keys: Sequence[str | Column], /, **measures: str) -
     return df.groupBy(*keys).agg(*(F.expr(sql).alias(name) for name, sql in measures.items()))
 
 
-def facet_counts(df: DataFrame, facet: str, selection: Column) -> DataFrame:
+def estimated_distinct(text: str) -> str:
+    """Aggregate: about how many distinct non-null values a text column has, give or take 2%.
+
+    The HyperLogLog sketch takes a few bytes for a small group and never more than 4 KB.
+    """
+    # The sketch skips empty text, hence the prefix.
+    return f"hll_sketch_estimate(hll_sketch_agg('-' || {text}))"
+
+
+def facet_counts(df: DataFrame, facet: Sequence[str], selection: Column) -> DataFrame:
     """Each value of a dashboard filter, with its ``rows`` and how many of them are ``selected``."""
-    return df.groupBy(facet).agg(
+    return df.groupBy(*facet).agg(
         F.count("*").alias("rows"), F.count_if(selection).alias("selected")
     )
 

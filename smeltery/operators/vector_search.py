@@ -81,15 +81,15 @@ def search_approximate(
     fewest with which a trial batch reaches ``quality`` times the scores of an exact search.
     """
     # Ties go to the lower id, so no copy of a vector after its k-th could be anyone's match.
-    entries = top_per_group(entries.select("id", "embedding"), ["embedding"], ["id"], k, "copy")
-    entries = stage(entries, "entries")
+    hashed = entries.select("id", "embedding", F.xxhash64("embedding").alias("hash"))
+    entries = stage(top_per_group(hashed, ["hash"], ["id"], k, "copy"), "entries")
     queries = queries.select("query_id", F.lit(k).alias("k"), "embedding")
     count = entries.count()
     cells = min(count // max(_MIN_CELL_ROWS, math.isqrt(count)), _MAX_CELLS)
     if cells < 2:
         return search_exact(entries, queries, tile_rows=tile_rows)
 
-    chosen = entries.filter("copy = 1").orderBy(F.xxhash64("id")).limit(cells)
+    chosen = entries.filter("copy = 1").orderBy("hash").limit(cells)
     leaders = vectors.unit_rows(chosen.select("embedding").toArrow()["embedding"])
     homes = entries.select("id", "embedding", _nearest_cells(entries, leaders, 1)[0].alias("cell"))
     homes = stage(homes, "cells")

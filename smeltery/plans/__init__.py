@@ -1,6 +1,6 @@
 """The jobs, one package per business area.
 
-Each package holds its transformations, a ``job`` module that stores them as tables, a ``queries``
-module that answers from a folder of Parquet datasets, and a ``duckdb_sql`` module that states the
-expected answers independently for the tests.
+Each package holds its transformations, the steps that store them as tables, and a ``queries``
+module that answers from a folder of Parquet datasets. Where SQL can state those answers, a
+``duckdb_sql`` module does so independently, for the tests.
 """

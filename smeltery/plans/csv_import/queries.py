@@ -6,7 +6,8 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from smeltery.plans.csv_import import job
+from smeltery.plans.csv_import import headers, lake
+from smeltery.plans.csv_import.database import bulk_load
 from smeltery.sources.datasets import read_dataset
 from smeltery.sources.jdbc import embedded_database
 from smeltery.storage.warehouse import Schema
@@ -18,18 +19,18 @@ FILES = "csv_files"
 
 def header_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every header field of every file, with the column name that it gives."""
-    return job.header_names(read_dataset(spark, data_dir, FILES))
+    return headers.header_names(read_dataset(spark, data_dir, FILES))
 
 
 def directory_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record, read back from the lake tables that the files were loaded into."""
-    tables = job.load_tables(read_dataset(spark, data_dir, FILES), Schema.scratch(spark, "imports"))
-    return job.loaded_records(tables)
+    files = read_dataset(spark, data_dir, FILES)
+    return lake.loaded_records(lake.load_tables(files, Schema.scratch(spark, "imports")))
 
 
 def database_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each file's outcome in a trial bulk load into an embedded database; needs a local session."""
     with embedded_database(spark) as database:
-        outcome = job.load_database(read_dataset(spark, data_dir, FILES), database, "imports")
+        outcome = bulk_load(read_dataset(spark, data_dir, FILES), database, "imports")
     log.info("rows per table: %s", dict(outcome.tables.collect()))
     return outcome.files

@@ -14,10 +14,18 @@ from smeltery.functions.times import utc_date
 from smeltery.operators.aggregate import facet_counts, rows_at_max, summarize
 from smeltery.plans.energy.silver import CUSTOMER_COLUMNS, READING_RULES, TARIFF_COLUMNS, with_plans
 
+USAGE_KEYS = (*CUSTOMER_COLUMNS, *TARIFF_COLUMNS, "reading_date")
 
-def daily_customer_usage(enriched: DataFrame) -> DataFrame:
-    """Use and cost per customer, plan and day, from a batch or stream of enriched readings."""
-    return _priced(_daily_totals(enriched, *CUSTOMER_COLUMNS, *TARIFF_COLUMNS), "daily")
+
+def customer_day_totals(enriched: DataFrame) -> DataFrame:
+    """The unrounded ``kwh`` and the ``readings`` per customer, plan and day of some readings."""
+    return _daily_totals(enriched, *CUSTOMER_COLUMNS, *TARIFF_COLUMNS)
+
+
+def daily_customer_usage(totals: DataFrame) -> DataFrame:
+    """Use and cost per customer, plan and day, from any number of :func:`customer_day_totals`."""
+    days = summarize(totals, USAGE_KEYS, kwh=exact.total("kwh"), readings="sum(readings)")
+    return _priced(days, "daily")
 
 
 def daily_plan_usage(enriched: DataFrame) -> DataFrame:
@@ -33,9 +41,7 @@ def usage_from_readings(readings: DataFrame, customers: DataFrame, plans: DataFr
     """
     days = _daily_totals(READING_RULES.keep_valid(readings), "customer_id")
     matched = with_plans(days.join(customers, "customer_id"), plans, traffic=customers)
-    keys = [*CUSTOMER_COLUMNS, *TARIFF_COLUMNS, "reading_date"]
-    totals = summarize(matched, keys, kwh=exact.total("kwh"), readings="sum(readings)")
-    return _priced(totals, "daily")
+    return daily_customer_usage(matched)
 
 
 def peak_usage(usage: DataFrame) -> DataFrame:
@@ -60,7 +66,7 @@ def usage_by_state(usage: DataFrame) -> DataFrame:
 
 def plan_distribution(usage: DataFrame, selection: Column) -> DataFrame:
     """Customer-days per plan name, and how many of them the dashboard's ``selection`` keeps."""
-    counts = facet_counts(usage, "plan_name", selection)
+    counts = facet_counts(usage, ["plan_name"], selection)
     return counts.withColumnsRenamed({"rows": "customer_days", "selected": "selected_days"})
 
 

@@ -16,7 +16,7 @@ from smeltery.storage.maintenance import upsert_table
 from smeltery.storage.tables import SwapTable, Table
 from smeltery.storage.warehouse import Warehouse
 from smeltery.streaming.progress import RunReport, finish, rule_outcomes
-from smeltery.streaming.sinks import append_stream, replace_stream
+from smeltery.streaming.sinks import accumulate_days, append_stream, replace_stream
 
 READING_LINE = """
     customer_id STRING, kwh_reading DOUBLE, metername STRING, raw_source STRING, timestamp STRING
@@ -80,9 +80,9 @@ class EnergyJob:
         return self.warehouse.silver.swap_table("meter_register")
 
     @property
-    def customer_usage(self) -> SwapTable:
-        """Use and cost per customer and day."""
-        return self.warehouse.gold.swap_table("daily_customer_kwh_summary")
+    def customer_usage(self) -> Table:
+        """Use and cost per customer and day, partitioned by day."""
+        return self.warehouse.gold.table("daily_customer_kwh_summary")
 
     @property
     def plan_usage(self) -> SwapTable:
@@ -136,8 +136,8 @@ class EnergyJob:
 
     def keep_customer_usage(self, enriched: DataFrame, every: str | None = None) -> StreamingQuery:
         """Add a stream of enriched readings to each customer's daily totals."""
-        usage = gold.daily_customer_usage(enriched)
-        return replace_stream(usage, self.customer_usage, every, many_groups=True)
+        steps = gold.customer_day_totals, gold.daily_customer_usage
+        return accumulate_days(enriched, self.customer_usage, "reading_date", *steps, every)
 
     def keep_plan_usage(self, enriched: DataFrame, every: str | None = None) -> StreamingQuery:
         """Add a stream of enriched readings to each plan's daily totals."""

@@ -36,7 +36,7 @@ def _new_job(spark: SparkSession) -> EnergyJob:
 
 
 def _reading_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _timed(stream_dataset(spark, data_dir, READINGS, spread=True))
+    return _timed(stream_dataset(spark, data_dir, READINGS))
 
 
 def _enriched_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +54,7 @@ def usage_of(readings: DataFrame, data_dir: str) -> DataFrame:
 
 def daily_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's daily use and cost, computed in one batch."""
-    return usage_of(read_dataset(spark, data_dir, READINGS, spread=True), data_dir)
+    return usage_of(read_dataset(spark, data_dir, READINGS), data_dir)
 
 
 def enriched_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +72,8 @@ def daily_customer_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's daily use and cost, kept over the stream of enriched readings."""
     job = _new_job(spark)
     finish(job.keep_customer_usage(_enriched_stream(spark, data_dir)))
-    return job.customer_usage.read()
+    usage = job.customer_usage.read()
+    return usage.select(*gold.USAGE_KEYS, *usage.drop(*gold.USAGE_KEYS).columns)
 
 
 def daily_plan_usage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -250,6 +250,29 @@ TOP_CUSTOMERS = f"""
     LIMIT 20
 """
 
+TOP_PRODUCTS = f"""
+    SELECT product_id, product_name, brand, category, total_quantity_sold, total_revenue
+    FROM ({PRODUCT_PERFORMANCE}) WHERE product_id IS NOT NULL
+    ORDER BY total_revenue DESC NULLS LAST, product_id LIMIT 10
+"""
+
+LIST_PRICE_DISCOUNTS = f"""
+    SELECT product_id, count(*) AS orders, {double("sum(at_list)")} AS list_value,
+           {_REVENUE} AS revenue,
+           {double("sum(at_list) - " + _sum("total_amount"))} AS discount_given,
+           100 * discount_given / nullif(list_value, 0) AS discount_pct
+    FROM (SELECT product_id, total_amount, quantity * {decimal("base_price")} AS at_list
+          FROM ({DECODED_MESSAGES}))
+    WHERE COLUMNS(*) IS NOT NULL GROUP BY product_id
+"""
+
+DASHBOARD_FACETS = " UNION ALL ".join(
+    f"""SELECT '{facet}' AS facet, {facet} AS value, count(*) AS orders,
+               count(*) FILTER (order_status = 'delivered') AS selected_orders
+        FROM ({ORDER_DETAILS}) GROUP BY {facet}"""
+    for facet in ("brand", "category", "location")
+)
+
 HOURLY_TREND = f"""
     SELECT hour(order_timestamp_parsed)::INTEGER AS order_hour, count(*) AS orders,
            {_REVENUE} AS revenue

@@ -1,7 +1,7 @@
 """The five sales aggregates. Each takes the silver orders as a batch or as a stream.
 
-Money is rounded to cents. Distinct counts of things that grow with the data are HyperLogLog
-estimates with a standard error of 5%, which keeps the state of every group to a fixed size.
+Money is rounded to cents. Distinct counts of things that grow with the data are estimates, which
+bounds the state of every group.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from smeltery.functions import exact
 from smeltery.functions.text import tier
 from smeltery.functions.times import utc_date
-from smeltery.operators.aggregate import summarize
+from smeltery.operators.aggregate import estimated_distinct, summarize
 from smeltery.streaming.windows import summarize_days
 
 # The least lifetime spend of each customer segment above the lowest.
@@ -33,7 +33,7 @@ def sales_by_brand_category(details: DataFrame) -> DataFrame:
         avg_order_value=exact.rounded_mean("total_amount"),
         min_order_value=exact.cents("min(total_amount)"),
         max_order_value=exact.cents("max(total_amount)"),
-        unique_customers="approx_count_distinct(customer_id)",
+        unique_customers=estimated_distinct("customer_id"),
         total_discounts=exact.rounded_total("discount_amount"),
     )
 
@@ -48,9 +48,9 @@ def location_performance(details: DataFrame) -> DataFrame:
         total_revenue=exact.rounded_total("total_amount"),
         avg_order_value=exact.rounded_mean("total_amount"),
         total_items_sold="sum(quantity)",
-        unique_customers="approx_count_distinct(customer_id)",
-        unique_products="approx_count_distinct(product_name)",
-        unique_brands="approx_count_distinct(brand)",
+        unique_customers=estimated_distinct("customer_id"),
+        unique_products=estimated_distinct("product_name"),
+        unique_brands=estimated_distinct("brand"),
         delivered_orders=delivered,
         pending_orders="count_if(order_status = 'pending')",
         delivery_rate_pct=exact.rounded_percent(delivered, "count(*)"),
@@ -68,8 +68,8 @@ def product_performance(details: DataFrame) -> DataFrame:
         avg_selling_price=exact.rounded_mean("unit_price"),
         min_selling_price=exact.cents("min(unit_price)"),
         max_selling_price=exact.cents("max(unit_price)"),
-        unique_customers="approx_count_distinct(customer_id)",
-        locations_sold="approx_count_distinct(location)",
+        unique_customers=estimated_distinct("customer_id"),
+        locations_sold=estimated_distinct("location"),
         avg_discount_pct=exact.rounded_percent(exact.total("discount_pct"), "count(discount_pct)"),
         total_discount_amount=exact.rounded_total("discount_amount"),
         revenue_per_unit=exact.rounded_ratio(exact.total("total_amount"), "sum(quantity)"),
@@ -93,9 +93,7 @@ def customer_insights(
         total_items_purchased="sum(quantity)",
         first_order_date="min(order_timestamp)",
         last_order_date="max(order_timestamp)",
-        # Most customers buy few products, and this sketch then takes only a few bytes. It skips
-        # empty text, hence the prefix.
-        unique_products_bought="hll_sketch_estimate(hll_sketch_agg('-' || product_name))",
+        unique_products_bought=estimated_distinct("product_name"),
         brands_purchased="sort_array(collect_set(brand))",
         categories_purchased="sort_array(collect_set(category))",
         avg_discount_pct=exact.rounded_percent(exact.total("nvl(discount_pct, 0)"), "count(*)"),
@@ -137,8 +135,8 @@ def daily_summary(details: DataFrame, lateness: str = "1 hour") -> DataFrame:
         daily_revenue=exact.rounded_total("total_amount"),
         avg_order_value=exact.rounded_mean("total_amount"),
         items_sold="sum(quantity)",
-        unique_customers="approx_count_distinct(customer_id)",
-        unique_products="approx_count_distinct(product_name)",
+        unique_customers=estimated_distinct("customer_id"),
+        unique_products=estimated_distinct("product_name"),
         highest_order=exact.cents("max(total_amount)"),
         lowest_order=exact.cents("min(total_amount)"),
     )

@@ -15,7 +15,7 @@ from smeltery.plans.retail.bronze import ORDER_FIELDS, PRODUCT_FIELDS
 from smeltery.plans.retail.job import RetailJob
 from smeltery.session import map_concurrently, stage
 from smeltery.sources.datasets import read_dataset, stream_dataset
-from smeltery.sources.messages import POSITION_COLUMNS
+from smeltery.sources.messages import POSITION_COLUMNS, newest_messages
 from smeltery.storage.warehouse import Warehouse
 from smeltery.streaming.progress import finish
 
@@ -27,27 +27,31 @@ def _new_job(spark: SparkSession) -> RetailJob:
 
 
 def _message_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stream_dataset(spark, data_dir, MESSAGES, spread=True)
+    return stream_dataset(spark, data_dir, MESSAGES)
 
 
 def _orders(spark: SparkSession, data_dir: str, *fields: str) -> DataFrame:
-    return bronze.decode_orders(read_dataset(spark, data_dir, MESSAGES, spread=True), *fields)
+    return bronze.decode_orders(read_dataset(spark, data_dir, MESSAGES), *fields)
 
 
-def silver_orders(spark: SparkSession, data_dir: str, *, as_stream: bool = False) -> DataFrame:
-    """All silver orders, straight from the messages. Only the products are stored on the way."""
-    messages = read_dataset(spark, data_dir, MESSAGES, spread=True)
-    sightings = bronze.decode_orders(messages, "product_id", *PRODUCT_FIELDS)
+def silver_orders(
+    spark: SparkSession, data_dir: str, messages: DataFrame | None = None
+) -> DataFrame:
+    """The silver orders of a batch or stream of ``messages``, by default of all of them.
+
+    Only the products are stored on the way, and each pass decodes just the fields that it needs.
+    """
+    sightings = _orders(spark, data_dir, "product_id", *PRODUCT_FIELDS)
     products = stage(bronze.first_seen_products(sightings), "products")
-    source = _message_stream(spark, data_dir) if as_stream else messages
-    orders = bronze.decode_orders(source, *ORDER_FIELDS)
-    traffic = bronze.decode_orders(messages, "product_id")
-    return stamp(silver.order_details(orders, products, traffic), "silver_timestamp")
+    if messages is None:
+        messages = read_dataset(spark, data_dir, MESSAGES)
+    orders = bronze.decode_orders(messages, *ORDER_FIELDS)
+    return stamp(silver.order_details(orders, products, traffic=sightings), "silver_timestamp")
 
 
 def _running_totals(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     job = _new_job(spark)
-    finish(job.keep_totals(name, silver_orders(spark, data_dir, as_stream=True)))
+    finish(job.keep_totals(name, silver_orders(spark, data_dir, _message_stream(spark, data_dir))))
     return job.totals(name).read().drop("gold_timestamp")
 
 
@@ -186,6 +190,23 @@ def top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.top_customers(orders)
 
 
+def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten products with the most revenue."""
+    return reports.top_products(gold.product_performance(silver_orders(spark, data_dir)))
+
+
+def list_price_discounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The money that each product's orders got off its list price."""
+    orders = _orders(spark, data_dir, "product_id", "quantity", "base_price", "total_amount")
+    return reports.list_price_discounts(orders)
+
+
+def dashboard_facets(spark: SparkSession, data_dir: str, status: str = "delivered") -> DataFrame:
+    """The dashboard's filter values, with their orders and those that have the chosen status."""
+    selection = F.col("order_status") == status
+    return reports.dashboard_facets(silver_orders(spark, data_dir), selection)
+
+
 def hourly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders and revenue by hour of the day."""
     return reports.hourly_trend(_orders(spark, data_dir, "order_timestamp", "total_amount"))
@@ -209,6 +230,7 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.quality_report(silver_orders(spark, data_dir))
 
 
-def latest_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten orders that arrived last."""
-    return reports.latest_orders(silver_orders(spark, data_dir))
+def latest_orders(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` orders that arrived last."""
+    newest = newest_messages(read_dataset(spark, data_dir, MESSAGES), k)
+    return reports.latest_orders(silver_orders(spark, data_dir, newest), k)

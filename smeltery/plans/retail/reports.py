@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from smeltery.functions import exact
 from smeltery.functions.times import utc_hour
-from smeltery.operators.aggregate import summarize
-from smeltery.sources.messages import ARRIVAL_ORDER
+from smeltery.operators.aggregate import facet_counts, summarize
+from smeltery.sources.messages import ARRIVAL_ORDER, newest_messages
 
 _REVENUE = exact.total("total_amount")
 _MEAN_ORDER = exact.mean("total_amount")
@@ -38,6 +38,40 @@ def top_customers(orders: DataFrame, k: int = 20) -> DataFrame:
     return spend.orderBy(F.desc("total_spent"), *customer).limit(k)
 
 
+def list_price_discounts(orders: DataFrame) -> DataFrame:
+    """Per product, the money given off the list price that each order was placed at.
+
+    Silver's ``discount_amount`` compares with the product's first unit price, so it also moves with
+    price changes. This uses each message's own ``base_price``, and skips orders that lack a figure.
+    """
+    priced = orders.dropna(subset=["product_id", "quantity", "base_price", "total_amount"])
+    products = summarize(
+        priced.withColumn("at_list", F.expr(exact.times("quantity", "base_price"))),
+        ["product_id"],
+        orders="count(*)",
+        list_value=exact.total("at_list"),
+        revenue=_REVENUE,
+    ).withColumn("discount_given", F.expr(exact.minus("list_value", "revenue")))
+    return products.withColumn("discount_pct", 100 * F.try_divide("discount_given", "list_value"))
+
+
+def top_products(product_performance: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` products with the most revenue, from the gold product table."""
+    shown = product_performance.dropna(subset="product_id").select(
+        "product_id", "product_name", "brand", "category", "total_quantity_sold", "total_revenue"
+    )
+    return shown.orderBy(F.desc("total_revenue"), "product_id").limit(k)
+
+
+def dashboard_facets(details: DataFrame, selection: Column) -> DataFrame:
+    """Each value of the brand, category and location filters, with the orders ``selection`` keeps."""
+    values = details.withColumn("chosen", selection).unpivot(
+        "chosen", ["brand", "category", "location"], "facet", "value"
+    )
+    counts = facet_counts(values, ["facet", "value"], F.col("chosen"))
+    return counts.withColumnsRenamed({"rows": "orders", "selected": "selected_orders"})
+
+
 def product_mix(products: DataFrame) -> DataFrame:
     """The number of products per category and brand."""
     return summarize(products, ["category", "brand"], product_count="count(*)")
@@ -119,7 +153,7 @@ def latest_orders(details: DataFrame, k: int = 10) -> DataFrame:
         "order_timestamp",
         "data_quality_score",
     )
-    return shown.orderBy(*map(F.desc, ARRIVAL_ORDER)).limit(k)
+    return newest_messages(shown, k)
 
 
 def daily_revenue(daily_summary: DataFrame) -> DataFrame:

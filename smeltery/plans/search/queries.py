@@ -46,8 +46,7 @@ def semantic_search(
     index = usage.vector_index(Schema.scratch(spark, "search"), encoder)
     index.rebuild(stage(usage.unique_entries(daily_usage(spark, data_dir)), "usage_entries"))
     matches = index.search(_requests(spark, data_dir)).withColumnRenamed("query_id", "request_id")
-    found = matches.join(index.table.read(), "record_id")
-    return found.select(*matches.columns, *usage.FILTERS.columns, "search_text")
+    return index.look_up(matches, *usage.FILTERS.columns, "search_text")
 
 
 def answer_context(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,10 +21,10 @@ _SHORTLIST = 5
 
 def similar_tickets(index: WordIndex | VectorIndex, queries: DataFrame) -> DataFrame:
     """The best tickets for each query, with their issues, resolutions and scores."""
-    tickets = index.table.read().select("ticket_id", "issue", "resolution")
-    matches = index.search(queries).withColumnRenamed("query_id", "request_id")
-    found = matches.join(tickets, "ticket_id")
-    return found.select("request_id", "match_rank", *tickets.columns, "score")
+    found = index.look_up(index.search(queries), "issue", "resolution")
+    return found.selectExpr(
+        "query_id AS request_id", "match_rank", "ticket_id", "issue", "resolution", "score"
+    )
 
 
 def recommendations(index: WordIndex, queries: DataFrame, customers: DataFrame) -> DataFrame:
@@ -33,12 +33,9 @@ def recommendations(index: WordIndex, queries: DataFrame, customers: DataFrame)
     The queries also carry a ``customer_id``. Of several rows for one customer the smallest counts.
     """
     matches = index.search(queries.withColumn("k", F.lit(SIMILAR_TICKETS)))
-    ranked = F.sort_array(F.collect_list(F.struct("match_rank", "ticket_id", "score", "resolution")))
-    similar = (
-        matches.join(index.table.read().select("ticket_id", "resolution"), "ticket_id")
-        .groupBy("query_id")
-        .agg(ranked.alias("similar"))
-    )
+    listed = F.collect_list(F.struct("match_rank", "ticket_id", "score", "resolution"))
+    by_query = index.look_up(matches, "resolution").groupBy("query_id")
+    similar = by_query.agg(F.sort_array(listed).alias("similar"))
     asking = customers.join(queries, "customer_id", "semi").select("customer_id", *_PROFILE)
     nulls_last = [key for name in _PROFILE for key in (F.isnull(name), F.col(name))]
     profiles = one_per_key(asking, ["customer_id"], nulls_last).withColumn("found", F.lit(True))

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from smeltery.operators.columns import stamp
 from smeltery.plans.trips import reports, star
 from smeltery.session import map_concurrently
-from smeltery.storage.profile import profile_tables
+from smeltery.storage.profile import profile_schema
 from smeltery.storage.tables import Table
 from smeltery.storage.warehouse import Warehouse
 from smeltery.streaming.evolving_csv import EvolvingCsvTable
@@ -92,9 +92,7 @@ class TripsJob:
 
     def dimension_report(self) -> DataFrame:
         """Each dimension's rows and bytes, and whether it is small enough to broadcast."""
-        silver = self.warehouse.silver
-        locations = {name: silver.table(name).location for name in star.DIMENSIONS}
-        return profile_tables(silver.spark, locations, silver.table_format)
+        return profile_schema(self.warehouse.silver, "dim_*")
 
     def metrics(self) -> DataFrame:
         """The size, span and revenue of the stored star schema."""

@@ -30,7 +30,7 @@ def _new_job(spark: SparkSession) -> TripsJob:
 
 
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_dataset(spark, data_dir, TRIPS, spread=True)
+    return read_dataset(spark, data_dir, TRIPS)
 
 
 def _star(spark: SparkSession, data_dir: str) -> Star:

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from smeltery.functions import exact
 from smeltery.functions.times import calendar_fields, utc_hour
 from smeltery.operators.aggregate import summarize
-from smeltery.operators.joins import lookup_join
 from smeltery.operators.ranking import with_medians
 from smeltery.plans.trips.star import Star
 
@@ -217,7 +216,7 @@ def top_routes(star: Star, start: date, min_trips: int = 10, k: int = 50) -> Dat
     zones = star.dimension("dim_location")
     for end in ("pickup", "dropoff"):
         key = f"{end}_location_id"
-        routes = lookup_join(routes, zones.toDF(key, f"{end}_zone", f"{end}_borough"), key)
+        routes = routes.join(zones.toDF(key, f"{end}_zone", f"{end}_borough"), key)
     names = ["pickup_zone", "pickup_borough", "dropoff_zone", "dropoff_borough"]
     return routes.orderBy(F.desc("trip_count"), *keys).limit(k).select(*names, *measures)
 

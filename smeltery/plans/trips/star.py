@@ -11,7 +11,6 @@ from pyspark.sql.types import StructType
 
 from smeltery.functions.times import calendar_fields, parse_utc_time, utc_date
 from smeltery.operators.columns import conform, with_column_once
-from smeltery.operators.joins import lookup_join
 from smeltery.sources.datasets import literal_table
 from smeltery.storage.warehouse import Schema
 
@@ -136,9 +135,14 @@ def date_dimension(
 
 
 def enriched_trips_sql(silver: str) -> str:
-    """SQL for every trip with the names of its codes, its calendar day and both its zones."""
+    """SQL for every trip with the names of its codes, its calendar day and both its zones.
+
+    The code lists and the calendar bound every dimension, so all are broadcast.
+    """
     return f"""
-        SELECT f.*, vendor_name, vendor_code, ratecode_name, payment_type_name, trip_type_name,
+        SELECT /*+ BROADCAST(dim_vendor, dim_ratecode, dim_payment_type, dim_trip_type, dim_date,
+                             pickup, dropoff) */
+               f.*, vendor_name, vendor_code, ratecode_name, payment_type_name, trip_type_name,
                year, month, month_name, day_of_week, day_name, is_weekend,
                pickup.zone_name AS pickup_zone, pickup.borough AS pickup_borough,
                dropoff.zone_name AS dropoff_zone, dropoff.borough AS dropoff_borough
@@ -161,9 +165,9 @@ class Star:
     schema: Schema | None = None
 
     def dimension(self, name: str) -> DataFrame:
-        """The rows of one of ``FIXED_DIMENSIONS``."""
+        """One of ``FIXED_DIMENSIONS``. Spark broadcasts a stored one if its size allows."""
         if self.schema is None:
-            return fixed_dimension(self.fact.sparkSession, name)
+            return F.broadcast(fixed_dimension(self.fact.sparkSession, name))
         return self.schema.table(name).read().drop("created_at")
 
     def trips(self, start: date | None = None, end: date | None = None) -> DataFrame:
@@ -175,5 +179,5 @@ class Star:
     def named(self, groups: DataFrame, *dimensions: str) -> DataFrame:
         """Add the names from each dimension, dropping rows whose code it does not list."""
         for dimension in map(self.dimension, dimensions):
-            groups = lookup_join(groups, dimension, dimension.columns[0])
+            groups = groups.join(dimension, dimension.columns[0])
         return groups

@@ -74,14 +74,14 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{root.rstrip('/')}/{purpose}_{uuid.uuid4().hex[:12]}"
 
 
-def stage(df: DataFrame, purpose: str) -> DataFrame:
+def stage(df: DataFrame, purpose: str, partition_by: str | None = None) -> DataFrame:
     """Write ``df`` to shared scratch space and read it back.
 
     The rows are computed once, survive the loss of an executor, are read column by column, and
     have a measured size on which a later join can decide whether to broadcast them.
     """
     path = scratch_folder(df.sparkSession, purpose)
-    df.write.parquet(path)
+    df.write.parquet(path, partitionBy=partition_by)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

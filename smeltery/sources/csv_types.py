@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.functions.times import parse_iso_time
@@ -19,12 +19,13 @@ _PATTERNS = {
 NUMBERS = ("int", "bigint", "double")
 
 
-def types_shown(text: Column) -> Column:
-    """Aggregate: the set of the narrowest types of the non-null values."""
-    kind = F.when(text.isNull(), None)
-    for name in _PATTERNS:
-        kind = kind.when(_looks_like(text, name), name)
-    return F.collect_set(kind.otherwise("string"))
+def types_shown(rows: DataFrame, texts: Column) -> dict[str, set[str]]:
+    """The narrowest types of the non-null values, for each key of the map ``texts``."""
+    kind = F.lit("string")
+    for name in reversed(_PATTERNS):
+        kind = F.when(_looks_like(F.col("value"), name), name).otherwise(kind)
+    values = rows.select(F.explode(texts)).dropna()
+    return {key: {*kinds} for key, kinds in values.groupBy("key").agg(F.collect_set(kind)).collect()}
 
 
 def common_type(shown: set[str]) -> str:

@@ -46,6 +46,11 @@ def kafka_envelopes(records: DataFrame) -> DataFrame:
     )
 
 
+def newest_messages(messages: DataFrame, k: int) -> DataFrame:
+    """The ``k`` rows that reached the broker last."""
+    return messages.orderBy(*map(F.desc, ARRIVAL_ORDER)).limit(k)
+
+
 def decode_messages(messages: DataFrame, schema: StructType | str) -> DataFrame:
     """The fields of each JSON body beside the message's position. No message is dropped.
 

@@ -33,6 +33,11 @@ class _Index:
         """The stored entries: the source's columns, and what the search needs."""
         return self.schema.swap_table(self.name)
 
+    def look_up(self, matches: DataFrame, *columns: str) -> DataFrame:
+        """Add stored columns to matches. Staging these shows whether they can be broadcast."""
+        stored = self.table.read().select(self.key, *columns)
+        return stage(matches, "matches").join(stored, self.key).select(*matches.columns, *columns)
+
     def _entries(self) -> DataFrame:
         return self.table.read().withColumnRenamed(self.key, "id")
 
@@ -90,10 +95,10 @@ class VectorIndex(_Index):
         )
         to_embed = F.when(~old.eqNullSafe(new), new).alias("new")
         actions = stage(pairs.select(self.key, action.alias("sync_action"), to_embed), "sync")
-        changed = actions.filter("sync_action != 'unchanged'")
+        changed = stage(actions.filter("sync_action != 'unchanged'").select(self.key), "changed")
         if not changed.isEmpty():
-            kept = stored.join(changed.select(self.key), self.key, "anti")
-            fresh = changed.filter(new.isNotNull()).select("new.*")
+            kept = stored.join(changed, self.key, "anti")
+            fresh = actions.filter(new.isNotNull()).select("new.*")
             self.table.replace(self._embedded(fresh, self._encoder()).unionByName(kept))
         return actions.drop("new")
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from smeltery.errors import SPARK_FAILURES, describe
 from smeltery.session import map_concurrently
 from smeltery.sources.datasets import literal_table
+from smeltery.storage.warehouse import Schema
 
 log = logging.getLogger(__name__)
 
@@ -20,6 +21,7 @@ _PROFILE = """
     table_name STRING, row_count BIGINT, column_names ARRAY<STRING>, file_count BIGINT,
     size_bytes BIGINT, is_small BOOLEAN, error STRING
 """
+_NOTES = "table_name STRING, comment STRING, properties MAP<STRING, STRING>"
 
 
 def profile_tables(
@@ -41,3 +43,18 @@ def profile_tables(
             return name, None, None, None, None, None, describe(failure)
 
     return literal_table(spark, map_concurrently(spark, profile, locations), _PROFILE)
+
+
+def profile_schema(schema: Schema, pattern: str = "*") -> DataFrame:
+    """The profiles of a schema's tables whose names match, with their comments and properties."""
+    spark = schema.spark
+    listed = [t for t in spark.catalog.listTables(schema.name, pattern) if t.tableType == "EXTERNAL"]
+    locations, notes = {}, []
+    for table in listed:
+        name = f"{schema.name}.{table.name}"
+        details = {row[0]: row[1] for row in spark.sql(f"DESCRIBE EXTENDED {name}").collect()}
+        locations[table.name] = details["Location"]
+        properties = dict(spark.sql(f"SHOW TBLPROPERTIES {name}").collect())
+        notes.append((table.name, table.description, properties))
+    profiles = profile_tables(spark, locations, schema.table_format)
+    return profiles.join(literal_table(spark, notes, _NOTES), "table_name")

@@ -29,7 +29,7 @@ _AUDIT_COLUMNS = {
     "source_file": "string",
     "ingestion_timestamp": "timestamp",
 }
-_ROWS_FOR_FIRST_GUESS = 5_000
+_ROWS_FOR_FIRST_GUESS = 2_000
 
 
 @dataclass(frozen=True)
@@ -64,17 +64,21 @@ class EvolvingCsvTable:
         if not names:
             return
         known = self._column_types(before_batch=batch_id)
-        first_rows = text.limit(_ROWS_FOR_FIRST_GUESS)
-        early = first_rows.agg(*(types_shown(F.col(quote_name(n))).alias(n) for n in names)).first()
-        guess = self._fit(known, {name: {*early[name]} for name in names})
-        misfits = self._write(text, guess, batch_id)
-        types = self._fit(known, {name: {*early[name], *misfits.get(name, [])} for name in names})
+        texts = F.map_from_arrays(F.lit(names), F.array(*map(quote_name, names)))
+        early = types_shown(text.limit(_ROWS_FOR_FIRST_GUESS), texts)
+        guess = self._fit(known, names, early)
+        stored = self._write(text, guess, batch_id).dropna(subset="rescued_data")
+        misfits = types_shown(stored, F.from_json("rescued_data", "MAP<STRING, STRING>"))
+        types = self._fit(known, names, early, misfits)
         if types != guess:
             self._write(text, types, batch_id)
 
-    def _fit(self, known: Mapping[str, str], shown: Mapping[str, set[str]]) -> dict[str, str]:
+    def _fit(
+        self, known: Mapping[str, str], names: list[str], *evidence: Mapping[str, set[str]]
+    ) -> dict[str, str]:
         types = dict(known)
-        for name, kinds in shown.items():
+        for name in names:
+            kinds = {kind for shown in evidence for kind in shown.get(name, ())}
             if name in self.type_hints:
                 types.setdefault(name, self.type_hints[name])
             elif known.get(name) == "int":
@@ -83,8 +87,7 @@ class EvolvingCsvTable:
                 types.setdefault(name, common_type(kinds))
         return types
 
-    def _write(self, text: DataFrame, types: Mapping[str, str], batch_id: int) -> dict[str, list]:
-        """Store a batch, and return for each column the types of the values that did not fit."""
+    def _write(self, text: DataFrame, types: Mapping[str, str], batch_id: int) -> DataFrame:
         names = text.drop("source_file").columns
         raw, typed = F.col("raw"), F.col("typed")
         converted = [convert(raw[name], types[name]).alias(name) for name in names if name in types]
@@ -99,11 +102,7 @@ class EvolvingCsvTable:
 
         self._record(types, batch_id)
         # One folder per batch: a batch that runs again replaces its own rows.
-        stored = replace_parquet(rows, f"{self.table.path}/batch-{batch_id}")
-        values = stored.dropna(subset="rescued_data").select(
-            F.explode(F.from_json("rescued_data", "MAP<STRING, STRING>"))
-        )
-        return dict(values.groupBy("key").agg(types_shown(F.col("value"))).collect())
+        return replace_parquet(rows, f"{self.table.path}/batch-{batch_id}")
 
     @property
     def _schema_folder(self) -> str:

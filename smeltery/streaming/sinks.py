@@ -6,9 +6,10 @@ stream works off its backlog and stops.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from smeltery.operators.merge import one_per_key
@@ -17,6 +18,7 @@ from smeltery.storage import filesystem
 from smeltery.storage.tables import SwapTable, Table
 
 _STREAMING = "org.apache.spark.sql.execution.streaming"
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 # State that grows with the data is kept on the executors' disks instead of their heaps.
 _STATE_ON_DISK = {
@@ -52,6 +54,41 @@ def replace_stream(
     return start(writer, table, every, _STATE_ON_DISK if many_groups else {})
 
 
+def accumulate_days(
+    stream: DataFrame,
+    table: Table,
+    day: str,
+    add_up: Callable[[DataFrame], DataFrame],
+    combine: Callable[[DataFrame], DataFrame],
+    every: str | None = None,
+) -> StreamingQuery:
+    """Keep a daily aggregate that accepts any lateness, rewriting only the days a batch touches.
+
+    Without a watermark a state store would hold, and rewrite, every day there has ever been. Here
+    each batch stores its own partial totals, from ``add_up``, with the checkpoint. ``combine``
+    then turns all partial totals of the touched days into those days' partitions of ``table``. Both
+    results have the date column ``day``. A batch that runs again replaces what it wrote before.
+    """
+    partials = f"{table.checkpoint}/partial_totals"
+
+    def replace_partitions(rows: DataFrame, path: str, row_format: str, *columns: str) -> None:
+        writer = rows.hint("rebalance", day).write.option("partitionOverwriteMode", "dynamic")
+        writer.save(path, row_format, "overwrite", columns)
+
+    def add_batch(batch: DataFrame, batch_id: int) -> None:
+        totals, touched = add_up(batch), Observation()
+        folder = F.coalesce(F.col(day).cast("string"), F.lit(_NULL_PARTITION))
+        watched = totals.observe(touched, F.collect_set(folder).alias("days"))
+        numbered = watched.withColumn("_batch", F.lit(batch_id))
+        replace_partitions(numbered, partials, "parquet", day, "_batch")
+        if folders := [f"{partials}/{day}={name}" for name in touched.get["days"]]:
+            days = table.spark.read.load(folders, "parquet", totals.schema, basePath=partials)
+            replace_partitions(combine(days.drop("_batch")), table.path, table.format, day)
+
+    table.register(combine(add_up(stream)).schema)
+    return start(stream.writeStream.foreachBatch(add_batch), table, every)
+
+
 def merge_stream(
     stream: DataFrame,
     table: SwapTable,

@@ -9,7 +9,9 @@ from collections import Counter
 import pytest
 
 from smeltery.errors import RejectedInput
-from smeltery.plans.csv_import import job, queries
+from smeltery.plans.csv_import import queries
+from smeltery.plans.csv_import.database import bulk_load
+from smeltery.plans.csv_import.lake import load_tables
 from smeltery.sources.csv_text import read_csv_folder
 from smeltery.sources.jdbc import TableName, embedded_database
 from tests.support import frame, records, rows, run_sql
@@ -72,7 +74,7 @@ def test_a_folder_loads_once_and_keeps_its_first_header(spark, schema, tmp_path)
         (tmp_path / name).write_bytes(content)
         os.utime(tmp_path / name, (arrival, arrival))
         if arrival >= 2:
-            tables = job.load_tables(read_csv_folder(spark, str(tmp_path)), schema)
+            tables = load_tables(read_csv_folder(spark, str(tmp_path)), schema)
     assert list(tables) == ["Cost Ledger+1", "Log"]
     ledger = tables["Cost Ledger+1"].read()
     assert rows(ledger, "Unit_Cost____", "id") == [(None, "NA"), ("1.50", "007")]
@@ -81,7 +83,7 @@ def test_a_folder_loads_once_and_keeps_its_first_header(spark, schema, tmp_path)
 
 def test_files_without_any_header_are_refused(spark, schema):
     with pytest.raises(RejectedInput):
-        job.load_tables(frame(spark, FILE, (1, "a.csv", "\r\n")), schema)
+        load_tables(frame(spark, FILE, (1, "a.csv", "\r\n")), schema)
 
 
 def test_ten_bad_records_pass_and_a_repeat_adds_only_what_is_missing(spark):
@@ -93,9 +95,9 @@ def test_ten_bad_records_pass_and_a_repeat_adds_only_what_is_missing(spark):
         (3, "u.csv", "a"),
     )
     with embedded_database(spark) as database:
-        job.load_database(files, database, "imports")
+        bulk_load(files, database, "imports")
         database.execute('DELETE FROM "imports"."t" WHERE "_record_no" = 1')
-        outcome = job.load_database(files, database, "imports")
+        outcome = bulk_load(files, database, "imports")
         assert rows(database.read(TableName("imports", "t")), "a", "b") == [("1", "2")] * 2
     assert rows(outcome.files) == [
         (1, "t", 2, 10, "SUCCESS", 2),

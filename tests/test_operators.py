@@ -99,7 +99,7 @@ def test_all_rows_tied_for_the_maximum(spark):
 
 def test_facets_keep_values_that_nothing_selects(spark):
     data = frame(spark, "plan STRING, x INT", ("a", 30), ("a", None), (None, 1))
-    assert rows(facet_counts(data, "plan", F.col("x") > 20)) == [(None, 1, 0), ("a", 2, 1)]
+    assert rows(facet_counts(data, ["plan"], F.col("x") > 20)) == [(None, 1, 0), ("a", 2, 1)]
 
 
 def test_a_column_computed_once_is_not_copied_into_filters(spark):

@@ -9,7 +9,7 @@ from smeltery import Schema
 from smeltery.errors import SPARK_FAILURES, RejectedInput
 from smeltery.session import default_settings, scratch_folder, stage
 from smeltery.storage import maintenance
-from smeltery.storage.profile import profile_tables
+from smeltery.storage.profile import profile_schema, profile_tables
 from tests.support import column, frame, rows
 
 PAIR = "id INT, name STRING"
@@ -143,3 +143,14 @@ def test_an_unreadable_table_does_not_stop_a_profile(spark, schema, tmp_path):
     assert gone.row_count is None and "PATH_NOT_FOUND" in gone.error
     assert (people.row_count, people.column_names, people.file_count) == (10, ["id"], 2)
     assert people.size_bytes > 0 and people.is_small
+
+
+def test_a_schema_lists_its_tables_with_their_notes(spark, schema):
+    schema.table("people").create(StructType.fromDDL(PAIR), "People", {"kind": "demo"})
+    for size in (5, 3):
+        schema.swap_table("numbers").replace(spark.range(size))
+    schema.define_view("one", "SELECT 1 AS n")
+    assert rows(profile_schema(schema), "table_name", "row_count", "comment", "properties") == [
+        ("numbers", 3, None, []),
+        ("people", 0, "People", [("kind", "demo")]),
+    ]

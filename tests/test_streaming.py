@@ -12,9 +12,9 @@ from smeltery.operators.quality import Rules
 from smeltery.sources.files import stream_json
 from smeltery.streaming.evolving_csv import EvolvingCsvTable
 from smeltery.streaming.progress import finish, rule_outcomes
-from smeltery.streaming.sinks import append_stream, merge_stream, replace_stream
+from smeltery.streaming.sinks import accumulate_days, append_stream, merge_stream, replace_stream
 from smeltery.streaming.windows import summarize_days
-from tests.support import column, rows, utc
+from tests.support import column, final_plan, rows, utc
 
 
 class Landing:
@@ -93,6 +93,31 @@ def test_a_running_aggregate_counts_each_row_once(landing, schema, many_groups):
     assert rows(table.read()) == [(None, 5), ("a", 3)]
 
 
+def test_a_daily_aggregate_rewrites_only_the_touched_days(landing, schema):
+    table = schema.table("days")
+
+    def run(*events):
+        if events:
+            landing.deliver(*({"time": time, "n": n} for time, n in events))
+        stream = landing.stream().selectExpr("date(time) AS day", "n")
+        finish(accumulate_days(stream, table, "day", add_up, add_up))
+        return {path for path in table.read().inputFiles() if "2024-01-02" in path}
+
+    def add_up(events):
+        return summarize(events, ["day"], n="sum(n)")
+
+    untouched = run(("2024-01-01", 1), ("2024-01-02", 10), (None, 100))
+    run(("2024-01-01", 2), (None, 200))
+    forget_last_commit(table)
+    assert run() == untouched != set()
+    assert rows(table.read(), "day", "n") == [
+        (None, 300),
+        (date(2024, 1, 1), 3),
+        (date(2024, 1, 2), 10),
+    ]
+    assert "PartitionFilters: [isnotnull(day" in final_plan(table.read().filter("day > '2024'"))
+
+
 @pytest.mark.parametrize(("last", "winner"), [(False, 1), (True, 9)])
 def test_a_merge_ignores_batch_boundaries_and_replays(landing, schema, last, winner):
     table = schema.swap_table("current")
