@@ -106,7 +106,7 @@ def parse_arguments(arguments: Sequence[str] | None = None) -> argparse.Namespac
     retail = add("retail", run_retail, messages="a folder of messages, or a topic", root=_ROOT)
     retail.add_argument("--kafka", metavar="SERVERS", help="read the topic from these brokers")
     add("trips", run_trips, landing="the folder in which CSV files arrive", root=_ROOT)
-    landings = {name: f"the landing folder of {name}" for name in ("readings", "customers", "plans")}
+    landings = {name: f"where {name} arrive" for name in ("readings", "customers", "plans")}
     add("energy", run_energy, **landings, root=_ROOT)
     add("extract", extract_tables, connection=_CONNECTION, manifest="a JSON file", root=_ROOT)
     add("export", export_tables, connection=_CONNECTION, folder="where to write the files")

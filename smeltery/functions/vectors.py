@@ -38,11 +38,16 @@ def list_rows(matrix: np.ndarray, missing: np.ndarray | None = None) -> pa.ListA
 
 
 def embed_words(
-    words: pa.ListArray, vocabulary: pa.Table, rare_weight: float, dimension: int
+    words: pa.ListArray,
+    vocabulary: pa.Table,
+    rare_weight: float,
+    dimension: int,
+    projection: np.ndarray | None,
 ) -> pa.ListArray:
     """Unit vectors for lists of words, and null for an empty list.
 
     A word adds its weight, with a hashed sign, to one hashed slot in each quarter of the vector.
+    The first row of a ``projection`` is then subtracted, and the others become the axes.
     """
     tokens = pc.dictionary_encode(pc.list_flatten(words))
     distinct, token_words = tokens.dictionary, np.asarray(tokens.indices)
@@ -59,11 +64,11 @@ def embed_words(
     token_texts = np.repeat(np.arange(texts), lengths[lengths > 0])
     cells = token_texts[:, None] * dimension + slots[token_words]
     sums = np.bincount(cells.ravel(), amounts[token_words].ravel(), texts * dimension)
-    matrix = sums.reshape(texts, dimension)
-    # Words can cancel each other out exactly, and such a text still needs a direction.
-    matrix[~matrix.any(axis=1), 0] = 1
-    unit = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
-    return list_rows(unit.astype(np.float32), missing=lengths == 0)
+    matrix = _directions(sums.reshape(texts, dimension))
+    if projection is not None:
+        # Unlike a matrix product, this gives equal texts the same vector to the last bit.
+        matrix = _directions(np.einsum("td,sd->ts", matrix - projection[0], projection[1:]))
+    return list_rows(matrix.astype(np.float32), missing=lengths == 0)
 
 
 def embed_texts(texts: pa.Array, model: Callable[[list[str]], np.ndarray]) -> pa.ListArray:
@@ -78,6 +83,16 @@ def embed_texts(texts: pa.Array, model: Callable[[list[str]], np.ndarray]) -> pa
     return list_rows(unit.astype(np.float32), missing=~answered).take(coded.indices)
 
 
+def second_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The sum of the outer products of ``[1, *vector]`` over a partition, by ``position``."""
+    sums = None
+    for batch in batches:
+        rows = np.insert(unit_rows(batch[0]), 0, 1, axis=1)
+        sums = rows.T @ rows + (0 if sums is None else sums)
+    if sums is not None:
+        yield pa.record_batch({"position": np.arange(sums.size), "value": sums.ravel()})
+
+
 def nearest_cells(vectors: pa.Array, leaders: np.ndarray, count: int) -> np.ndarray:
     """For each vector, the positions of its ``count`` nearest leaders, nearest first."""
     matrix = unit_rows(vectors)
@@ -109,7 +124,7 @@ def best_vector_pairs(
 def best_word_pairs(
     queries: pa.Table, entries: pa.Table, equal: Sequence[str], above: Sequence[str]
 ) -> Iterator[pa.RecordBatch]:
-    """Each query's best ids by the cosine of their ``words``, among those that pass and share one."""
+    """Each query's best ids by the cosine of their ``words``, among those that pass above 0."""
     entries = entries.sort_by("id")
     ids = pc.dictionary_encode(entries["id"].combine_chunks())
     first_of_id = np.flatnonzero(np.diff(ids.indices, prepend=-1))
@@ -127,6 +142,12 @@ def best_word_pairs(
         yield from _pairs(block, rows, ids.dictionary.take(columns), best_of_id[rows, columns])
 
 
+def _directions(matrix: np.ndarray) -> np.ndarray:
+    """Rows scaled to length 1. Words can cancel out exactly, and still need some direction."""
+    matrix[~matrix.any(axis=1), 0] = 1
+    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+
+
 def _blocks(queries: pa.Table, entries: pa.Table) -> Iterator[pa.Table]:
     step = max(1, _SCORES_AT_A_TIME // entries.num_rows)
     return (queries.slice(start, step) for start in range(0, queries.num_rows, step))
@@ -137,7 +158,8 @@ def _word_counts(word_lists: pa.ChunkedArray, vocabulary: pa.Array) -> np.ndarra
     texts, size = len(word_lists), len(vocabulary)
     positions = np.asarray(pc.index_in(pc.list_flatten(word_lists), vocabulary).fill_null(-1))
     cells = np.repeat(np.arange(texts) * size, pc.list_value_length(word_lists)) + positions
-    return np.bincount(cells[positions >= 0], minlength=texts * size).reshape(-1, size).astype(float)
+    counts = np.bincount(cells[positions >= 0], minlength=texts * size)
+    return counts.reshape(texts, size).astype(float)
 
 
 def _pairs(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from typing import Protocol
 
 import numpy as np
@@ -14,12 +14,18 @@ from pyspark.sql import functions as F
 
 from smeltery.functions import vectors
 from smeltery.functions.text import WORD, words
+from smeltery.sources.datasets import literal_table
 
 MAX_VOCABULARY = 50_000
 
 # The weight of a word that every text has; above zero so that such a text still has a direction.
 _LEAST_WEIGHT = 0.1
+_SUBJECT_WORD_SHARE = 0.02
 _VOCABULARY = pa.schema([("word", pa.string()), ("weight", pa.float64())])
+_STORED_ENCODER = """
+    dimension INT, words ARRAY<STRING>, weights ARRAY<DOUBLE>, rare_weight DOUBLE,
+    projection ARRAY<ARRAY<DOUBLE>>
+"""
 
 Model = Callable[[Sequence[str]], np.ndarray]
 
@@ -31,33 +37,31 @@ class Encoder(Protocol):
         """The vector of each text."""
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class WordEncoder:
-    """A random projection of weighted word counts. It matches words, not their meaning.
+    """A random projection of weighted word counts, which needs no pretrained model.
 
-    Without a vocabulary all words weigh the same, and the cosine of two vectors estimates the
-    cosine of the texts' word counts. Words outside the vocabulary weigh ``rare_weight``.
+    Unfitted, all words weigh the same, and the cosine of two vectors estimates the cosine of the
+    texts' word counts. Words outside the ``vocabulary`` weigh ``rare_weight``.
     """
 
     dimension: int = 256
     vocabulary: pa.Table = field(default_factory=_VOCABULARY.empty_table)
     rare_weight: float = 1.0
+    projection: np.ndarray | None = None
 
     @classmethod
-    def fit(
-        cls, df: DataFrame, text: str, dimension: int = 256, min_share: float = 0.0
-    ) -> WordEncoder:
-        """Learn inverse document frequency weights for the most common words of a text column.
+    def fit_keywords(cls, df: DataFrame, text: str, min_share: float = 0.0) -> WordEncoder:
+        """An encoder that finds texts by their distinctive words: rarer words weigh more.
 
-        Words that fewer than ``min_share`` of the texts use count for less the rarer they are. Set
-        it when texts should group by subject, and rare words are case numbers and names.
+        Below ``min_share`` of the texts that turns around, and rarer words weigh less.
         """
         # Every text also counts the empty word, which makes its count the number of texts.
         used = F.array_append(F.array_distinct(words(F.col(text))), "")
         counts = df.select(F.explode(used).alias("word")).groupBy("word").count()
         common = counts.orderBy(F.desc("count"), "word").limit(MAX_VOCABULARY + 1).toArrow()
         if common.num_rows < 2:
-            return cls(dimension)
+            return cls()
         texts = common["count"][0].as_py()
 
         def weight(count: int) -> float:
@@ -66,20 +70,42 @@ class WordEncoder:
             return damping * (_LEAST_WEIGHT - math.log(max(share, min_share)))
 
         weights = [weight(count) for count in common["count"][1:].to_pylist()]
-        return cls(dimension, pa.table([common["word"][1:], weights], schema=_VOCABULARY), weight(1))
+        vocabulary = pa.table([common["word"][1:], weights], schema=_VOCABULARY)
+        return cls(vocabulary=vocabulary, rare_weight=weight(1))
+
+    @classmethod
+    def fit_subjects(cls, df: DataFrame, text: str, subjects: int = 64) -> WordEncoder:
+        """An encoder under which texts on one subject lie close, even without a word in common.
+
+        This is latent semantic analysis. The axes are the main directions in which the texts vary,
+        each weighted by its spread, so words that occur in the same texts come to point alike. Rare
+        words, which are mostly names and case numbers, count for little.
+        """
+        keywords = cls.fit_keywords(df, text, _SUBJECT_WORD_SHARE)
+        encoded = df.filter(F.col(text).rlike(WORD)).select(keywords.encode(F.col(text)))
+        partial = encoded.mapInArrow(vectors.second_moments, "position BIGINT, value DOUBLE")
+        sums = partial.groupBy("position").sum("value").toArrow().sort_by("position")[1]
+        if not len(sums):
+            return keywords
+        moments = np.asarray(sums).reshape(keywords.dimension + 1, -1) / sums[0].as_py()
+        mean = moments[0, 1:]
+        variances, axes = np.linalg.eigh(moments[1:, 1:] - np.outer(mean, mean))
+        weighted = axes[:, -subjects:] * np.sqrt(np.abs(variances[-subjects:]))
+        return replace(keywords, projection=np.vstack([mean, weighted.T]).copy(order="C"))
 
     @classmethod
-    def from_frame(cls, stored: DataFrame) -> WordEncoder:
-        """The encoder that :meth:`to_frame` describes."""
-        rows = stored.toArrow().sort_by("word")
-        vocabulary = rows.slice(1).select(_VOCABULARY.names)
-        return cls(rows["dimension"][0].as_py(), vocabulary, rows["weight"][0].as_py())
-
-    def to_frame(self, spark: SparkSession) -> DataFrame:
-        """The encoder as rows to store. The empty word stands for all rare words."""
-        rare = pa.table([[""], [self.rare_weight]], schema=_VOCABULARY)
-        rows = spark.createDataFrame(pa.concat_tables([rare, self.vocabulary.cast(_VOCABULARY)]))
-        return rows.withColumn("dimension", F.lit(self.dimension)).coalesce(1)
+    def load(cls, spark: SparkSession, path: str) -> WordEncoder:
+        """The encoder that :meth:`save` stored."""
+        stored = spark.read.parquet(path).first()
+        vocabulary = pa.table([stored.words, stored.weights], schema=_VOCABULARY)
+        projection = None if stored.projection is None else np.array(stored.projection)
+        return cls(stored.dimension, vocabulary, stored.rare_weight, projection)
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the encoder in a new folder, as one row of Parquet."""
+        projection = None if self.projection is None else self.projection.tolist()
+        row = (self.dimension, *self.vocabulary.to_pydict().values(), self.rare_weight, projection)
+        literal_table(spark, [row], _STORED_ENCODER).coalesce(1).write.parquet(path)
 
     def encode(self, text: Column) -> Column:
         """The vector of each text."""
@@ -87,7 +113,7 @@ class WordEncoder:
 
     def encode_words(self, word_list: Column) -> Column:
         """The vector of each text that has already been split into words."""
-        settings = (self.vocabulary, self.rare_weight, self.dimension)
+        settings = (self.vocabulary, self.rare_weight, self.dimension, self.projection)
 
         def embed(word_lists: pa.Array) -> pa.Array:
             return vectors.embed_words(word_lists, *settings)

@@ -32,9 +32,9 @@ def top_per_group(
     return first_rows(df, keys)
 
 
-def _band(value: str) -> str:
-    """SQL for a band number that rises with ``value``; a band is about 0.1% wide."""
-    return f"bigint(signum({value}) * floor(1000 * log1p(abs({value}))))"
+def _band(value: str, width: float) -> str:
+    """SQL for a band number that rises with ``value``, in steps of a relative ``width``."""
+    return f"bigint(signum({value}) * floor(log1p(abs({value})) / {width}))"
 
 
 def descending_ranks_sql(source: str, column: str) -> str:
@@ -44,7 +44,7 @@ def descending_ranks_sql(source: str, column: str) -> str:
     """
     return f"""
         WITH value_counts AS (
-            SELECT {_band(column)} AS band, {column} AS value, count(*) AS n
+            SELECT {_band(column, width=0.02)} AS band, {column} AS value, count(*) AS n
             FROM {source} GROUP BY ALL
         ), bands AS (
             SELECT band, sum(sum(n)) OVER (ORDER BY band DESC) - sum(n) AS above
@@ -72,7 +72,7 @@ def with_medians(
         .groupBy(*keys, "_measure", "value")
         .agg(F.count("*").alias("n"))
         .select(F.struct(*keys).alias("_group"), "_measure", "value", "n")
-        .withColumn("band", F.expr(_band("value")))
+        .withColumn("band", F.expr(_band("value", width=0.001)))
     )
 
     def spans_middle(before: Column) -> Column:

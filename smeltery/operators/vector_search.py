@@ -63,8 +63,8 @@ def search_exact(
     queries = stage(queries, "queries")
     count, greatest_k = queries.agg(F.count("*"), F.max("k")).first()
     sizes = {"cell": F.lit(0), "entries": F.lit(entries.count()), "queries": F.lit(count)}
-    scored = _score_tiles(entries.withColumns(sizes), queries.withColumns(sizes), filters, tile_rows)
-    return rank_matches(scored, greatest_k)
+    entries, queries = entries.withColumns(sizes), queries.withColumns(sizes)
+    return rank_matches(_score_tiles(entries, queries, filters, tile_rows), greatest_k)
 
 
 def search_approximate(
@@ -152,7 +152,8 @@ def _score_tiles(
     def tiled(side: DataFrame, key: str, own: str, other: str) -> GroupedData:
         own_tiles, other_tiles = (F.floor(F.col(size) / tile_rows) + 1 for size in (own, other))
         placed = side.withColumn(f"{own}_tile", F.pmod(F.xxhash64(key), own_tiles))
-        copied = placed.withColumn(f"{other}_tile", F.explode(F.sequence(F.lit(0), other_tiles - 1)))
+        every_other_tile = F.explode(F.sequence(F.lit(0), other_tiles - 1))
+        copied = placed.withColumn(f"{other}_tile", every_other_tile)
         return copied.drop(own, other).groupBy("cell", "entries_tile", "queries_tile")
 
     schema = pair_schema(entries.schema, queries.schema)

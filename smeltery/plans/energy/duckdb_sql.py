@@ -5,7 +5,8 @@ from smeltery.plans.duckdb_dialect import decimal, iso_time, to_cents
 
 def _us_date(text: str) -> str:
     parsed = f"try_strptime({text}, '%m/%d/%Y')::DATE"
-    return rf"CASE WHEN regexp_full_match({text}, '\d\d?/\d\d?/\d{{4}}') THEN {parsed} END AS {text}"
+    well_formed = rf"regexp_full_match({text}, '\d\d?/\d\d?/\d{{4}}')"
+    return f"CASE WHEN {well_formed} THEN {parsed} END AS {text}"
 
 
 def _daily(keys: str, suffix: str) -> str:

@@ -99,7 +99,9 @@ class RetailJob:
         )
         return append_stream(stamp(details, "silver_timestamp"), self.details)
 
-    def keep_totals(self, name: str, details: DataFrame, every: str | None = None) -> StreamingQuery:
+    def keep_totals(
+        self, name: str, details: DataFrame, every: str | None = None
+    ) -> StreamingQuery:
         """Add a stream of silver orders to one running gold aggregate."""
         totals = stamp(gold.RUNNING_TOTALS[name](details), "gold_timestamp")
         return replace_stream(totals, self.totals(name), every, many_groups=name in _GROWING_TOTALS)

@@ -64,7 +64,7 @@ def top_products(product_performance: DataFrame, k: int = 10) -> DataFrame:
 
 
 def dashboard_facets(details: DataFrame, selection: Column) -> DataFrame:
-    """Each value of the brand, category and location filters, with the orders ``selection`` keeps."""
+    """Each brand, category and location, with its orders and those that ``selection`` keeps."""
     values = details.withColumn("chosen", selection).unpivot(
         "chosen", ["brand", "category", "location"], "facet", "value"
     )

@@ -87,7 +87,8 @@ def customer_segments(gold: str) -> str:
                {exact.rounded_percent("segment_total_revenue", "revenue")}
                    AS revenue_contribution_pct
         FROM (
-            SELECT *, {exact.cents("sum(segment_total_revenue) OVER ()")} AS revenue FROM segments
+            SELECT *, (SELECT {exact.total("total_spent")} FROM {gold}.customer_insights) AS revenue
+            FROM segments
         )
     """
 

@@ -8,7 +8,6 @@ from smeltery.operators.encoders import Encoder
 from smeltery.plans.energy.queries import daily_usage
 from smeltery.plans.search import context, neighbours, usage
 from smeltery.plans.search.requests import read_requests
-from smeltery.session import stage
 from smeltery.sources.datasets import read_dataset
 from smeltery.storage.maintenance import copy_table
 from smeltery.storage.warehouse import Schema
@@ -44,7 +43,7 @@ def semantic_search(
     Pass a ``ModelEncoder`` to match by meaning. The default is fitted to the descriptions' words.
     """
     index = usage.vector_index(Schema.scratch(spark, "search"), encoder)
-    index.rebuild(stage(usage.unique_entries(daily_usage(spark, data_dir)), "usage_entries"))
+    index.rebuild(usage.unique_entries(daily_usage(spark, data_dir)))
     matches = index.search(_requests(spark, data_dir)).withColumnRenamed("query_id", "request_id")
     return index.look_up(matches, *usage.FILTERS.columns, "search_text")
 

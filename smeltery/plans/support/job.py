@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from smeltery.operators.encoders import Encoder
+from smeltery.operators.encoders import Encoder, WordEncoder
 from smeltery.operators.quality import Rules
 from smeltery.storage.indexes import VectorIndex, WordIndex
 from smeltery.storage.tables import Table
@@ -25,9 +25,6 @@ TICKET_RULES = Rules("tickets", {"has_ticket_id": "ticket_id IS NOT NULL"})
 
 BILLING_DAYS = 30
 
-# Words rarer than this are mostly case numbers and place names, which say nothing of the subject.
-_SUBJECT_WORD_SHARE = 0.02
-
 
 @dataclass(frozen=True)
 class HelpDesk:
@@ -57,7 +54,7 @@ class HelpDesk:
             "ticket_id",
             "issue",
             encoder=encoder,
-            min_word_share=_SUBJECT_WORD_SHARE,
+            fit=WordEncoder.fit_subjects,
         )
 
     def create_tickets(self, seed: DataFrame) -> bool:

@@ -46,7 +46,7 @@ def semantic_search(
 ) -> DataFrame:
     """The tickets nearest to each request under ``encoder``.
 
-    Pass a ``ModelEncoder`` to match by meaning. The default is fitted to the tickets' own words.
+    Pass a ``ModelEncoder`` for a pretrained model. The default learns subjects from the tickets.
     """
     index = _vector_index(spark, data_dir, encoder)
     return suggestions.similar_tickets(index, _requests(spark, data_dir))

@@ -25,7 +25,14 @@ def _zone(end: str) -> str:
                CASE WHEN {listed} THEN 'Unknown' END AS {end}_borough"""
 
 
-_RATES = ("Standard rate", "JFK", "Newark", "Nassau or Westchester", "Negotiated fare", "Group ride")
+_RATES = (
+    "Standard rate",
+    "JFK",
+    "Newark",
+    "Nassau or Westchester",
+    "Negotiated fare",
+    "Group ride",
+)
 _PAYMENTS = ("Credit card", "Cash", "No charge", "Dispute", "Unknown", "Voided trip")
 _REVENUE = double(f"sum({decimal('total_amount')})")
 _FROM_2024 = "pickup_date >= DATE '2024-01-01'"

@@ -56,7 +56,6 @@ CODE_LISTS = {
     ),
 }
 FIXED_DIMENSIONS = (*CODE_LISTS, "dim_location")
-DIMENSIONS = (*FIXED_DIMENSIONS, "dim_date")
 FACT = "fact_trips"
 
 ZONES = 265

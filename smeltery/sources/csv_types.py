@@ -24,8 +24,8 @@ def types_shown(rows: DataFrame, texts: Column) -> dict[str, set[str]]:
     kind = F.lit("string")
     for name in reversed(_PATTERNS):
         kind = F.when(_looks_like(F.col("value"), name), name).otherwise(kind)
-    values = rows.select(F.explode(texts)).dropna()
-    return {key: {*kinds} for key, kinds in values.groupBy("key").agg(F.collect_set(kind)).collect()}
+    shown = rows.select(F.explode(texts)).dropna().groupBy("key").agg(F.collect_set(kind))
+    return {key: set(kinds) for key, kinds in shown.collect()}
 
 
 def common_type(shown: set[str]) -> str:

@@ -6,6 +6,7 @@ Requests have the columns ``query_id``, ``k``, ``text`` and the values of any fi
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -19,6 +20,8 @@ from smeltery.session import stage
 from smeltery.storage.tables import SwapTable
 from smeltery.storage.warehouse import Schema
 
+_ENCODER = "_fitted/encoder"
+
 
 @dataclass(frozen=True)
 class _Index:
@@ -61,20 +64,18 @@ class WordIndex(_Index):
 class VectorIndex(_Index):
     """An index with one ``embedding`` per key, for sources with one row per non-null key.
 
-    Without an ``encoder``, a rebuild fits a :class:`WordEncoder` to the source and stores it beside
-    the index, so that later syncs and requests get comparable vectors. ``min_word_share`` goes to
-    :meth:`WordEncoder.fit`.
+    Without an ``encoder``, a rebuild calls ``fit`` on the source and stores the result with the
+    vectors, so that later syncs and requests get comparable ones.
     """
 
     encoder: Encoder | None = None
-    min_word_share: float = 0.0
+    fit: Callable[[DataFrame, str], WordEncoder] = WordEncoder.fit_keywords
 
     def rebuild(self, source: DataFrame) -> None:
         """Replace the index, embedding every row of ``source``."""
-        encoder = self.encoder or WordEncoder.fit(source, self.text, min_share=self.min_word_share)
-        self.table.replace(self._embedded(source, encoder))
-        if self.encoder is None:
-            self._stored_encoder.replace(encoder.to_frame(self.schema.spark))
+        rows = source if self.encoder else stage(source, "index_source")
+        encoder = self.encoder or self.fit(rows, self.text)
+        self._store(self._embedded(rows, encoder), encoder)
 
     def sync(self, source: DataFrame) -> DataFrame:
         """Bring the index up to date with ``source``, embedding only new and changed rows.
@@ -99,7 +100,8 @@ class VectorIndex(_Index):
         if not changed.isEmpty():
             kept = stored.join(changed, self.key, "anti")
             fresh = actions.filter(new.isNotNull()).select("new.*")
-            self.table.replace(self._embedded(fresh, self._encoder()).unionByName(kept))
+            encoder = self._encoder()
+            self._store(self._embedded(fresh, encoder).unionByName(kept), encoder)
         return actions.drop("new")
 
     def search(self, requests: DataFrame) -> DataFrame:
@@ -109,12 +111,14 @@ class VectorIndex(_Index):
         matches = search_exact(self._entries().dropna(subset="embedding"), queries, self.filters)
         return matches.withColumnRenamed("id", self.key)
 
-    @property
-    def _stored_encoder(self) -> SwapTable:
-        return self.schema.swap_table(f"{self.name}_encoder")
+    def _store(self, entries: DataFrame, encoder: Encoder) -> None:
+        with self.table.replacing(entries) as folder:
+            if self.encoder is None:
+                encoder.save(self.schema.spark, f"{folder}/{_ENCODER}")
 
     def _encoder(self) -> Encoder:
-        return self.encoder or WordEncoder.from_frame(self._stored_encoder.read())
+        path = f"{self.table.location}/{_ENCODER}"
+        return self.encoder or WordEncoder.load(self.schema.spark, path)
 
     def _embedded(self, rows: DataFrame, encoder: Encoder) -> DataFrame:
         return rows.withColumn("embedding", encoder.encode(F.col(self.text)))

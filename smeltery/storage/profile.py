@@ -48,9 +48,10 @@ def profile_tables(
 def profile_schema(schema: Schema, pattern: str = "*") -> DataFrame:
     """The profiles of a schema's tables whose names match, with their comments and properties."""
     spark = schema.spark
-    listed = [t for t in spark.catalog.listTables(schema.name, pattern) if t.tableType == "EXTERNAL"]
     locations, notes = {}, []
-    for table in listed:
+    for table in spark.catalog.listTables(schema.name, pattern):
+        if table.tableType != "EXTERNAL":
+            continue
         name = f"{schema.name}.{table.name}"
         details = {row[0]: row[1] for row in spark.sql(f"DESCRIBE EXTENDED {name}").collect()}
         locations[table.name] = details["Location"]

@@ -6,7 +6,8 @@ does not know the table yet, as happens without a metastore, registers it again
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from urllib.parse import unquote
 
@@ -69,7 +70,7 @@ class Table:
         """The rows of the last files that a stream appended, to judge its current traffic by."""
         rows = self.read()
         paths = [literal_path(unquote(uri)) for uri in rows._jdf.inputFiles()[-files:]]
-        return self.spark.read.load(paths, self.format, rows.schema) if len(paths) == files else rows
+        return rows if len(paths) < files else self.spark.read.load(paths, self.format, rows.schema)
 
     def register(
         self,
@@ -170,9 +171,19 @@ class SwapTable(Table):
         return self._folder(self._version())
 
     def replace(self, df: DataFrame, **options: str | int) -> None:
+        with self.replacing(df, **options):
+            pass
+
+    @contextmanager
+    def replacing(self, df: DataFrame, **options: str | int) -> Iterator[str]:
+        """Write the next rows and yield their folder; they take effect when the block ends.
+
+        The block can store what belongs with these rows there, under a name that starts with ``_``.
+        """
         version = self._version() + 1
         folder = self._folder(version)
         df.write.save(folder, self.format, "overwrite", **options)
+        yield folder
         filesystem.write_line(self.spark, f"{folder}/_version-{version}")
         if self._registered() and self.spark.table(self.name).dtypes == df.dtypes:
             self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {sql_text(folder)}")

@@ -63,18 +63,21 @@ def _with_copies(pick, rows):
 def _iso_text(pick, time):
     plain = time.strftime("%Y-%m-%dT%H:%M:%S")
     readable = [plain, f" {plain} ", f"{plain}.5Z", f"{plain}.000001+05:30", f"{plain}-11:00"]
-    unreadable = [None, "", "n/a", "2024", "2024-02-30T10:00:00", "2024-01-05T25:00:00", plain + "x"]
+    unreadable = [None, "", "n/a", "2024", f"{plain}x"]
+    impossible = ["2024-02-30T10:00:00", "2024-01-05T25:00:00"]
     stray = ["1970-01-01T00:00:00", "1970-01-01T00:00:00+05:30"]
-    return pick.choice(readable * 8 + unreadable + stray)
+    return pick.choice(readable * 8 + unreadable + impossible + stray)
 
 
 def _order_messages(pick):
-    money = [None, "tbd", "NaN", "1.5", True, 0, 0.005, 1.005, 2.675, -1.005, 0.1, 0.2, 1000, 2500.0]
+    amounts = [0, 0.005, 1.005, 2.675, -1.005, 0.1, 0.2, 1000, 2500.0]
+    money = [None, "tbd", "NaN", "1.5", True, *amounts]
     broken = [None, b"", b"[]", b"null", b"\xfa\xfb", b'{"order_id": "cut', b"{'order_id': 'x'}"]
     rows = []
     for number in range(600):
         arrival = utc("2024-01-30") + timedelta(days=pick.choice([0, 1, 2, 3, 30, 31, 32]))
         arrival += timedelta(hours=pick.choice([0, 1, 12, 23]))
+        delay = timedelta(days=pick.choice([0, 0, 1, 30]))
         fields = {
             "order_id": f"O{number}",
             "customer_id": pick.choice([None, "", "C1", "C1", "c1", "C2", "C3"]),
@@ -92,7 +95,7 @@ def _order_messages(pick):
             "total_amount": pick.choice(money),
             "base_price": pick.choice(money),
             "unit_price": pick.choice(money),
-            "order_timestamp": _iso_text(pick, arrival - timedelta(days=pick.choice([0, 0, 1, 30]))),
+            "order_timestamp": _iso_text(pick, arrival - delay),
         }
         sent = {name: value for name, value in fields.items() if pick.random() > 0.03}
         body = pick.choice(broken) if pick.random() < 0.05 else json.dumps(sent).encode()
@@ -257,7 +260,9 @@ def _search_requests(pick):
     ]
 
 
-_MODIFIED = [utc(t) for t in ("2010-12-31T23:59:59.999999", "2011-01-01", "2015-01-01", "2016-03-27")]
+_MODIFIED = [
+    utc(time) for time in ("2010-12-31T23:59:59.999999", "2011-01-01", "2015-01-01", "2016-03-27")
+]
 
 
 def _erp_order_headers(pick):
@@ -281,7 +286,9 @@ def _erp_order_headers(pick):
 
 
 def _erp_entity_addresses(pick):
-    return [(n // 4, n % 4, 1, pick.choice(AWKWARD_TEXTS), pick.choice(_MODIFIED)) for n in range(30)]
+    return [
+        (n // 4, n % 4, 1, pick.choice(AWKWARD_TEXTS), pick.choice(_MODIFIED)) for n in range(30)
+    ]
 
 
 def _erp_address_extracts(pick):
@@ -307,7 +314,7 @@ def _csv_files(pick):
         plain = text is None or (pick.random() < 0.7 and not set(text) & set(',"\r\n'))
         return text or "" if plain else '"' + text.replace('"', '""') + '"'
 
-    names = ["a.csv", "A.csv", "a.txt", "a (1).csv", "x.y.csv", "no-dot", "Übersicht.csv", "o'k.csv"]
+    names = ["a.csv", "A.csv", "a.txt", "a (1).csv", "x.y.csv", "no-dot", "Über.csv", "o'k.csv"]
     headers = ["id", "ID", "id_1", " id ", "", "2nd", "Col2", "_file_id", "Größe, cm", "x" * 120]
     rows = [(0, "a.csv", ""), (1, "a.csv", "\N{BOM}\r\n\n"), (2, "never.csv", "\n")]
     for number in range(3, 60):

@@ -58,7 +58,8 @@ def test_a_copy_appends_to_the_table_that_the_first_one_created(database, schema
 
 def test_an_export_reads_back_to_the_same_rows(spark, database, tmp_path):
     report = job.export_csv(database, str(tmp_path))
-    assert rows(report, "table_name", "exported_rows") == [("Codes", 2), ("Orders", 0), ("Orders", 3)]
+    exported = rows(report, "table_name", "exported_rows")
+    assert exported == [("Codes", 2), ("Orders", 0), ("Orders", 3)]
     assert rows(read_csv(spark, str(tmp_path / "erp_orders"), COLUMNS)) == ROWS
     (header_only,) = (tmp_path / "archive_orders").glob("*.csv")
     assert header_only.read_text() == "id,note\n"

@@ -38,7 +38,10 @@ def test_the_job_resumes_without_its_catalog_or_any_broadcast(spark, warehouse,
             if table.tableType == "EXTERNAL":
                 layer.table(table.name).unregister()
     settings("spark.sql.autoBroadcastJoinThreshold", "-1")
-    later = [("2024-01-02T01:00:00", "lamp", 9.0, 4999.75), ("2024-01-02T02:00:00", None, 1.0, None)]
+    later = [
+        ("2024-01-02T01:00:00", "lamp", 9.0, 4999.75),
+        ("2024-01-02T02:00:00", None, 1.0, None),
+    ]
     messages = deliver(spark, tmp_path, *later)
     assert job.run(messages)[job.details.name].input_rows == 2
     assert not any(report.input_rows for report in job.run(messages).values())

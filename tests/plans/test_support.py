@@ -56,8 +56,10 @@ def test_embeddings_are_unit_vectors_unless_there_is_no_word(spark, awkward_dir)
 
 def test_embeddings_group_subjects_as_well_as_word_counts(spark, data_dir):
     embeddings = dict(rows(queries.embedding_index(spark, data_dir)))
-    tickets = [t for t in distinct_tickets(data_dir) if t["category"] and embeddings[t["ticket_id"]]]
-    issues, categories = (np.array([hash(t[name]) for t in tickets]) for name in ("issue", "category"))
+    labelled = (ticket for ticket in distinct_tickets(data_dir) if ticket["category"])
+    tickets = [ticket for ticket in labelled if embeddings[ticket["ticket_id"]]]
+    issues = np.array([ticket["issue"] for ticket in tickets], dtype=object)
+    categories = np.array([ticket["category"] for ticket in tickets])
     vectors = np.array([embeddings[ticket["ticket_id"]] for ticket in tickets])
 
     def share_with_same_category(scores):
@@ -73,7 +75,7 @@ def test_search_by_vectors_finds_the_subject_that_search_by_words_finds(spark, d
     by_words = rows(queries.similarity_search(spark, data_dir), "request_id", "ticket_id")
     subjects = {(request, category[ticket]) for request, ticket in by_words}
     best = queries.semantic_search(spark, data_dir).filter("match_rank = 1")
-    found = {(request, category[ticket]) for request, ticket in rows(best, "request_id", "ticket_id")}
+    found = {(match.request_id, category[match.ticket_id]) for match in best.collect()}
     assert len(found & subjects) >= 0.85 * len(dict(by_words))
 
 

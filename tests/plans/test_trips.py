@@ -18,8 +18,8 @@ def test_trip_times_in_three_formats(spark):
         "01/02/2024 12:00:01 am": utc("2024-01-02T00:00:01"),
         "01/02/2024 12:00:01 PM": utc("2024-01-02T12:00:01"),
     }
-    unreadable = ["2/29/23 0:05", "1/1/24 24:00", " 1/1/24 1:00", "01/02/2024 00:10:00 AM", "", None]
-    expected = readable | dict.fromkeys(unreadable)
+    unreadable = ["2/29/23 0:05", "1/1/24 24:00", " 1/1/24 1:00", "01/02/2024 00:10:00 AM"]
+    expected = readable | dict.fromkeys([*unreadable, "", None])
     texts = frame(spark, "t STRING", *zip(expected))
     assert dict(rows(texts.select("t", parse_trip_time(F.col("t"))))) == expected
 

@@ -18,7 +18,8 @@ def test_csv_files_go_into_a_database_and_out_again(spark, tmp_path):
         connection = path("connection.json", {"url": database.url, "system": "shop"})
         assert main(["load-csv", path("drop"), connection, "shop"]) == 0
         assert main(["export", connection, path("export")]) == 0
-        assert main(["extract", connection, path("all.json", [regions, missing]), path("lake")]) == 1
+        manifest = path("manifest.json", [regions, missing])
+        assert main(["extract", connection, manifest, path("lake")]) == 1
 
     exported = spark.read.csv(path("export/regions"), header=True)
     for copy in (exported, spark.table("extract_bronze.regions")):

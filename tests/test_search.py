@@ -1,5 +1,6 @@
 import math
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -108,10 +109,13 @@ def test_word_search_equals_brute_force(spark, settings, max_broadcast, join_lim
     assert "NestedLoop" not in final_plan(found)
 
 
-def test_a_stored_encoder_gives_the_same_vectors(spark):
-    texts = frame(spark, "t STRING", ("the cat",), ("the dog",), ("?",), (None,))
-    fitted = WordEncoder.fit(texts, "t", dimension=32)
-    restored = WordEncoder.from_frame(fitted.to_frame(spark))
+@pytest.mark.parametrize("fit", [WordEncoder.fit_keywords, WordEncoder.fit_subjects])
+@pytest.mark.parametrize("other", ["the dog", "the cat"])
+def test_a_stored_encoder_gives_the_same_vectors(spark, tmp_path, fit, other):
+    texts = frame(spark, "t STRING", ("the cat",), (other,), ("?",), (None,))
+    fitted = fit(texts, "t")
+    fitted.save(spark, str(tmp_path / "encoder"))
+    restored = WordEncoder.load(spark, str(tmp_path / "encoder"))
     probes = texts.union(frame(spark, "t STRING", ("the unseen",)))
     encoded = probes.select("t", fitted.encode(F.col("t")), restored.encode(F.col("t")))
     for text, first, second in encoded.collect():
@@ -147,6 +151,25 @@ def test_a_sync_embeds_only_changes_and_equals_a_rebuild(spark, schema, tmp_path
     assert rows(synced.table.read()) == rows(rebuilt.table.read())
 
 
+def test_learned_subjects_link_texts_that_share_no_word(spark, schema):
+    subjects = {
+        "money": ["bill", "invoice", "refund", "fee"],
+        "device": ["modem", "cable", "router", "adapter"],
+        "access": ["login", "password", "account", "code"],
+        "travel": ["roaming", "abroad", "border", "overseas"],
+    }
+    documents = [
+        (f"{subject} {pair}", " ".join(pair))
+        for subject, terms in subjects.items()
+        for pair in combinations(terms, 2)
+    ]
+    index = VectorIndex(schema, "subjects", "key", "body", fit=WordEncoder.fit_subjects)
+    index.rebuild(frame(spark, DOCUMENT, *documents))
+    found = rows(index.search(frame(spark, REQUEST, (1, 24, "bill"))), "key", "score")
+    assert len(found) == 24
+    assert all((score > 0) == key.startswith("money") for key, score in found)
+
+
 def test_a_model_finds_texts_that_share_no_word(spark, schema):
     def load_model():
         topics = [{"bill", "invoice", "charge"}, {"router", "modem"}]

@@ -11,14 +11,12 @@ from tests.support import column, frame, rows, utc
 
 def test_a_bad_field_or_body_drops_no_message(spark):
     # The damaged bodies are made up for this test.
+    damaged = [b'{"name": "a", "n": 2', b'{"name": "a"} junk', b'[{"name": "a"}]', b"\xfa"]
     bodies = {
         b' {"name": "a", "n": 2, "N": 3, "other": {"x": 1}}\n': ("a", 2, None),
         b'{"name": "a", "n": "two", "price": 1.5}': ("a", None, 1.5),
         b'{"name": "a", "n": 2147483648, "price": "NaN"}': ("a", None, None),
-        **dict.fromkeys(
-            [b'{"name": "a", "n": 2', b'{"name": "a"} junk', b'[{"name": "a"}]', b"\xfa", b"", None],
-            (None, None, None),
-        ),
+        **dict.fromkeys([*damaged, b"", None], (None, None, None)),
     }
     envelopes = [(body, utc("2024-01-01"), "0", n, 0) for n, body in enumerate(bodies)]
     decoded = messages.decode_messages(
@@ -37,7 +35,8 @@ def test_kafka_records_become_envelopes(spark):
 
 def test_csv_files_read_back_to_the_same_values(spark, tmp_path):
     time = utc("1969-12-31T23:59:59.000001")
-    written = frame(spark, "a STRING, t TIMESTAMP, b STRING", *((x, time, x) for x in AWKWARD_TEXTS))
+    lines = [(text, time, text) for text in AWKWARD_TEXTS]
+    written = frame(spark, "a STRING, t TIMESTAMP, b STRING", *lines)
     files.write_csv(written, str(tmp_path))
     read_back = files.read_csv(spark, str(tmp_path), written.schema)
     assert rows(read_back) == rows(written.replace("", None))

@@ -62,6 +62,7 @@ def test_appends_resume_without_loss_or_doubles(landing, schema):
     run()
     assert run().batches == 0
     assert column(table.read(), "n") == [1, 1, 2]
+    assert column(table.recent_rows(files=1), "n") == [2]
 
 
 def test_a_stream_with_an_interval_keeps_running(landing, schema):
