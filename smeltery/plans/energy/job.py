@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from smeltery.functions import exact
@@ -155,3 +157,27 @@ class EnergyJob:
             last_delivery_kwh=exact.total("kwh_reading"),
         )
         upsert_table(self.meters, meters, keys, ["last_landed_at", "last_delivery_kwh"])
+
+    def table_totals(self) -> DataFrame:
+        """Rows, energy and cost of each table that :meth:`run` fills, to reconcile them."""
+        none = "double(NULL)"
+        tables = [
+            ("bronze", self.readings, "kwh_reading", none),
+            ("bronze", self.raw_customers, none, none),
+            ("bronze", self.raw_plans, none, none),
+            ("silver", self.customers, none, none),
+            ("silver", self.plans, none, none),
+            ("silver", self.enriched, "kwh_reading", none),
+            ("gold", self.customer_usage, "total_kwh_daily", "calculated_cost_daily"),
+            ("gold", self.plan_usage, "total_kwh_daily_plan", "calculated_cost_daily_plan"),
+        ]
+        totals = (
+            table.read().select(
+                F.lit(f"{layer}_{table.short_name}").alias("table_name"),
+                F.count("*").alias("row_count"),
+                F.expr(exact.total(kwh)).alias("total_kwh"),
+                F.expr(exact.total(cost)).alias("total_cost"),
+            )
+            for layer, table, kwh, cost in tables
+        )
+        return reduce(DataFrame.union, totals)

@@ -25,17 +25,16 @@ class ExtractLog:
 
     def extracts(self) -> list[DataFrame]:
         """The rows of each extract, oldest first. An empty log is one empty extract."""
-        times = [F.timestamp_micros(F.lit(time)) for time in self._times()]
-        return [self.rows.filter(F.col(self.taken_at) == time) for time in times] or [self.rows]
+        return [self._extract(time) for time in self._times()] or [self.rows]
 
     def upsert_into(self, table: SwapTable) -> None:
-        """Upsert the extracts in turn, so that each key keeps its last row. Nothing is deleted."""
-        for extract in self.extracts():
+        """Upsert the new extracts in turn, so that each key keeps its last row for good."""
+        for extract in self._newer_than(table):
             upsert_table(table, extract, self.keys)
 
     def record_history(self, table: SwapTable, compare_columns: Sequence[str]) -> None:
-        """Merge the extracts in turn into a table of versions, each dated by its extract."""
-        for extract in self.extracts():
+        """Merge the new extracts in turn into a table of versions, each dated by its extract."""
+        for extract in self._newer_than(table):
             record_versions(table, extract, self.keys, compare_columns, F.col(self.taken_at))
 
     def change_feed(self) -> DataFrame:
@@ -52,6 +51,17 @@ class ExtractLog:
         feed = changes(old, rows, [self.taken_at, *self.keys])
         return feed.select(self.taken_at, "change_type", *rows.drop(self.taken_at).columns)
 
+    def _newer_than(self, table: SwapTable) -> list[DataFrame]:
+        """The extracts after the last one that left a row in ``table``."""
+        latest = F.max(F.unix_micros(self.taken_at))
+        applied = table.read().agg(latest).first()[0] if table.exists() else None
+        if applied is None:
+            return self.extracts()
+        return [self._extract(time) for time in self._times() if time > applied]
+
+    def _extract(self, time: int) -> DataFrame:
+        return self.rows.filter(F.col(self.taken_at) == F.timestamp_micros(F.lit(time)))
+
     def _times(self) -> list[int]:
         """One number per extract: its time in microseconds."""
         times = self.rows.select(F.unix_micros(self.taken_at)).distinct().collect()

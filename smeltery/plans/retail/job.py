@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from smeltery.functions import exact
 from smeltery.operators.columns import stamp
 from smeltery.plans.retail import bronze, gold, silver
 from smeltery.plans.retail.views import VIEWS
@@ -128,3 +131,28 @@ class RetailJob:
         """Store the current rows of a reporting view for fast reads, and return them."""
         self.define_view(name)
         return self.warehouse.gold.materialize(name).read()
+
+    def table_totals(self) -> DataFrame:
+        """Rows, orders and revenue of each table that :meth:`run` fills, to reconcile them."""
+        summed = "sum(order_count)"
+        tables = [
+            ("bronze", self.orders, "count(*)", "total_amount"),
+            ("bronze", self.products, "bigint(NULL)", "double(NULL)"),
+            ("silver", self.details, "count(*)", "total_amount"),
+            ("gold", self.totals("sales_by_brand_category"), summed, "total_revenue"),
+            ("gold", self.totals("location_performance"), summed, "total_revenue"),
+            ("gold", self.totals("product_performance"), summed, "total_revenue"),
+            ("gold", self.totals("customer_insights"), summed, "total_spent"),
+            ("gold", self.closed_days, summed, "daily_revenue"),
+        ]
+        totals = (
+            table.read().select(
+                F.lit(layer).alias("layer"),
+                F.lit(table.short_name).alias("table_name"),
+                F.count("*").alias("row_count"),
+                F.expr(orders).alias("order_count"),
+                F.expr(exact.total(revenue)).alias("revenue"),
+            )
+            for layer, table, orders, revenue in tables
+        )
+        return reduce(DataFrame.union, totals)

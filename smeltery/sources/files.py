@@ -5,11 +5,13 @@ from __future__ import annotations
 import csv
 from collections import defaultdict
 from collections.abc import Collection, Sequence
+from fnmatch import fnmatchcase
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from smeltery.errors import RejectedInput
 from smeltery.operators.columns import with_source_file
 from smeltery.session import map_concurrently
 from smeltery.sources.datasets import literal_path, literal_table
@@ -100,22 +102,35 @@ def read_csv_by_header(
     return rows
 
 
-def write_csv(df: DataFrame, folder: str, mode: str = "overwrite") -> None:
-    """Write UTF-8 CSV files, each with a header. Null and empty text are both an empty field."""
+def write_csv(df: DataFrame, folder: str) -> None:
+    """Fill a new folder with UTF-8 CSV files that each have a header. Null is an empty field."""
+    _require_only(df.sparkSession, folder)
     df.write.options(
         emptyValue="",
         timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
         timestampNTZFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
         **CSV_DIALECT,
-    ).csv(folder, mode)
+    ).csv(folder, "append")
 
 
-def write_json(df: DataFrame, folder: str, mode: str = "overwrite") -> None:
-    """Write JSON-lines files in which every line names every field."""
-    df.write.json(folder, mode, ignoreNullFields=False)
+def write_json(df: DataFrame, folder: str) -> None:
+    """Fill a new folder with JSON-lines files in which every line names every field."""
+    _require_only(df.sparkSession, folder)
+    df.write.json(folder, "append", ignoreNullFields=False)
 
 
 def replace_parquet(df: DataFrame, folder: str) -> DataFrame:
-    """Overwrite a folder of Parquet files, and return the rows that it now holds."""
+    """Replace the Parquet files that Spark wrote to a folder, and return the rows it now holds.
+
+    A folder with anything else in it is refused, so a mistyped path destroys nothing.
+    """
+    _require_only(df.sparkSession, folder, "part-*.parquet")
     df.write.parquet(folder, "overwrite")
     return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+def _require_only(spark: SparkSession, folder: str, *patterns: str) -> None:
+    allowed = ("_SUCCESS", "_temporary", *patterns)
+    for name in filesystem.match_names(spark, folder, "*"):
+        if not any(fnmatchcase(name, pattern) for pattern in allowed):
+            raise RejectedInput(f"{folder} already holds {name}")

@@ -24,6 +24,12 @@ def match_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return [entry.getPath().getName() for entry in _entries(spark, folder, pattern)]
 
 
+def folders_holding(spark: SparkSession, parent: str, name: str) -> list[str]:
+    """The paths of the folders in ``parent`` that have an entry called ``name``."""
+    files, pattern = _locate(spark, f"{parent}/*/{name}")
+    return [entry.getPath().getParent().toString() for entry in files.globStatus(pattern)]
+
+
 def has_data(spark: SparkSession, folder: str) -> bool:
     """Whether ``folder`` holds anything besides markers, checksums and unfinished output."""
     return len(_entries(spark, folder, "[^_.]*")) > 0

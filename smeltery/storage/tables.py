@@ -43,6 +43,11 @@ class Table:
     checkpoint: str
     format: str = "parquet"
 
+    @property
+    def short_name(self) -> str:
+        """The name without its schema."""
+        return self.name.rpartition(".")[2]
+
     @property
     def location(self) -> str:
         """The folder that holds the current rows."""

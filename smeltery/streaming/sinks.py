@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -18,7 +18,6 @@ from smeltery.storage import filesystem
 from smeltery.storage.tables import SwapTable, Table
 
 _STREAMING = "org.apache.spark.sql.execution.streaming"
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 # State that grows with the data is kept on the executors' disks instead of their heaps.
 _STATE_ON_DISK = {
@@ -76,13 +75,11 @@ def accumulate_days(
         writer.save(path, row_format, "overwrite", columns)
 
     def add_batch(batch: DataFrame, batch_id: int) -> None:
-        totals, touched = add_up(batch), Observation()
-        folder = F.coalesce(F.col(day).cast("string"), F.lit(_NULL_PARTITION))
-        watched = totals.observe(touched, F.collect_set(folder).alias("days"))
-        numbered = watched.withColumn("_batch", F.lit(batch_id))
+        totals = add_up(batch)
+        numbered = totals.withColumn("_batch", F.lit(batch_id))
         replace_partitions(numbered, partials, "parquet", day, "_batch")
-        if folders := [f"{partials}/{day}={name}" for name in touched.get["days"]]:
-            days = table.spark.read.load(folders, "parquet", totals.schema, basePath=partials)
+        if touched := filesystem.folders_holding(table.spark, partials, f"_batch={batch_id}"):
+            days = table.spark.read.load(touched, "parquet", totals.schema, basePath=partials)
             replace_partitions(combine(days.drop("_batch")), table.path, table.format, day)
 
     table.register(combine(add_up(stream)).schema)

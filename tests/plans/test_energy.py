@@ -49,6 +49,9 @@ def test_late_readings_correct_their_own_day(spark, warehouse, tmp_path, setting
         (None, date(2024, 3, 1), 1),
         ("P1", date(2024, 3, 1), 2),
     ]
+    energy = dict(rows(job.table_totals(), "table_name", "total_kwh"))
+    assert energy["bronze_meter_readings"] == 4.005
+    assert energy["silver_enriched_meter_readings"] == 3.005
     failures = dict(rows(job.rule_log.read().groupBy("rule_name").sum("failed_rows")))
     assert failures == {
         "valid_customer_id": 0,

@@ -2,6 +2,7 @@ import pytest
 
 from smeltery.plans.erp import job, queries
 from smeltery.plans.erp.job import SourceTable
+from smeltery.plans.erp.snapshots import ExtractLog
 from smeltery.sources.files import read_csv, replace_parquet
 from smeltery.sources.jdbc import TableName, embedded_database
 from tests.support import column, frame, records, rows, run_sql, utc
@@ -72,6 +73,20 @@ def test_a_table_that_cannot_be_exported_stops_no_other(spark, tmp_path):
         assert column(job.export_csv(source, str(tmp_path)), "status") == ["FAILED", "SUCCESS"]
 
 
+def test_a_growing_log_is_applied_only_from_where_it_was_left(spark, schema):
+    weeks = [utc("2015-06-01"), utc("2015-06-08"), utc("2015-06-15")]
+    logged = [(1, note, week) for note, week in zip("aba", weeks, strict=True)]
+    history = schema.swap_table("history")
+    for extracts in (2, 3, 3):
+        log = ExtractLog(frame(spark, f"{COLUMNS}, at TIMESTAMP", *logged[:extracts]), ["id"], "at")
+        log.record_history(history, ["note"])
+    assert rows(history.read(), "effective_start_date", "effective_end_date", "note") == [
+        (weeks[0], weeks[1], "a"),
+        (weeks[1], weeks[2], "b"),
+        (weeks[2], None, "a"),
+    ]
+
+
 def test_the_profile_counts_the_stored_rows(spark, data_dir):
     profiles = records(queries.table_profile(spark, data_dir))
     assert [profile["table_name"] for profile in profiles] == list(queries.RAW_DATASETS)

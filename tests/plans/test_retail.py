@@ -4,7 +4,7 @@ from smeltery.plans.retail import bronze, queries
 from smeltery.plans.retail.job import RetailJob
 from smeltery.plans.retail.views import VIEWS
 from smeltery.sources.messages import ENVELOPE, stream_message_files
-from tests.support import frame, rows, utc
+from tests.support import column, frame, rows, utc
 
 
 def deliver(spark, folder, *orders):
@@ -52,6 +52,7 @@ def test_the_job_resumes_without_its_catalog_or_any_broadcast(spark, warehouse,
         ("lamp", 0.3, 4999.45),
     ]
     assert rows(job.closed_days.read(), "day", "daily_revenue") == [(utc("2024-01-01"), 0.25)]
+    assert column(job.table_totals(), "order_count") == [None, 1, 3, 3, 3, 3, 3, 3]
     views = {name: spark.table(f"{warehouse.gold.name}.{name}") for name in VIEWS}
     assert all(view.collect() for view in views.values())
     assert rows(views["vip_customers"], "total_spent", "order_count") == [(5000.0, 3)]

@@ -3,6 +3,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from smeltery.errors import RejectedInput
 from smeltery.sources import csv_text, files, messages
 from smeltery.sources.jdbc import TableName, embedded_database
 from tests.awkward_data import AWKWARD_TEXTS
@@ -42,6 +43,14 @@ def test_csv_files_read_back_to_the_same_values(spark, tmp_path):
     assert rows(read_back) == rows(written.replace("", None))
 
 
+@pytest.mark.parametrize("write", [files.write_csv, files.write_json, files.replace_parquet])
+def test_a_folder_of_other_files_is_never_overwritten(spark, tmp_path, write):
+    (tmp_path / "notes.txt").write_text("keep")
+    with pytest.raises(RejectedInput, match="notes.txt"):
+        write(spark.range(1), str(tmp_path))
+    assert [path.name for path in tmp_path.iterdir()] == ["notes.txt"]
+
+
 def test_header_fields_become_safe_unique_names(spark):
     raw = [" Unit Cost ($)\t", "", "2nd", "id", "ID", "id_1", "Id", "Col2", "Größe", "x" * 101]
     names = spark.range(1).select(csv_text.column_names(F.lit(raw))).first()[0]
