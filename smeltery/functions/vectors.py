@@ -7,8 +7,10 @@ therefore import nothing else from the package.
 from __future__ import annotations
 
 import hashlib
+import re
 import sys
 from collections.abc import Callable, Iterator, Sequence
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -71,12 +73,21 @@ def embed_words(
     return list_rows(matrix.astype(np.float32), missing=lengths == 0)
 
 
-def embed_texts(texts: pa.Array, model: Callable[[list[str]], np.ndarray]) -> pa.ListArray:
-    """Unit vectors from a model, and null where the text is null or the model has no answer."""
+def embed_texts(
+    texts: pa.Array, model: Callable[[list[str]], np.ndarray], passage_length: int
+) -> pa.ListArray:
+    """Unit vectors from a model, and null where the text is null or the model has no answer.
+
+    A long text is cut into passages, between words if possible, that weigh by their length.
+    """
     coded = pc.dictionary_encode(texts)
     if not len(coded.dictionary):
         return pa.nulls(len(texts), pa.list_(pa.float32()))
-    matrix = np.asarray(model(coded.dictionary.to_pylist()), dtype=np.float64)
+    passage = re.compile(rf"(?s).{{1,{passage_length}}}(?!\S)|.{{{passage_length}}}")
+    by_text = [passage.findall(text) for text in coded.dictionary.to_pylist()]
+    passages = list(chain.from_iterable(by_text))
+    weighted = np.asarray(model(passages), dtype=np.float64) * [[len(part)] for part in passages]
+    matrix = np.add.reduceat(weighted, np.cumsum([0, *map(len, by_text[:-1])]))
     lengths = np.linalg.norm(matrix, axis=1)
     answered = np.isfinite(lengths) & (lengths > 0)
     unit = matrix[answered] / lengths[answered, None]

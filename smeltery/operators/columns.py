@@ -6,7 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from smeltery.functions.text import quote_name
 
@@ -24,13 +24,13 @@ def with_source_file(df: DataFrame, name: str) -> DataFrame:
 
 def conform(df: DataFrame, schema: StructType) -> DataFrame:
     """Select the columns of ``schema`` by name, in its types; those that ``df`` lacks are null."""
-    present = {name.lower(): F.col(quote_name(name)) for name in df.columns}
-    return df.select(
-        *(
-            present.get(field.name.lower(), F.lit(None)).cast(field.dataType).alias(field.name)
-            for field in schema
-        )
-    )
+    present = {name.lower(): quote_name(name) for name in df.columns}
+
+    def selected(field: StructField) -> str:
+        value = present.get(field.name.lower(), "NULL")
+        return f"CAST({value} AS {field.dataType.simpleString()}) AS {quote_name(field.name)}"
+
+    return df.selectExpr(*map(selected, schema))
 
 
 def with_column_once(df: DataFrame, name: str, value: Column) -> DataFrame:

@@ -126,18 +126,20 @@ class ModelEncoder:
     """A pretrained sentence encoder.
 
     ``load_model`` runs once in each task. It returns a function from a list of texts to a matrix
-    with one row per text, for example ``lambda: SentenceTransformer(path).encode``.
+    with one row per text, for example ``lambda: SentenceTransformer(path).encode``. Models ignore
+    the end of a long text, so one of more than ``passage_length`` characters is given in parts.
     """
 
     load_model: Callable[[], Model]
+    passage_length: int = 1_000
 
     def encode(self, text: Column) -> Column:
         """The vector of each text. The model sees each distinct text of a batch once."""
-        load_model = self.load_model
+        load_model, passage_length = self.load_model, self.passage_length
 
         def embed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             model = load_model()
             for texts in batches:
-                yield vectors.embed_texts(texts, model)
+                yield vectors.embed_texts(texts, model, passage_length)
 
         return F.arrow_udf(embed, "array<float>")(F.when(text.rlike(WORD), text))

@@ -72,7 +72,8 @@ def with_medians(
         .groupBy(*keys, "_measure", "value")
         .agg(F.count("*").alias("n"))
         .select(F.struct(*keys).alias("_group"), "_measure", "value", "n")
-        .withColumn("band", F.expr(_band("value", width=0.001)))
+        # With a nullable key, the join below would add a filter and so a second scan of the rows.
+        .withColumn("band", F.coalesce(F.expr(_band("value", width=0.001)), F.lit(0)))
     )
 
     def spans_middle(before: Column) -> Column:

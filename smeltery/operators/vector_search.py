@@ -90,10 +90,15 @@ def search_approximate(
         return search_exact(entries, queries, tile_rows=tile_rows)
 
     chosen = entries.filter("copy = 1").orderBy("hash").limit(cells)
-    leaders = vectors.unit_rows(chosen.select("embedding").toArrow()["embedding"])
+    directions = vectors.unit_rows(chosen.select("embedding").toArrow()["embedding"])
+    # Of two leaders that point the same way, one would get an empty cell.
+    leaders = directions[np.unique(directions.round(4), axis=0, return_index=True)[1]]
     homes = entries.select("id", "embedding", _nearest_cells(entries, leaders, 1)[0].alias("cell"))
     homes = stage(homes, "cells")
-    probes = _probes_needed(homes, queries, leaders, k, quality)
+    probes = max(
+        _probes_for_count(homes, len(leaders), k),
+        _probes_for_quality(homes, queries, leaders, k, quality),
+    )
     routed = stage(queries.withColumn("cell", _nearest_cells(queries, leaders, probes)), "probes")
     visits = routed.withColumn("cell", F.explode("cell"))
     sides = homes.selectExpr("cell", "true AS home").union(visits.selectExpr("cell", "false"))
@@ -114,10 +119,21 @@ def _nearest_cells(df: DataFrame, leaders: np.ndarray, count: int) -> Column:
     return F.arrow_udf(assign, "array<int>")("embedding")
 
 
-def _probes_needed(
+def _probes_for_count(homes: DataFrame, cells: int, k: int) -> int:
+    """The fewest cells that hold ``k`` entries between them, whichever cells they are."""
+    sizes = homes.groupBy("cell").count().toArrow()["count"]
+    empty = cells - len(sizes)
+    return empty + int(np.searchsorted(np.cumsum(np.sort(sizes)), k)) + 1
+
+
+def _probes_for_quality(
     homes: DataFrame, queries: DataFrame, leaders: np.ndarray, k: int, quality: float
 ) -> int:
-    """The fewest cells per query that give every trial query k matches of the wanted quality."""
+    """The fewest cells per query with which a trial batch reaches the wanted quality.
+
+    An exact search lists each trial query's best entries by their cells. That shows, for any number
+    of probes, which of them would be found; a match beyond the list counts as worthless.
+    """
     spark = homes.sparkSession
     picked = queries.orderBy(F.xxhash64("query_id").desc()).limit(_TRIAL_QUERIES)
     trial = picked.select("embedding").toArrow()
@@ -135,8 +151,7 @@ def _probes_needed(
     for probes in np.unique(found_by_probe):
         found = found_by_probe <= probes
         kept = found & (np.cumsum(found, axis=1) <= k)
-        complete = (kept.sum(axis=1) == k).all()
-        if complete and scores[kept].sum() >= ideal - (1 - quality) * abs(ideal):
+        if scores[kept].sum() >= ideal - (1 - quality) * abs(ideal):
             return int(probes)
     return len(leaders)
 

@@ -7,6 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from smeltery.operators.joins import fits_broadcast
 from smeltery.plans.energy import gold, silver
 from smeltery.plans.energy.job import EnergyJob
 from smeltery.session import stage
@@ -97,9 +98,11 @@ def peak_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def usage_by_name(spark: SparkSession, data_dir: str, text: str = "Diamond") -> DataFrame:
     """The daily usage of the customers whose first name contains ``text``."""
-    customers = gold.named(_customers(spark, data_dir), text)
-    # Only these customers' readings are parsed and added up.
-    readings = read_dataset(spark, data_dir, READINGS).join(customers, "customer_id", "semi")
+    customers = stage(gold.named(_customers(spark, data_dir), text), "customers")
+    readings = read_dataset(spark, data_dir, READINGS)
+    if fits_broadcast(customers):
+        # Only these customers' readings are then parsed and added up.
+        readings = readings.join(F.broadcast(customers), "customer_id", "semi")
     return gold.usage_from_readings(_timed(readings), customers, _plans(spark, data_dir))
 
 

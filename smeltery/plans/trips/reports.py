@@ -19,6 +19,7 @@ from smeltery.functions.times import calendar_fields, utc_hour
 from smeltery.operators.aggregate import summarize
 from smeltery.operators.ranking import with_medians
 from smeltery.plans.trips.star import Star
+from smeltery.session import stage
 
 _TRIPS = "count(*)"
 _REVENUE = exact.total("total_amount")
@@ -237,13 +238,9 @@ def long_trips_by_rate(star: Star, miles: float = 10) -> DataFrame:
 
 def revenue_kpis(star: Star, start: date, end: date) -> DataFrame:
     """Rows of ``metric``, ``value`` and ``breakdown``. The average fare weighs each day alike."""
-    pairs = summarize(
-        star.trips(start, end),
-        ["pickup_date", "vendor_id"],
-        trips=_TRIPS,
-        revenue=_REVENUE,
-        fares="count(total_amount)",
-    )
+    measures = {"trips": _TRIPS, "revenue": _REVENUE, "fares": "count(total_amount)"}
+    pairs = summarize(star.trips(start, end), ["pickup_date", "vendor_id"], **measures)
+    pairs = stage(pairs, "vendor_days")
     days = summarize(
         pairs,
         ["pickup_date"],

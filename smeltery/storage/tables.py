@@ -103,7 +103,8 @@ class Table:
 
     def unregister(self) -> None:
         """Take the name out of the catalog. The files stay."""
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
+        if self._registered():
+            self.spark.sql(f"DROP TABLE {self.name}")
 
     def create(
         self,

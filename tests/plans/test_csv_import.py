@@ -105,3 +105,11 @@ def test_ten_bad_records_pass_and_a_repeat_adds_only_what_is_missing(spark):
         (3, "u", 0, 0, "SUCCESS", 0),
     ]
     assert rows(outcome.tables) == [("t", 2), ("u", 0)]
+
+
+def test_a_table_that_the_database_refuses_stops_no_other(spark):
+    files = frame(spark, FILE, (1, "x" * 200 + ".csv", "a\n1"), (2, "fine.csv", "a\n1"))
+    with embedded_database(spark) as database:
+        outcome = bulk_load(files, database, "imports")
+    statuses = rows(outcome.files, "file_id", "status", "loaded_rows")
+    assert statuses == [(1, "FAILED", 0), (2, "SUCCESS", 1)]

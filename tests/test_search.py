@@ -179,3 +179,20 @@ def test_a_model_finds_texts_that_share_no_word(spark, schema):
     index.rebuild(frame(spark, DOCUMENT, ("a", "wrong invoice"), ("b", "dead modem"), ("c", "hi")))
     found = index.search(frame(spark, REQUEST, (1, 1, "my bill"), (2, 1, "router"), (3, 1, "?")))
     assert rows(found) == [(1, 1, "a", 1.0), (2, 1, "b", 1.0)]
+
+
+def test_a_model_sees_all_of_a_long_text(spark):
+    def load_model():
+        return lambda texts: [[text[:8].count("a"), text[:8].count("b")] for text in texts]
+
+    texts = frame(spark, "t STRING", ("aaa aaaa bbb bbbb",), ("b" * 8 + "a" * 8,), ("a",))
+    encoded = texts.select(ModelEncoder(load_model, passage_length=8).encode(F.col("t")))
+    spaced, unbroken, short = (vector for (vector,) in encoded.collect())
+    assert min(spaced) > 0.4
+    assert (unbroken, short) == (pytest.approx([0.5**0.5] * 2), [1, 0])
+
+
+def test_every_query_gets_k_matches_even_from_tiny_cells(spark):
+    vectors = np.random.default_rng(6).normal(size=(700, 4)).tolist()
+    entries, queries = (frame(spark, side, *enumerate(vectors)) for side in (ENTRY, QUERY))
+    assert vector_search.search_approximate(entries, queries, 300, quality=0).count() == 700 * 300
