@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from smeltery.functions.times import parse_iso_time, parse_us_date
 from smeltery.operators.joins import lookup_join
 from smeltery.operators.quality import Rules
+from smeltery.session import stage
 
 CUSTOMER_RULES = Rules(
     "customers",
@@ -65,12 +66,10 @@ def match_readings(
 
     For streaming ``readings``, ``traffic`` is a batch of readings that shows the hot customers.
     """
-    accounts = customers.select(*CUSTOMER_COLUMNS, "plan_id")
+    # Plans join the customers first, so that the readings go through one join only.
+    accounts = stage(with_plans(customers.select(*CUSTOMER_COLUMNS, "plan_id"), plans), "accounts")
     matched = lookup_join(readings, accounts, "customer_id", "inner", traffic)
-    plan_traffic = None if traffic is None else traffic.join(accounts, "customer_id")
-    return with_plans(matched, plans, plan_traffic).select(
-        *CUSTOMER_COLUMNS, *_READING_COLUMNS, *TARIFF_COLUMNS, *_VALIDITY
-    )
+    return matched.select(*CUSTOMER_COLUMNS, *_READING_COLUMNS, *TARIFF_COLUMNS, *_VALIDITY)
 
 
 def enriched_readings(

@@ -18,6 +18,9 @@ SIMILAR_TICKETS = 3
 _PROFILE = ("customer_name", "plan_name", "data_usage_gb")
 _SHORTLIST = 5
 
+# The projection blurs a cosine by about 0.06, so a shortlist says little about fainter matches.
+_CLEAR_MATCH = 0.35
+
 
 def similar_tickets(index: WordIndex | VectorIndex, queries: DataFrame) -> DataFrame:
     """The best tickets for each query, with their issues, resolutions and scores."""
@@ -54,7 +57,7 @@ def backlog_suggestions(tickets: DataFrame) -> DataFrame:
     """For every ticket without a resolution, a similar solved ticket and the true cosine to it.
 
     Tickets with the same words are searched once. Projected word counts give each waiting issue a
-    shortlist of solved ones, which are then scored exactly. An issue that shares no word with its
+    shortlist of solved ones, which are then scored exactly. An issue with no clear match on its
     shortlist is searched exactly, so a suggestion is missing only if there can be none.
     """
     worded = with_words(tickets.select("ticket_id", "issue", "resolution").distinct(), "issue")
@@ -90,4 +93,5 @@ def _best_of_shortlists(solved: DataFrame, waiting: DataFrame) -> DataFrame:
         waiting.select("query_id", counts.alias("waiting")), "query_id"
     )
     scored = with_word_cosine(pairs, "waiting", "solved").select("query_id", "id", "score")
-    return one_per_key(scored, ["query_id"], ["score", "id"], last=True).filter("score > 0")
+    best = one_per_key(scored, ["query_id"], ["score", "id"], last=True)
+    return best.filter(F.col("score") >= _CLEAR_MATCH)

@@ -19,8 +19,14 @@ from smeltery.streaming.progress import finish
 FACT_LAYOUT = ("pickup_date", "vendor_id", "payment_type_id")
 SUMMARIES = {"daily_summary": reports.daily_summary, "payment_summary": reports.payment_summary}
 
-# The times come in several formats, so they stay text even if one file's happen to look alike.
-_TYPE_HINTS = {"lpep_pickup_datetime": "string", "lpep_dropoff_datetime": "string"}
+# Columns whose values in one file could mislead: the times come in several formats, and the fee is
+# nearly always empty.
+_TYPE_HINTS = {
+    "lpep_pickup_datetime": "string",
+    "lpep_dropoff_datetime": "string",
+    "store_and_fwd_flag": "string",
+    "ehail_fee": "double",
+}
 _MEASURED_DIMENSIONS = ("dim_vendor", "dim_payment_type", "dim_date")
 
 

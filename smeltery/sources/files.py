@@ -23,6 +23,8 @@ FILES_PER_BATCH = 1_000
 CSV_DIALECT = {
     "header": True,
     "escape": '"',
+    # Left unset, this is the NUL character, which then garbles the records that contain one.
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "timeZone": "UTC",

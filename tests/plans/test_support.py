@@ -6,6 +6,7 @@ import pytest
 from smeltery.errors import RejectedInput
 from smeltery.plans.support import queries
 from smeltery.plans.support.job import SUBSCRIBER, TICKET, HelpDesk, define_credit_function
+from smeltery.plans.support.suggestions import backlog_suggestions
 from tests.support import column, frame, records, rows, run_sql
 
 
@@ -41,6 +42,15 @@ def test_backlog_suggestions_come_close_to_the_best(spark, either_dir):
     assert sum(row[2] or 0 for row in suggestions) >= 0.95 * best[~solved].sum()
 
 
+def test_faint_matches_are_found_too(spark):
+    random = np.random.default_rng(8)
+    issues = [" ".join(map(str, random.integers(5000, size=20))) for _ in range(800)]
+    tickets = [(str(n), issue, None if n < 100 else "Fixed.") for n, issue in enumerate(issues)]
+    table = frame(spark, "ticket_id STRING, issue STRING, resolution STRING", *tickets)
+    best = word_cosines([{"issue": issue} for issue in issues])[:100, 100:].max(axis=1)
+    assert column(backlog_suggestions(table), "score") == pytest.approx(sorted(best))
+
+
 def test_embeddings_are_unit_vectors_unless_there_is_no_word(spark, awkward_dir):
     embeddings, by_issue = dict(rows(queries.embedding_index(spark, awkward_dir))), {}
     tickets = distinct_tickets(awkward_dir)

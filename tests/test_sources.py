@@ -1,4 +1,6 @@
+import random
 from datetime import date
+from itertools import batched
 
 import pytest
 from pyspark.sql import functions as F
@@ -43,6 +45,24 @@ def test_csv_files_read_back_to_the_same_values(spark, tmp_path):
     assert rows(read_back) == rows(written.replace("", None))
 
 
+@pytest.mark.parametrize("line_breaks", ["", "\r\n"])
+def test_random_text_survives_csv_files(spark, tmp_path, line_breaks):
+    pick, alphabet = random.Random(9), "a\",\\ \t#'\0\N{BOM}😀" + line_breaks
+    texts = ["".join(pick.choices(alphabet, k=pick.randint(0, 4))) or None for _ in range(6000)]
+    written = frame(spark, "a STRING, b STRING, c STRING", *batched(texts, 3))
+    files.write_csv(written, str(tmp_path))
+    assert rows(files.read_csv(spark, str(tmp_path), written.schema)) == rows(written)
+
+
+def test_a_large_csv_file_is_split_unless_a_field_spans_lines(spark, tmp_path, settings):
+    settings("spark.sql.files.maxPartitionBytes", "1000")
+    for name, record, is_split in [("plain", '"a,b"\n', True), ("spanning", '"a\nb"\n', False)]:
+        (tmp_path / name).write_text("text\n" + record * 1000)
+        loaded = files.read_csv(spark, str(tmp_path / name), "text STRING")
+        assert loaded.count() == 1000
+        assert (loaded.select(F.spark_partition_id()).distinct().count() > 1) == is_split
+
+
 @pytest.mark.parametrize("write", [files.write_csv, files.write_json, files.replace_parquet])
 def test_a_folder_of_other_files_is_never_overwritten(spark, tmp_path, write):
     (tmp_path / "notes.txt").write_text("keep")
