@@ -53,11 +53,12 @@ _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORE
 
 
 class Place(NamedTuple):
-    """Where in a page some text stands. Divisions and articles are numbered from 1."""
+    """Where in a page some text stands. Divisions, cells and articles are numbered from 1."""
 
     tag: str = ""
     block: str = ""
     division: int = 0
+    cell: int = 0
     article: int = 0
     in_main: bool = False
     furniture: int = 0
@@ -139,14 +140,19 @@ class _LineParser(HTMLParser):
         outer = self._open[-1]
         values = {name: value or "" for name, value in attrs}
         role = values.get("role", "").lower()
-        self._divisions += tag in _DIVISIONS
+        self._divisions += tag in _DIVISIONS or tag == "td"
+        division = self._divisions if tag in _DIVISIONS else outer.division
+        if outer.block == "td" and (tag == "p" or tag in HEADINGS):
+            # A table cell with paragraphs lays out the page, and is no cell of data.
+            division = outer.cell
         is_main = tag == "main" or role == "main"
         is_article = tag == "article" or values.get("itemprop") == "articleBody"
         hidden = "hidden" in values or "style" in values and _INVISIBLE.search(values["style"])
         return Place(
             tag,
             tag if tag in _BLOCKS else outer.block,
-            self._divisions if tag in _DIVISIONS else outer.division,
+            division,
+            self._divisions if tag == "td" else outer.cell,
             outer.article or (self._divisions if is_article else 0),
             outer.in_main or is_main,
             0 if is_main else outer.furniture + _is_furniture(tag, role, values, outer),

@@ -26,7 +26,7 @@ import pyarrow as pa
 from smeltery.llm.arrays import bounds_of, elements, lists, ranges, run_heads, sizes
 from smeltery.llm.piece_model import CODE_POINT_BITS, NEVER, SPACE_MARK
 from smeltery.llm.segments import SegmentEncoder
-from smeltery.llm.texts import as_strings, joined_bytes, split_bytes
+from smeltery.llm.texts import as_strings, joined_bytes
 
 _SPACES = re.compile(" +")
 _STRAY_BYTE = re.compile("[\udc80-\udcff]")
@@ -69,16 +69,19 @@ class Transducer:
         ids = encoded.flatten().fill_null(self.unknown).to_numpy()
         ids = np.where((ids < 0) | (ids >= len(self.surfaces)), self.unknown, ids)
         data, piece_bounds = joined_bytes(self.surfaces.take(ids))
-        bounds = piece_bounds[bounds_of(sizes(encoded))]
-        leading = np.searchsorted(piece_bounds, bounds[:-1], side="right") - 1
-        starts_with_piece = self.tables["is_normal"][np.append(ids, self.unknown)[leading]]
+        firsts = bounds_of(sizes(encoded))
+        # Only the ordinary pieces that open a text can hold a space that the normaliser added.
+        others = np.flatnonzero(~self.tables["is_normal"][ids] & (np.diff(piece_bounds) > 0))
+        first_others = np.append(others, len(ids))[np.searchsorted(others, firsts[:-1])]
+        edges = piece_bounds[np.column_stack([firsts[:-1], first_others, firsts[1:]])]
         texts = []
-        for raw, strip in zip(split_bytes(data, bounds).to_pylist(), starts_with_piece, strict=True):
-            if strip and self.tables["squeeze_spaces"]:
-                raw = raw.lstrip(b" ")
-            elif strip and self.tables["dummy_prefix"]:
-                raw = raw.removeprefix(b" ")
-            texts.append(_valid_text(raw))
+        for start, opening_end, end in edges.tolist():
+            opening = data[start : min(opening_end, end)]
+            if self.tables["squeeze_spaces"]:
+                start += len(opening) - len(opening.lstrip(b" "))
+            elif self.tables["dummy_prefix"]:
+                start += opening.startswith(b" ")
+            texts.append(_valid_text(data[start:end]))
         return pa.array(texts, pa.string())
 
     def _encode_segments(self, segments: pa.Array) -> tuple[np.ndarray, np.ndarray]:
