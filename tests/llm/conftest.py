@@ -57,7 +57,7 @@ def odd_corpus(tmp_path_factory):
         (6, f"{shared.replace(' ', '  ')} é😀\x00 <|endoftext|> {personal}"),
         (7, copied),
         (7, copied),
-        (7, f"{prose(rng, 80)} {item.upper()}"),
+        (7, f"{prose(rng, 80)} {item.encode().upper().decode()}"),
         (8, copied + " tail"),
         (None, copied),
         (None, None),

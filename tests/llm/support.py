@@ -13,6 +13,13 @@ def prose(rng, count):
     return " ".join("".join(rng.choices(_SYLLABLES, k=rng.randint(1, 4))) for _ in range(count))
 
 
+def awkward_texts(rng, count):
+    """Short mixtures of what tokenizers treat specially."""
+    units = [*"ab AZ 09 .,'-|<>\n\r\t\x00\x1c\x85\xa0\u2003\u2029\u3000éßàü▁中😀𠜎", "  ", "the"]
+    units += ["'s", "'ll", "ing", "<|endoftext|>", "<s>", "<0x41>", "e\u0301"]
+    return ["".join(rng.choices(units, k=rng.randrange(25))) for _ in range(count)]
+
+
 def documents(spark, texts):
     """A table of ids and texts; texts without an id are numbered from 0."""
     pairs = [text if isinstance(text, tuple) else (key, text) for key, text in enumerate(texts)]
