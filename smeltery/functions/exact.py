@@ -2,29 +2,60 @@
 
 Money and energy arrive as doubles. Their binary sums depend on the order of the rows, so a total
 can land on either side of a half cent from one run to the next. These expressions read each double
-as the decimal that it prints as, to twelve places, compute in decimal and return a double. Values
-too large for that fall back to floating point, so that one absurd amount cannot stop a stream.
+as the decimal that it prints as, compute in decimal, round at most once and return a double. They
+keep eighteen places, which is every digit of any double from one cent up.
 
 Arguments and results are SQL expression text, which serves DataFrames and stored views alike.
 """
 
+from __future__ import annotations
 
-def _amount(value: str) -> str:
-    return f"try_cast({value} AS DECIMAL(27, 12))"
+# Multiples of this add up exactly as doubles, to beyond 1e25.
+_COARSE_STEP = f"{2**33}D"
 
 
-def _count_or_cents(value: str) -> str:
-    return f"try_cast({value} AS DECIMAL(17, 2))"
+class Amount(str):
+    """SQL for a computed double, with SQL for its exact ``decimal`` that later steps go on from.
+
+    Only a result too large for a decimal takes the ``approximate`` value, so that one absurd amount
+    cannot stop a stream.
+    """
+
+    decimal: str
+
+    def __new__(cls, decimal: str, approximate: str) -> Amount:
+        amount = super().__new__(cls, f"coalesce(double({decimal}), {approximate})")
+        amount.decimal = decimal
+        return amount
+
+
+def _decimal(value: str, precision: int = 37, scale: int = 18) -> str:
+    source = value.decimal if isinstance(value, Amount) else value
+    return f"try_cast({source} AS DECIMAL({precision}, {scale}))"
+
+
+def _whole(value: str) -> str:
+    return _decimal(f"try_cast({value} AS BIGINT)", 19, 0)
 
 
 def cents(value: str) -> str:
     """``value`` rounded to two places, halves away from zero."""
+    if isinstance(value, Amount):
+        return Amount(f"round({value.decimal}, 2)", f"round({value}, 2)")
     return f"round({value}, 2)"
 
 
-def total(value: str) -> str:
-    """Aggregate: the sum of the non-null values."""
-    return f"if(max(abs({value})) < 1e15, double(sum({_amount(value)})), sum({value}))"
+def total(value: str) -> Amount:
+    """Aggregate: the sum of the non-null values, the same in any order of the rows.
+
+    Every value is split into a coarse multiple and a decimal remainder, and both sums are exact.
+    """
+    remainder = f"({value}) % {_COARSE_STEP}"
+    coarse = f"({value}) - {remainder}"
+    fine = f"sum(coalesce({_decimal(value)} - {_whole(coarse)}, {_decimal(remainder)}))"
+    return Amount(
+        f"{_decimal(fine)} + {_whole(f'sum({coarse})')}", f"double({fine}) + sum({coarse})"
+    )
 
 
 def mean(value: str) -> str:
@@ -44,27 +75,33 @@ def rounded_mean(value: str) -> str:
 
 def rounded_ratio(amount: str, divisor: str) -> str:
     """``amount`` over a count or an amount in cents, to two places; null for a zero divisor."""
-    ratio = f"try_divide({_amount(amount)}, {_count_or_cents(divisor)})"
-    return f"coalesce(double(round({ratio}, 2)), round(try_divide({amount}, {divisor}), 2))"
+    return _rounded_quotient(amount, divisor, 1)
 
 
 def rounded_percent(part: str, whole: str) -> str:
     """``part`` as a percentage of a count or an amount in cents, to two places; null for zero."""
-    ratio = f"try_divide({_amount(part)}, {_count_or_cents(whole)})"
-    return f"coalesce(double(100 * round({ratio}, 4)), round(100 * try_divide({part}, {whole}), 2))"
+    return _rounded_quotient(part, whole, 100)
+
+
+def _rounded_quotient(amount: str, divisor: str, factor: int) -> str:
+    """The whole thousandths decide the rounding. From 1e15 up, a double has no cents to round."""
+    quotient = f"{factor} * try_divide(double({amount}), double({divisor}))"
+    thousandths = f"{_decimal(amount)} div ({_decimal(divisor, 22, 2)} * {0.001 / factor:.5f})"
+    rounded = f"CASE WHEN abs({quotient}) < 1e15 THEN round(({thousandths}) * 0.001, 2) END"
+    return f"coalesce(double({rounded}), round({quotient}, 2))"
 
 
-def times(quantity: str, price: str) -> str:
-    """A count or an amount in cents, multiplied by a price."""
-    product = f"{_count_or_cents(quantity)} * try_cast({price} AS DECIMAL(20, 12))"
-    return f"coalesce(double({product}), ({quantity}) * ({price}))"
+def times(quantity: str, price: str) -> Amount:
+    """A count or an amount in cents, times a price; exact under 1e10 and 1e7 respectively."""
+    product = f"{_decimal(quantity, 12, 2)} * {_decimal(price, 25, 18)}"
+    return Amount(product, f"({quantity}) * ({price})")
 
 
-def plus(left: str, right: str) -> str:
+def plus(left: str, right: str) -> Amount:
     """The sum of two amounts; null if either is."""
-    return f"coalesce(double({_amount(left)} + {_amount(right)}), ({left}) + ({right}))"
+    return Amount(f"{_decimal(left)} + {_decimal(right)}", f"({left}) + ({right})")
 
 
-def minus(left: str, right: str) -> str:
+def minus(left: str, right: str) -> Amount:
     """The difference of two amounts; null if either is."""
-    return plus(left, f"-({right})")
+    return Amount(f"{_decimal(left)} - {_decimal(right)}", f"({left}) - ({right})")

@@ -1,6 +1,7 @@
 import random
 from datetime import date
 from decimal import ROUND_HALF_UP, Decimal
+from itertools import permutations
 
 import pytest
 from pyspark.sql import functions as F
@@ -25,6 +26,24 @@ def test_totals_are_decimal_sums_in_any_order(spark):
         assert amounts.repartition(partitions).selectExpr(exact.total("x")).first()[0] == 0.3
 
 
+@pytest.mark.parametrize("large", [1e15, 123456789012.34, 1e24])
+def test_a_large_amount_does_not_blur_the_small_ones(spark, large):
+    orders = enumerate(permutations([large, 0.01, -large]))
+    amounts = frame(spark, "n INT, x DOUBLE", *((n, x) for n, order in orders for x in order))
+    totals = amounts.coalesce(1).groupBy("n").agg(F.expr(exact.total("x")))
+    assert [total for _, total in totals.collect()] == [0.01] * 6
+
+
+def test_amounts_are_rounded_only_once(spark):
+    below_a_half = frame(spark, "x DOUBLE", (2.6749999999999994,))
+    product = exact.cents(exact.times("1", "max(x)"))
+    formulas = exact.rounded_total("x"), exact.rounded_mean("x"), product
+    assert tuple(below_a_half.selectExpr(*formulas).first()) == (2.67, 2.67, 2.67)
+    # The sum has more digits than a double, which would take it for 1002.675.
+    amounts = below_a_half.union(frame(spark, "x DOUBLE", (1000.0,)))
+    assert amounts.selectExpr(exact.rounded_total("x")).first()[0] == 1002.67
+
+
 def test_totals_survive_values_beyond_the_decimal_range(spark):
     amounts = frame(spark, "x DOUBLE", (1e300,), (1.0,))
     figures = amounts.selectExpr(exact.rounded_total("x"), exact.rounded_mean("x")).first()
