@@ -21,7 +21,10 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 SCORE_PLACES = 9
 SLOTS_PER_WORD = 4
+COUNT_BUCKETS = 2**22
 
+# The weight of a word that every text has; above zero so that such a text still has a direction.
+_LEAST_WEIGHT = 0.1
 _SCORES_AT_A_TIME = 1_000_000
 _WORDS_AT_A_TIME = 512
 
@@ -39,22 +42,40 @@ def list_rows(matrix: np.ndarray, missing: np.ndarray | None = None) -> pa.ListA
     return pa.ListArray.from_arrays(offsets, matrix.ravel(), mask=pa.array(missing))
 
 
+def texts_with_word(words: Sequence[str], buckets: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """How many texts have each word, from a count-min sketch given by its non-empty buckets."""
+    digests = np.frombuffer(b"".join(hashlib.md5(w.encode()).digest()[:8] for w in words), ">u4")
+    wanted = digests.reshape(-1, 2) % COUNT_BUCKETS
+    places = np.minimum(np.searchsorted(buckets, wanted.astype(buckets.dtype)), len(buckets) - 1)
+    return np.where(buckets[places] == wanted, counts[places], 0).min(axis=1)
+
+
+def rarity_weights(shares: np.ndarray, min_share: float) -> np.ndarray:
+    """Words that fewer texts have weigh more; below ``min_share`` of the texts, less again."""
+    floored = np.maximum(shares, min_share)
+    return np.sqrt(shares / floored) * (_LEAST_WEIGHT - np.log(floored))
+
+
 def embed_words(
     words: pa.ListArray,
-    vocabulary: pa.Table,
-    rare_weight: float,
+    sketch: tuple[np.ndarray, np.ndarray],
+    fitted_texts: int,
+    min_share: float,
     dimension: int,
     projection: np.ndarray | None,
 ) -> pa.ListArray:
-    """Unit vectors for lists of words, and null for an empty list.
+    """Unit vectors for lists of words, and null for a list without a word that the sketch knows.
 
     A word adds its weight, with a hashed sign, to one hashed slot in each quarter of the vector.
-    The first row of a ``projection`` is then subtracted, and the others become the axes.
+    The first row of a ``projection`` is then subtracted, and the others become the axes. With no
+    ``fitted_texts``, every word is known and weighs 1.
     """
     tokens = pc.dictionary_encode(pc.list_flatten(words))
     distinct, token_words = tokens.dictionary, np.asarray(tokens.indices)
-    known = vocabulary["weight"].take(pc.index_in(distinct, vocabulary["word"].combine_chunks()))
-    weights = np.asarray(pc.fill_null(known, rare_weight))
+    seen = weights = np.ones(len(distinct))
+    if fitted_texts:
+        seen = texts_with_word(distinct.to_pylist(), *sketch)
+        weights = rarity_weights(np.clip(seen, 1, fitted_texts) / fitted_texts, min_share)
     digests = (hashlib.blake2b(word.encode(), digest_size=8) for word in distinct.to_pylist())
     bits = np.frombuffer(b"".join(d.digest() for d in digests), "<u2").reshape(-1, SLOTS_PER_WORD)
     quarter = dimension // SLOTS_PER_WORD
@@ -70,7 +91,10 @@ def embed_words(
     if projection is not None:
         # Unlike a matrix product, this gives equal texts the same vector to the last bit.
         matrix = _directions(np.einsum("td,sd->ts", matrix - projection[0], projection[1:]))
-    return list_rows(matrix.astype(np.float32), missing=lengths == 0)
+    missing = lengths == 0
+    known = np.bincount(token_texts, seen[token_words], texts) > 0
+    missing[lengths > 0] = ~known
+    return list_rows(matrix[known].astype(np.float32), missing)
 
 
 def embed_texts(

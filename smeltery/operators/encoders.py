@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, field, replace
 from typing import Protocol
@@ -14,18 +13,8 @@ from pyspark.sql import functions as F
 
 from smeltery.functions import vectors
 from smeltery.functions.text import WORD, words
-from smeltery.sources.datasets import literal_table
 
-MAX_VOCABULARY = 50_000
-
-# The weight of a word that every text has; above zero so that such a text still has a direction.
-_LEAST_WEIGHT = 0.1
 _SUBJECT_WORD_SHARE = 0.02
-_VOCABULARY = pa.schema([("word", pa.string()), ("weight", pa.float64())])
-_STORED_ENCODER = """
-    dimension INT, words ARRAY<STRING>, weights ARRAY<DOUBLE>, rare_weight DOUBLE,
-    projection ARRAY<ARRAY<DOUBLE>>
-"""
 
 Model = Callable[[Sequence[str]], np.ndarray]
 
@@ -42,12 +31,16 @@ class WordEncoder:
     """A random projection of weighted word counts, which needs no pretrained model.
 
     Unfitted, all words weigh the same, and the cosine of two vectors estimates the cosine of the
-    texts' word counts. Words outside the ``vocabulary`` weigh ``rare_weight``.
+    texts' word counts. A fitted encoder knows in how many of its ``texts`` each word occurs, from a
+    count-min sketch of fixed size: the ``counts`` of its non-empty ``buckets``. A text without any
+    word that it knows gets null, so a nonsense request matches nothing.
     """
 
     dimension: int = 256
-    vocabulary: pa.Table = field(default_factory=_VOCABULARY.empty_table)
-    rare_weight: float = 1.0
+    buckets: np.ndarray = field(default_factory=lambda: np.zeros(0, np.int32))
+    counts: np.ndarray = field(default_factory=lambda: np.zeros(0, np.int64))
+    texts: int = 0
+    min_share: float = 0.0
     projection: np.ndarray | None = None
 
     @classmethod
@@ -56,22 +49,20 @@ class WordEncoder:
 
         Below ``min_share`` of the texts that turns around, and rarer words weigh less.
         """
-        # Every text also counts the empty word, which makes its count the number of texts.
-        used = F.array_append(F.array_distinct(words(F.col(text))), "")
-        counts = df.select(F.explode(used).alias("word")).groupBy("word").count()
-        common = counts.orderBy(F.desc("count"), "word").limit(MAX_VOCABULARY + 1).toArrow()
-        if common.num_rows < 2:
+        buckets, counts = _sketch(df, text)
+        if not len(buckets):
             return cls()
-        texts = common["count"][0].as_py()
-
-        def weight(count: int) -> float:
-            share = count / texts
-            damping = math.sqrt(share / min_share) if share < min_share else 1.0
-            return damping * (_LEAST_WEIGHT - math.log(max(share, min_share)))
-
-        weights = [weight(count) for count in common["count"][1:].to_pylist()]
-        vocabulary = pa.table([common["word"][1:], weights], schema=_VOCABULARY)
-        return cls(vocabulary=vocabulary, rare_weight=weight(1))
+        [texts] = vectors.texts_with_word([""], buckets, counts).tolist()
+        return cls(buckets=buckets, counts=counts, texts=texts, min_share=min_share)
+
+    def knowing(self, df: DataFrame, text: str) -> WordEncoder:
+        """This encoder with the new words of some texts counted once, which changes no vector."""
+        if not self.texts:
+            return self
+        added = np.setdiff1d(_sketch(df, text)[0], self.buckets)
+        places = np.searchsorted(self.buckets, added)
+        buckets, counts = np.insert(self.buckets, places, added), np.insert(self.counts, places, 1)
+        return replace(self, buckets=buckets, counts=counts)
 
     @classmethod
     def fit_subjects(cls, df: DataFrame, text: str, subjects: int = 64) -> WordEncoder:
@@ -96,16 +87,19 @@ class WordEncoder:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> WordEncoder:
         """The encoder that :meth:`save` stored."""
-        stored = spark.read.parquet(path).first()
-        vocabulary = pa.table([stored.words, stored.weights], schema=_VOCABULARY)
-        projection = None if stored.projection is None else np.array(stored.projection)
-        return cls(stored.dimension, vocabulary, stored.rare_weight, projection)
+        stored = spark.read.parquet(path).toArrow()
+        [settings] = stored.drop_columns(["buckets", "counts"]).to_pylist()
+        if settings["projection"] is not None:
+            settings["projection"] = np.array(settings["projection"])
+        sketch = {name: stored[name][0].values.to_numpy() for name in ("buckets", "counts")}
+        return cls(**settings, **sketch)
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the encoder in a new folder, as one row of Parquet."""
         projection = None if self.projection is None else self.projection.tolist()
-        row = (self.dimension, *self.vocabulary.to_pydict().values(), self.rare_weight, projection)
-        literal_table(spark, [row], _STORED_ENCODER).coalesce(1).write.parquet(path)
+        row = {name: [value] for name, value in vars(self).items()}
+        row["projection"] = pa.array([projection], pa.list_(pa.list_(pa.float64())))
+        spark.createDataFrame(pa.table(row)).coalesce(1).write.parquet(path)
 
     def encode(self, text: Column) -> Column:
         """The vector of each text."""
@@ -113,7 +107,8 @@ class WordEncoder:
 
     def encode_words(self, word_list: Column) -> Column:
         """The vector of each text that has already been split into words."""
-        settings = (self.vocabulary, self.rare_weight, self.dimension, self.projection)
+        sketch = self.buckets, self.counts
+        settings = (sketch, self.texts, self.min_share, self.dimension, self.projection)
 
         def embed(word_lists: pa.Array) -> pa.Array:
             return vectors.embed_words(word_lists, *settings)
@@ -143,3 +138,15 @@ class ModelEncoder:
                 yield vectors.embed_texts(texts, model, passage_length)
 
         return F.arrow_udf(embed, "array<float>")(F.when(text.rlike(WORD), text))
+
+
+def _sketch(df: DataFrame, text: str) -> tuple[np.ndarray, np.ndarray]:
+    """Every word adds its number of texts to two buckets; the non-empty ones and their sums."""
+    # Every text also counts the empty word, which makes its count the number of texts.
+    used = F.array_append(F.array_distinct(words(F.col(text))), "")
+    counts = df.select(F.explode(used).alias("word")).groupBy("word").count()
+    hashes = (F.conv(F.substring(F.md5("word"), at, 8), 16, 10).cast("long") for at in (1, 9))
+    buckets = F.array_distinct(F.array(*((h % vectors.COUNT_BUCKETS).cast("int") for h in hashes)))
+    sums = counts.withColumn("bucket", F.explode(buckets)).groupBy("bucket").sum("count")
+    table = sums.toArrow().sort_by("bucket")
+    return table[0].to_numpy(), table[1].to_numpy()

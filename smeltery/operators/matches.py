@@ -1,29 +1,31 @@
-"""What word search and vector search share: filters, the scan of an index and the ranking.
+"""What word search and vector search share: filters, scoring in tiles and the ranking.
 
 A batch of queries has the columns ``query_id``, ``k`` (how many matches it wants), what it searches
 for, and one ``filter_<column>`` per filtered column of the index. A null or absent filter passes
 everything. Matches have the columns ``query_id``, ``match_rank``, ``id`` and ``score``.
+
+Batches of every size take one path. Queries meet the entries that they may match in a *cell*. Both
+sides of a cell are cut into tiles of bounded size, one task scores a pair of tiles, and it passes
+on only the best ``k`` of each query.
 """
 
 from __future__ import annotations
 
-import operator
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
 from smeltery.functions.vectors import SCORE_PLACES
+from smeltery.operators.joins import lookup_join
 from smeltery.operators.ranking import top_per_group
+from smeltery.session import stage
 
-MAX_BROADCAST_QUERIES = 5_000
-
-_MAX_BROADCAST_BYTES = 64 * 1024 * 1024
+TILE_ROWS = 4_096
 
 
 @dataclass(frozen=True)
@@ -51,47 +53,85 @@ class Filters:
 
         return Filters(used(self.equal), used(self.above))
 
-    def condition(self) -> Column:
-        """Whether the entry in a row passes the filters of the query in that row."""
-        passes = [F.lit(True)]
-        for name in self.columns:
-            actual, wanted = F.col(name), F.col(f"filter_{name}")
-            test = actual == wanted if name in self.equal else actual > wanted
-            passes.append(wanted.isNull() | test)
-        return reduce(operator.and_, passes)
-
 
 NO_FILTERS = Filters()
 
 
-def small_batch(queries: DataFrame, max_rows: int) -> pa.Table | None:
-    """The queries as a local table, or None if they are too many or too large to broadcast."""
-    batch = queries.limit(max_rows + 1).toArrow()
-    return batch if batch.num_rows <= max_rows and batch.nbytes <= _MAX_BROADCAST_BYTES else None
-
-
-def scan_matches(
-    entries: DataFrame, batch: pa.Table, filters: Filters, best_pairs: Callable
+def search_filtered(
+    entries: DataFrame, queries: DataFrame, filters: Filters, best_pairs: Callable, tile_rows: int
 ) -> DataFrame:
-    """Broadcast a :func:`small_batch` and scan the entries once, where they lie.
+    """The exact best entries of each query, by a kernel of :mod:`smeltery.functions.vectors`.
 
-    ``best_pairs`` is a kernel of :mod:`smeltery.functions.vectors`. Only its winners are shuffled.
+    The queries with the same equality filters form a cell. An entry goes only to the cells that
+    admit it, and what every query demands of a column is pushed into the scan of the entries.
     """
-    shared = entries.sparkSession.sparkContext.broadcast(batch)
-    equal, above = filters.equal, filters.above
+    types = dict(entries.dtypes)
+    wanted = {name: F.col(f"filter_{name}") for name in filters.columns}
+    own_cell = _cell([wanted[name].try_cast(types[name]) for name in filters.equal])
+    queries = stage(queries.filter("k > 0").withColumn("cell", own_cell), "queries")
+    # One row for each choice of filters that is in use, so their number bounds it.
+    kinds = (
+        queries.groupBy(*(value.isNotNull().alias(name) for name, value in wanted.items()))
+        .agg(
+            F.max("k").alias("k"),
+            *(F.array(F.min(v), F.max(v)).alias(f"filter_{name}") for name, v in wanted.items()),
+        )
+        .collect()
+    )
+    for name in filters.columns:
+        if kinds and all(kind[name] for kind in kinds):
+            values = [value for kind in kinds for value in kind[f"filter_{name}"]]
+            within = F.col(name).between(min(values), max(values))
+            entries = entries.filter(within if name in filters.equal else F.col(name) > min(values))
+
+    cells = [_cell([F.when(F.lit(kind[n]), F.col(n)) for n in filters.equal]) for kind in kinds]
+    offered = entries.withColumn(
+        "cell", F.explode(F.array_distinct(F.array(*cells).cast("array<bigint>")))
+    )
+    floors = {
+        f"floor_{name}": F.when(F.count(wanted[name]) == F.count("*"), F.min(wanted[name]))
+        for name in filters.above
+    }
+    sizes = cell_sizes(offered, queries, **floors)
+    admitted = lookup_join(offered, sizes, "cell")
+    for name, floor in zip(filters.above, floors, strict=True):
+        admitted = admitted.filter(F.isnull(floor) | (F.col(name) > F.col(floor)))
+    asked = lookup_join(queries, sizes, "cell")
+    scored = score_tiles(admitted.drop(*floors), asked.drop(*floors), filters, best_pairs, tile_rows)
+    return rank_matches(scored, max((kind.k or 1 for kind in kinds), default=1))
+
+
+def cell_sizes(entries: DataFrame, queries: DataFrame, **of_queries: Column) -> DataFrame:
+    """Each ``cell`` that has both, with its numbers of ``entries`` and ``queries``."""
+    more = (measure.alias(name) for name, measure in of_queries.items())
+    asked = queries.groupBy("cell").agg(F.count("*").alias("queries"), *more)
+    stored = entries.groupBy("cell").agg(F.count("*").alias("entries"))
+    return stage(asked.join(stored, "cell"), "cells")
+
+
+def score_tiles(
+    entries: DataFrame, queries: DataFrame, filters: Filters, best_pairs: Callable, tile_rows: int
+) -> DataFrame:
+    """Each query's best entries in each tile of its ``cell``. Both sides carry the cell's sizes."""
 
-    def scan(stored: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in stored:
-            yield from best_pairs(shared.value, pa.table(rows), equal, above)
+    def tiled(side: DataFrame, key: str, own: str, other: str) -> GroupedData:
+        own_tiles, other_tiles = (F.floor(F.col(size) / tile_rows) + 1 for size in (own, other))
+        placed = side.withColumn(f"{own}_tile", F.pmod(F.xxhash64(key), own_tiles))
+        every_other_tile = F.explode(F.sequence(F.lit(0), other_tiles - 1))
+        copied = placed.withColumn(f"{other}_tile", every_other_tile)
+        return copied.drop(own, other).groupBy("cell", "entries_tile", "queries_tile")
 
-    scored = entries.mapInArrow(scan, pair_schema(entries.schema, from_arrow_schema(batch.schema)))
-    return rank_matches(scored, max(batch["k"].to_pylist(), default=1))
+    fields = [queries.schema["query_id"], queries.schema["k"], entries.schema["id"]]
+    schema = StructType([StructField(f.name, f.dataType) for f in fields]).add("score", "double")
+    no_pairs, equal, above = to_arrow_schema(schema).empty_table(), filters.equal, filters.above
 
+    def score(asked: pa.Table, stored: pa.Table) -> pa.Table:
+        found = list(best_pairs(asked, stored, equal, above)) if len(stored) else []
+        return pa.Table.from_batches(found) if found else no_pairs
 
-def pair_schema(entries: StructType, queries: StructType) -> StructType:
-    """The schema of what the kernels return."""
-    fields = [queries["query_id"], queries["k"], entries["id"]]
-    return StructType([StructField(f.name, f.dataType) for f in fields]).add("score", "double")
+    query_tiles = tiled(queries, "query_id", "queries", "entries")
+    entry_tiles = tiled(entries, "id", "entries", "queries")
+    return query_tiles.cogroup(entry_tiles).applyInArrow(score, schema)
 
 
 def rank_matches(scored: DataFrame, greatest_k: int) -> DataFrame:
@@ -100,3 +140,8 @@ def rank_matches(scored: DataFrame, greatest_k: int) -> DataFrame:
     rounded = scored.withColumn("_rounded", F.rint(F.col("score") * 10**SCORE_PLACES))
     ranked = top_per_group(rounded, ["query_id"], order, greatest_k, "match_rank")
     return ranked.filter("match_rank <= k").select("query_id", "match_rank", "id", "score")
+
+
+def _cell(values: list[Column]) -> Column:
+    """A hash of filter values, null for "any". The kernels check the values themselves."""
+    return F.xxhash64(F.lit(0), *values, *map(F.isnull, values))

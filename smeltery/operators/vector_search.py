@@ -7,33 +7,30 @@ embeddings must be equally long, finite and not all zero, which :func:`usable` c
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 
+from smeltery.errors import RejectedInput
 from smeltery.functions import vectors
-from smeltery.operators.aggregate import summarize
+from smeltery.operators.joins import lookup_join
 from smeltery.operators.matches import (
-    MAX_BROADCAST_QUERIES,
     NO_FILTERS,
+    TILE_ROWS,
     Filters,
-    pair_schema,
+    cell_sizes,
     rank_matches,
-    scan_matches,
-    small_batch,
+    score_tiles,
+    search_filtered,
 )
 from smeltery.operators.ranking import top_per_group
 from smeltery.session import stage
 
-TILE_ROWS = 8_192
-
-_MIN_CELL_ROWS = 128
-_MAX_CELLS = 32_768
-_TRIAL_QUERIES = 200
-_TRIAL_DEPTH = 10
+# With 256 dimensions, the leaders of 2.7e11 entries.
+_MAX_LEADER_BYTES = 2**30
 
 
 def usable(embedding: Column, dimension: int) -> Column:
@@ -46,71 +43,67 @@ def search_exact(
     entries: DataFrame,
     queries: DataFrame,
     filters: Filters = NO_FILTERS,
-    max_broadcast: int = MAX_BROADCAST_QUERIES,
     tile_rows: int = TILE_ROWS,
 ) -> DataFrame:
-    """The exact best entries of each query, among those that pass its filters.
-
-    Up to ``max_broadcast`` queries are broadcast, and the entries are scanned once where they lie.
-    Beyond that, both sides are cut into tiles and shuffled.
-    """
+    """The exact best entries of each query, among those that pass its filters."""
     filters = filters.used_by(queries)
     entries = entries.select("id", "embedding", *filters.columns)
-    queries = queries.filter("k > 0").select("query_id", "k", "embedding", *filters.query_columns)
-    batch = small_batch(queries, max_broadcast)
-    if batch is not None:
-        return scan_matches(entries, batch, filters, vectors.best_vector_pairs)
-    queries = stage(queries, "queries")
-    count, greatest_k = queries.agg(F.count("*"), F.max("k")).first()
-    sizes = {"cell": F.lit(0), "entries": F.lit(entries.count()), "queries": F.lit(count)}
-    entries, queries = entries.withColumns(sizes), queries.withColumns(sizes)
-    return rank_matches(_score_tiles(entries, queries, filters, tile_rows), greatest_k)
+    queries = queries.select("query_id", "k", "embedding", *filters.query_columns)
+    return search_filtered(entries, queries, filters, vectors.best_vector_pairs, tile_rows)
 
 
 def search_approximate(
     entries: DataFrame,
     queries: DataFrame,
     k: int,
-    quality: float = 0.97,
+    width: float = 4,
     tile_rows: int = TILE_ROWS,
+    best_pairs: Callable = vectors.best_vector_pairs,
+    scored_on: Sequence[str] = ("embedding",),
 ) -> DataFrame:
     """``k`` near entries for every query, without comparing each query with each entry.
 
-    About the square root of the entries become leaders, and every entry joins the cell of its
-    nearest leader. A query searches the cells of its nearest leaders. How many is measured: the
-    fewest with which a trial batch reaches ``quality`` times the scores of an exact search.
+    The square root of the entries become leaders, and every entry joins the cell of its nearest
+    leader. A query searches the cells of its ``width * log2(cells)`` nearest leaders, or more if
+    those might not hold ``k`` entries. So the share of the entries that it meets shrinks as they
+    grow. The embeddings choose the cells, and ``best_pairs`` scores on the columns ``scored_on``.
     """
-    # Ties go to the lower id, so no copy of a vector after its k-th could be anyone's match.
-    hashed = entries.select("id", "embedding", F.xxhash64("embedding").alias("hash"))
+    # Ties go to the lower id, so no copy of an entry after its k-th could be anyone's match.
+    columns = dict.fromkeys(["id", "embedding", *scored_on])
+    hashed = entries.select(*columns, F.xxhash64(*scored_on).alias("hash"))
     entries = stage(top_per_group(hashed, ["hash"], ["id"], k, "copy"), "entries")
-    queries = queries.select("query_id", F.lit(k).alias("k"), "embedding")
-    count = entries.count()
-    cells = min(count // max(_MIN_CELL_ROWS, math.isqrt(count)), _MAX_CELLS)
-    if cells < 2:
-        return search_exact(entries, queries, tile_rows=tile_rows)
+    queries = queries.withColumn("k", F.lit(k))
+    leaders = _leaders(entries.filter("copy = 1"))
+
+    home = F.get(_nearest_cells(entries, leaders, 1), 0).alias("cell")
+    homes = stage(entries.select("id", *scored_on, home), "homes")
+    wanted = math.ceil(width * math.log2(max(len(leaders), 1)))
+    probes = min(max(wanted, _probes_for_count(homes, len(leaders), k)), len(leaders))
+    probed = _nearest_cells(queries, leaders, probes).alias("cell")
+    routed = stage(queries.select("query_id", "k", *scored_on, probed), "probes")
+    visits = routed.withColumn("cell", F.explode("cell"))
+
+    sizes = cell_sizes(homes, visits)
+    homes, visits = lookup_join(homes, sizes, "cell"), lookup_join(visits, sizes, "cell")
+    return rank_matches(score_tiles(homes, visits, NO_FILTERS, best_pairs, tile_rows), k)
 
-    chosen = entries.filter("copy = 1").orderBy("hash").limit(cells)
+
+def _leaders(distinct: DataFrame) -> np.ndarray:
+    """The directions of the square root of the entries, chosen by their hashes."""
+    count, dimension = distinct.agg(F.count("*"), F.max(F.size("embedding"))).first()
+    if not count:
+        return np.zeros((0, 0))
+    if 8 * math.isqrt(count) * dimension > _MAX_LEADER_BYTES:
+        raise RejectedInput(f"the leaders of {count} entries are too large to broadcast")
+    chosen = distinct.orderBy("hash").limit(math.isqrt(count))
     directions = vectors.unit_rows(chosen.select("embedding").toArrow()["embedding"])
     # Of two leaders that point the same way, one would get an empty cell.
-    leaders = directions[np.unique(directions.round(4), axis=0, return_index=True)[1]]
-    homes = entries.select("id", "embedding", _nearest_cells(entries, leaders, 1)[0].alias("cell"))
-    homes = stage(homes, "cells")
-    probes = max(
-        _probes_for_count(homes, len(leaders), k),
-        _probes_for_quality(homes, queries, leaders, k, quality),
-    )
-    routed = stage(queries.withColumn("cell", _nearest_cells(queries, leaders, probes)), "probes")
-    visits = routed.withColumn("cell", F.explode("cell"))
-    sides = homes.selectExpr("cell", "true AS home").union(visits.selectExpr("cell", "false"))
-    # One row per cell, of which there are at most _MAX_CELLS.
-    sizes = F.broadcast(
-        summarize(sides, ["cell"], entries="count_if(home)", queries="count_if(NOT home)")
-    )
-    homes, visits = homes.join(sizes, "cell"), visits.join(sizes, "cell")
-    return rank_matches(_score_tiles(homes, visits, NO_FILTERS, tile_rows), k)
+    return directions[np.unique(directions.round(4), axis=0, return_index=True)[1]]
 
 
 def _nearest_cells(df: DataFrame, leaders: np.ndarray, count: int) -> Column:
+    if not len(leaders):
+        return F.array().cast("array<int>")
     shared = df.sparkSession.sparkContext.broadcast(leaders)
 
     def assign(embeddings: pa.Array) -> pa.Array:
@@ -124,60 +117,3 @@ def _probes_for_count(homes: DataFrame, cells: int, k: int) -> int:
     sizes = homes.groupBy("cell").count().toArrow()["count"]
     empty = cells - len(sizes)
     return empty + int(np.searchsorted(np.cumsum(np.sort(sizes)), k)) + 1
-
-
-def _probes_for_quality(
-    homes: DataFrame, queries: DataFrame, leaders: np.ndarray, k: int, quality: float
-) -> int:
-    """The fewest cells per query with which a trial batch reaches the wanted quality.
-
-    An exact search lists each trial query's best entries by their cells. That shows, for any number
-    of probes, which of them would be found; a match beyond the list counts as worthless.
-    """
-    spark = homes.sparkSession
-    picked = queries.orderBy(F.xxhash64("query_id").desc()).limit(_TRIAL_QUERIES)
-    trial = picked.select("embedding").toArrow()
-    if not trial.num_rows:
-        return 1
-    numbered = spark.createDataFrame(trial.append_column("query_id", [range(trial.num_rows)]))
-    located = homes.select(F.col("cell").alias("id"), "embedding")
-    exact = search_exact(located, numbered.withColumn("k", F.lit(k * _TRIAL_DEPTH)))
-    best = exact.toArrow().sort_by([("query_id", "ascending"), ("match_rank", "ascending")])
-    scores, cells = (np.asarray(best[name]).reshape(trial.num_rows, -1) for name in ("score", "id"))
-
-    cell_order = vectors.nearest_cells(trial["embedding"], leaders, len(leaders))
-    found_by_probe = np.take_along_axis(np.argsort(cell_order, axis=1), cells, axis=1) + 1
-    ideal = scores[:, :k].sum()
-    for probes in np.unique(found_by_probe):
-        found = found_by_probe <= probes
-        kept = found & (np.cumsum(found, axis=1) <= k)
-        if scores[kept].sum() >= ideal - (1 - quality) * abs(ideal):
-            return int(probes)
-    return len(leaders)
-
-
-def _score_tiles(
-    entries: DataFrame, queries: DataFrame, filters: Filters, tile_rows: int
-) -> DataFrame:
-    """Each query's best entries within its ``cell``, one tile of bounded size at a time.
-
-    Both sides carry the numbers of ``entries`` and ``queries`` in their cell.
-    """
-
-    def tiled(side: DataFrame, key: str, own: str, other: str) -> GroupedData:
-        own_tiles, other_tiles = (F.floor(F.col(size) / tile_rows) + 1 for size in (own, other))
-        placed = side.withColumn(f"{own}_tile", F.pmod(F.xxhash64(key), own_tiles))
-        every_other_tile = F.explode(F.sequence(F.lit(0), other_tiles - 1))
-        copied = placed.withColumn(f"{other}_tile", every_other_tile)
-        return copied.drop(own, other).groupBy("cell", "entries_tile", "queries_tile")
-
-    schema = pair_schema(entries.schema, queries.schema)
-    no_pairs, equal, above = to_arrow_schema(schema).empty_table(), filters.equal, filters.above
-
-    def score(asked: pa.Table, stored: pa.Table) -> pa.Table:
-        found = list(vectors.best_vector_pairs(asked, stored, equal, above)) if len(stored) else []
-        return pa.Table.from_batches(found) if found else no_pairs
-
-    query_tiles = tiled(queries, "query_id", "queries", "entries")
-    entry_tiles = tiled(entries, "id", "entries", "queries")
-    return query_tiles.cogroup(entry_tiles).applyInArrow(score, schema)

@@ -8,16 +8,9 @@ from pyspark.sql import functions as F
 from smeltery.functions.text import words
 from smeltery.functions.vectors import best_word_pairs
 from smeltery.operators.columns import with_column_once
-from smeltery.operators.joins import lookup_join
-from smeltery.operators.matches import (
-    MAX_BROADCAST_QUERIES,
-    NO_FILTERS,
-    Filters,
-    rank_matches,
-    scan_matches,
-    small_batch,
-)
-from smeltery.session import stage
+from smeltery.operators.matches import NO_FILTERS, TILE_ROWS, Filters, search_filtered
+
+WORD_COLUMNS = ("words", "squared_norm")
 
 
 def with_words(df: DataFrame, text: str) -> DataFrame:
@@ -26,51 +19,20 @@ def with_words(df: DataFrame, text: str) -> DataFrame:
     return with_list.withColumn("squared_norm", _squared_norm(F.col("words")))
 
 
-def with_word_cosine(pairs: DataFrame, left: str, right: str) -> DataFrame:
-    """Add the ``score`` between two struct columns of ``words`` and ``squared_norm``."""
-    both = F.sort_array(F.concat(f"{left}.words", f"{right}.words"))
-    a, b = F.col(f"{left}.squared_norm"), F.col(f"{right}.squared_norm")
-    # The counts of the joined lists are a + b, and |a + b|^2 = |a|^2 + |b|^2 + 2 a.b
-    dot = (_squared_norm(F.col("_both")) - a - b) / 2
-    joined = with_column_once(pairs, "_both", both)
-    return joined.withColumn("score", F.try_divide(dot, F.sqrt(a * b))).drop("_both")
-
-
 def search_words(
     entries: DataFrame,
     queries: DataFrame,
     filters: Filters = NO_FILTERS,
-    max_broadcast: int = MAX_BROADCAST_QUERIES,
+    tile_rows: int = TILE_ROWS,
 ) -> DataFrame:
     """The best entries that share a word with each query; both come from :func:`with_words`.
 
-    An entry has an ``id``, and an ``entry`` number that tells apart entries with the same id. Such
-    an id counts once, with its best score. Up to ``max_broadcast`` queries are answered by one scan
-    of the entries. More are joined to the entries on their words.
+    Entries may share an ``id``. Such an id counts once, with its best passing score.
     """
     filters = filters.used_by(queries)
-    entries = entries.select("id", "entry", "words", "squared_norm", *filters.columns)
-    queries = queries.filter("k > 0").select(
-        "query_id", "k", "words", "squared_norm", *filters.query_columns
-    )
-    batch = small_batch(queries, max_broadcast)
-    if batch is not None:
-        return scan_matches(entries, batch, filters, best_word_pairs)
-
-    def postings(side: DataFrame) -> DataFrame:
-        return side.withColumn("word", F.explode("words")).drop("words")
-
-    asked = stage(postings(queries).withColumnRenamed("squared_norm", "query_norm"), "query_words")
-    cosine = F.count("*") / F.sqrt(F.col("squared_norm") * F.col("query_norm"))
-    scored = (
-        lookup_join(postings(entries), asked, "word")
-        .filter(filters.condition())
-        .groupBy("id", "entry", "squared_norm", "query_id", "k", "query_norm")
-        .agg(cosine.alias("score"))
-        .groupBy("id", "query_id", "k")
-        .agg(F.max("score").alias("score"))
-    )
-    return rank_matches(scored, asked.agg(F.max("k")).first()[0] or 1)
+    entries = entries.select("id", *WORD_COLUMNS, *filters.columns)
+    queries = queries.select("query_id", "k", *WORD_COLUMNS, *filters.query_columns)
+    return search_filtered(entries, queries, filters, best_word_pairs, tile_rows)
 
 
 def _squared_norm(sorted_words: Column) -> Column:

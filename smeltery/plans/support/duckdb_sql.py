@@ -40,6 +40,24 @@ RECOMMENDATIONS = f"""
     ) USING (request_id)
 """
 
+_WAITING = "(SELECT DISTINCT * FROM support_tickets WHERE resolution IS NULL)"
+_SOLVED = "(SELECT DISTINCT * FROM support_tickets WHERE resolution IS NOT NULL)"
+
+BACKLOG_SEARCH = f"""
+    SELECT w.ticket_id,
+           (row_number() OVER (PARTITION BY w.ticket_id ORDER BY round(score, 9) DESC, s.ticket_id)
+           )::INTEGER AS match_rank,
+           s.ticket_id AS match_ticket_id, score, s.resolution, s.satisfaction_score
+    FROM (SELECT q.id AS waiting, t.id AS solved, sum(q.n * t.n) / q.norm / t.norm AS score
+          FROM ({word_counts(_WAITING, "ticket_id", "issue")}) q
+          JOIN ({word_counts(_SOLVED, "ticket_id", "issue")}) t USING (word)
+          GROUP BY q.id, t.id, q.norm, t.norm)
+    JOIN {_WAITING} w ON w.ticket_id = waiting
+    JOIN {_SOLVED} s ON s.ticket_id = solved
+    WHERE w.category IS NULL OR w.category = s.category
+    QUALIFY match_rank <= 3
+"""
+
 PRORATED_CREDIT = """
     SELECT customer_id, monthly_charge, days_remaining,
            monthly_charge * (days_remaining / 30)::DECIMAL(18, 6) AS credit

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from smeltery.operators.encoders import Encoder, WordEncoder
+from smeltery.operators.matches import Filters
 from smeltery.operators.quality import Rules
 from smeltery.storage.indexes import VectorIndex, WordIndex
 from smeltery.storage.tables import Table
@@ -46,6 +47,10 @@ class HelpDesk:
         """The index that finds tickets by the words of their issues."""
         return WordIndex(self.schema, "ticket_words", "ticket_id", "issue")
 
+    def solved_index(self) -> WordIndex:
+        """The word index of solved tickets, which a search can restrict to one category."""
+        return WordIndex(self.schema, "solved_words", "ticket_id", "issue", Filters(("category",)))
+
     def vector_index(self, encoder: Encoder | None = None) -> VectorIndex:
         """The index of issue vectors: from ``encoder``, or from one fitted to the issues."""
         return VectorIndex(

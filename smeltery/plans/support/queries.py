@@ -70,6 +70,15 @@ def backlog_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     return suggestions.backlog_suggestions(read_dataset(spark, data_dir, TICKETS))
 
 
+def backlog_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every waiting ticket, the three most similar solved tickets of its category."""
+    columns = ("ticket_id", "issue", "category", "resolution", "satisfaction_score")
+    tickets = read_dataset(spark, data_dir, TICKETS).select(*columns).distinct()
+    index = HelpDesk(Schema.scratch(spark, "support")).solved_index()
+    index.rebuild(tickets.filter("resolution IS NOT NULL"))
+    return suggestions.backlog_matches(index, tickets.filter("resolution IS NULL"))
+
+
 def prorated_credit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every subscriber's credit for the rest of the billing month."""
     define_credit_function(spark)

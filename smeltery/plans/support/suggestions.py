@@ -5,21 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from smeltery.functions.vectors import best_word_pairs
 from smeltery.operators.encoders import WordEncoder
 from smeltery.operators.joins import lookup_join
 from smeltery.operators.merge import one_per_key
 from smeltery.operators.vector_search import search_approximate
-from smeltery.operators.word_search import search_words, with_word_cosine, with_words
+from smeltery.operators.word_search import WORD_COLUMNS, with_words
 from smeltery.session import stage
 from smeltery.storage.indexes import VectorIndex, WordIndex
 
 SIMILAR_TICKETS = 3
 
 _PROFILE = ("customer_name", "plan_name", "data_usage_gb")
-_SHORTLIST = 5
-
-# The projection blurs a cosine by about 0.06, so a shortlist says little about fainter matches.
-_CLEAR_MATCH = 0.35
+# The projection blurs a cosine by about 0.06, so the search is wider than one among true vectors.
+_SEARCH_WIDTH = 6
 
 
 def similar_tickets(index: WordIndex | VectorIndex, queries: DataFrame) -> DataFrame:
@@ -39,10 +38,13 @@ def recommendations(index: WordIndex, queries: DataFrame, customers: DataFrame)
     listed = F.collect_list(F.struct("match_rank", "ticket_id", "score", "resolution"))
     by_query = index.look_up(matches, "resolution").groupBy("query_id")
     similar = by_query.agg(F.sort_array(listed).alias("similar"))
-    asking = customers.join(queries, "customer_id", "semi").select("customer_id", *_PROFILE)
+    asking = customers.select("customer_id", *_PROFILE).join(
+        queries.select("customer_id").distinct(), "customer_id", "semi"
+    )
     nulls_last = [key for name in _PROFILE for key in (F.isnull(name), F.col(name))]
     profiles = one_per_key(asking, ["customer_id"], nulls_last).withColumn("found", F.lit(True))
-    answers = queries.join(profiles, "customer_id", "left").join(similar, "query_id", "left")
+    known = lookup_join(queries, stage(profiles, "profiles"), "customer_id", "left")
+    answers = known.join(similar, "query_id", "left")
     return answers.select(
         F.col("query_id").alias("request_id"),
         F.col("found").isNotNull().alias("customer_found"),
@@ -56,9 +58,8 @@ def recommendations(index: WordIndex, queries: DataFrame, customers: DataFrame)
 def backlog_suggestions(tickets: DataFrame) -> DataFrame:
     """For every ticket without a resolution, a similar solved ticket and the true cosine to it.
 
-    Tickets with the same words are searched once. Projected word counts give each waiting issue a
-    shortlist of solved ones, which are then scored exactly. An issue with no clear match on its
-    shortlist is searched exactly, so a suggestion is missing only if there can be none.
+    Tickets with the same words are searched once. Projected word counts lead each waiting issue to
+    the cells of solved ones that lie near it, and there it is scored on its words.
     """
     worded = with_words(tickets.select("ticket_id", "issue", "resolution").distinct(), "issue")
     wording = F.md5(F.array_join("words", " "))
@@ -68,11 +69,16 @@ def backlog_suggestions(tickets: DataFrame) -> DataFrame:
     solved = issues.filter("solved")
     waiting = issues.filter("NOT solved").withColumnRenamed("id", "query_id")
 
-    near = stage(_best_of_shortlists(solved, waiting), "near_issues")
-    unmatched = waiting.join(near, "query_id", "anti").withColumn("k", F.lit(1))
-    if not unmatched.isEmpty():
-        rest = search_words(solved.withColumn("entry", F.lit(0)), stage(unmatched, "unmatched"))
-        near = near.unionByName(rest.drop("match_rank"))
+    embedding = WordEncoder().encode_words(F.col("words"))
+    matches = search_approximate(
+        solved.withColumn("embedding", embedding),
+        waiting.withColumn("embedding", embedding),
+        k=1,
+        width=_SEARCH_WIDTH,
+        best_pairs=best_word_pairs,
+        scored_on=WORD_COLUMNS,
+    )
+    near = stage(matches.drop("match_rank"), "near_issues")
 
     fixes = solved.selectExpr(
         "id", "ticket_id AS suggested_ticket_id", "resolution AS suggested_resolution"
@@ -83,15 +89,16 @@ def backlog_suggestions(tickets: DataFrame) -> DataFrame:
     return answers.select("ticket_id", "suggested_ticket_id", "score", "suggested_resolution")
 
 
-def _best_of_shortlists(solved: DataFrame, waiting: DataFrame) -> DataFrame:
-    embedding = WordEncoder().encode_words(F.col("words")).alias("embedding")
-    counts = F.struct("words", "squared_norm")
-    shortlists = search_approximate(
-        solved.select("id", embedding), waiting.select("query_id", embedding), _SHORTLIST
-    )
-    pairs = shortlists.join(solved.select("id", counts.alias("solved")), "id").join(
-        waiting.select("query_id", counts.alias("waiting")), "query_id"
+def backlog_matches(index: WordIndex, waiting: DataFrame, k: int = SIMILAR_TICKETS) -> DataFrame:
+    """For each waiting ticket, the exact ``k`` most similar in an index of solved tickets.
+
+    They are of its category, or of any if it has none.
+    """
+    requests = waiting.select(
+        F.col("ticket_id").alias("query_id"),
+        F.lit(k).alias("k"),
+        F.col("issue").alias("text"),
+        F.col("category").alias("filter_category"),
     )
-    scored = with_word_cosine(pairs, "waiting", "solved").select("query_id", "id", "score")
-    best = one_per_key(scored, ["query_id"], ["score", "id"], last=True)
-    return best.filter(F.col("score") >= _CLEAR_MATCH)
+    found = index.look_up(index.search(requests), "resolution", "satisfaction_score")
+    return found.toDF("ticket_id", "match_rank", "match_ticket_id", *found.columns[3:])

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.operators.encoders import Encoder, WordEncoder
+from smeltery.operators.joins import lookup_join
 from smeltery.operators.matches import NO_FILTERS, Filters
 from smeltery.operators.vector_search import search_exact
 from smeltery.operators.word_search import search_words, with_words
@@ -37,9 +38,15 @@ class _Index:
         return self.schema.swap_table(self.name)
 
     def look_up(self, matches: DataFrame, *columns: str) -> DataFrame:
-        """Add stored columns to matches. Staging these shows whether they can be broadcast."""
+        """Add stored columns to matches. However popular an entry is, it is fetched once."""
+        matches = stage(matches, "matches")
         stored = self.table.read().select(self.key, *columns)
-        return stage(matches, "matches").join(stored, self.key).select(*matches.columns, *columns)
+        found = stage(stored.join(matches.select(self.key).distinct(), self.key, "semi"), "found")
+        return lookup_join(matches, found, self.key).select(*matches.columns, *columns)
+
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
+        """The rows in the order of the filter columns, by which a scan can then skip pages."""
+        return rows.sortWithinPartitions(*self.filters.columns) if self.filters.columns else rows
 
     def _entries(self) -> DataFrame:
         return self.table.read().withColumnRenamed(self.key, "id")
@@ -51,8 +58,7 @@ class WordIndex(_Index):
 
     def rebuild(self, source: DataFrame) -> None:
         """Replace the index with the rows of ``source``."""
-        entries = with_words(source, self.text)
-        self.table.replace(entries.withColumn("entry", F.monotonically_increasing_id()))
+        self.table.replace(with_words(self._laid_out(source), self.text))
 
     def search(self, requests: DataFrame) -> DataFrame:
         """The best matches of each request, among the entries that share a word with it."""
@@ -100,7 +106,7 @@ class VectorIndex(_Index):
         if not changed.isEmpty():
             kept = stored.join(changed, self.key, "anti")
             fresh = actions.filter(new.isNotNull()).select("new.*")
-            encoder = self._encoder()
+            encoder = self.encoder or self._encoder().knowing(fresh, self.text)
             self._store(self._embedded(fresh, encoder).unionByName(kept), encoder)
         return actions.drop("new")
 
@@ -121,4 +127,4 @@ class VectorIndex(_Index):
         return self.encoder or WordEncoder.load(self.schema.spark, path)
 
     def _embedded(self, rows: DataFrame, encoder: Encoder) -> DataFrame:
-        return rows.withColumn("embedding", encoder.encode(F.col(self.text)))
+        return self._laid_out(rows).withColumn("embedding", encoder.encode(F.col(self.text)))

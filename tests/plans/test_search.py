@@ -3,10 +3,11 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
+from smeltery.operators.encoders import ModelEncoder
 from smeltery.plans.energy.queries import daily_usage
 from smeltery.plans.search import context, duckdb_sql, queries, usage
 from smeltery.session import stage
-from tests.support import final_plan, frame, records, rows, run_sql
+from tests.support import SEARCH_REQUEST, final_plan, frame, records, rows, run_sql
 
 
 def test_every_vector_gets_five_good_neighbours(spark, either_dir):
@@ -39,6 +40,26 @@ def test_search_by_vectors_obeys_filters(spark, data_dir):
         assert match["match_rank"] <= (request["num_results"] or 5)
 
 
+def test_a_model_finds_usage_by_meaning_within_the_filters(spark, data_dir, tmp_path):
+    def load_model():
+        topics = [{"High", "guzzlers"}, {"Medium"}, {"Low"}]
+        return lambda texts: [[len(topic & set(t.split())) for topic in topics] for t in texts]
+
+    for name in ("meter_readings", "energy_customers", "energy_plans"):
+        (tmp_path / f"{name}.parquet").symlink_to(f"{data_dir}/{name}.parquet")
+    heavy = daily_usage(spark, data_dir).dropna().filter("total_kwh_daily > 21").first()
+    requests = frame(
+        spark,
+        SEARCH_REQUEST,
+        (1, "usage", None, "guzzlers", heavy.state, heavy.plan_name, 21.0, 1),
+        (2, "usage", None, "guzzlers", "Nowhere", None, None, 1),
+    )
+    requests.write.parquet(f"{tmp_path}/search_requests.parquet")
+    [match] = queries.semantic_search(spark, str(tmp_path), ModelEncoder(load_model)).collect()
+    assert (match.request_id, match.state, match.plan_name) == (1, heavy.state, heavy.plan_name)
+    assert match.total_kwh_daily > 21 and match.score == 1 and "guzzlers" not in match.search_text
+
+
 def test_search_by_vectors_finds_customers_by_name(spark, schema, data_dir):
     days = stage(daily_usage(spark, data_dir).dropna(), "usage")
     index = usage.vector_index(schema)

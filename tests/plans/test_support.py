@@ -4,10 +4,11 @@ import numpy as np
 import pytest
 
 from smeltery.errors import RejectedInput
+from smeltery.operators.encoders import ModelEncoder
 from smeltery.plans.support import queries
 from smeltery.plans.support.job import SUBSCRIBER, TICKET, HelpDesk, define_credit_function
 from smeltery.plans.support.suggestions import backlog_suggestions
-from tests.support import column, frame, records, rows, run_sql
+from tests.support import SEARCH_REQUEST, column, frame, records, rows, run_sql
 
 
 def distinct_tickets(data_dir):
@@ -112,3 +113,17 @@ def test_the_credit_rule_can_be_stored_in_a_schema(spark, schema):
     define_credit_function(spark, schema)
     credit = spark.sql(f"SELECT {schema.name}.calculate_credit(100, 7)").first()[0]
     assert credit == pytest.approx(23.3333, abs=1e-12)
+
+
+def test_a_model_finds_a_ticket_that_shares_no_word_with_the_request(spark, tmp_path):
+    def load_model():
+        topics = [{"bill", "invoice"}, {"router", "modem"}]
+        return lambda texts: [[len(topic & set(t.split())) for topic in topics] for t in texts]
+
+    tickets = [("T1", "dead modem", "Replaced."), ("T2", "wrong invoice", "Refunded.")]
+    columns = "ticket_id STRING, issue STRING, resolution STRING"
+    frame(spark, columns, *tickets).write.parquet(f"{tmp_path}/support_tickets.parquet")
+    request = (1, "tickets", None, "my bill", None, None, None, 1)
+    frame(spark, SEARCH_REQUEST, request).write.parquet(f"{tmp_path}/search_requests.parquet")
+    found = queries.semantic_search(spark, str(tmp_path), ModelEncoder(load_model))
+    assert rows(found) == [(1, 1, *tickets[1], 1.0)]

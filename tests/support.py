@@ -9,6 +9,10 @@ import pyarrow as pa
 
 from smeltery.sources.datasets import literal_table
 
+SEARCH_REQUEST = """
+    request_id BIGINT, index_name STRING, customer_id STRING, query_text STRING,
+    filter_state STRING, filter_plan_name STRING, filter_kwh_above DOUBLE, num_results INT
+"""
 ESTIMATED_COLUMNS = {
     "unique_customers",
     "unique_products",
@@ -58,6 +62,14 @@ def final_plan(df):
     return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def forget_last_commit(table):
+    """Leave the checkpoint as a crash does after a batch was written but not yet recorded."""
+    commits = Path(table.checkpoint.removeprefix("file:"), "commits")
+    last = max(int(path.name) for path in commits.iterdir() if path.name.isdigit())
+    for name in (str(last), f".{last}.crc"):
+        (commits / name).unlink(missing_ok=True)
+
+
 def run_sql(sql, data_dir):
     with duckdb.connect() as connection:
         for path in Path(data_dir).glob("*.parquet"):

@@ -6,7 +6,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from smeltery.operators import vector_search
+from smeltery.functions import vectors as kernels
+from smeltery.operators import matches, vector_search
 from smeltery.operators.encoders import ModelEncoder, WordEncoder
 from smeltery.operators.matches import Filters
 from smeltery.operators.word_search import search_words, with_words
@@ -25,8 +26,8 @@ def cosines(queries, entries):
     return (q @ e.T) / np.outer(np.linalg.norm(q, axis=1), np.linalg.norm(e, axis=1))
 
 
-@pytest.mark.parametrize("max_broadcast", [100, 2])
-def test_exact_vector_search_equals_brute_force(spark, max_broadcast):
+@pytest.mark.parametrize("tile_rows", [1000, 4])
+def test_exact_vector_search_equals_brute_force(spark, tile_rows):
     random = np.random.default_rng(4)
     stored, asked = random.normal(size=(300, 8)), random.normal(size=(6, 8))
     stored[::3] = asked[0]
@@ -43,7 +44,7 @@ def test_exact_vector_search_equals_brute_force(spark, max_broadcast):
         f"{QUERY}, k INT, filter_state STRING, filter_size DOUBLE",
         *((n, vector, *wants[n]) for n, vector in enumerate(asked.tolist())),
     )
-    found = vector_search.search_exact(entries, queries, FILTERS, max_broadcast, tile_rows=4)
+    found = vector_search.search_exact(entries, queries, FILTERS, tile_rows)
 
     scores, expected = cosines(asked, stored), []
     for query, (k, state, size) in enumerate(wants):
@@ -84,8 +85,8 @@ def test_vector_searches_accept_an_empty_side(spark):
     assert vector_search.search_approximate(entries, queries.limit(0), 3).isEmpty()
 
 
-@pytest.mark.parametrize(("max_broadcast", "join_limit"), [(9, "10MB"), (2, "10MB"), (2, "-1")])
-def test_word_search_equals_brute_force(spark, settings, max_broadcast, join_limit):
+@pytest.mark.parametrize(("tile_rows", "join_limit"), [(99, "10MB"), (2, "10MB"), (2, "-1")])
+def test_word_search_equals_brute_force(spark, settings, tile_rows, join_limit):
     settings("spark.sql.autoBroadcastJoinThreshold", join_limit)
     documents = [("a", "the cat"), ("a", "the cat"), ("a", "dog dog the"), ("b", "CAT the")]
     documents += [("c", None), ("d", "bird"), *((f"e{n}", f"the {n} {n % 3}") for n in range(40))]
@@ -93,7 +94,7 @@ def test_word_search_equals_brute_force(spark, settings, max_broadcast, join_lim
     numbered = [(number, *document) for number, document in enumerate(documents)]
     entries = with_words(frame(spark, "entry INT, id STRING, text STRING", *numbered), "text")
     queries = with_words(frame(spark, REQUEST, *((n, 3, t) for n, t in asked.items())), "text")
-    found = search_words(entries, queries, max_broadcast=max_broadcast)
+    found = search_words(entries, queries, tile_rows=tile_rows)
 
     def cosine(*texts):
         a, b = (Counter((text or "").lower().split()) for text in texts)
@@ -195,4 +196,46 @@ def test_a_model_sees_all_of_a_long_text(spark):
 def test_every_query_gets_k_matches_even_from_tiny_cells(spark):
     vectors = np.random.default_rng(6).normal(size=(700, 4)).tolist()
     entries, queries = (frame(spark, side, *enumerate(vectors)) for side in (ENTRY, QUERY))
-    assert vector_search.search_approximate(entries, queries, 300, quality=0).count() == 700 * 300
+    assert vector_search.search_approximate(entries, queries, 300, width=0).count() == 700 * 300
+
+
+def test_every_word_is_weighed_by_its_count(spark):
+    common = spark.range(3 * 60_000).selectExpr("'w' || id % 60000 AS t")
+    rare = frame(spark, "t STRING", ("rare",), ("rare",))
+    encoder = WordEncoder.fit_keywords(common.union(rare), "t")
+    counted = kernels.texts_with_word(["w7", "rare", "unseen"], encoder.buckets, encoder.counts)
+    assert (encoder.texts, counted.tolist()) == (180_002, [3, 2, 0])
+
+
+@pytest.mark.parametrize("fit", [WordEncoder.fit_keywords, WordEncoder.fit_subjects])
+def test_nonsense_matches_nothing_until_a_sync_brings_its_word(spark, schema, fit):
+    index = VectorIndex(schema, "notes", "key", "body", fit=fit)
+    documents = [("a", "wrong invoice"), ("b", "dead modem"), ("c", "slow modem")]
+    requests = frame(spark, REQUEST, (1, 1, "zzyxq vvorp"), (2, 1, "zzyxq invoice"))
+    index.rebuild(frame(spark, DOCUMENT, *documents))
+    assert rows(index.search(requests), "query_id", "key") == [(2, "a")]
+    index.sync(frame(spark, DOCUMENT, *documents, ("d", "vvorp zzyxq")))
+    found = rows(index.search(requests.withColumn("k", F.lit(4))), "query_id", "key", "score")
+    assert (1, "d", pytest.approx(1)) in found
+
+
+def test_only_admitted_entries_are_scored_and_only_winners_are_shuffled(spark, tmp_path):
+    spark.range(3000).selectExpr(
+        "id", "string(id % 10) AS state", "double(id) AS size", "'energy plan ' || id AS text"
+    ).write.parquet(str(tmp_path / "entries"))
+    entries = with_words(spark.read.parquet(str(tmp_path / "entries")), "text")
+    requests = spark.range(6000).selectExpr(
+        "id AS query_id", "2 AS k", "'energy' AS text", "'3' AS filter_state", "999D AS filter_size"
+    )
+    scored, passed_on = spark.sparkContext.accumulator(0), spark.sparkContext.accumulator(0)
+    best_pairs = kernels.best_word_pairs
+
+    def counting(asked, stored, equal, above):
+        scored.add(len(asked) * len(stored))
+        for found in best_pairs(asked, stored, equal, above):
+            passed_on.add(len(found))
+            yield found
+
+    found = matches.search_filtered(entries, with_words(requests, "text"), FILTERS, counting, 150)
+    assert "GreaterThanOrEqual(state,3)" in final_plan(found)
+    assert (scored.value, passed_on.value) == (6000 * 200, 6000 * 2 * 2)
