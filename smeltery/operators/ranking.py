@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+_PARTS_PER_VALUE = 1024
+
 
 def top_per_group(
     df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int, rank: str
@@ -37,40 +39,50 @@ def _band(value: str, width: float) -> str:
     return f"bigint(signum({value}) * floor(log1p(abs({value})) / {width}))"
 
 
-def descending_ranks_sql(source: str, column: str) -> str:
+def part_sql(key: str) -> str:
+    """SQL that deals rows by ``key`` into the parts of :func:`descending_ranks_sql`."""
+    return f"pmod(xxhash64({key}), {_PARTS_PER_VALUE})"
+
+
+def descending_ranks_sql(source: str, column: str, spread_by: str | None = None) -> str:
     """SQL for one row per distinct ``value`` of a numeric column, with its ``rank``.
 
-    The greatest value has rank 1, ties share a rank and leave gaps, and null comes last.
+    The greatest value has rank 1, ties share a rank and leave gaps, and null comes last. With
+    ``spread_by``, a value has a row for each ``part`` that its rows fall in by that key, so that a
+    join on value and part spreads a common value over many tasks.
     """
+    part = f"{part_sql(spread_by)} AS part," if spread_by else ""
     return f"""
         WITH value_counts AS (
-            SELECT {_band(column, width=0.02)} AS band, {column} AS value, count(*) AS n
+            SELECT {_band(column, width=0.02)} AS band, {column} AS value, {part} count(*) AS n
             FROM {source} GROUP BY ALL
         ), bands AS (
             SELECT band, sum(sum(n)) OVER (ORDER BY band DESC) - sum(n) AS above
             FROM value_counts GROUP BY band
         )
-        SELECT value,
-               int(above + sum(n) OVER (PARTITION BY v.band ORDER BY value DESC) - n + 1) AS rank
+        SELECT v.* EXCEPT (band, n),
+               int(above + sum(n) OVER (PARTITION BY v.band ORDER BY value DESC)
+                   - sum(n) OVER (PARTITION BY v.band, value) + 1) AS rank
         FROM value_counts v JOIN bands b ON v.band <=> b.band
     """
 
 
 def with_medians(
-    groups: DataFrame, rows: DataFrame, keys: Sequence[str], /, **columns: str
+    groups: DataFrame, rows: DataFrame, keys: Sequence[str], weight: str = "1", /, **columns: str
 ) -> DataFrame:
     """Add to each group the exact medians of its ``rows``, given as ``result_name="column"``.
 
     A median is the middle non-null value or the mean of the two middle ones, and null without
-    values. Null keys form groups.
+    values. Null keys form groups. Each row counts ``weight`` times.
     """
     series = ["_group", "_measure"]
     values = F.array(*(F.col(column).cast("double") for column in columns.values()))
     value_counts = (
-        rows.select(*keys, F.posexplode(values).alias("_measure", "value"))
+        rows.withColumn("n", F.expr(weight))
+        .select(*keys, "n", F.posexplode(values).alias("_measure", "value"))
         .filter(F.col("value").isNotNull())
         .groupBy(*keys, "_measure", "value")
-        .agg(F.count("*").alias("n"))
+        .agg(F.sum("n").alias("n"))
         .select(F.struct(*keys).alias("_group"), "_measure", "value", "n")
         # With a nullable key, the join below would add a filter and so a second scan of the rows.
         .withColumn("band", F.coalesce(F.expr(_band("value", width=0.001)), F.lit(0)))

@@ -5,9 +5,10 @@ from the gold tables' rounded figures.
 """
 
 from smeltery.functions import exact
-from smeltery.operators.ranking import descending_ranks_sql
+from smeltery.operators.ranking import descending_ranks_sql, part_sql
 
 _LOCATIONS_PER_BLOCK = 1_000
+_BRAND_BLOCKS = 16
 
 
 def top_brands(gold: str) -> str:
@@ -55,7 +56,7 @@ def location_ranking(gold: str) -> str:
 
 def product_ranking(gold: str) -> str:
     """The whole catalogue ranked by revenue and by quantity sold."""
-    products = f"{gold}.product_performance"
+    products, part = f"{gold}.product_performance", part_sql("product_id")
     return f"""
         SELECT product_id, product_name, brand, category, total_revenue, total_quantity_sold,
                order_count,
@@ -63,10 +64,10 @@ def product_ranking(gold: str) -> str:
                by_quantity.rank AS quantity_rank,
                {exact.rounded_ratio("total_revenue", "total_quantity_sold")} AS revenue_per_unit
         FROM {products}
-        JOIN ({descending_ranks_sql(products, "total_revenue")}) by_revenue
-            ON total_revenue <=> by_revenue.value
-        JOIN ({descending_ranks_sql(products, "total_quantity_sold")}) by_quantity
-            ON total_quantity_sold <=> by_quantity.value
+        JOIN ({descending_ranks_sql(products, "total_revenue", "product_id")}) by_revenue
+            ON total_revenue <=> by_revenue.value AND by_revenue.part = {part}
+        JOIN ({descending_ranks_sql(products, "total_quantity_sold", "product_id")}) by_quantity
+            ON total_quantity_sold <=> by_quantity.value AND by_quantity.part = {part}
     """
 
 
@@ -109,25 +110,28 @@ def brand_location_matrix(gold: str, min_revenue: float = 1000) -> str:
     """The revenue of each sizeable brand and category, set against that of each location.
 
     The brand's revenue covers all locations, so the percentage compares sizes and is not a share.
-    Locations are hashed into blocks and each brand goes to every block. So neither side has to be
-    broadcast, and the work is that of writing the matrix.
+    The result is all pairs of two aggregates. Both are hashed into blocks, and each pair of blocks
+    is a join key, so the pairs are spread over tasks and neither side has to be broadcast.
     """
     return f"""
         WITH blocks AS (
             SELECT count(*) div {_LOCATIONS_PER_BLOCK} + 1 AS n FROM {gold}.location_performance
         ), locations AS (
             SELECT location, total_revenue AS location_revenue,
-                   pmod(xxhash64(location), (SELECT n FROM blocks)) AS block
+                   pmod(xxhash64(location), (SELECT n FROM blocks)) AS location_block,
+                   explode(sequence(0L, {_BRAND_BLOCKS - 1})) AS brand_block
             FROM {gold}.location_performance
         ), brands AS (
-            SELECT brand, category, total_revenue AS brand_revenue,
-                   explode(sequence(0, (SELECT n FROM blocks) - 1)) AS block
+            SELECT /*+ REPARTITION({_BRAND_BLOCKS}, brand_block, location_block) */
+                   brand, category, total_revenue AS brand_revenue,
+                   pmod(xxhash64(brand, category), {_BRAND_BLOCKS}) AS brand_block,
+                   explode(sequence(0, (SELECT n FROM blocks) - 1)) AS location_block
             FROM {gold}.sales_by_brand_category
             WHERE total_revenue > {float(min_revenue)}
         )
         SELECT brand, category, brand_revenue, location, location_revenue,
                {exact.rounded_percent("brand_revenue", "location_revenue")} AS brand_pct_of_location
-        FROM brands JOIN locations USING (block)
+        FROM brands JOIN locations USING (brand_block, location_block)
     """
 
 

@@ -124,7 +124,8 @@ def vendor_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def long_by_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips of more than ten miles per rate code."""
-    return reports.long_trips_by_rate(_star(spark, data_dir))
+    records = _records(spark, data_dir).select("ratecodeid", "trip_distance")
+    return reports.long_trips_by_rate(Star(trip_fact(records)))
 
 
 def revenue_kpis(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,6 +28,21 @@ _MEAN_DISTANCE = "avg(trip_distance)"
 _MEAN_DURATION = "avg(trip_duration_minutes)"
 _MEAN_TIP = "avg(tip_amount)"
 _TIPPED = "count_if(tip_amount > 0)"
+_MEAN_OF_COUNTED = "try_divide(sum(measure), sum(measured))"
+
+
+def _counted(trips: DataFrame, keys: list[str], measure: str) -> DataFrame:
+    """Trips counted per value of ``keys`` and stored, so that means and medians share one scan."""
+    counts = summarize(
+        trips,
+        keys,
+        trips=_TRIPS,
+        revenue=_REVENUE,
+        fares="count(total_amount)",
+        measure=f"sum({measure})",
+        measured=f"count({measure})",
+    )
+    return stage(counts, "counted_trips")
 
 
 def _with_calendar(groups: DataFrame) -> DataFrame:
@@ -180,9 +195,14 @@ def hourly_pattern(star: Star, start: date, end: date) -> DataFrame:
         "pickup_hour", utc_hour(F.col("pickup_time"))
     )
     keys = ["pickup_hour", "day_of_week"]
-    measures = {"trip_count": _TRIPS, "avg_fare": _MEAN_FARE, "avg_distance": _MEAN_DISTANCE}
-    hours = summarize(trips, keys, pickup_date="min(pickup_date)", **measures)
-    hours = _with_calendar(with_medians(hours, trips, keys, median_fare="total_amount"))
+    fares = _counted(trips, [*keys, "day_name", "total_amount"], "trip_distance")
+    measures = {
+        "trip_count": "sum(trips)",
+        "avg_fare": f"try_divide({exact.total('revenue')}, sum(fares))",
+        "avg_distance": _MEAN_OF_COUNTED,
+    }
+    hours = summarize(fares, [*keys, "day_name"], **measures)
+    hours = with_medians(hours, fares, keys, "trips", median_fare="total_amount")
     return hours.select("pickup_hour", "day_name", *measures, "median_fare")
 
 
@@ -277,14 +297,15 @@ def weekend_split(star: Star, start: date, end: date) -> DataFrame:
 def type_comparison(star: Star, start: date) -> DataFrame:
     """Listed trip types compared per listed vendor, with exact median fare and distance."""
     measures = {
-        "trip_count": _TRIPS,
-        "total_revenue": _REVENUE,
-        "avg_distance": _MEAN_DISTANCE,
-        "avg_duration": _MEAN_DURATION,
+        "trip_count": "sum(trips)",
+        "total_revenue": exact.total("revenue"),
+        "avg_distance": "sum(trips * trip_distance) / sum(nvl2(trip_distance, trips, NULL))",
+        "avg_duration": _MEAN_OF_COUNTED,
     }
     medians = {"median_fare": "total_amount", "median_distance": "trip_distance"}
-    trips, keys = star.trips(start), ["trip_type_id", "vendor_id"]
-    groups = with_medians(summarize(trips, keys, **measures), trips, keys, **medians)
+    keys = ["trip_type_id", "vendor_id"]
+    trips = _counted(star.trips(start), [*keys, *medians.values()], "trip_duration_minutes")
+    groups = with_medians(summarize(trips, keys, **measures), trips, keys, "trips", **medians)
     named = star.named(groups, "dim_trip_type", "dim_vendor")
     return named.select("trip_type_name", "vendor_name", *measures, *medians)
 
