@@ -148,3 +148,20 @@ RUNNING_TOTALS = {
     "product_performance": product_performance,
     "customer_insights": customer_insights,
 }
+
+# The fields of a message's body that each aggregate depends on, besides its product.
+BODY_FIELDS = {
+    "sales_by_brand_category": ("customer_id", "quantity", "total_amount"),
+    "location_performance": ("customer_id", "location", "order_status", "quantity", "total_amount"),
+    "product_performance": ("customer_id", "location", "quantity", "discount_pct", "total_amount"),
+    "customer_insights": (
+        "customer_id",
+        "customer_name",
+        "location",
+        "quantity",
+        "discount_pct",
+        "total_amount",
+        "order_timestamp",
+    ),
+    "daily_summary": ("customer_id", "location", "quantity", "total_amount", "order_timestamp"),
+}

@@ -35,28 +35,41 @@ def _orders(spark: SparkSession, data_dir: str, *fields: str) -> DataFrame:
 
 
 def silver_orders(
-    spark: SparkSession, data_dir: str, messages: DataFrame | None = None
+    spark: SparkSession, data_dir: str, *fields: str, messages: DataFrame | None = None
 ) -> DataFrame:
     """The silver orders of a batch or stream of ``messages``, by default of all of them.
 
-    Only the products are stored on the way, and each pass decodes just the fields that it needs.
+    Only the products are stored on the way. If ``fields`` are named, the bodies' other fields are
+    not decoded, and are null like the columns derived from them.
     """
     sightings = _orders(spark, data_dir, "product_id", *PRODUCT_FIELDS)
     products = stage(bronze.first_seen_products(sightings), "products")
     if messages is None:
         messages = read_dataset(spark, data_dir, MESSAGES)
-    orders = bronze.decode_orders(messages, *ORDER_FIELDS)
-    return stamp(silver.order_details(orders, products, traffic=sightings), "silver_timestamp")
+    wanted = ("product_id", *fields) if fields else ORDER_FIELDS
+    unread = {n: F.lit(None).cast(kind) for n, kind in ORDER_FIELDS.items() if n not in wanted}
+    if "order_timestamp" in unread:
+        unread["order_timestamp_parsed"] = F.lit(None).cast("timestamp")
+    orders = bronze.decode_orders(messages, *wanted).withColumns(unread)
+    traffic = _orders(spark, data_dir, "product_id")
+    return stamp(silver.order_details(orders, products, traffic), "silver_timestamp")
+
+
+def _silver_for(
+    spark: SparkSession, data_dir: str, *aggregates: str, messages: DataFrame | None = None
+) -> DataFrame:
+    fields = {field for name in aggregates for field in gold.BODY_FIELDS[name]}
+    return silver_orders(spark, data_dir, *sorted(fields), messages=messages)
 
 
 def _running_totals(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    job = _new_job(spark)
-    finish(job.keep_totals(name, silver_orders(spark, data_dir, _message_stream(spark, data_dir))))
+    job, messages = _new_job(spark), _message_stream(spark, data_dir)
+    finish(job.keep_totals(name, _silver_for(spark, data_dir, name, messages=messages)))
     return job.totals(name).read().drop("gold_timestamp")
 
 
 def _job_with_totals(spark: SparkSession, data_dir: str, *names: str) -> RetailJob:
-    job, details = _new_job(spark), silver_orders(spark, data_dir)
+    job, details = _new_job(spark), _silver_for(spark, data_dir, *names)
     map_concurrently(spark, lambda name: job.rebuild_totals(name, details), names)
     return job
 
@@ -107,7 +120,7 @@ def customer_insights(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_summary_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily sales table rebuilt in full, with late orders and days that are still open."""
     job = _new_job(spark)
-    job.refresh_days(silver_orders(spark, data_dir))
+    job.refresh_days(_silver_for(spark, data_dir, "daily_summary"))
     return job.all_days.read().drop("gold_timestamp")
 
 
@@ -159,12 +172,13 @@ def discount_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue and orders per day."""
-    return reports.daily_revenue(gold.daily_summary(silver_orders(spark, data_dir)))
+    return reports.daily_revenue(gold.daily_summary(_silver_for(spark, data_dir, "daily_summary")))
 
 
 def business_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's headline figures in one row."""
-    return reports.business_totals(gold.sales_by_brand_category(silver_orders(spark, data_dir)))
+    details = _silver_for(spark, data_dir, "sales_by_brand_category")
+    return reports.business_totals(gold.sales_by_brand_category(details))
 
 
 def orders_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -181,7 +195,8 @@ def product_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def brand_and_category_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders broken down by brand and, separately, by category."""
-    return reports.brand_and_category_orders(silver_orders(spark, data_dir))
+    details = silver_orders(spark, data_dir, "quantity", "total_amount")
+    return reports.brand_and_category_orders(details)
 
 
 def top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -191,8 +206,9 @@ def top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten products with the most revenue."""
-    return reports.top_products(gold.product_performance(silver_orders(spark, data_dir)))
+    """The ten products with the most revenue, from the stored gold product table."""
+    job = _job_with_totals(spark, data_dir, "product_performance")
+    return reports.top_products(job.totals("product_performance").read())
 
 
 def list_price_discounts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -203,8 +219,8 @@ def list_price_discounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dashboard_facets(spark: SparkSession, data_dir: str, status: str = "delivered") -> DataFrame:
     """The dashboard's filter values, with their orders and those that have the chosen status."""
-    selection = F.col("order_status") == status
-    return reports.dashboard_facets(silver_orders(spark, data_dir), selection)
+    details = silver_orders(spark, data_dir, "location", "order_status")
+    return reports.dashboard_facets(details, F.col("order_status") == status)
 
 
 def hourly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -214,7 +230,8 @@ def hourly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live dashboard's dataset, also defined as the temporary view ``live_hourly_sales``."""
-    sales = reports.hourly_sales(silver_orders(spark, data_dir))
+    fields = ("location", "quantity", "total_amount", "order_timestamp")
+    sales = reports.hourly_sales(silver_orders(spark, data_dir, *fields))
     sales.createOrReplaceTempView("live_hourly_sales")
     return sales.drop("last_updated")
 
@@ -222,15 +239,16 @@ def hourly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def day_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders and revenue per category and brand on the day of the newest message."""
     today = read_dataset(spark, data_dir, MESSAGES).agg(utc_date(F.max("event_time"))).scalar()
-    return reports.day_performance(silver_orders(spark, data_dir), today).drop("last_updated")
+    details = silver_orders(spark, data_dir, "total_amount", "order_timestamp")
+    return reports.day_performance(details, today).drop("last_updated")
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many orders found their product, and their mean quality score."""
-    return reports.quality_report(silver_orders(spark, data_dir))
+    return reports.quality_report(silver_orders(spark, data_dir, "quantity", "total_amount"))
 
 
 def latest_orders(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` orders that arrived last."""
     newest = newest_messages(read_dataset(spark, data_dir, MESSAGES), k)
-    return reports.latest_orders(silver_orders(spark, data_dir, newest), k)
+    return reports.latest_orders(silver_orders(spark, data_dir, messages=newest), k)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from smeltery.operators.columns import with_column_once
 from smeltery.sources.files import stream_files
@@ -16,6 +16,7 @@ ENVELOPE = """
 POSITION_COLUMNS = ("event_time", "source_offset", "sequence_number", "partition_id")
 ARRIVAL_ORDER = ("event_time", "partition_id", "sequence_number")
 
+_SEAL = "_end_of_body"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -54,11 +55,16 @@ def newest_messages(messages: DataFrame, k: int) -> DataFrame:
 def decode_messages(messages: DataFrame, schema: StructType | str) -> DataFrame:
     """The fields of each JSON body beside the message's position. No message is dropped.
 
-    A missing or mistyped field is null and leaves the others intact. A body that is not a JSON
-    object leaves all of them null.
+    A missing or mistyped field is null and leaves the others intact. A body that is not exactly
+    one JSON object leaves all of them null.
     """
-    text = F.col("body").cast("string")
-    # The JSON reader stops at the end of the object and would overlook junk after it.
-    closed = F.btrim(text, F.lit(" \t\r\n")).endswith("}")
-    fields = F.from_json(F.when(text.endswith("}") | closed, text), schema, _STRICT_JSON)
-    return with_column_once(messages, "fields", fields).select("fields.*", *POSITION_COLUMNS)
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    # The JSON reader stops at the end of a value and would overlook what follows. So the body is
+    # read as the first of two list items, of which the second holds the body's own hash.
+    text, seal = F.col("body").cast("string"), F.xxhash64("body")
+    listed = F.concat(F.lit("["), text, F.lit(f',{{"{_SEAL}":'), seal.cast("string"), F.lit("}]"))
+    item = StructType([*fields]).add(_SEAL, "long")
+    parsed = with_column_once(messages, "items", F.from_json(listed, ArrayType(item), _STRICT_JSON))
+    is_whole = (F.size("items") == 2) & (F.get("items", 1)[_SEAL] == seal)
+    values = (F.when(is_whole, F.get("items", 0)[name]).alias(name) for name in fields.names)
+    return parsed.select(*values, *POSITION_COLUMNS)

@@ -1,10 +1,14 @@
 import json
+import re
+
+import pytest
+from pyspark.sql import functions as F
 
 from smeltery.plans.retail import bronze, queries
 from smeltery.plans.retail.job import RetailJob
 from smeltery.plans.retail.views import VIEWS
 from smeltery.sources.messages import ENVELOPE, stream_message_files
-from tests.support import column, frame, rows, utc
+from tests.support import column, final_plan, frame, rows, utc
 
 
 def deliver(spark, folder, *orders):
@@ -80,3 +84,71 @@ def test_a_second_refresh_adds_no_days(spark, warehouse, awkward_dir):
 def test_brands_are_listed_by_revenue(spark, awkward_dir):
     revenues = [row.total_revenue for row in queries.top_brands(spark, awkward_dir).collect()]
     assert revenues == sorted(revenues, reverse=True)
+
+
+@pytest.fixture
+def small_shop(spark, tmp_path):
+    fields = ("product_id", "brand", "location", "order_status", "quantity", "base_price")
+    orders = [
+        (("b", "Acme", "Oslo", "delivered", 2, 10.0), 15.0),
+        (("b", "Zed", None, "pending", 1, 12.0), 5.0),
+        (("a", None, "Oslo", "delivered", 1, 20.0), 20.0),
+        (("c", "Acme", "Oslo", None, None, 1.0), None),
+        ((None, "Acme", "Oslo", "Delivered", 1, 99.0), 99.0),
+    ]
+    bodies = [dict(zip(fields, order, strict=True), total_amount=paid) for order, paid in orders]
+    time = utc("2024-01-01")
+    messages = [(json.dumps(body).encode(), time, "0", n, 0) for n, body in enumerate(bodies)]
+    frame(spark, ENVELOPE, *messages).write.parquet(str(tmp_path / "order_messages.parquet"))
+    return str(tmp_path)
+
+
+def test_top_products_break_ties_by_id_and_put_no_revenue_last(spark, small_shop):
+    top = queries.top_products(spark, small_shop).select("product_id", "total_revenue").collect()
+    assert top == [("a", 20.0), ("b", 20.0), ("c", None)]
+
+
+def test_list_price_discounts_use_the_price_of_each_order(spark, small_shop):
+    assert rows(queries.list_price_discounts(spark, small_shop)) == [
+        ("a", 1, 20.0, 20.0, 0.0, 0.0),
+        ("b", 2, 32.0, 20.0, 12.0, 37.5),
+    ]
+
+
+def test_facets_count_null_values_and_match_the_status_exactly(spark, small_shop):
+    assert rows(queries.dashboard_facets(spark, small_shop)) == [
+        ("brand", None, 2, 1),
+        ("brand", "Acme", 3, 1),
+        ("category", None, 5, 2),
+        ("location", None, 1, 0),
+        ("location", "Oslo", 4, 2),
+    ]
+
+
+def test_the_quality_report_decodes_three_fields(spark, small_shop):
+    plan = final_plan(queries.quality_report(spark, small_shop))
+    decoded = set(re.findall(r"StructField\(([a-z]\w+)", plan))
+    assert decoded == {"product_id", "quantity", "total_amount"}
+
+
+def test_the_matrix_and_the_ranks_are_spread_over_tasks(spark, warehouse, settings):
+    settings("spark.sql.autoBroadcastJoinThreshold", "-1")
+    job = RetailJob(warehouse)
+    names = ("product_id", "product_name", "brand", "category", "location")
+    totals = spark.range(300).selectExpr(
+        *(f"string(id) AS {name}" for name in names),
+        "2000D AS total_revenue",
+        "1L AS total_quantity_sold",
+        "1L AS order_count",
+    )
+    for table in ("sales_by_brand_category", "location_performance", "product_performance"):
+        job.totals(table).replace(totals)
+
+    def largest_share(view):
+        tasks = job.define_view(view).select("*", F.spark_partition_id().alias("task"))
+        sizes = tasks.toArrow()["task"].value_counts().field("counts").to_pylist()
+        return max(sizes) / sum(sizes)
+
+    assert largest_share("brand_location_matrix") < 0.4
+    settings("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    assert largest_share("product_ranking") < 0.4
