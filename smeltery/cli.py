@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from smeltery.errors import FAILED
 from smeltery.plans.csv_import.database import bulk_load
-from smeltery.plans.csv_import.lake import load_tables
+from smeltery.plans.csv_import.lake import import_files
 from smeltery.plans.energy.job import EnergyJob
 from smeltery.plans.erp import job as erp
 from smeltery.plans.retail.job import RetailJob
@@ -24,7 +24,6 @@ from smeltery.sources.csv_text import read_csv_folder
 from smeltery.sources.datasets import literal_table
 from smeltery.sources.jdbc import Database
 from smeltery.sources.messages import stream_kafka, stream_message_files
-from smeltery.storage.profile import profile_schema
 from smeltery.storage.warehouse import Warehouse
 from smeltery.streaming.progress import RunReport
 
@@ -68,10 +67,9 @@ def export_tables(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def import_to_lake(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Load a folder of CSV files into bronze tables named after them."""
-    bronze = _warehouse(spark, args).bronze
-    load_tables(read_csv_folder(spark, args.folder), bronze)
-    return profile_schema(bronze)
+    """Load a folder of CSV files into bronze tables named after them, and report on each file."""
+    files = read_csv_folder(spark, args.folder)
+    return import_files(files, _warehouse(spark, args).bronze).report()
 
 
 def import_to_database(spark: SparkSession, args: argparse.Namespace) -> DataFrame:

@@ -4,15 +4,18 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Collection, Mapping
+from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from smeltery.errors import SPARK_FAILURES, RejectedInput, describe
+from smeltery.errors import FAILED, SPARK_FAILURES, SUCCESS, RejectedInput, describe
 from smeltery.functions.text import quote_name
+from smeltery.operators.joins import lookup_join
 from smeltery.plans.csv_import import headers
 from smeltery.session import map_concurrently
+from smeltery.sources import csv_text
 from smeltery.sources.datasets import literal_table
 from smeltery.storage.tables import Table
 from smeltery.storage.warehouse import Schema, plain_name
@@ -22,30 +25,81 @@ log = logging.getLogger(__name__)
 _DIRECTORY = "imported_tables"
 
 
-def load_tables(files: DataFrame, schema: Schema) -> dict[str, Table]:
-    """Load the files by position, and return the tables by the name that their files give them.
+@dataclass(frozen=True)
+class LakeImport:
+    """What an import did: the ``tables`` that it loaded and the ``errors`` of those that failed."""
+
+    files: DataFrame
+    tables: dict[str, Table]
+    errors: dict[str, str]
+
+    def report(self) -> DataFrame:
+        """One row per file: its ``status``, its loaded and bad records, and any ``error``.
+
+        ``loaded_rows`` is counted in the stored tables. ``bad_record_nos`` count from 1 after the
+        header. A file fails if it is unreadable, has no header, or its table could not be written.
+        """
+        stored = {name: table.read() for name, table in self.tables.items()}
+        outcomes = [(name, len(rows.columns) - 1, None) for name, rows in stored.items()]
+        outcomes += [(name, None, error) for name, error in self.errors.items()]
+        columns = "table_name STRING, width INT, table_error STRING"
+        tables = literal_table(self.files.sparkSession, outcomes, columns)
+        ids = (rows.select(quote_name(rows.columns[-1])) for rows in stored.values())
+        loaded = reduce(DataFrame.union, ids, self.files.select("file_id").limit(0))
+
+        def number_if_bad(record: Column, index: Column) -> Column:
+            return F.when(F.size(csv_text.fields(record)) != F.col("width"), index.cast("long") + 1)
+
+        unread = F.col("read_error") if "read_error" in self.files.columns else F.lit(None)
+        headless = F.when(F.isnull("header"), "the file has no header record")
+        bad = F.array_compact(F.transform(headers.data_records(), number_if_bad))
+        checked = lookup_join(self.files, tables, "table_name", "left").select(
+            "file_id",
+            "table_name",
+            F.coalesce(bad, F.array()).alias("bad_record_nos"),
+            F.coalesce(unread, headless, "table_error").alias("error"),
+        )
+        return checked.join(loaded.groupBy("file_id").count(), "file_id", "left").select(
+            "file_id",
+            "table_name",
+            F.when(F.isnull("error"), SUCCESS).otherwise(FAILED).alias("status"),
+            F.coalesce("count", F.lit(0)).alias("loaded_rows"),
+            F.size("bad_record_nos").cast("bigint").alias("bad_rows"),
+            "bad_record_nos",
+            "error",
+        )
+
+
+def import_files(files: DataFrame, schema: Schema) -> LakeImport:
+    """Load the files by position, into tables known by the name that their files give them.
 
     A record with another number of fields than its table is left out. A table's last column names
     each row's file, so a load that is repeated adds only new files. Catalog names are plain and
-    ignore case, so the table ``imported_tables`` records which stands for which file name. A table
-    that fails stops no other, but ending with none is an error.
+    ignore case, so the table ``imported_tables`` records which stands for which file name. A file
+    or table that fails stops no other.
     """
     staged = headers.stage_by_table(headers.with_headers(files))
     columns = headers.table_columns(staged)
     tables = _catalog_tables(schema, columns)
 
-    def load(name: str) -> bool:
+    def load(name: str) -> str | None:
         try:
             _load_table(tables[name], headers.of_table(staged, name), columns[name])
-            return True
+            return None
         except SPARK_FAILURES as failure:
             log.error("cannot load the files named %s: %s", name, describe(failure))
-            return False
+            return describe(failure)
+
+    outcomes = zip(tables, map_concurrently(schema.spark, load, tables), strict=True)
+    errors = {name: error for name, error in outcomes if error}
+    return LakeImport(staged, {n: table for n, table in tables.items() if n not in errors}, errors)
 
-    succeeded = map_concurrently(schema.spark, load, tables)
-    if not any(succeeded):
+
+def load_tables(files: DataFrame, schema: Schema) -> dict[str, Table]:
+    """The tables of :func:`import_files`, for callers to whom ending with none is an error."""
+    if not (tables := import_files(files, schema).tables):
         raise RejectedInput("no table could be created from the files")
-    return {name: tables[name] for name, ok in zip(tables, succeeded, strict=True) if ok}
+    return tables
 
 
 def loaded_records(tables: Mapping[str, Table]) -> DataFrame:

@@ -2,18 +2,12 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
 from smeltery.plans.csv_import import headers, lake
-from smeltery.plans.csv_import.database import bulk_load
 from smeltery.sources.datasets import read_dataset
-from smeltery.sources.jdbc import embedded_database
 from smeltery.storage.warehouse import Schema
 
-log = logging.getLogger(__name__)
-
 FILES = "csv_files"
 
 
@@ -28,9 +22,7 @@ def directory_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.loaded_records(lake.load_tables(files, Schema.scratch(spark, "imports")))
 
 
-def database_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each file's outcome in a trial bulk load into an embedded database; needs a local session."""
-    with embedded_database(spark) as database:
-        outcome = bulk_load(read_dataset(spark, data_dir, FILES), database, "imports")
-    log.info("rows per table: %s", dict(outcome.tables.collect()))
-    return outcome.files
+def import_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each file's outcome in an import into lake tables, with its loaded and rejected records."""
+    files = read_dataset(spark, data_dir, FILES)
+    return lake.import_files(files, Schema.scratch(spark, "imports")).report()

@@ -22,10 +22,14 @@ def customer_day_totals(enriched: DataFrame) -> DataFrame:
     return _daily_totals(enriched, *CUSTOMER_COLUMNS, *TARIFF_COLUMNS)
 
 
+def combined_totals(totals: DataFrame) -> DataFrame:
+    """Any number of :func:`customer_day_totals` as one row per customer, plan and day."""
+    return summarize(totals, USAGE_KEYS, kwh=exact.total("kwh"), readings="sum(readings)")
+
+
 def daily_customer_usage(totals: DataFrame) -> DataFrame:
-    """Use and cost per customer, plan and day, from any number of :func:`customer_day_totals`."""
-    days = summarize(totals, USAGE_KEYS, kwh=exact.total("kwh"), readings="sum(readings)")
-    return _priced(days, "daily")
+    """Use and cost per customer, plan and day, from :func:`combined_totals`."""
+    return _priced(totals, "daily")
 
 
 def daily_plan_usage(enriched: DataFrame) -> DataFrame:
@@ -41,7 +45,7 @@ def usage_from_readings(readings: DataFrame, customers: DataFrame, plans: DataFr
     """
     days = _daily_totals(READING_RULES.keep_valid(readings), "customer_id")
     matched = with_plans(days.join(customers, "customer_id"), plans, traffic=customers)
-    return daily_customer_usage(matched)
+    return daily_customer_usage(combined_totals(matched))
 
 
 def peak_usage(usage: DataFrame) -> DataFrame:

@@ -18,7 +18,13 @@ from smeltery.storage.maintenance import upsert_table
 from smeltery.storage.tables import SwapTable, Table
 from smeltery.storage.warehouse import Warehouse
 from smeltery.streaming.progress import RunReport, finish, rule_outcomes
-from smeltery.streaming.sinks import accumulate_days, append_stream, replace_stream
+from smeltery.streaming.sinks import (
+    accumulate_days,
+    append_stream,
+    refresh_on_change,
+    release_when_known,
+    replace_stream,
+)
 
 READING_LINE = """
     customer_id STRING, kwh_reading DOUBLE, metername STRING, raw_source STRING, timestamp STRING
@@ -37,9 +43,14 @@ _LOADED_AT = "ingestion_timestamp"
 
 @dataclass(frozen=True)
 class EnergyJob:
-    """The metering tables of a warehouse, and the steps that fill them."""
+    """The metering tables of a warehouse, and the steps that fill them.
+
+    A reading whose customer is unknown is dropped, or with ``hold_unknown`` waits for the customer
+    without expiry. A warehouse must keep the choice that it was first run with.
+    """
 
     warehouse: Warehouse
+    hold_unknown: bool = False
 
     @property
     def readings(self) -> Table:
@@ -66,6 +77,21 @@ class EnergyJob:
         """The plans that pass their rules."""
         return self.warehouse.silver.table("plans")
 
+    @property
+    def accounts(self) -> SwapTable:
+        """The clean customers with their plans."""
+        return self.warehouse.silver.swap_table("accounts")
+
+    @property
+    def waiting(self) -> SwapTable:
+        """With ``hold_unknown``, the valid readings whose customer has not arrived yet."""
+        return self.warehouse.silver.swap_table("waiting_readings")
+
+    @property
+    def released(self) -> Table:
+        """With ``hold_unknown``, the valid readings whose customer has arrived."""
+        return self.warehouse.silver.table("released_readings")
+
     @property
     def enriched(self) -> Table:
         """The valid readings, with their customers and plans."""
@@ -97,8 +123,13 @@ class EnergyJob:
             self.load_readings(readings), self.load_customers(customers), self.load_plans(plans)
         )
         reports |= finish(self.clean_customers(), self.clean_plans())
-        reports |= finish(self.enrich(self.readings.read_stream(), self.readings.recent_rows()))
-        outcomes = rule_outcomes(self.warehouse.spark, reports.values())
+        finish(self.refresh_accounts())
+        if self.hold_unknown:
+            reports |= finish(self.release_readings())
+        source = self.released if self.hold_unknown else self.readings
+        reports |= finish(self.enrich(source.read_stream(), source.unread_by(self.enriched)))
+        checked = (self.customers, self.plans, source if self.hold_unknown else self.enriched)
+        outcomes = rule_outcomes(self.warehouse.spark, [reports[table.name] for table in checked])
         self.rule_log.append(stamp(outcomes, "checked_at").coalesce(1))
         enriched = self.enriched.read_stream()
         return reports | finish(self.keep_customer_usage(enriched), self.keep_plan_usage(enriched))
@@ -128,17 +159,30 @@ class EnergyJob:
         """Append the new bronze plans that pass their rules to silver."""
         return append_stream(silver.clean_plans(self.raw_plans.read_stream()), self.plans)
 
+    def refresh_accounts(self) -> StreamingQuery:
+        """Join the customers to their plans again, if either have changed."""
+        return refresh_on_change(
+            [self.customers, self.plans],
+            self.accounts,
+            lambda: silver.accounts(self.customers.read(), self.plans.read()),
+        )
+
+    def release_readings(self) -> StreamingQuery:
+        """Release the new and the waiting readings whose customer is known, and hold the rest."""
+        valid = silver.READING_RULES.keep_valid(self.readings.read_stream())
+        return release_when_known(valid, self.customers, "customer_id", self.released, self.waiting)
+
     def enrich(self, readings: DataFrame, traffic: DataFrame) -> StreamingQuery:
-        """Append a stream of readings to silver, matched to the customers and plans as they are.
+        """Append a stream of readings to silver, matched to the accounts as they are.
 
         ``traffic`` is a batch of readings from which to tell the hot customers.
         """
-        rows = silver.enriched_readings(readings, self.customers.read(), self.plans.read(), traffic)
+        rows = silver.enriched_readings(readings, self.accounts.read(), traffic)
         return append_stream(stamp(rows, "processing_timestamp"), self.enriched)
 
     def keep_customer_usage(self, enriched: DataFrame, every: str | None = None) -> StreamingQuery:
         """Add a stream of enriched readings to each customer's daily totals."""
-        steps = gold.customer_day_totals, gold.daily_customer_usage
+        steps = gold.customer_day_totals, gold.combined_totals, gold.daily_customer_usage
         return accumulate_days(enriched, self.customer_usage, "reading_date", *steps, every)
 
     def keep_plan_usage(self, enriched: DataFrame, every: str | None = None) -> StreamingQuery:

@@ -41,9 +41,9 @@ def _reading_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _enriched_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    lookups = _customers(spark, data_dir), _plans(spark, data_dir)
-    traffic = read_dataset(spark, data_dir, READINGS)
-    return silver.enriched_readings(_reading_stream(spark, data_dir), *lookups, traffic)
+    accounts = silver.accounts(_customers(spark, data_dir), _plans(spark, data_dir))
+    readings, traffic = _reading_stream(spark, data_dir), read_dataset(spark, data_dir, READINGS)
+    return silver.enriched_readings(readings, stage(accounts, "accounts"), traffic)
 
 
 def usage_of(readings: DataFrame, data_dir: str) -> DataFrame:
@@ -63,6 +63,7 @@ def enriched_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     job = _new_job(spark)
     job.customers.replace(_customers(spark, data_dir))
     job.plans.replace(_plans(spark, data_dir))
+    finish(job.refresh_accounts())
     traffic = read_dataset(spark, data_dir, READINGS)
     reports = finish(job.enrich(_reading_stream(spark, data_dir), traffic))
     log.info("rule counts: %s", reports[job.enriched.name].rule_counts)

@@ -59,29 +59,34 @@ def with_plans(rows: DataFrame, plans: DataFrame, traffic: DataFrame | None = No
     return joined.withColumn("plan_id", F.col("_matched")).drop("_matched")
 
 
+def accounts(customers: DataFrame, plans: DataFrame) -> DataFrame:
+    """Clean customers with their plans, so that the readings go through one join only."""
+    return with_plans(customers.select(*CUSTOMER_COLUMNS, "plan_id"), plans)
+
+
 def match_readings(
-    readings: DataFrame, customers: DataFrame, plans: DataFrame, traffic: DataFrame | None = None
+    readings: DataFrame, accounts: DataFrame, traffic: DataFrame | None = None
 ) -> DataFrame:
-    """One row per reading, matching clean customer and plan; unknown customers drop out.
+    """One row per reading and matching account; readings of unknown customers drop out.
 
     For streaming ``readings``, ``traffic`` is a batch of readings that shows the hot customers.
     """
-    # Plans join the customers first, so that the readings go through one join only.
-    accounts = stage(with_plans(customers.select(*CUSTOMER_COLUMNS, "plan_id"), plans), "accounts")
     matched = lookup_join(readings, accounts, "customer_id", "inner", traffic)
-    return matched.select(*CUSTOMER_COLUMNS, *_READING_COLUMNS, *TARIFF_COLUMNS, *_VALIDITY)
+    own = readings.drop("customer_id").columns
+    return matched.select(*CUSTOMER_COLUMNS, *own, *TARIFF_COLUMNS, *_VALIDITY)
 
 
 def enriched_readings(
-    readings: DataFrame, customers: DataFrame, plans: DataFrame, traffic: DataFrame | None = None
+    readings: DataFrame, accounts: DataFrame, traffic: DataFrame | None = None
 ) -> DataFrame:
     """The result of :func:`match_readings` without the readings that are not positive."""
-    return READING_RULES.keep_valid(match_readings(readings, customers, plans, traffic))
+    return READING_RULES.keep_valid(match_readings(readings, accounts, traffic))
 
 
 def rule_report(readings: DataFrame, customers: DataFrame, plans: DataFrame) -> DataFrame:
     """What each of the six rules checks and rejects, from customers and plans as they arrived."""
-    matched = match_readings(readings, clean_customers(customers), clean_plans(plans))
+    known = stage(accounts(clean_customers(customers), clean_plans(plans)), "accounts")
+    matched = match_readings(readings, known)
     reports = [
         CUSTOMER_RULES.report(_empty_as_null(customers)),
         PLAN_RULES.report(_empty_as_null(plans)),

@@ -97,9 +97,8 @@ class RetailJob:
 
     def load_details(self) -> StreamingQuery:
         """Append the new bronze orders to the silver table."""
-        details = silver.order_details(
-            self.orders.read_stream(), self.products.read(), traffic=self.orders.recent_rows()
-        )
+        traffic = self.orders.unread_by(self.details)
+        details = silver.order_details(self.orders.read_stream(), self.products.read(), traffic)
         return append_stream(stamp(details, "silver_timestamp"), self.details)
 
     def keep_totals(

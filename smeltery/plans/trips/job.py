@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -11,11 +12,13 @@ from smeltery.operators.columns import stamp
 from smeltery.plans.trips import reports, star
 from smeltery.session import map_concurrently
 from smeltery.storage.profile import profile_schema
-from smeltery.storage.tables import Table
+from smeltery.storage.tables import SwapTable
 from smeltery.storage.warehouse import Warehouse
 from smeltery.streaming.evolving_csv import EvolvingCsvTable
 from smeltery.streaming.progress import finish
 
+log = logging.getLogger(__name__)
+
 FACT_LAYOUT = ("pickup_date", "vendor_id", "payment_type_id")
 SUMMARIES = {"daily_summary": reports.daily_summary, "payment_summary": reports.payment_summary}
 
@@ -42,18 +45,24 @@ class TripsJob:
         return EvolvingCsvTable(self.warehouse.bronze.table("trips"), _TYPE_HINTS)
 
     @property
-    def fact(self) -> Table:
+    def fact(self) -> SwapTable:
         """One row per trip, laid out for filters on day, vendor and payment type."""
-        return self.warehouse.silver.table(star.FACT)
+        return self.warehouse.silver.swap_table(star.FACT)
 
     def stored_star(self) -> star.Star:
         """The stored star schema, for the functions of :mod:`reports`."""
         return star.Star(self.fact.read(), self.warehouse.silver)
 
     def run(self, landing: str) -> DataFrame:
-        """Load the new files of ``landing``, rebuild silver and gold, and return the metrics."""
+        """Load the new files of ``landing``, rebuild silver and gold, and return the metrics.
+
+        A rebuild that fails leaves the previous tables readable.
+        """
         finish(self.load_files(landing))
-        self.build_star(self.records.read())
+        records = self.records.read()
+        if misfits := star.misfit_counts(records):
+            log.warning("values kept in bronze but null in the fact table: %s", misfits)
+        self.build_star(records)
         stored = self.stored_star()
         map_concurrently(
             self.warehouse.spark, lambda name: self.build_summary(name, stored), SUMMARIES
@@ -73,7 +82,8 @@ class TripsJob:
 
     def build_calendar(self, fact: DataFrame) -> DataFrame:
         """Replace the date dimension with one that covers ``fact``, and return its rows."""
-        return self._replace(self.warehouse.silver.table("dim_date"), star.date_dimension(fact))
+        calendar = self.warehouse.silver.swap_table("dim_date")
+        return self._replace(calendar, star.date_dimension(fact))
 
     def build_star(self, records: DataFrame) -> None:
         """Replace the fact table and all six dimensions."""
@@ -83,13 +93,13 @@ class TripsJob:
             if name == star.FACT:
                 self.build_calendar(self.build_fact(records))
             else:
-                self._replace(silver.table(name), star.fixed_dimension(spark, name))
+                self._replace(silver.swap_table(name), star.fixed_dimension(spark, name))
 
         map_concurrently(spark, build, [star.FACT, *star.FIXED_DIMENSIONS])
 
     def build_summary(self, name: str, source: star.Star) -> DataFrame:
         """Replace one of the gold ``SUMMARIES``, and return its rows."""
-        return self._replace(self.warehouse.gold.table(name), SUMMARIES[name](source))
+        return self._replace(self.warehouse.gold.swap_table(name), SUMMARIES[name](source))
 
     def define_enriched_view(self) -> DataFrame:
         """Define the analysts' view of trips with all their names, and return its rows."""
@@ -103,10 +113,10 @@ class TripsJob:
     def metrics(self) -> DataFrame:
         """The size, span and revenue of the stored star schema."""
         silver = self.warehouse.silver
-        dimensions = {name: silver.table(name).read() for name in _MEASURED_DIMENSIONS}
+        dimensions = {name: silver.swap_table(name).read() for name in _MEASURED_DIMENSIONS}
         return reports.warehouse_metrics(self.fact.read(), dimensions)
 
     @staticmethod
-    def _replace(table: Table, rows: DataFrame) -> DataFrame:
+    def _replace(table: SwapTable, rows: DataFrame) -> DataFrame:
         table.replace(stamp(rows, "created_at"))
         return table.read()

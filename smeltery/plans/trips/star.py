@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from smeltery.functions.times import calendar_fields, parse_utc_time, utc_date
 from smeltery.operators.columns import conform, with_column_once
+from smeltery.sources.csv_types import retype
 from smeltery.sources.datasets import literal_table
 from smeltery.storage.warehouse import Schema
 
@@ -74,10 +75,33 @@ def parse_trip_time(text: Column) -> Column:
     )
 
 
+def _retyped(records: DataFrame) -> dict[str, Column]:
+    """The columns that are stored in another type than a trip record's, in that of a record."""
+    wanted = {f.name: f.dataType.simpleString() for f in StructType.fromDDL(TRIP_RECORD)}
+    return {
+        name: retype(F.col(name), stored, wanted[name])
+        for name, stored in records.dtypes
+        if wanted.get(name, stored) != stored
+    }
+
+
+def misfit_counts(records: DataFrame) -> dict[str, int]:
+    """For each column that has any, the values that :func:`trip_fact` has to leave null."""
+    counts = [
+        F.count_if(F.isnotnull(name) & value.isNull()).alias(name)
+        for name, value in _retyped(records).items()
+    ]
+    found = records.agg(*counts).first().asDict() if counts else {}
+    return {name: count for name, count in found.items() if count}
+
+
 def trip_fact(records: DataFrame) -> DataFrame:
-    """One fact row per trip record; unreadable times and unlisted codes drop nothing."""
+    """One fact row per trip record; unreadable times and unlisted codes drop nothing.
+
+    A value that its column cannot hold, such as ``NA`` or 1.5 passengers, is null and is not cut.
+    """
     trips = with_column_once(
-        conform(records, StructType.fromDDL(TRIP_RECORD)),
+        conform(records.withColumns(_retyped(records)), StructType.fromDDL(TRIP_RECORD)),
         "pickup_time",
         parse_trip_time(F.col("lpep_pickup_datetime")),
     ).withColumn("dropoff_time", parse_trip_time(F.col("lpep_dropoff_datetime")))
@@ -167,7 +191,7 @@ class Star:
         """One of ``FIXED_DIMENSIONS``. Spark broadcasts a stored one if its size allows."""
         if self.schema is None:
             return F.broadcast(fixed_dimension(self.fact.sparkSession, name))
-        return self.schema.table(name).read().drop("created_at")
+        return self.schema.swap_table(name).read().drop("created_at")
 
     def trips(self, start: date | None = None, end: date | None = None) -> DataFrame:
         """The trips with a pickup day from ``start`` up to but excluding ``end``."""

@@ -2,48 +2,81 @@
 
 from __future__ import annotations
 
+from collections import Counter, defaultdict
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from smeltery.functions.text import quote_name
 from smeltery.functions.times import parse_iso_time
 
+# Holds every bigint and fractions too, which a double does not.
+_WIDE_DECIMAL = "decimal(38,18)"
+
+_WHOLE = r"[+-]?\d++"
+_NUMBER = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
 # The types that text can show, narrowest first, and the text that each accepts.
 _PATTERNS = {
-    "int": r"[+-]?\d{1,9}",
-    "bigint": r"[+-]?\d{1,18}",
-    "double": r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?",
+    "int": _WHOLE,
+    "bigint": _WHOLE,
+    "double": _NUMBER,
     "boolean": r"(?i:true|false)",
     "date": r"\d{4}-\d\d-\d\d",
     "timestamp": r"\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d+)?(?:Z|[+-]\d\d:\d\d)?",
 }
-NUMBERS = ("int", "bigint", "double")
+_NUMBERS = ("int", "bigint", "double")
+WHOLE_NUMBERS = ("int", "bigint")
 
 
-def types_shown(rows: DataFrame, texts: Column) -> dict[str, set[str]]:
-    """The narrowest types of the non-null values, for each key of the map ``texts``."""
+def types_shown(rows: DataFrame, names: Sequence[str]) -> dict[str, Counter[str]]:
+    """For each named text column that has values, how many show each narrowest type."""
+    if not names:
+        return {}
     kind = F.lit("string")
     for name in reversed(_PATTERNS):
-        kind = F.when(_looks_like(F.col("value"), name), name).otherwise(kind)
-    shown = rows.select(F.explode(texts)).dropna().groupBy("key").agg(F.collect_set(kind))
-    return {key: set(kinds) for key, kinds in shown.collect()}
+        kind = F.when(convert(F.col("value"), name).isNotNull(), name).otherwise(kind)
+    values = rows.select(F.posexplode(F.array(*map(quote_name, names))).alias("column", "value"))
+    shown = defaultdict(Counter)
+    for column, name, count in values.dropna().groupBy("column", kind).count().collect():
+        shown[names[column]][name] = count
+    return shown
+
+
+def inferred_type(shown: Counter[str]) -> str:
+    """The narrowest type for a column of which at least half is of one kind; else text.
+
+    So a stray ``NA`` among numbers is a misfit, and does not turn its column into text.
+    """
+    numbers = [kind for kind in _NUMBERS if shown[kind]]
+    kinds = Counter({numbers[-1]: sum(map(shown.get, numbers))} if numbers else {})
+    kinds.update({kind: shown[kind] for kind in _PATTERNS if kind not in _NUMBERS})
+    [(commonest, count)] = kinds.most_common(1)
+    return commonest if 2 * count >= shown.total() else "string"
 
 
-def common_type(shown: set[str]) -> str:
-    """The narrowest type that holds values of all the ``shown`` types."""
-    if shown <= set(NUMBERS):
-        return max(shown, key=NUMBERS.index)
-    return min(shown) if len(shown) == 1 else "string"
+def widened_type(stored: str, shown: Counter[str]) -> str:
+    """The type that holds a column's new numbers too, and that its older files can be read as."""
+    if stored == "int":
+        return "double" if shown["double"] else "bigint" if shown["bigint"] else stored
+    return _WIDE_DECIMAL if stored == "bigint" and shown["double"] else stored
 
 
 def convert(text: Column, kind: str) -> Column:
     """``text`` as a value of a type, or null if it is not one. A time without a zone is UTC."""
     if kind == "timestamp":
         return parse_iso_time(F.replace(text, F.lit(" "), F.lit("T")))
-    if kind in ("boolean", "date"):
-        # A plain cast would also take "y" for true, and cut the time of day off a date.
-        return F.when(_looks_like(text, kind), text.try_cast(kind))
-    return text.try_cast(kind)
+    # A plain cast would also take "12F" for 12 and "y" for true, and cut the time off a date.
+    pattern = _NUMBER if kind == _WIDE_DECIMAL else _PATTERNS.get(kind)
+    value = text.try_cast(kind)
+    return F.when(text.rlike(rf"\A{pattern}\z"), value) if pattern else value
 
 
-def _looks_like(text: Column, kind: str) -> Column:
-    return text.rlike(rf"\A{_PATTERNS[kind]}\z")
+def retype(value: Column, stored: str, wanted: str) -> Column:
+    """A value of an inferred type in the ``wanted`` one; null where that would change or cut it."""
+    if stored == wanted:
+        return value
+    if stored not in (*_NUMBERS, _WIDE_DECIMAL) or wanted not in _NUMBERS:
+        return convert(value.cast("string"), wanted)
+    cast = value.try_cast(wanted)
+    return F.when(cast == value, cast) if wanted in WHOLE_NUMBERS else cast

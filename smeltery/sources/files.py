@@ -14,11 +14,14 @@ from pyspark.sql.types import StructType
 from smeltery.errors import RejectedInput
 from smeltery.operators.columns import with_source_file
 from smeltery.session import map_concurrently
+from smeltery.sources import csv_text
 from smeltery.sources.datasets import literal_path, literal_table
 from smeltery.storage import filesystem
 
 FILES_PER_BATCH = 1_000
 
+_ODD_LINE = "columnNameOfCorruptRecord"
+
 # RFC 4180: quotes are doubled, a backslash is plain text, and blanks belong to the field.
 CSV_DIALECT = {
     "header": True,
@@ -36,23 +39,25 @@ def stream_files(
     folder: str,
     file_format: str,
     schema: StructType | str,
+    files_per_batch: int | None = FILES_PER_BATCH,
     **options: str | int | bool,
 ) -> DataFrame:
     """The rows of the files in ``folder`` and its subfolders, as they arrive."""
     defaults = {
         "recursiveFileLookup": True,
-        "maxFilesPerTrigger": FILES_PER_BATCH,
         # By default Spark silently skips a file whose time stamp is a week behind the newest.
         "maxFileAge": "36500d",
     }
+    if files_per_batch:
+        defaults["maxFilesPerTrigger"] = files_per_batch
     reader = spark.readStream.format(file_format).schema(schema)
     return reader.options(**{**defaults, **options}).load(folder)
 
 
 def stream_paths(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``path`` of each file as it arrives, at most ``FILES_PER_BATCH`` in a batch."""
+    """The ``path`` of each file as it arrives. A batch names all files that are waiting."""
     listing = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
-    return stream_files(spark, folder, "binaryFile", listing).select("path")
+    return stream_files(spark, folder, "binaryFile", listing, files_per_batch=None).select("path")
 
 
 def stream_json(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
@@ -65,7 +70,9 @@ def stream_csv(spark: SparkSession, folder: str, schema: StructType | str) -> Da
     return stream_files(spark, folder, "csv", schema, multiLine=True, **CSV_DIALECT)
 
 
-def read_csv(spark: SparkSession, paths: str | list[str], schema: StructType | str) -> DataFrame:
+def read_csv(
+    spark: SparkSession, paths: str | list[str], schema: StructType | str, **options: str
+) -> DataFrame:
     """CSV files with a header, bound to ``schema`` by position. Empty fields are null.
 
     A large file can be split between tasks only if no quoted field spans lines. A quick scan for
@@ -74,16 +81,21 @@ def read_csv(spark: SparkSession, paths: str | list[str], schema: StructType | s
     line = F.col("value")
     leaves_quote_open = line.contains('"') & (F.regexp_count(line, F.lit('"')) % 2 == 1)
     multi_line = not spark.read.text(paths).filter(leaves_quote_open).isEmpty()
-    return spark.read.options(multiLine=multi_line, **CSV_DIALECT).csv(paths, schema)
+    return spark.read.options(multiLine=multi_line, **CSV_DIALECT, **options).csv(paths, schema)
 
 
 def read_csv_by_header(
-    spark: SparkSession, paths: Sequence[str], source: str, reserved: Collection[str] = ()
+    spark: SparkSession,
+    paths: Sequence[str],
+    source: str,
+    surplus: str,
+    reserved: Collection[str] = (),
 ) -> DataFrame:
     """CSV files with differing headers, as text columns that are matched by lower-cased name.
 
-    The column ``source`` names each row's file. A header name that is blank, repeated or
-    ``reserved`` gets its position appended.
+    The column ``source`` names each row's file, and ``surplus`` lists the fields that a line has
+    beyond its header. A header name that is blank, repeated or ``reserved`` gets its position
+    appended.
     """
     headers = map_concurrently(spark, lambda path: filesystem.first_line(spark, path), paths)
     groups = defaultdict(list)
@@ -91,15 +103,20 @@ def read_csv_by_header(
         if header is not None:
             groups[header].append(literal_path(path))
 
-    rows = literal_table(spark, [], f"{source} STRING")
+    rows = literal_table(spark, [], f"{source} STRING, {surplus} ARRAY<STRING>")
     for header, files in groups.items():
         schema = StructType()
         for position, field in enumerate(next(csv.reader([header])), 1):
             name = field.strip().lower()
-            while name in ("", source, *reserved, *schema.names):
+            while name in ("", source, surplus, *reserved, *schema.names):
                 name = f"{name}_{position}"
             schema.add(name, "string")
-        group = with_source_file(read_csv(spark, files, schema), source)
+        width = len(schema)
+        # The reader puts the whole line there if it has another number of fields than the header.
+        lines = read_csv(spark, files, schema.add(surplus, "string"), **{_ODD_LINE: surplus})
+        fields = csv_text.fields(F.btrim(surplus, F.lit("\r\n")))
+        beyond = F.when(F.size(fields) > width, F.slice(fields, width + 1, F.size(fields)))
+        group = with_source_file(lines, source).withColumn(surplus, beyond)
         rows = rows.unionByName(group, allowMissingColumns=True)
     return rows
 
@@ -109,6 +126,8 @@ def write_csv(df: DataFrame, folder: str) -> None:
     _require_only(df.sparkSession, folder)
     df.write.options(
         emptyValue="",
+        # Unquoted, an empty field that is alone on its line would be a blank line, and be skipped.
+        quoteAll=len(df.columns) == 1,
         timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
         timestampNTZFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
         **CSV_DIALECT,

@@ -24,10 +24,16 @@ def match_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return [entry.getPath().getName() for entry in _entries(spark, folder, pattern)]
 
 
-def folders_holding(spark: SparkSession, parent: str, name: str) -> list[str]:
-    """The paths of the folders in ``parent`` that have an entry called ``name``."""
-    files, pattern = _locate(spark, f"{parent}/*/{name}")
-    return [entry.getPath().getParent().toString() for entry in files.globStatus(pattern)]
+def modified_millis(spark: SparkSession, path: str) -> int:
+    """When a file was last written, in milliseconds since 1970."""
+    files, location = _locate(spark, path)
+    return files.getFileStatus(location).getModificationTime()
+
+
+def last_number(spark: SparkSession, folder: str, prefix: str = "") -> int | None:
+    """The greatest number that follows ``prefix`` as a whole name in ``folder``, if any does."""
+    numbers = (name.removeprefix(prefix) for name in match_names(spark, folder, f"{prefix}[0-9]*"))
+    return max((int(number) for number in numbers if number.isdigit()), default=None)
 
 
 def has_data(spark: SparkSession, folder: str) -> bool:

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.catalog import Table as CatalogTable
 
 from smeltery.errors import SPARK_FAILURES, describe
+from smeltery.functions.text import quote_name
 from smeltery.session import map_concurrently
 from smeltery.sources.datasets import literal_table
 from smeltery.storage.warehouse import Schema
@@ -21,7 +23,9 @@ _PROFILE = """
     table_name STRING, row_count BIGINT, column_names ARRAY<STRING>, file_count BIGINT,
     size_bytes BIGINT, is_small BOOLEAN, error STRING
 """
-_NOTES = "table_name STRING, comment STRING, properties MAP<STRING, STRING>"
+_DEFINITION = "comment STRING, properties MAP<STRING, STRING>, column_types ARRAY<STRING>"
+# Properties that a metastore adds by itself.
+_SYSTEM_PROPERTIES = ("transient_lastDdlTime", "numFiles", "totalSize", "bucketing_version")
 
 
 def profile_tables(
@@ -33,29 +37,50 @@ def profile_tables(
     """
 
     def profile(name: str) -> tuple:
-        try:
-            table = spark.read.load(locations[name], table_format)
-            listing = spark.read.load(locations[name], "binaryFile", recursiveFileLookup=True)
-            files, size = listing.agg(F.count("*"), F.coalesce(F.sum("length"), F.lit(0))).first()
-            return name, table.count(), table.columns, files, size, size < SMALL_TABLE_BYTES, None
-        except SPARK_FAILURES as failure:
-            log.warning("cannot profile %s: %s", name, describe(failure))
-            return name, None, None, None, None, None, describe(failure)
+        location = locations[name]
+        return _profile(name, location, lambda: spark.read.load(location, table_format))
 
     return literal_table(spark, map_concurrently(spark, profile, locations), _PROFILE)
 
 
 def profile_schema(schema: Schema, pattern: str = "*") -> DataFrame:
-    """The profiles of a schema's tables whose names match, with their comments and properties."""
-    spark = schema.spark
-    locations, notes = {}, []
-    for table in spark.catalog.listTables(schema.name, pattern):
-        if table.tableType != "EXTERNAL":
-            continue
-        name = f"{schema.name}.{table.name}"
+    """The result of :func:`list_tables` for a schema of a warehouse."""
+    return list_tables(schema.spark, schema.name, pattern)
+
+
+def list_tables(spark: SparkSession, schema: str, pattern: str = "*") -> DataFrame:
+    """The profiles of the stored tables of any catalog schema, with their definitions.
+
+    Those are the ``comment``, the ``properties`` that its creator set, and the ``column_types``.
+    Views are not listed, and no table is changed.
+    """
+
+    def describe_table(table: CatalogTable) -> tuple:
+        name = f"{schema}.{quote_name(table.name)}"
         details = {row[0]: row[1] for row in spark.sql(f"DESCRIBE EXTENDED {name}").collect()}
-        locations[table.name] = details["Location"]
-        properties = dict(spark.sql(f"SHOW TBLPROPERTIES {name}").collect())
-        notes.append((table.name, table.description, properties))
-    profiles = profile_tables(spark, locations, schema.table_format)
-    return profiles.join(literal_table(spark, notes, _NOTES), "table_name")
+        pairs = spark.sql(f"SHOW TBLPROPERTIES {name}").collect()
+        properties = {key: value for key, value in pairs if key not in _SYSTEM_PROPERTIES}
+        types = [column.dataType for column in spark.catalog.listColumns(name)]
+
+        def read() -> DataFrame:
+            spark.catalog.refreshTable(name)
+            return spark.table(name)
+
+        figures = _profile(table.name, details["Location"], read)
+        return *figures, table.description, properties, types
+
+    listed = spark.catalog.listTables(schema, pattern)
+    stored = [table for table in listed if table.tableType in ("EXTERNAL", "MANAGED")]
+    rows = map_concurrently(spark, describe_table, stored)
+    return literal_table(spark, rows, f"{_PROFILE}, {_DEFINITION}")
+
+
+def _profile(name: str, location: str, read: Callable[[], DataFrame]) -> tuple:
+    try:
+        table = read()
+        listing = table.sparkSession.read.load(location, "binaryFile", recursiveFileLookup=True)
+        files, size = listing.agg(F.count("*"), F.coalesce(F.sum("length"), F.lit(0))).first()
+        return name, table.count(), table.columns, files, size, size < SMALL_TABLE_BYTES, None
+    except SPARK_FAILURES as failure:
+        log.warning("cannot profile %s: %s", name, describe(failure))
+        return name, None, None, None, None, None, describe(failure)

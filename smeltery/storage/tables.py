@@ -6,10 +6,10 @@ does not know the table yet, as happens without a metastore, registers it again
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,8 +17,11 @@ from pyspark.sql.types import StructType
 
 from smeltery.functions.text import quote_name
 from smeltery.operators.columns import conform
-from smeltery.sources.datasets import literal_path, literal_table
+from smeltery.sources.datasets import literal_table
 from smeltery.storage import filesystem
+from smeltery.storage.evolution import evolved
+
+_SCHEMA_FILE = "_schema-"
 
 
 def sql_text(value: str) -> str:
@@ -62,8 +65,7 @@ class Table:
         if self._registered():
             self.spark.catalog.refreshTable(self.name)
         else:
-            stored = self.spark.read.load(self.location, self.format, mergeSchema=True)
-            self.register(stored.schema)
+            self.register(self._stored_schema())
         return self.spark.table(self.name)
 
     def read_stream(self) -> DataFrame:
@@ -71,11 +73,17 @@ class Table:
         self.read()
         return self.spark.readStream.table(self.name)
 
-    def recent_rows(self, files: int = 200) -> DataFrame:
-        """The rows of the last files that a stream appended, to judge its current traffic by."""
-        rows = self.read()
-        paths = [literal_path(unquote(uri)) for uri in rows._jdf.inputFiles()[-files:]]
-        return rows if len(paths) < files else self.spark.read.load(paths, self.format, rows.schema)
+    def unread_by(self, target: Table) -> DataFrame:
+        """All rows that the stream from this table to ``target`` has yet to read.
+
+        They lie in the files written since its last completed batch began; no other is opened.
+        """
+        batch = filesystem.last_number(self.spark, f"{target.checkpoint}/commits")
+        if batch is None:
+            return self.read()
+        began = filesystem.modified_millis(self.spark, f"{target.checkpoint}/offsets/{batch}")
+        written = F.col("_metadata.file_modification_time")
+        return self.read().filter(written >= F.timestamp_millis(F.lit(began)))
 
     def register(
         self,
@@ -124,19 +132,29 @@ class Table:
         self.register(schema, comment, properties)
         return absent
 
-    def widen(self, schema: StructType) -> None:
-        """Add the columns of ``schema`` that the table lacks; its rows read them as null."""
-        known = {name.lower() for name in self.read().columns}
-        if added := [field for field in schema if field.name.lower() not in known]:
-            columns = _column_list(StructType(added))
-            self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({columns})")
+    def widen(self, schema: StructType) -> StructType:
+        """Make the table hold rows of ``schema`` too, and return the schema that it then has.
+
+        Older rows read an added column as null, and a grown one in its wider type. The result is
+        recorded with the files. An incompatible type is refused, and nothing changes.
+        """
+        stored = self.read().schema
+        wider = evolved(stored, schema)
+        if wider.simpleString() != stored.simpleString():
+            version = (filesystem.last_number(self.spark, self.location, _SCHEMA_FILE) or 0) + 1
+            path = f"{self.location}/{_SCHEMA_FILE}{version}"
+            filesystem.write_line(self.spark, path, wider.json())
+            comment = self.spark.catalog.getTable(self.name).description
+            properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect())
+            self.unregister()
+            self.register(wider, comment, properties)
+        return wider
 
     def append(self, df: DataFrame) -> None:
-        """Append rows by column name, creating the table or adding columns to it as needed."""
+        """Append rows by column name, creating or widening the table as needed."""
         if not self.exists():
             self.create(df.schema)
-        self.widen(df.schema)
-        self.insert(conform(df, self.read().schema))
+        self.insert(conform(df, self.widen(df.schema)))
 
     def insert(self, df: DataFrame, *, overwrite: bool = False) -> None:
         """Append rows by position, or replace all rows while keeping the table's definition."""
@@ -160,6 +178,14 @@ class Table:
         laid_out = ranges.drop("_spread").sortWithinPartitions(*columns)
         self.replace(laid_out, maxRecordsPerFile=rows_per_file)
 
+    def _stored_schema(self) -> StructType:
+        """The schema that :meth:`widen` last recorded, or else that of the files."""
+        version = filesystem.last_number(self.spark, self.location, _SCHEMA_FILE)
+        path = f"{self.location}/{_SCHEMA_FILE}{version}"
+        if version and (recorded := filesystem.first_line(self.spark, path)):
+            return StructType.fromJson(json.loads(recorded))
+        return self.spark.read.load(self.location, self.format, mergeSchema=True).schema
+
     def _registered(self) -> bool:
         return self.spark.catalog.tableExists(self.name)
 

@@ -18,7 +18,13 @@ from pyspark.sql.types import StructType
 
 from smeltery.functions.text import quote_name
 from smeltery.operators.columns import stamp
-from smeltery.sources.csv_types import NUMBERS, common_type, convert, types_shown
+from smeltery.sources.csv_types import (
+    WHOLE_NUMBERS,
+    convert,
+    inferred_type,
+    types_shown,
+    widened_type,
+)
 from smeltery.sources.files import read_csv_by_header, replace_parquet, stream_paths
 from smeltery.storage import filesystem
 from smeltery.storage.tables import Table
@@ -26,10 +32,10 @@ from smeltery.streaming.sinks import start
 
 _AUDIT_COLUMNS = {
     "rescued_data": "string",
+    "surplus_fields": "array<string>",
     "source_file": "string",
     "ingestion_timestamp": "timestamp",
 }
-_ROWS_FOR_FIRST_GUESS = 2_000
 
 
 @dataclass(frozen=True)
@@ -37,10 +43,11 @@ class EvolvingCsvTable:
     """A Parquet table that takes its columns and their types from the CSV files loaded into it.
 
     Column names are lower-cased. A column joins the table with its first value, and older rows read
-    it as null. Its type comes from ``type_hints`` or else from all its values in that batch. An
-    ``int`` column widens when larger or fractional numbers come. Any other value that does not fit
-    its column is null there and is kept as JSON in ``rescued_data``, so that it neither stops the
-    load nor gets lost.
+    it as null. Its type comes from ``type_hints`` or else from all its values in the files that are
+    waiting then. A column of whole numbers widens when larger or fractional ones come. Any other
+    value that does not fit its column is null there and is kept as JSON in ``rescued_data``, and
+    the fields of a line beyond its header are kept in ``surplus_fields``. So nothing stops the load
+    or gets lost.
     """
 
     table: Table
@@ -57,38 +64,31 @@ class EvolvingCsvTable:
         return self.table.read()
 
     def _load_batch(self, files: DataFrame, batch_id: int) -> None:
-        """Write the files with types guessed from their first rows, and again if that was wrong."""
+        """Tell the types in one pass over all rows, and write the rows in a second."""
         paths = [file.path for file in files.collect()]
-        text = read_csv_by_header(self.table.spark, paths, "source_file", reserved=_AUDIT_COLUMNS)
-        names = text.drop("source_file").columns
-        if not names:
-            return
-        known = self._column_types(before_batch=batch_id)
-        texts = F.map_from_arrays(F.lit(names), F.array(*map(quote_name, names)))
-        early = types_shown(text.limit(_ROWS_FOR_FIRST_GUESS), texts)
-        guess = self._fit(known, names, early)
-        stored = self._write(text, guess, batch_id).dropna(subset="rescued_data")
-        misfits = types_shown(stored, F.from_json("rescued_data", "MAP<STRING, STRING>"))
-        types = self._fit(known, names, early, misfits)
-        if types != guess:
-            self._write(text, types, batch_id)
-
-    def _fit(
-        self, known: Mapping[str, str], names: list[str], *evidence: Mapping[str, set[str]]
-    ) -> dict[str, str]:
+        text = read_csv_by_header(
+            self.table.spark, paths, "source_file", "surplus_fields", reserved=_AUDIT_COLUMNS
+        )
+        if names := text.drop(*_AUDIT_COLUMNS).columns:
+            known = self._column_types(before_batch=batch_id)
+            self._write(text, names, self._fit(known, text, names), batch_id)
+
+    def _fit(self, known: Mapping[str, str], text: DataFrame, names: list[str]) -> dict[str, str]:
+        unhinted = [name for name in names if name not in self.type_hints]
+        shown = types_shown(text, [n for n in unhinted if known.get(n) in (None, *WHOLE_NUMBERS)])
         types = dict(known)
         for name in names:
-            kinds = {kind for shown in evidence for kind in shown.get(name, ())}
             if name in self.type_hints:
                 types.setdefault(name, self.type_hints[name])
-            elif known.get(name) == "int":
-                types[name] = common_type({"int", *kinds.intersection(NUMBERS)})
-            elif kinds:
-                types.setdefault(name, common_type(kinds))
+            elif name in shown and name in known:
+                types[name] = widened_type(known[name], shown[name])
+            elif name in shown:
+                types[name] = inferred_type(shown[name])
         return types
 
-    def _write(self, text: DataFrame, types: Mapping[str, str], batch_id: int) -> DataFrame:
-        names = text.drop("source_file").columns
+    def _write(
+        self, text: DataFrame, names: list[str], types: Mapping[str, str], batch_id: int
+    ) -> None:
         raw, typed = F.col("raw"), F.col("typed")
         converted = [convert(raw[name], types[name]).alias(name) for name in names if name in types]
         both = text.select(F.struct("*").alias("raw")).withColumn("typed", F.struct(*converted))
@@ -98,11 +98,11 @@ class EvolvingCsvTable:
         }
         kept = F.to_json(F.struct(*(value.alias(name) for name, value in misfits.items())))
         rescued = F.when(F.coalesce(*misfits.values()).isNotNull(), kept).alias("rescued_data")
-        rows = stamp(both.select("typed.*", rescued, "raw.source_file"), "ingestion_timestamp")
+        rows = both.select("typed.*", rescued, "raw.surplus_fields", "raw.source_file")
 
         self._record(types, batch_id)
         # One folder per batch: a batch that runs again replaces its own rows.
-        return replace_parquet(rows, f"{self.table.path}/batch-{batch_id}")
+        replace_parquet(stamp(rows, "ingestion_timestamp"), f"{self.table.path}/batch-{batch_id}")
 
     @property
     def _schema_folder(self) -> str:

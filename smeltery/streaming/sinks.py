@@ -7,16 +7,24 @@ stream works off its backlog and stops.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
+from smeltery.operators.columns import conform
+from smeltery.operators.joins import lookup_join
 from smeltery.operators.merge import one_per_key
 from smeltery.session import default_settings
+from smeltery.sources.datasets import literal_table
+from smeltery.sources.files import replace_parquet
 from smeltery.storage import filesystem
 from smeltery.storage.tables import SwapTable, Table
 
+_LEAST_PARTITIONS = 16
+_BATCH_MARKER = "_batch-"
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 
 # State that grows with the data is kept on the executors' disks instead of their heaps.
@@ -35,8 +43,10 @@ _MOUNTED_CHECKPOINT = {
 
 def append_stream(stream: DataFrame, table: Table, every: str | None = None) -> StreamingQuery:
     """Append the stream's rows to ``table``, which is created or widened to hold them."""
-    if not table.register(stream.schema):
-        table.widen(stream.schema)
+    if table.exists():
+        stream = conform(stream, table.widen(stream.schema))
+    else:
+        table.register(stream.schema)
     return start(stream.writeStream.format(table.format).option("path", table.path), table, every)
 
 
@@ -53,36 +63,74 @@ def replace_stream(
     return start(writer, table, every, _STATE_ON_DISK if many_groups else {})
 
 
+def refresh_on_change(
+    sources: Sequence[Table], table: SwapTable, compute: Callable[[], DataFrame]
+) -> StreamingQuery:
+    """Replace ``table`` with ``compute()`` if any source has new files, and else do nothing."""
+    table.register(compute().schema)
+    signals = reduce(DataFrame.union, (source.read_stream().select() for source in sources))
+
+    def refresh(batch: DataFrame, _: int) -> None:
+        if not batch.isEmpty():
+            table.replace(compute())
+
+    return start(signals.writeStream.foreachBatch(refresh), table)
+
+
 def accumulate_days(
     stream: DataFrame,
     table: Table,
     day: str,
     add_up: Callable[[DataFrame], DataFrame],
     combine: Callable[[DataFrame], DataFrame],
+    present: Callable[[DataFrame], DataFrame] = lambda totals: totals,
     every: str | None = None,
 ) -> StreamingQuery:
     """Keep a daily aggregate that accepts any lateness, rewriting only the days a batch touches.
 
     Without a watermark a state store would hold, and rewrite, every day there has ever been. Here
-    each batch stores its own partial totals, from ``add_up``, with the checkpoint. ``combine``
-    then turns all partial totals of the touched days into those days' partitions of ``table``. Both
-    results have the date column ``day``. A batch that runs again replaces what it wrote before.
+    ``add_up`` gives a batch's totals, ``combine`` folds them into the running totals of their days,
+    and ``present`` turns those into partitions of ``table``. All have the date column ``day``.
+
+    A day's running totals alternate between two folders and carry their batch's number. So a batch
+    that runs again starts from the same totals, and no batch reads more than two folders of a day.
     """
-    partials = f"{table.checkpoint}/partial_totals"
+    spark, totals = table.spark, add_up(stream)
+    incoming, running = f"{table.checkpoint}/batch_totals", f"{table.checkpoint}/running_totals"
+    stored_schema = StructType([*totals.schema]).add("_batch", "long").add("_slot", "integer")
 
-    def replace_partitions(rows: DataFrame, path: str, row_format: str, *columns: str) -> None:
-        writer = rows.hint("rebalance", day).write.option("partitionOverwriteMode", "dynamic")
+    def write(rows: DataFrame, path: str, row_format: str, mode: str, *columns: str) -> None:
+        writer = rows.hint("rebalance", day).write.option("partitionOverwriteMode", mode)
         writer.save(path, row_format, "overwrite", columns)
 
+    def stored(days: Sequence[str]) -> DataFrame:
+        folders = [f"{running}/{name}" for name in days]
+        existing = [folder for folder in folders if filesystem.match_names(spark, folder, "*")]
+        return spark.read.load(existing, "parquet", stored_schema, basePath=running)
+
     def add_batch(batch: DataFrame, batch_id: int) -> None:
-        totals = add_up(batch)
-        numbered = totals.withColumn("_batch", F.lit(batch_id))
-        replace_partitions(numbered, partials, "parquet", day, "_batch")
-        if touched := filesystem.folders_holding(table.spark, partials, f"_batch={batch_id}"):
-            days = table.spark.read.load(touched, "parquet", totals.schema, basePath=partials)
-            replace_partitions(combine(days.drop("_batch")), table.path, table.format, day)
-
-    table.register(combine(add_up(stream)).schema)
+        write(add_up(batch), incoming, "parquet", "static", day)
+        if not (days := filesystem.match_names(spark, incoming, f"{day}=*")):
+            return
+        earlier = stored(days).filter(F.col("_batch") < batch_id)
+        # One row per day, so the calendar bounds it.
+        slots = earlier.groupBy(F.col(day).alias("_day")).agg(F.max_by("_slot", "_batch"))
+        slots = F.broadcast(literal_table(spark, slots.collect(), "_day DATE, _current INT"))
+        same_day = F.col(day).eqNullSafe(F.col("_day"))
+        current = earlier.join(slots, same_day & (F.col("_slot") == F.col("_current")), "semi")
+        added = spark.read.load(incoming, "parquet", totals.schema)
+        folded = combine(added.unionByName(current.select(*totals.columns)))
+        placed = folded.join(slots, same_day, "left").select(
+            *totals.columns,
+            F.lit(batch_id).cast("bigint").alias("_batch"),
+            F.coalesce(1 - F.col("_current"), F.lit(0)).alias("_slot"),
+        )
+        write(placed, running, "parquet", "dynamic", day, "_slot")
+        latest = stored(days).filter(F.col("_batch") == batch_id).select(*totals.columns)
+        write(present(latest), table.path, table.format, "dynamic", day)
+
+    filesystem.make_folder(spark, running)
+    table.register(present(combine(totals)).schema)
     return start(stream.writeStream.foreachBatch(add_batch), table, every)
 
 
@@ -98,17 +146,61 @@ def merge_stream(
     """Keep one row per key in ``table``: the last by ``order``, or else the first ever seen.
 
     The stored row competes with the batch's rows on ``order``. So the table itself is the only
-    state, and replays, batch boundaries and late arrivals cannot change the outcome.
+    state, and replays, batch boundaries and late arrivals cannot change the outcome. A batch that
+    changes nothing writes nothing to the table, and one that only adds keys appends them. Only a
+    batch that displaces a stored row rewrites the table.
     """
+    key, place = F.struct(*keys).alias("_key"), F.struct(*order)
 
     def merge_batch(batch: DataFrame, _: int) -> None:
-        if not batch.isEmpty():
-            table.replace(one_per_key(table.read().unionByName(batch), keys, order, last=last))
+        stored, offered = table.read(), one_per_key(batch, keys, order, last=last)
+        if not filesystem.has_data(table.spark, table.location):
+            table.replace(offered)
+            return
+        held, places = F.col("_held"), stored.select(key, place.alias("_held"))
+        rivals = offered.select("*", key).join(places, "_key", "left")
+        wins = held.isNull() | (place > held if last else place < held)
+        winners = replace_parquet(rivals.filter(wins), f"{table.checkpoint}/winners")
+        changed, displacing = winners.agg(F.count("*"), F.count(held)).first()
+        rows = winners.select(*stored.columns)
+        if displacing:
+            kept = stored.select("*", key).join(winners.select("_key"), "_key", "anti")
+            table.replace(kept.drop("_key").unionByName(rows))
+        elif changed:
+            rows.write.save(table.location, table.format, "append")
+            table.spark.catalog.refreshTable(table.name)
 
     table.register(stream.schema)
     return start(stream.writeStream.foreachBatch(merge_batch), table, every)
 
 
+def release_when_known(
+    stream: DataFrame, known: Table, key: str, released: Table, waiting: SwapTable
+) -> StreamingQuery:
+    """Pass a stream's rows on to ``released`` once ``known`` has their key, and hold the others.
+
+    New rows of either side start a batch. It writes its own folder of ``released`` and then swaps
+    in the rows that still wait, marked with its number. A batch that runs again before that swap
+    replaces its folder, and one that runs again after it is skipped.
+    """
+    spark = released.spark
+
+    def sort_batch(batch: DataFrame, batch_id: int) -> None:
+        if filesystem.last_number(spark, waiting.location, _BATCH_MARKER) == batch_id:
+            return
+        keys = known.read().select(key, F.lit(True).alias("_known")).distinct()
+        rows = lookup_join(waiting.read().unionByName(batch), keys, key, "left")
+        ready = rows.filter("_known").select(*stream.columns)
+        ready.write.save(f"{released.path}/batch-{batch_id}", released.format, "overwrite")
+        with waiting.replacing(rows.filter("_known IS NULL").select(*stream.columns)) as folder:
+            filesystem.write_line(spark, f"{folder}/{_BATCH_MARKER}{batch_id}")
+
+    waiting.register(stream.schema)
+    released.register(stream.schema, options={"recursiveFileLookup": "true"})
+    wake_up = conform(known.read_stream().filter(F.lit(False)).select(key), stream.schema)
+    return start(stream.union(wake_up).writeStream.foreachBatch(sort_batch), released)
+
+
 def start(
     writer: DataStreamWriter,
     table: Table,
@@ -122,10 +214,9 @@ def start(
     settings = dict(settings or {})
     if filesystem.full_path(table.spark, table.checkpoint).startswith("file:"):
         settings |= _MOUNTED_CHECKPOINT
-    context = table.spark.sparkContext
-    if context.master.startswith("local"):
-        # Nothing merges a stream's small partitions, and each of them opens a state store.
-        settings["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
+    # Nothing merges a stream's small partitions and each opens a state store, so one per core.
+    cores = max(table.spark.sparkContext.defaultParallelism, _LEAST_PARTITIONS)
+    settings["spark.sql.shuffle.partitions"] = str(cores)
     writer = writer.queryName(table.name).option("checkpointLocation", table.checkpoint)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     with default_settings(table.spark, settings):

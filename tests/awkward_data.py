@@ -348,6 +348,30 @@ def _conversations(pick):
     ]
 
 
+def _taxi_drift_lines(pick):
+    values = [None, "1", "-2", "007", "NA", "12F", "NaN", "3,50", 'say "hi"', "two\nlines"]
+    surplus = [None, [], ["x"], ["", "a,b", None, '"'], ["two\nlines"]]
+    months = {date(2024, 4, 1): "9999999999", date(2024, 5, 1): "1.5"}
+    return [
+        (
+            month,
+            pick.choice(values),
+            "4/1/24 8:00",
+            pick.choice(values),
+            "N",
+            *pick.choices([*values, wide], k=16),
+            pick.choice(surplus),
+        )
+        for month, wide in months.items()
+        for _ in range(60)
+    ]
+
+
+def _energy_customer_arrivals(pick):
+    days = ["2024-02-24", "2024-02-25", "2024-03-01", "2024-03-09"]
+    return [(pick.choice(_METERED), utc(pick.choice(days))) for _ in range(16)]
+
+
 _DATASETS = {
     "order_messages": _order_messages,
     "taxi_trips": _taxi_trips,
@@ -363,4 +387,6 @@ _DATASETS = {
     "csv_files": _csv_files,
     "embeddings": _embeddings,
     "conversations": _conversations,
+    "taxi_drift_lines": _taxi_drift_lines,
+    "energy_customer_arrivals": _energy_customer_arrivals,
 }

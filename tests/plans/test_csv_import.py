@@ -5,15 +5,18 @@ import io
 import os
 import re
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
 from smeltery.errors import RejectedInput
 from smeltery.plans.csv_import import queries
 from smeltery.plans.csv_import.database import bulk_load
-from smeltery.plans.csv_import.lake import load_tables
+from smeltery.plans.csv_import.lake import import_files, load_tables
 from smeltery.sources.csv_text import read_csv_folder
-from smeltery.sources.jdbc import TableName, embedded_database
+from smeltery.sources.datasets import read_dataset
+from smeltery.sources.jdbc import TableName
+from tests.embedded import embedded_database
 from tests.support import frame, records, rows, run_sql
 
 FILE = "file_id BIGINT, file_name STRING, file_text STRING"
@@ -59,7 +62,29 @@ def test_the_database_load_reports_every_file(spark, either_dir):
         bad = len(found[1:]) - good
         outcome = ("SUCCESS", good) if found and bad <= 10 else ("FAILED", 0)
         expected.append((file_id, table, good, bad, *outcome))
-    assert rows(queries.database_load(spark, either_dir)) == expected
+    with embedded_database(spark) as database:
+        outcome = bulk_load(read_dataset(spark, either_dir, queries.FILES), database, "imports")
+    assert rows(outcome.files) == expected
+
+
+def test_the_lake_import_reports_every_file(spark, either_dir):
+    expected = []
+    for file_id, table, found, width in parsed_files(either_dir):
+        bad = [number for number, record in enumerate(found[1:], 1) if len(record) != width]
+        status = "SUCCESS" if found else "FAILED"
+        loaded = len(found[1:]) - len(bad)
+        expected.append((file_id, table, status, loaded, len(bad), bad, not found))
+    report = rows(queries.import_report(spark, either_dir))
+    assert [(*row[:-1], bool(row[-1])) for row in report] == expected
+
+
+def test_every_file_of_a_table_that_cannot_be_written_fails(spark, schema):
+    broken = Path(schema.table("t").path.removeprefix("file:"))
+    broken.mkdir()
+    (broken / "part-0.parquet").write_text("not Parquet")
+    files = frame(spark, FILE, (1, "t.csv", "a\n1"), (2, "t.csv", "a\n2"), (3, "u.csv", "a\n1"))
+    report = import_files(files, schema).report()
+    assert rows(report, "file_id", "status") == [(1, "FAILED"), (2, "FAILED"), (3, "SUCCESS")]
 
 
 def test_a_folder_loads_once_and_keeps_its_first_header(spark, schema, tmp_path):

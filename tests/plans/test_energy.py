@@ -5,7 +5,7 @@ import pytest
 
 from smeltery.plans.energy import duckdb_sql, queries
 from smeltery.plans.energy.job import EnergyJob
-from tests.support import assert_matches_sql, frame, rows, utc
+from tests.support import assert_matches_sql, column, forget_last_commit, frame, rows, utc
 
 # The customers are made up for these tests.
 CUSTOMERS = """customer_id,first_name,last_name,email,address,city,state,zip_code,plan_id
@@ -63,6 +63,32 @@ def test_late_readings_correct_their_own_day(spark, warehouse, tmp_path, setting
     }
 
 
+def test_readings_wait_for_their_customer(spark, warehouse, tmp_path):
+    job = EnergyJob(warehouse, hold_unknown=True)
+    folders = readings, customers, plans = [tmp_path / name for name in ("r", "c", "p")]
+    for folder in folders:
+        folder.mkdir()
+    (plans / "1.csv").write_text(PLANS)
+    lines = [
+        json.dumps({"customer_id": who, "kwh_reading": kwh, "timestamp": "2024-03-01T10:00:00"})
+        for who, kwh in [("C1", 1.0), ("C1", 1.0), ("C1", 0.0), ("C3", 2.0), (None, 3.0)]
+    ]
+    (readings / "1.json").write_text("\n".join(lines))
+    job.run(*map(str, folders))
+    assert column(job.waiting.read(), "customer_id") == ["C1", "C1", "C3"]
+    assert job.enriched.read().isEmpty()
+
+    (customers / "1.csv").write_text(CUSTOMERS)
+    job.run(*map(str, folders))
+    accounts = job.accounts.location
+    forget_last_commit(job.released)
+    job.run(*map(str, folders))
+    assert job.accounts.location == accounts
+    assert column(job.waiting.read(), "customer_id") == ["C3"]
+    usage = rows(job.customer_usage.read(), "customer_id", "reading_date", "total_kwh_daily")
+    assert usage == [("C1", date(2024, 3, 1), 2.0)]
+
+
 def test_adding_up_before_the_join_gives_the_same_usage(spark, either_dir):
     usage = queries.daily_usage(spark, either_dir)
     assert_matches_sql(usage, duckdb_sql.DAILY_CUSTOMER_USAGE, either_dir)

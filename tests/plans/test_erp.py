@@ -4,7 +4,8 @@ from smeltery.plans.erp import job, queries
 from smeltery.plans.erp.job import SourceTable
 from smeltery.plans.erp.snapshots import ExtractLog
 from smeltery.sources.files import read_csv, replace_parquet
-from smeltery.sources.jdbc import TableName, embedded_database
+from smeltery.sources.jdbc import TableName
+from tests.embedded import embedded_database
 from tests.support import column, frame, records, rows, run_sql, utc
 
 ORDERS = SourceTable(TableName("erp", "Orders"), ["id"], large=True)
@@ -50,6 +51,27 @@ def test_bronze_takes_a_column_that_the_source_has_gained(spark, schema, tmp_pat
     assert rows(bronze.read(), "id", "note") == [(1, None), (1, "new")]
 
 
+def test_a_grown_column_is_widened_and_an_incompatible_one_refused(spark, schema, tmp_path):
+    staging, bronze = str(tmp_path), schema.table("orders")
+    outcomes = []
+    for kind, value in [("INT", 1), ("BIGINT", 2**40), ("STRING", "3"), ("INT", 4)]:
+        replace_parquet(frame(spark, f"id {kind}", (value,)), staging)
+        outcomes.append(job.try_load_staged(staging, bronze))
+        bronze.unregister()
+    assert outcomes == [
+        ("SUCCESS", 1, None),
+        ("SUCCESS", 2, None),
+        ("FAILED", None, "id is stored as bigint but comes as string"),
+        ("SUCCESS", 3, None),
+    ]
+    assert column(bronze.read(), "id") == [1, 4, 2**40]
+
+
+def test_an_interrupted_load_finishes_before_staging_is_replaced(database, warehouse):
+    job.extract(database, ORDERS, f"{warehouse.root}/staging/orders")
+    assert job.load_manifest(database, [ORDERS], warehouse).first().bronze_rows == 2 * len(ROWS)
+
+
 def test_a_copy_appends_to_the_table_that_the_first_one_created(database, schema):
     target, days = schema.table("orders"), [utc("2015-06-01"), utc("2015-06-02")]
     for day in days:

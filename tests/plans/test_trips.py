@@ -4,9 +4,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from smeltery import Warehouse
-from smeltery.plans.trips import reports
+from smeltery.errors import SPARK_FAILURES
+from smeltery.plans.trips import queries, reports
 from smeltery.plans.trips.job import TripsJob
-from smeltery.plans.trips.star import parse_trip_time
+from smeltery.plans.trips.star import misfit_counts, parse_trip_time
 from tests.support import column, final_plan, frame, rows, utc
 
 
@@ -72,3 +73,45 @@ def test_filters_on_the_layout_keys_reach_the_scan(job, settings):
     assert rows(days, "payment_type_name", "total_revenue") == [("Credit card", 5.25)]
     for pushed in ("EqualTo(vendor_id,1)", "EqualTo(payment_type_id,1)", "LessThan(pickup_date"):
         assert pushed in final_plan(days)
+
+
+@pytest.mark.parametrize("dirty_delivery", [0, 1])
+def test_dirty_values_stop_no_run_and_stay_in_bronze(warehouse, tmp_path, dirty_delivery):
+    trips, deliveries = TripsJob(warehouse), ["1,2\n"]
+    deliveries.insert(dirty_delivery, '2,NA\n3,1.5\n4,4,EXTRA,"a,b"\n')
+    for number, lines in enumerate(deliveries):
+        (tmp_path / f"{number}.csv").write_text("total_amount,passenger_count\n" + lines)
+        trips.run(str(tmp_path))
+    bronze = trips.records.read()
+    assert rows(bronze, "total_amount", "passenger_count", "rescued_data", "surplus_fields") == [
+        (1, 2.0, None, None),
+        (2, None, '{"passenger_count":"NA"}', None),
+        (3, 1.5, None, None),
+        (4, 4.0, None, ["EXTRA", "a,b"]),
+    ]
+    fact = rows(trips.fact.read(), "total_amount", "passenger_count")
+    assert fact == [(1.0, 2), (2.0, None), (3.0, None), (4.0, 4)]
+    assert misfit_counts(bronze) == {"passenger_count": 1}
+
+
+def test_a_column_that_began_as_text_still_gives_its_numbers(warehouse, tmp_path):
+    (tmp_path / "1.csv").write_text("total_amount,passenger_count\n1,NA\n2,12F\n3,3\n")
+    trips = TripsJob(warehouse)
+    trips.run(str(tmp_path))
+    assert column(trips.records.read(), "passenger_count") == ["12F", "3", "NA"]
+    assert column(trips.fact.read(), "passenger_count") == [None, None, 3]
+
+
+def test_a_failed_rebuild_leaves_the_previous_fact_table(spark, job):
+    with pytest.raises(SPARK_FAILURES):
+        job.build_fact(spark.range(2).selectExpr("1D / id AS total_amount"))
+    assert job.fact.read().count() == 3
+
+
+def test_long_trips_read_no_times(spark, data_dir):
+    assert "lpep_" not in final_plan(queries.long_by_rate(spark, data_dir))
+
+
+@pytest.mark.parametrize("query", [queries.hourly_pattern, queries.type_comparison])
+def test_means_and_medians_come_from_one_stored_pass(spark, data_dir, query):
+    assert all("counted_trips" in path for path in query(spark, data_dir).inputFiles())

@@ -1,7 +1,7 @@
 import json
 
 from smeltery.cli import main
-from smeltery.sources.jdbc import embedded_database
+from tests.embedded import embedded_database
 from tests.support import rows
 
 
@@ -32,3 +32,20 @@ def test_a_query_is_printed_or_stored(spark, data_dir, tmp_path, capsys):
     assert "Tarnwick Inc." in capsys.readouterr().out
     main([*command, "--output", str(tmp_path / "totals")])
     assert spark.read.parquet(str(tmp_path / "totals")).count() == 2
+
+
+def test_an_import_that_loses_a_file_says_so(spark, tmp_path):
+    drop, report = tmp_path / "drop 50%", str(tmp_path / "report")
+    drop.mkdir()
+    (drop / "good.csv").write_text("a,b\n1,2\nshort\n")
+    command = ["import-csv", str(drop), str(tmp_path / "lake")]
+    assert main(command) == 0
+    (drop / "latin.csv").write_bytes("name\nJosé\n".encode("latin-1"))
+    (drop / "void.csv").touch()
+    assert main([*command, "--output", report]) == 1
+    columns = ("table_name", "status", "loaded_rows", "bad_record_nos", "error")
+    assert rows(spark.read.parquet(report), *columns) == [
+        ("good", "SUCCESS", 1, [2], None),
+        ("latin", "FAILED", 0, [], "the file is not UTF-8"),
+        ("void", "FAILED", 0, [], "the file has no header record"),
+    ]

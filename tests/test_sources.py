@@ -7,14 +7,17 @@ from pyspark.sql import functions as F
 
 from smeltery.errors import RejectedInput
 from smeltery.sources import csv_text, files, messages
-from smeltery.sources.jdbc import TableName, embedded_database
+from smeltery.sources.jdbc import TableName
 from tests.awkward_data import AWKWARD_TEXTS
+from tests.embedded import embedded_database
 from tests.support import column, frame, rows, utc
 
 
 def test_a_bad_field_or_body_drops_no_message(spark):
     # The damaged bodies are made up for this test.
     damaged = [b'{"name": "a", "n": 2', b'{"name": "a"} junk', b'[{"name": "a"}]', b"\xfa"]
+    damaged += [b'{"name": "a"} junk}', b'{"name": "a"}{"name": "b"}', b'{"n": 1},{"n": 2}']
+    damaged += [b'{"n": 1},{"_end_of_body": 0}] junk', b'{"name": "a", "n": oops}']
     bodies = {
         b' {"name": "a", "n": 2, "N": 3, "other": {"x": 1}}\n': ("a", 2, None),
         b'{"name": "a", "n": "two", "price": 1.5}': ("a", None, 1.5),
@@ -45,6 +48,11 @@ def test_csv_files_read_back_to_the_same_values(spark, tmp_path):
     assert rows(read_back) == rows(written.replace("", None))
 
 
+def test_a_single_column_keeps_its_empty_rows(spark, tmp_path):
+    files.write_csv(frame(spark, "a STRING", ("x",), (None,), ("",)), str(tmp_path))
+    assert column(files.read_csv(spark, str(tmp_path), "a STRING"), "a") == [None, None, "x"]
+
+
 @pytest.mark.parametrize("line_breaks", ["", "\r\n"])
 def test_random_text_survives_csv_files(spark, tmp_path, line_breaks):
     pick, alphabet = random.Random(9), "a\",\\ \t#'\0\N{BOM}😀" + line_breaks

@@ -8,13 +8,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from smeltery.operators.aggregate import summarize
+from smeltery.operators.joins import hot_keys, lookup_join
 from smeltery.operators.quality import Rules
-from smeltery.sources.files import stream_json
+from smeltery.sources.files import stream_files, stream_json
 from smeltery.streaming.evolving_csv import EvolvingCsvTable
 from smeltery.streaming.progress import finish, rule_outcomes
 from smeltery.streaming.sinks import accumulate_days, append_stream, merge_stream, replace_stream
 from smeltery.streaming.windows import summarize_days
-from tests.support import column, final_plan, rows, utc
+from tests.support import column, final_plan, forget_last_commit, rows, utc
 
 
 class Landing:
@@ -38,14 +39,6 @@ def landing(spark, tmp_path):
     return Landing(spark, tmp_path)
 
 
-def forget_last_commit(table):
-    """Leave the checkpoint as a crash does after a batch was written but not yet recorded."""
-    commits = Path(table.checkpoint.removeprefix("file:"), "commits")
-    last = max(int(path.name) for path in commits.iterdir() if path.name.isdigit())
-    for name in (str(last), f".{last}.crc"):
-        (commits / name).unlink(missing_ok=True)
-
-
 def test_appends_resume_without_loss_or_doubles(landing, schema):
     table = schema.table("events")
 
@@ -62,7 +55,25 @@ def test_appends_resume_without_loss_or_doubles(landing, schema):
     run()
     assert run().batches == 0
     assert column(table.read(), "n") == [1, 1, 2]
-    assert column(table.recent_rows(files=1), "n") == [2]
+
+
+def test_a_key_that_is_hot_only_in_the_newest_of_many_files_is_split(spark, schema, settings):
+    settings("spark.sql.autoBroadcastJoinThreshold", "-1")
+    source, target = schema.table("events"), schema.table("joined")
+    lookup = spark.range(-1, 6000).selectExpr("id AS key", "id AS value")
+
+    def run():
+        traffic = source.unread_by(target)
+        hot = column(hot_keys(traffic, "key", 32), "_hot_key")
+        joined = lookup_join(source.read_stream(), lookup, "key", traffic=traffic)
+        finish(append_stream(joined, target))
+        return hot
+
+    source.replace(spark.range(6000).selectExpr("id AS key"), maxRecordsPerFile=10)
+    assert (len(source.read().inputFiles()), run()) == (600, [])
+    source.append(spark.range(100, numPartitions=1).selectExpr("-1L AS key"))
+    assert run() == [-1]
+    assert (source.unread_by(target).count(), target.read().count()) == (0, 6100)
 
 
 def test_a_stream_with_an_interval_keeps_running(landing, schema):
@@ -119,6 +130,36 @@ def test_a_daily_aggregate_rewrites_only_the_touched_days(landing, schema):
     assert "PartitionFilters: [isnotnull(day" in final_plan(table.read().filter("day > '2024'"))
 
 
+def test_a_day_keeps_two_folders_of_totals_however_many_batches_it_has(landing, schema):
+    table = schema.table("days")
+    for n in range(1, 7):
+        landing.deliver({"time": "2024-01-01", "n": n})
+    stream = stream_files(landing.spark, str(landing.folder), "json", "time DATE, n INT", 1)
+
+    def add_up(events):
+        return summarize(events, ["time"], n="sum(n)")
+
+    report = finish(accumulate_days(stream, table, "time", add_up, add_up))[table.name]
+    assert (report.batches, column(table.read(), "n")) == (6, [21])
+    assert len(list(Path(table.checkpoint.removeprefix("file:")).glob("running_totals/*/*"))) == 2
+
+
+def test_a_merge_writes_only_for_new_keys(landing, schema):
+    table = schema.swap_table("first_seen")
+
+    def run(*lines):
+        landing.deliver(*({"key": key, "n": n} for key, n in lines))
+        finish(merge_stream(landing.stream().drop("time"), table, ["key"], ["n"], last=False))
+        return set(table.read().inputFiles())
+
+    files = run(("a", 1), (None, 2))
+    assert run(("a", 3), (None, 4)) == files
+    assert run(("a", 5), ("b", 6)) > files
+    forget_last_commit(table)
+    run()
+    assert rows(table.read()) == [(None, 2), ("a", 1), ("b", 6)]
+
+
 @pytest.mark.parametrize(("last", "winner"), [(False, 1), (True, 9)])
 def test_a_merge_ignores_batch_boundaries_and_replays(landing, schema, last, winner):
     table = schema.swap_table("current")
@@ -206,3 +247,24 @@ def test_csv_columns_are_matched_by_name_and_widen(schema, tmp_path):
     ]
     assert loaded.filter("id = 2").first().note.splitlines() == ["x,", '"y"']
     assert loaded.filter("id = 3").first().source_file.endswith("c.csv.gz")
+
+
+@pytest.mark.parametrize("position", [0, 2500])
+def test_the_place_of_a_misfit_does_not_decide_its_fate(schema, tmp_path, position):
+    values = ["1.5"] * 3000
+    values[position] = "12F"
+    (tmp_path / "a.csv").write_text("\n".join(["fee", *values]))
+    evolving = EvolvingCsvTable(schema.table("lines"))
+    finish(evolving.load(str(tmp_path)))
+    assert rows(evolving.read().groupBy("fee", "rescued_data").count()) == [
+        (None, '{"fee":"12F"}', 1),
+        (1.5, None, 2999),
+    ]
+
+
+def test_a_column_widens_twice_and_its_older_files_stay_readable(schema, tmp_path):
+    evolving = EvolvingCsvTable(schema.table("lines"))
+    for value in ("1", "9007199254740993", "1.5"):
+        (tmp_path / f"{value}.csv").write_text(f"n\n{value}\n")
+        finish(evolving.load(str(tmp_path)))
+    assert column(evolving.read(), "n") == [1, 1.5, 9007199254740993]
