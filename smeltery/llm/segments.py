@@ -11,11 +11,12 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from smeltery.llm.arrays import bounds_of, lists, ranges
 from smeltery.llm.texts import joined_bytes, split_bytes
 
-_REMEMBERED_BYTES = 6 * 2**20
+_REMEMBERED_BYTES = 16 * 2**20
 
 
 def tokenizer_file(name: str) -> str:
@@ -42,7 +43,7 @@ class SegmentEncoder:
     def _forget(self) -> None:
         self.known = pa.array([], pa.large_binary())
         self.ids = np.zeros(0, np.int32)
-        self.counts = np.zeros(0, np.int64)
+        self.id_bounds = np.zeros(1, np.int64)
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
@@ -53,17 +54,27 @@ class SegmentEncoder:
         is_edge[bounds] = True
         edges = np.flatnonzero(is_edge)
 
+        segments = split_bytes(data, edges).dictionary_encode()
+        slots = self._slots(segments.dictionary)
+        codes = segments.indices.to_numpy()
+        firsts = self.id_bounds[slots]
+        counts = (self.id_bounds[slots + 1] - firsts)[codes]
+        ids = self.ids[ranges(firsts[codes], counts)]
+        return lists(bounds_of(counts)[np.searchsorted(edges, bounds)], ids)
+
+    def _slots(self, distinct: pa.Array) -> np.ndarray:
+        """Where each segment is remembered, after encoding those that are new."""
         if self.known.nbytes > _REMEMBERED_BYTES:
             self._forget()
-        seen = len(self.known)
-        coded = pa.concat_arrays([self.known, split_bytes(data, edges)]).dictionary_encode()
-        self.known = coded.dictionary
-        if len(self.known) > seen:
-            ids, counts = self.encode(self.known[seen:])
+        # The hash table is built over the batch, which is far smaller than the memory.
+        places = pc.index_in(self.known, distinct).fill_null(-1).to_numpy()
+        recalled = np.flatnonzero(places >= 0)
+        slots = np.full(len(distinct), -1)
+        slots[places[recalled]] = recalled
+        if len(new := np.flatnonzero(slots < 0)):
+            slots[new] = len(self.known) + np.arange(len(new))
+            ids, counts = self.encode(added := distinct.take(new))
             self.ids = np.concatenate([self.ids, ids.astype(np.int32)])
-            self.counts = np.concatenate([self.counts, counts])
-
-        codes = coded.indices.to_numpy()[seen:]
-        counts = self.counts[codes]
-        ids = self.ids[ranges(bounds_of(self.counts)[codes], counts)]
-        return lists(bounds_of(counts)[np.searchsorted(edges, bounds)], ids)
+            self.id_bounds = np.append(self.id_bounds, self.id_bounds[-1] + np.cumsum(counts))
+            self.known = pa.concat_arrays([self.known, added])
+        return slots
