@@ -9,20 +9,22 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 
 from smeltery.llm.arrays import (
+    bounds_of,
     elements,
     grouped,
+    lists,
     merge_spans,
     ranges,
     run_heads,
     scramble,
     sizes,
     sliding,
-    whole,
     window_hashes,
 )
-from smeltery.llm.texts import Bytes, Words, spans_per_text, text_of
+from smeltery.llm.texts import Bytes, Words, joined_bytes, spans_per_text, split_bytes, text_of
 
 _WINDOWS_AT_A_TIME = 2**15
 
@@ -156,6 +158,7 @@ class RepeatSearch:
             rank=ranks[sent],
             position=firsts[sent].astype(np.int32),
         )
+        dealt |= _packed(dealt.pop("passage"))
         unsent = {"position": firsts, "windows": windows, "same_as": same_as}
         notes = {name: [v[same_as != firsts].astype(np.int32)] for name, v in unsent.items()}
         parts = [pa.table({"shard": shard, **dealt}), pa.table(notes)]
@@ -172,7 +175,7 @@ class RepeatSearch:
 
     def search_shard(self, arrived: pa.Table) -> pa.Table:
         """Index a shard's passages, and tell each block the runs of its windows that repeat."""
-        passages = whole(arrived["passage"]).flatten().dictionary_encode()
+        passages = _unpacked(arrived).dictionary_encode()
         codes = passages.indices.to_numpy()
         ranks = np.unique(elements(arrived["rank"]), return_inverse=True)[1].astype(np.int32)
         units = self.units(passages.dictionary)
@@ -219,6 +222,22 @@ class RepeatSearch:
         return block.append_column("found", found)
 
 
+def _packed(passages: pa.ListArray) -> dict[str, pa.Array]:
+    """Each list of passages as one zstandard frame, which is far smaller than the shuffle's own."""
+    data, bounds = joined_bytes(passages.flatten())
+    compress = zstandard.ZstdCompressor(level=1).compress
+    edges = pairwise(bounds[passages.offsets.to_numpy()].tolist())
+    return {
+        "passages": pa.array([compress(data[start:end]) for start, end in edges], pa.binary()),
+        "size": lists(passages.offsets, np.diff(bounds).astype(np.int32)),
+    }
+
+
+def _unpacked(rows: pa.Table) -> pa.Array:
+    frames = map(zstandard.ZstdDecompressor().decompress, rows["passages"].to_pylist())
+    return split_bytes(b"".join(frames), bounds_of(elements(rows["size"])))
+
+
 def _cut(firsts: np.ndarray, counts: np.ndarray, limits: np.ndarray):
     """Cut each range into pieces within its limit. Returns their firsts, counts and ranges."""
     pieces = -(-counts // limits)

@@ -36,8 +36,8 @@ _BYTES_PER_ROW = 64
 _ANCHOR_COUNTS = "bucket long, block long, anchor array<long>, uses array<int>"
 _SHARED_ANCHORS = "block long, anchor array<long>, uses array<int>, hot array<boolean>"
 _PASSAGES = (
-    "shard long, block long, passage array<binary>, rank array<long>, position array<int>, "
-    "windows array<int>, same_as array<int>"
+    "shard long, block long, rank array<long>, position array<int>, passages binary, "
+    "size array<int>, windows array<int>, same_as array<int>"
 )
 _REPEATED_RUNS = "block long, position array<int>, windows array<int>"
 _FOUND = f"found struct<units: long, repeated: long, spans: {BYTE_SPANS}>"
@@ -49,12 +49,12 @@ def find_repeats(docs: DataFrame, search: RepeatSearch, key: str, text: str, nam
     anchors = store(_shared_anchors(search, rows), "shared_anchors")
     passages = store(_dealt_passages(search, rows, anchors), "passages")
     runs = (
-        passages.filter(F.col("shard").isNotNull())
-        .select("shard", "block", "passage", "rank", "position")
+        passages.filter("shard IS NOT NULL")
+        .drop("windows", "same_as")
         .groupBy("shard")
         .applyInArrow(lambda shard: search.search_shard(shard), _REPEATED_RUNS)
     )
-    unsent = passages.filter(F.col("shard").isNull()).drop("shard", "passage", "rank")
+    unsent = passages.filter("shard IS NULL").select("block", "position", "windows", "same_as")
     answers = store(runs, "repeated_runs").unionByName(unsent, allowMissingColumns=True)
     return (
         rows.groupBy("block")
