@@ -96,8 +96,8 @@ def search_filtered(
     admitted = lookup_join(offered, sizes, "cell")
     for name, floor in zip(filters.above, floors, strict=True):
         admitted = admitted.filter(F.isnull(floor) | (F.col(name) > F.col(floor)))
-    asked = lookup_join(queries, sizes, "cell")
-    scored = score_tiles(admitted.drop(*floors), asked.drop(*floors), filters, best_pairs, tile_rows)
+    asked = lookup_join(queries, sizes.drop(*floors), "cell")
+    scored = score_tiles(admitted.drop(*floors), asked, filters, best_pairs, tile_rows)
     return rank_matches(scored, max((kind.k or 1 for kind in kinds), default=1))
 
 

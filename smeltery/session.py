@@ -8,6 +8,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from itertools import count
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
+Stage = Callable[[DataFrame, str], DataFrame]
 
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -80,7 +82,25 @@ def stage(df: DataFrame, purpose: str, partition_by: str | None = None) -> DataF
     The rows are computed once, survive the loss of an executor, are read column by column, and
     have a measured size on which a later join can decide whether to broadcast them.
     """
-    path = scratch_folder(df.sparkSession, purpose)
+    return _written(df, scratch_folder(df.sparkSession, purpose), partition_by)
+
+
+@contextmanager
+def temporary_stages(spark: SparkSession) -> Iterator[Stage]:
+    """Yield a function like :func:`stage`, whose tables are removed when the block ends.
+
+    They lie in one new, uniquely named folder, and nothing else is ever removed.
+    """
+    folder, numbers = scratch_folder(spark, "temporary"), count()
+    try:
+        yield lambda df, purpose: _written(df, f"{folder}/{purpose}_{next(numbers)}")
+    finally:
+        location = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        settings = spark._jsparkSession.sessionState().newHadoopConf()
+        location.getFileSystem(settings).delete(location, True)
+
+
+def _written(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     df.write.parquet(path, partitionBy=partition_by)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 

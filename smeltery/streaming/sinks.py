@@ -7,6 +7,7 @@ stream works off its backlog and stops.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -17,14 +18,14 @@ from pyspark.sql.types import StructType
 from smeltery.operators.columns import conform
 from smeltery.operators.joins import lookup_join
 from smeltery.operators.merge import one_per_key
-from smeltery.session import default_settings
+from smeltery.session import default_settings, temporary_stages
 from smeltery.sources.datasets import literal_table
-from smeltery.sources.files import replace_parquet
 from smeltery.storage import filesystem
 from smeltery.storage.tables import SwapTable, Table
 
 _LEAST_PARTITIONS = 16
 _BATCH_MARKER = "_batch-"
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 
 # State that grows with the data is kept on the executors' disks instead of their heaps.
@@ -96,38 +97,40 @@ def accumulate_days(
     that runs again starts from the same totals, and no batch reads more than two folders of a day.
     """
     spark, totals = table.spark, add_up(stream)
-    incoming, running = f"{table.checkpoint}/batch_totals", f"{table.checkpoint}/running_totals"
+    running = f"{table.checkpoint}/running_totals"
     stored_schema = StructType([*totals.schema]).add("_batch", "long").add("_slot", "integer")
 
-    def write(rows: DataFrame, path: str, row_format: str, mode: str, *columns: str) -> None:
-        writer = rows.hint("rebalance", day).write.option("partitionOverwriteMode", mode)
+    def replace_partitions(rows: DataFrame, path: str, row_format: str, *columns: str) -> None:
+        writer = rows.hint("rebalance", day).write.option("partitionOverwriteMode", "dynamic")
         writer.save(path, row_format, "overwrite", columns)
 
-    def stored(days: Sequence[str]) -> DataFrame:
-        folders = [f"{running}/{name}" for name in days]
+    def stored(days: Sequence[date | None]) -> DataFrame:
+        folders = [f"{running}/{day}={value or _NULL_PARTITION}" for value in days]
         existing = [folder for folder in folders if filesystem.match_names(spark, folder, "*")]
         return spark.read.load(existing, "parquet", stored_schema, basePath=running)
 
-    def add_batch(batch: DataFrame, batch_id: int) -> None:
-        write(add_up(batch), incoming, "parquet", "static", day)
-        if not (days := filesystem.match_names(spark, incoming, f"{day}=*")):
-            return
+    def fold(added: DataFrame, days: Sequence[date | None], batch_id: int) -> DataFrame:
         earlier = stored(days).filter(F.col("_batch") < batch_id)
-        # One row per day, so the calendar bounds it.
-        slots = earlier.groupBy(F.col(day).alias("_day")).agg(F.max_by("_slot", "_batch"))
-        slots = F.broadcast(literal_table(spark, slots.collect(), "_day DATE, _current INT"))
+        slots = earlier.groupBy(day).agg(F.max_by("_slot", "_batch")).collect()
+        slots = F.broadcast(literal_table(spark, slots, "_day DATE, _current INT"))
         same_day = F.col(day).eqNullSafe(F.col("_day"))
         current = earlier.join(slots, same_day & (F.col("_slot") == F.col("_current")), "semi")
-        added = spark.read.load(incoming, "parquet", totals.schema)
         folded = combine(added.unionByName(current.select(*totals.columns)))
-        placed = folded.join(slots, same_day, "left").select(
+        return folded.join(slots, same_day, "left").select(
             *totals.columns,
             F.lit(batch_id).cast("bigint").alias("_batch"),
             F.coalesce(1 - F.col("_current"), F.lit(0)).alias("_slot"),
         )
-        write(placed, running, "parquet", "dynamic", day, "_slot")
+
+    def add_batch(batch: DataFrame, batch_id: int) -> None:
+        with temporary_stages(spark) as stage:
+            added = stage(add_up(batch), "batch_totals")
+            # The calendar bounds the days, and so the slots too.
+            if not (days := [value for (value,) in added.select(day).distinct().collect()]):
+                return
+            replace_partitions(fold(added, days, batch_id), running, "parquet", day, "_slot")
         latest = stored(days).filter(F.col("_batch") == batch_id).select(*totals.columns)
-        write(present(latest), table.path, table.format, "dynamic", day)
+        replace_partitions(present(latest), table.path, table.format, day)
 
     filesystem.make_folder(spark, running)
     table.register(present(combine(totals)).schema)
@@ -160,15 +163,16 @@ def merge_stream(
         held, places = F.col("_held"), stored.select(key, place.alias("_held"))
         rivals = offered.select("*", key).join(places, "_key", "left")
         wins = held.isNull() | (place > held if last else place < held)
-        winners = replace_parquet(rivals.filter(wins), f"{table.checkpoint}/winners")
-        changed, displacing = winners.agg(F.count("*"), F.count(held)).first()
-        rows = winners.select(*stored.columns)
-        if displacing:
-            kept = stored.select("*", key).join(winners.select("_key"), "_key", "anti")
-            table.replace(kept.drop("_key").unionByName(rows))
-        elif changed:
-            rows.write.save(table.location, table.format, "append")
-            table.spark.catalog.refreshTable(table.name)
+        with temporary_stages(table.spark) as stage:
+            winners = stage(rivals.filter(wins), "winners")
+            changed, displacing = winners.agg(F.count("*"), F.count(held)).first()
+            rows = winners.select(*stored.columns)
+            if displacing:
+                kept = stored.select("*", key).join(winners.select("_key"), "_key", "anti")
+                table.replace(kept.drop("_key").unionByName(rows))
+            elif changed:
+                rows.write.save(table.location, table.format, "append")
+                table.spark.catalog.refreshTable(table.name)
 
     table.register(stream.schema)
     return start(stream.writeStream.foreachBatch(merge_batch), table, every)

@@ -1,4 +1,5 @@
 from itertools import pairwise
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -7,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from smeltery import Schema
 from smeltery.errors import SPARK_FAILURES, RejectedInput
-from smeltery.session import default_settings, scratch_folder, stage
+from smeltery.session import default_settings, scratch_folder, stage, temporary_stages
 from smeltery.storage import maintenance
 from smeltery.storage.profile import profile_schema, profile_tables
 from tests.support import column, frame, rows
@@ -22,6 +23,14 @@ def test_scratch_space_is_under_the_checkpoint_folder(spark):
     assert column(staged, "id") == [0, 1, 2]
 
 
+def test_temporary_tables_go_and_other_scratch_tables_stay(spark):
+    with temporary_stages(spark) as temporary:
+        numbers = temporary(spark.range(3), "numbers")
+        files, doubled = numbers.inputFiles(), stage(numbers.selectExpr("2 * id AS id"), "numbers")
+    assert not any(Path(path.removeprefix("file://")).exists() for path in files)
+    assert column(doubled, "id") == [0, 2, 4]
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
