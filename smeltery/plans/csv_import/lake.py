@@ -48,16 +48,18 @@ class LakeImport:
         loaded = reduce(DataFrame.union, ids, self.files.select("file_id").limit(0))
 
         def number_if_bad(record: Column, index: Column) -> Column:
-            return F.when(F.size(csv_text.fields(record)) != F.col("width"), index.cast("long") + 1)
+            is_bad = F.size(csv_text.fields(record)) != F.col("width")
+            return F.when(is_bad, F.col("records_before") + index + 1)
 
-        unread = F.col("read_error") if "read_error" in self.files.columns else F.lit(None)
         headless = F.when(F.isnull("header"), "the file has no header record")
         bad = F.array_compact(F.transform(headers.data_records(), number_if_bad))
-        checked = lookup_join(self.files, tables, "table_name", "left").select(
-            "file_id",
-            "table_name",
-            F.coalesce(bad, F.array()).alias("bad_record_nos"),
-            F.coalesce(unread, headless, "table_error").alias("error"),
+        checked = (
+            lookup_join(self.files, tables, "table_name", "left")
+            .groupBy("file_id", "table_name")
+            .agg(
+                F.sort_array(F.flatten(F.collect_list(bad))).alias("bad_record_nos"),
+                F.max(F.coalesce("read_error", headless, "table_error")).alias("error"),
+            )
         )
         return checked.join(loaded.groupBy("file_id").count(), "file_id", "left").select(
             "file_id",

@@ -12,7 +12,7 @@ import pytest
 from smeltery.errors import RejectedInput
 from smeltery.plans.csv_import import queries
 from smeltery.plans.csv_import.database import bulk_load
-from smeltery.plans.csv_import.lake import import_files, load_tables
+from smeltery.plans.csv_import.lake import import_files, load_tables, loaded_records
 from smeltery.sources.csv_text import read_csv_folder
 from smeltery.sources.datasets import read_dataset
 from smeltery.sources.jdbc import TableName
@@ -138,3 +138,19 @@ def test_a_table_that_the_database_refuses_stops_no_other(spark):
         outcome = bulk_load(files, database, "imports")
     statuses = rows(outcome.files, "file_id", "status", "loaded_rows")
     assert statuses == [(1, "FAILED", 0), (2, "SUCCESS", 1)]
+
+
+def test_files_read_in_small_parts_load_like_whole_ones(spark, warehouse, awkward_dir, tmp_path):
+    for file in records(run_sql("FROM csv_files WHERE file_name[1] IN ('l', 'x')", awkward_dir)):
+        (folder := tmp_path / f"{file['file_id']:03}").mkdir()
+        (folder / file["file_name"]).write_bytes(file["file_text"].encode())
+    outcomes = []
+    for schema, part_chars in [(warehouse.bronze, 10**7), (warehouse.silver, 100)]:
+        files = read_csv_folder(spark, str(tmp_path), part_chars)
+        imported = import_files(files, schema)
+        with embedded_database(spark) as database:
+            bulk = bulk_load(files, database, "imports").files
+        results = imported.report(), loaded_records(imported.tables), bulk
+        outcomes.append((files.count(), [rows(result) for result in results]))
+    (files, whole), (parts, in_parts) = outcomes
+    assert parts > 3 * files and in_parts == whole
