@@ -18,10 +18,11 @@ from smeltery.operators.matches import NO_FILTERS, Filters
 from smeltery.operators.vector_search import search_exact
 from smeltery.operators.word_search import search_words, with_words
 from smeltery.session import stage
+from smeltery.storage import filesystem
 from smeltery.storage.tables import SwapTable
 from smeltery.storage.warehouse import Schema
 
-_ENCODER = "_fitted/encoder"
+_FITTED = "_fitted"
 
 
 @dataclass(frozen=True)
@@ -86,7 +87,8 @@ class VectorIndex(_Index):
     def sync(self, source: DataFrame) -> DataFrame:
         """Bring the index up to date with ``source``, embedding only new and changed rows.
 
-        Returns every key with its ``sync_action``: inserted, updated, deleted or unchanged.
+        Returns every key with its ``sync_action``: inserted, updated, deleted or unchanged. If
+        rows were only inserted they are appended; an update or a deletion rewrites the index.
         """
         stored = self.table.read()
         old, new = F.col("old"), F.col("new")
@@ -102,12 +104,16 @@ class VectorIndex(_Index):
         )
         to_embed = F.when(~old.eqNullSafe(new), new).alias("new")
         actions = stage(pairs.select(self.key, action.alias("sync_action"), to_embed), "sync")
-        changed = stage(actions.filter("sync_action != 'unchanged'").select(self.key), "changed")
-        if not changed.isEmpty():
-            kept = stored.join(changed, self.key, "anti")
+        changed = stage(actions.filter("sync_action != 'unchanged'").drop("new"), "changed")
+        if kinds := {kind for (kind,) in changed.select("sync_action").distinct().collect()}:
             fresh = actions.filter(new.isNotNull()).select("new.*")
             encoder = self.encoder or self._encoder().knowing(fresh, self.text)
-            self._store(self._embedded(fresh, encoder).unionByName(kept), encoder)
+            embedded = self._embedded(fresh, encoder)
+            if kinds == {"inserted"}:
+                self._save(encoder, self.table.location)
+                embedded.write.save(self.table.location, self.table.format, "append")
+            else:
+                self._store(embedded.unionByName(stored.join(changed, self.key, "anti")), encoder)
         return actions.drop("new")
 
     def search(self, requests: DataFrame) -> DataFrame:
@@ -119,12 +125,20 @@ class VectorIndex(_Index):
 
     def _store(self, entries: DataFrame, encoder: Encoder) -> None:
         with self.table.replacing(entries) as folder:
-            if self.encoder is None:
-                encoder.save(self.schema.spark, f"{folder}/{_ENCODER}")
+            self._save(encoder, folder)
+
+    def _save(self, encoder: Encoder, folder: str) -> None:
+        """Store a fitted encoder beside the vectors, and only then mark it as the current one."""
+        if self.encoder is None:
+            spark, fitted = self.schema.spark, f"{folder}/{_FITTED}"
+            number = (filesystem.last_number(spark, fitted, "encoder-") or 0) + 1
+            encoder.save(spark, f"{fitted}/encoder-{number}")
+            filesystem.write_line(spark, f"{fitted}/current-{number}")
 
     def _encoder(self) -> Encoder:
-        path = f"{self.table.location}/{_ENCODER}"
-        return self.encoder or WordEncoder.load(self.schema.spark, path)
+        spark, fitted = self.schema.spark, f"{self.table.location}/{_FITTED}"
+        number = filesystem.last_number(spark, fitted, "current-")
+        return self.encoder or WordEncoder.load(spark, f"{fitted}/encoder-{number}")
 
     def _embedded(self, rows: DataFrame, encoder: Encoder) -> DataFrame:
         return self._laid_out(rows).withColumn("embedding", encoder.encode(F.col(self.text)))

@@ -214,7 +214,9 @@ def test_nonsense_matches_nothing_until_a_sync_brings_its_word(spark, schema, fi
     requests = frame(spark, REQUEST, (1, 1, "zzyxq vvorp"), (2, 1, "zzyxq invoice"))
     index.rebuild(frame(spark, DOCUMENT, *documents))
     assert rows(index.search(requests), "query_id", "key") == [(2, "a")]
+    files = set(index.table.read().inputFiles())
     index.sync(frame(spark, DOCUMENT, *documents, ("d", "vvorp zzyxq")))
+    assert files < set(index.table.read().inputFiles())
     found = rows(index.search(requests.withColumn("k", F.lit(4))), "query_id", "key", "score")
     assert (1, "d", pytest.approx(1)) in found
 
