@@ -52,7 +52,7 @@ def compile_model(model: bytes) -> dict:
     unknown = kinds.index(_UNKNOWN)
     vocabulary = {text: id_ for id_, text in enumerate(texts) if kinds[id_] == _NORMAL}
     byte_ids = {int(texts[id_][1:-1], 16): id_ for id_, kind in enumerate(kinds) if kind == _BYTE}
-    surfaces = [b"" if kind == _CONTROL else t.encode() for t, kind in zip(texts, kinds, strict=True)]
+    surfaces = [b"" if kinds[id_] == _CONTROL else text.encode() for id_, text in enumerate(texts)]
     surfaces[unknown] = trainer.get(_UNKNOWN_SURFACE, " ⁇ ".encode())
     for value, id_ in byte_ids.items():
         surfaces[id_] = bytes([value])

@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import math
 import re
-from functools import cache
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -31,6 +31,7 @@ from smeltery.llm.texts import as_strings, joined_bytes
 _SPACES = re.compile(" +")
 _STRAY_BYTE = re.compile("[\udc80-\udcff]")
 _LONGEST_IN_STEP = 256
+_REMEMBERED_WEIGHTS = 2**17
 
 
 class Transducer:
@@ -44,6 +45,7 @@ class Transducer:
         self.pairs = pd.Index(self.merges["pairs"]) if self.merges else None
         self.rewrite = _CharacterMap(tables["character_map"]) if tables["character_map"] else str
         self.surfaces = pa.array(tables["surfaces"], pa.large_binary())
+        self.weight = lru_cache(_REMEMBERED_WEIGHTS)(self._weight)
         self.segments = SegmentEncoder(tables["cuts"], self._encode_segments)
 
     def normalise(self, text: str) -> str:
@@ -153,13 +155,12 @@ class Transducer:
 
     def _search_alone(self, characters, last, on_path) -> None:
         """The same search for one long segment, which has nothing to keep step with."""
-        weight = cache(lambda a, b: float(self._weights(np.array([a]), np.array([b]))[0]))
         count = len(characters)
         distance, pieces = [0.0] + [math.inf] * count, [self.unknown] * (count + 1)
         for firsts in np.array_split(np.arange(count), count // 2**14 + 1):
             lattice = self._lattice(characters, firsts, np.full(len(firsts), count))
             for first, at, id_ in lattice.T[np.argsort(lattice[0])].tolist():
-                total = distance[first] + weight(pieces[first], id_)
+                total = distance[first] + self.weight(pieces[first], id_)
                 if total < distance[at + 1]:
                     distance[at + 1], pieces[at + 1] = total, id_
         last[:] = pieces[1:]
@@ -167,6 +168,9 @@ class Transducer:
             on_path[count - 1] = True
             count -= self.tables["lengths"][pieces[count]]
 
+    def _weight(self, before: int, id_: int) -> float:
+        return self._weights(np.array([before]), np.array([id_])).item()
+
     def _weights(self, before: np.ndarray, ids: np.ndarray) -> np.ndarray:
         """The grammar's weight for each piece after the piece ``before`` it."""
         weights = self.tables["weights"][ids]
@@ -189,7 +193,8 @@ class Transducer:
             merges[open_[crosses]] = True
             left_next = next_rank[left] <= next_rank[right]
             going = ~crosses & (np.minimum(next_rank[left], next_rank[right]) < NEVER)
-            open_, left, right = open_[going], (left + left_next)[going], (right + ~left_next)[going]
+            left, right = left + left_next, right + ~left_next
+            open_, left, right = open_[going], left[going], right[going]
         return merges
 
 
@@ -231,4 +236,4 @@ def _valid_text(raw: bytes) -> str:
     try:
         return raw.decode()
     except UnicodeDecodeError:
-        return _STRAY_BYTE.sub("�", raw.decode(errors="surrogateescape"))
+        return _STRAY_BYTE.sub("\ufffd", raw.decode(errors="surrogateescape"))

@@ -41,7 +41,8 @@ def test_a_benchmark_too_large_for_one_broadcast_gives_the_same_hits(spark):
     rng = random.Random(4)
     source = prose(rng, 130).split()
     items = [(n, " ".join(source[10 * n : 10 * n + 20])) for n in range(12)]
-    docs = documents(spark, [f"é {' '.join(source[n:99])} {prose(rng, 5)}" for n in range(0, 99, 9)])
+    texts = [f"é {' '.join(source[first:99])} {prose(rng, 5)}" for first in range(0, 99, 9)]
+    docs = documents(spark, texts)
     whole = rows(find_contamination(docs, frame(spark, ITEM, *items)))
     assert whole[0][3:5] == (99, list("012345678"))
     assert rows(find_contamination(docs, frame(spark, ITEM, *items), broadcast_bytes=700)) == whole

@@ -47,7 +47,7 @@ def test_blocks_are_decoded_and_their_white_space_is_collapsed():
     assert main_text(page).split("\n\n") == blocks
 
 
-@pytest.mark.parametrize("page", ["", " ", "<p></p>", LINKS, f"<nav>a</nav><footer>{NOISE}</footer>"])
+@pytest.mark.parametrize("page", ["", " ", "<p></p>", LINKS, f"<nav>a</nav><footer>{NOISE}"])
 def test_a_page_without_content_gives_no_text(page):
     assert main_text(page) == ""
 

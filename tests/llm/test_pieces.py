@@ -33,7 +33,10 @@ def field(number, value):
 def small_model(model_type, scores, normaliser=b"", kind=1):
     """A model file that is written by hand, with no byte fallback."""
     unknown = field(1, field(1, b"<unk>") + field(3, 2))
-    pieces = (field(1, field(1, t.encode()) + field(2, s) + field(3, kind)) for t, s in scores.items())
+    pieces = (
+        field(1, field(1, text.encode()) + field(2, score) + field(3, kind))
+        for text, score in scores.items()
+    )
     return b"".join([unknown, *pieces, field(2, field(3, model_type)), field(3, normaliser)])
 
 
@@ -86,4 +89,5 @@ def test_stored_ids_decode_and_odd_ids_have_a_text(spark):
     word, stray_byte = library.piece_to_id("▁the"), library.piece_to_id("<0xE2>")
     odd = [None, [1, word, 2], [stray_byte, stray_byte, word], [None, -1], [10**6]]
     decoded = decode_pieces(frame(spark, "n int, ids array<int>", *enumerate(odd)), path)
-    assert [text for _, text in rows(decoded, "n", "decoded")] == ["", "the", "�� the", " ⁇  ⁇ ", " ⁇ "]
+    texts = [text for _, text in rows(decoded, "n", "decoded")]
+    assert texts == ["", "the", "\ufffd\ufffd the", " ⁇  ⁇ ", " ⁇ "]

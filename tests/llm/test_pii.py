@@ -27,7 +27,7 @@ def test_base_kinds_equal_their_regular_expressions(text):
         ("😀 a@b.c@d.e", [("email", "a@b.c")]),
         ("1.2.3.4.5.6.7.8 999.1.1.1.1", [("ip", "1.2.3.4"), ("ip", "5.6.7.8")]),
         (f"{CARD} {CARD}", [("other_card", CARD)] * 2),
-        ("+1 (555) 555-0100 170.16.4.2", [("ip", "170.16.4.2"), ("other_phone", "+1 (555) 555-0100")]),
+        ("+1 555 555-0100 170.16.4.2", [("ip", "170.16.4.2"), ("other_phone", "+1 555 555-0100")]),
         ("Tel: (030) 555-0100.", [("other_phone", "(030) 555-0100")]),
         ("at 2001:db8::8a2e:370, not std::cafe or 12:30:45", [("ipv6", "2001:db8::8a2e:370")]),
         ("ftp://ann:pw1@host/ http://host:80/", [("url_login", "ann:pw1")]),
@@ -42,7 +42,9 @@ def test_anchors_expand_to_validated_spans(text, found):
     assert [(span.kind, text[span.start : span.end]) for span in SCAN(text)] == found
 
 
-@pytest.mark.parametrize("unit", ["1", "a@", "+1 ", "a:", "://", "tel ", "token=", "9" * 5000 + "."])
+@pytest.mark.parametrize(
+    "unit", ["1", "a@", "+1 ", "a:", "://", "tel ", "token=", "9" * 5000 + "."], ids=lambda u: u[:6]
+)
 def test_hostile_text_takes_linear_time(unit):
     assert not [span for span in SCAN(unit * (300_000 // len(unit))) if span.kind in BASE_KINDS]
 

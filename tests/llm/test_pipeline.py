@@ -60,7 +60,7 @@ def test_a_stage_accepts_odd_rows_and_empty_tables(spark, odd_corpus, empty_corp
         (remove_repeated_words, {"n_words", "N_REMOVED"}),
         (assess_quality, {"n_words", "kept"}),
         (find_personal_data, {"pii_spans"}),
-        (lambda docs: find_contamination(docs, docs.withColumn("item_id", docs.doc_id)), {"n_words"}),
+        (lambda df: find_contamination(df, df.withColumn("item_id", df.doc_id)), {"n_words"}),
     ],
 )
 def test_added_columns_replace_their_namesakes_and_no_others(spark, odd_corpus, operator, replaced):

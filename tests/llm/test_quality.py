@@ -44,10 +44,10 @@ def test_lines_are_counted_per_host_and_depleted_documents_go(spark):
 
 
 def test_copies_count_once_and_rows_that_share_an_id_are_kept_apart(spark):
-    copies = [(n, "a", "a much copied text") for n in range(5)]
+    copies = [(n, "a", "a copied text") for n in range(5)]
     same_id = [(None, None, text) for text in ["x\nb c", "d e\nx", "d e\nx", "f g\nh\nx"]]
     kept = rows(filter_quality(frame(spark, PAGE, *copies, *same_id), LIMITS), "text")
-    assert [text for (text,) in kept] == ["a much copied text"] * 5 + ["b c", "d e", "d e", "f g\nh"]
+    assert [text for (text,) in kept] == ["a copied text"] * 5 + ["b c", "d e", "d e", "f g\nh"]
 
 
 def test_a_line_must_also_be_above_a_share_of_its_host(spark):

@@ -63,10 +63,10 @@ def test_archived_pages(spark, corpus):
 
 def test_sentence_pieces(spark, corpus):
     library = sentencepiece.SentencePieceProcessor(tokenizer_file(queries.SENTENCEPIECE_MODEL))
-    expected = [
-        (key, str(ids := library.encode(text or "")), len(ids), brute_force.sha256(text or ""), True)
-        for key, text in texts(corpus)
-    ]
+    expected = []
+    for key, text in texts(corpus):
+        ids = library.encode(text or "")
+        expected.append((key, str(ids), len(ids), brute_force.sha256(text or ""), True))
     result = queries.sentence_pieces(spark, corpus)
     assert_rows(result.withColumn("ids", result["ids"].cast("string")), expected)
 

@@ -21,14 +21,14 @@ def test_long_chains_and_large_stars_collapse_to_their_least_node(spark):
     assert found == dict.fromkeys(range(-99, 100), -100) | dict.fromkeys(range(1001, 2001), 1000)
 
 
-@pytest.mark.parametrize(("distance", "cell_limit"), [(1, 99), (2, 512), (2, 12), (3, 40), (5, 512)])
-def test_links_connect_what_all_near_pairs_would(spark, distance, cell_limit):
+@pytest.mark.parametrize(("distance", "limit"), [(1, 99), (2, 512), (2, 12), (3, 40), (5, 512)])
+def test_links_connect_what_all_near_pairs_would(spark, distance, limit):
     rng, values = random.Random(6), set()
     for bits in (range(64), range(0, 64, 3), range(32), range(40, 64)):
         centre = rng.getrandbits(64)
         for _ in range(150):
             values.add(signed(centre ^ sum(1 << b for b in rng.sample(bits, rng.randint(1, 5)))))
-    links = hamming_links(frame(spark, "fingerprint long", *zip(values)), distance, cell_limit)
+    links = hamming_links(frame(spark, "fingerprint long", *zip(values)), distance, limit)
     groups = {value: {value} for value in values}
     for left, right in links.collect():
         if groups[left] is not groups[right]:

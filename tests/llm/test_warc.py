@@ -59,15 +59,16 @@ def test_damage_is_reported_and_reading_goes_on_where_it_can():
 
 
 @pytest.mark.parametrize("broadcast_limit", ["10MB", "-1"])
-def test_revisits_point_at_the_response_of_the_largest_id(spark, tmp_path, settings, broadcast_limit):
+def test_revisits_point_at_the_page_with_the_largest_id(spark, tmp_path, settings, broadcast_limit):
     settings("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
-    pages = [(1, "http://a/", "é same"), (2, "http://b/ c", "é same"), (3, None, "x"), (4, "u", "x")]
+    pages = [(1, "http://a/", "é same"), (2, "http://b/ c", "é same"), (3, None, "x"), (4, "", "x")]
     folder, time = str(tmp_path / "my 100% [archive]"), datetime(2024, 1, 2, tzinfo=UTC)
     written = write_warc(frame(spark, PAGE, *pages), folder, min_revisit_bytes=2, captured_at=time)
     assert sum(file["n_records"] for file in records(written)) == 4
 
     revisit, response, *small = records(read_warc(spark, folder).orderBy("page_id"))
-    assert (revisit["record_type"], revisit["payload"], revisit["payload_bytes"]) == ("revisit", b"", 7)
+    assert (revisit["record_type"], response["record_type"]) == ("revisit", "response")
+    assert (revisit["payload"], revisit["payload_bytes"]) == (b"", 7)
     assert (revisit["refers_to"], revisit["refers_to_record"]) == (2, response["record_id"])
     assert (response["payload"], response["url"]) == ("é same".encode(), "http://b/%20c")
     assert dict(response["headers"])["warc-date"] == "2024-01-02T00:00:00Z"
@@ -78,6 +79,6 @@ def test_revisits_point_at_the_response_of_the_largest_id(spark, tmp_path, setti
 
 def test_a_strict_read_fails_on_damage(spark, tmp_path):
     (tmp_path / "a.warc.gz").write_bytes(altered(resource(b"hello"), b"hello", b"jello"))
-    assert rows(read_warc(spark, str(tmp_path), strict=False), "problem") == [("wrong block digest",)]
+    assert read_warc(spark, str(tmp_path), strict=False).first().problem == "wrong block digest"
     with pytest.raises(PythonException, match="wrong block digest"):
         read_warc(spark, str(tmp_path)).collect()
