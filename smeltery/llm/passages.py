@@ -27,6 +27,7 @@ from smeltery.llm.arrays import (
 from smeltery.llm.texts import Bytes, Words, joined_bytes, spans_per_text, split_bytes, text_of
 
 _WINDOWS_AT_A_TIME = 2**15
+_NOTE_COLUMNS = ("position", "windows", "same_as")
 
 
 @dataclass(frozen=True)
@@ -125,45 +126,52 @@ class RepeatSearch:
         return pa.table({"block": block, **shared})
 
     def deal_block(self, block: pa.Table, shared: pa.Table, shards: int) -> pa.Table:
-        """Send a passage at most twice: for its earliest holder in the block, and for the rest.
-
-        Every other occurrence has the same answer as one of those two, and only notes which.
-        """
+        """A row of passages for each shard, and one without a shard for those not sent."""
         block = block.sort_by("row")
-        units = self.units(block["text"])
+        units, ranks = self.units(block["text"]), block["rank"].to_numpy()
         firsts, windows, anchors = self._passages(units)
         known = elements(shared["anchor"])
-        wanted = np.isin(anchors, known)
-        hot = np.isin(anchors[wanted], known[elements(shared["hot"])])
-        firsts, windows, origin = _cut(
-            firsts[wanted], windows[wanted], np.where(hot, 1, self.reach)
+        wanted = np.flatnonzero(np.isin(anchors, known))
+        sent, passages, notes = self._stand_ins(units, ranks, firsts[wanted], windows[wanted])
+        firsts, windows, anchors = (values[wanted[sent]] for values in (firsts, windows, anchors))
+
+        hot = np.isin(anchors, known[elements(shared["hot"])])
+        singles = ranges(firsts[hot], windows[hot])
+        sent, alone, more_notes = self._stand_ins(units, ranks, singles, np.ones_like(singles))
+        positions = np.concatenate([firsts[~hot], singles[sent]])
+        routes = [anchors[~hot].view(np.uint64), self._hashes_of_windows(units, singles[sent])]
+        shard, dealt = grouped(
+            (np.concatenate(routes) % np.uint64(shards)).astype(np.int64),
+            rank=ranks[text_of(units, positions)],
+            position=positions.astype(np.int32),
+            passage=pa.concat_arrays([passages.filter(~hot), alone]),
         )
-        ranks = block["rank"].to_numpy()[text_of(units, firsts)]
+        dealt |= _packed(dealt.pop("passage"))
+        noted = [[values] for values in np.hstack([notes, more_notes])]
+        parts = pa.table({"shard": shard, **dealt}), pa.table(noted, list(_NOTE_COLUMNS))
+        result = pa.concat_tables(parts, promote_options="default")
+        return result.add_column(1, "block", pa.repeat(block["block"][0], len(result)))
+
+    def _stand_ins(
+        self, units: Bytes | Words, text_ranks: np.ndarray, firsts: np.ndarray, windows: np.ndarray
+    ) -> tuple[np.ndarray, pa.Array, np.ndarray]:
+        """Choose equal passages at most twice: for their earliest holder here, and for the rest.
 
+        Returns the numbers and the bytes of those chosen, and a note for each of the others, which
+        has the same answer as one of them.
+        """
         distinct: dict[bytes, int] = {}
         starts, ends = units.byte_spans(firsts, firsts + windows + self.length - 1)
         texts = map(units.data.__getitem__, map(slice, starts.tolist(), ends.tolist()))
         codes = np.fromiter((distinct.setdefault(text, len(distinct)) for text in texts), np.int64)
+        ranks = text_ranks[text_of(units, firsts)]
         roles = 2 * codes + (ranks > _least_per_code(codes, ranks)[codes])
-        _, sent, stand_in = np.unique(roles, return_index=True, return_inverse=True)
-        same_as = firsts[sent[stand_in]]
-        sent = np.sort(sent)
-
-        routes = anchors[wanted][origin[sent]].view(np.uint64)
-        alone = hot[origin[sent]]
-        routes[alone] = self._hashes_of_windows(units, firsts[sent[alone]])
-        shard, dealt = grouped(
-            (routes % np.uint64(shards)).astype(np.int64),
-            passage=pa.array(list(distinct), pa.binary()).take(codes[sent]),
-            rank=ranks[sent],
-            position=firsts[sent].astype(np.int32),
-        )
-        dealt |= _packed(dealt.pop("passage"))
-        unsent = {"position": firsts, "windows": windows, "same_as": same_as}
-        notes = {name: [v[same_as != firsts].astype(np.int32)] for name, v in unsent.items()}
-        parts = [pa.table({"shard": shard, **dealt}), pa.table(notes)]
-        result = pa.concat_tables(parts, promote_options="default")
-        return result.add_column(1, "block", pa.repeat(block["block"][0], len(result)))
+        _, chosen, stand_in = np.unique(roles, return_index=True, return_inverse=True)
+        same_as = firsts[chosen[stand_in]]
+        notes = np.stack([firsts, windows, same_as]).compress(same_as != firsts, axis=1)
+        chosen = np.sort(chosen)
+        passages = pa.array(list(distinct), pa.large_binary()).take(codes[chosen])
+        return chosen, passages, notes.astype(np.int32)
 
     def _hashes_of_windows(self, units: Bytes | Words, firsts: np.ndarray) -> np.ndarray:
         result = np.zeros(len(firsts), np.uint64)
@@ -209,9 +217,11 @@ class RepeatSearch:
         notes = answers.filter(answers["same_as"].is_valid())
         repeated = np.zeros(units.bounds[-1] + 1, bool)
         repeated[ranges(elements(runs["position"]), elements(runs["windows"]))] = True
-        noted = elements(notes["windows"])
-        answered = repeated[ranges(elements(notes["same_as"]), noted)]
-        repeated[ranges(elements(notes["position"]), noted)] = answered
+        positions, windows, same_as = (elements(notes[name]) for name in _NOTE_COLUMNS)
+        unsent, stand_ins = ranges(positions, windows), ranges(same_as, windows)
+        # Twice, because a passage's stand-in may itself have been cut into windows with stand-ins.
+        for _ in range(2):
+            repeated[unsent] = repeated[stand_ins]
 
         edges = np.flatnonzero(np.diff(repeated, prepend=False))
         firsts, ends = edges[0::2], edges[1::2] + self.length - 1
