@@ -23,6 +23,8 @@ def batch_function(
         for values in batches:
             for rows in portions(sizes(values), portion):
                 yield kernel(values[rows])
+        # The worker outlives the task, and its allocator would keep what the task has freed.
+        pa.default_memory_pool().release_unused()
 
     # The mark stops the optimiser from computing the result once for a filter and once for output.
     return F.arrow_udf(apply, result_type).asNondeterministic()
