@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smeltery.llm.decontamination import decontaminate
-from smeltery.llm.frames import store
+from smeltery.llm.frames import store, temporary_stores
 from smeltery.llm.pieces import encode_pieces
 from smeltery.llm.pii import redact_personal_data
 from smeltery.llm.quality import filter_quality
@@ -72,11 +72,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the ``documents`` dataset, storing each result as Parquet."""
+    """Apply the stages to the ``documents`` dataset, storing each result as Parquet.
+
+    The results of all stages but the last are removed again once that is stored.
+    """
     docs = read_dataset(spark, sf_dir, "documents")
-    for name, apply in STAGES:
-        docs = store(apply(spark, docs, sf_dir), name)
-    return docs
+    *cleaning, (last_name, last_stage) = STAGES
+    with temporary_stores(spark) as keep:
+        for name, stage in cleaning:
+            docs = keep(stage(spark, docs, sf_dir), name)
+        return store(last_stage(spark, docs, sf_dir), last_name)
 
 
 def _recounted(docs: DataFrame) -> DataFrame:

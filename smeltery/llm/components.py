@@ -7,20 +7,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.llm.frames import store, with_group_extreme
+from smeltery.session import Stage
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, keep: Stage = store) -> DataFrame:
     """Each linked ``node`` with the ``root``, or least node, of its component. Roots have no row.
 
     ``links`` has two columns. The graph is reshaped into stars by the large-star and small-star
     steps of Kiveris et al. (2014), whose number grows with the logarithm of a component's size.
-    Every step is stored, and no task gathers the neighbours of a node.
+    Every step is stored with ``keep``, and no task gathers the neighbours of a node.
     """
     ends = links.columns
     edges = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
-    edges = store(edges.filter(F.col("node") != F.col("root")).distinct(), "links")
+    edges = keep(edges.filter(F.col("node") != F.col("root")).distinct(), "links")
     while not _are_stars(edges):
-        edges = store(_small_star(_large_star(edges)).distinct(), "links")
+        edges = keep(_small_star(_large_star(edges)).distinct(), "links")
     return edges
 
 

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from smeltery.session import default_settings, stage
+from smeltery.session import Stage, default_settings, stage, temporary_stages
 
 _STORE_SETTINGS = {
     "spark.sql.parquet.compression.codec": "zstd",
@@ -22,6 +23,13 @@ def store(df: DataFrame, purpose: str) -> DataFrame:
         return stage(df, purpose)
 
 
+@contextmanager
+def temporary_stores(spark: SparkSession) -> Iterator[Stage]:
+    """Yield a function like :func:`store`, whose tables are removed when the block ends."""
+    with default_settings(spark, _STORE_SETTINGS), temporary_stages(spark) as temporary:
+        yield temporary
+
+
 def free_name(df: DataFrame, name: str) -> str:
     """``name``, lengthened until no column of ``df`` has it."""
     taken = {column.lower() for column in df.columns}

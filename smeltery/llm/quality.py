@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.llm.columns import let, or_empty, row_key, words
-from smeltery.llm.frames import free_name, store, with_fields
+from smeltery.llm.frames import free_name, store, temporary_stores, with_fields
 from smeltery.operators.joins import lookup_join
+from smeltery.session import Stage
 
 _SYMBOL = "[#*$%&|<>]"
 _WHITE_SPACE = " \t\n\v\f\r"
@@ -142,7 +143,9 @@ def _assessed(
     """``docs`` with all results in the struct column ``held``."""
     row, counts, removed = (free_name(docs, name) for name in ("row", "counts", "removed"))
     identity = row_key(key, host, text)
-    boilerplate = _boilerplate(docs, identity, host, text, limits).toDF(row, removed)
+    with temporary_stores(docs.sparkSession) as keep:
+        lines = keep(_hashed_lines(docs, identity, host, text), "lines")
+        boilerplate = store(_boilerplate(lines, limits, keep).toDF(row, removed), "boilerplate")
     # A generator computes the statistics once; the optimiser would copy a column into each filter.
     measured = docs.withColumn(counts, F.explode(F.array(text_statistics(text))))
     joined = measured.withColumn(row, identity).join(boilerplate, row, "left")
@@ -167,11 +170,9 @@ def _assessed(
     return joined.withColumn(held, results).drop(row, counts, removed)
 
 
-def _boilerplate(
-    docs: DataFrame, identity: Column, host: str, text: str, limits: QualityLimits
-) -> DataFrame:
-    """For each row key that has boilerplate: the numbers of those lines, and their words."""
-    lines = store(
+def _hashed_lines(docs: DataFrame, identity: Column, host: str, text: str) -> DataFrame:
+    """Each line that has words: its row, host and number, its hash within the host, its words."""
+    return (
         docs.select(
             identity.alias("row"),
             F.xxhash64(host).alias("host"),
@@ -189,18 +190,21 @@ def _boilerplate(
             "number",
             F.xxhash64("host", F.lower(F.array_join("words", " "))).alias("line"),
             F.size("words").alias("words"),
-        ),
-        "lines",
+        )
     )
+
+
+def _boilerplate(lines: DataFrame, limits: QualityLimits, keep: Stage) -> DataFrame:
+    """For each row key that has boilerplate: the numbers of those lines, and their words."""
     documents = F.count_distinct("row.content")
-    hosts = store(lines.groupBy("host").agg(documents.alias("host_documents")), "hosts")
-    recurring = store(
+    hosts = keep(lines.groupBy("host").agg(documents.alias("host_documents")), "hosts")
+    recurring = keep(
         lines.groupBy("host", "line")
         .agg(documents.alias("documents"))
         .filter(F.col("documents") > limits.line_documents),
         "recurring_lines",
     )
-    frequent = store(
+    frequent = keep(
         lookup_join(recurring, hosts, "host")
         .filter(100 * F.col("documents") > limits.line_percent * F.col("host_documents"))
         .select("line"),

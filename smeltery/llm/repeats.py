@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from smeltery.llm.columns import BYTE_SPANS, or_empty
-from smeltery.llm.frames import store
+from smeltery.llm.frames import store, temporary_stores
 from smeltery.llm.passages import RepeatSearch
 
 _LAST_RANK = 2**63 - 1
@@ -43,19 +43,16 @@ _REPEATED_RUNS = "block long, position array<int>, windows array<int>"
 _FOUND = f"found struct<units: long, repeated: long, spans: {BYTE_SPANS}>"
 
 
-def find_repeats(docs: DataFrame, search: RepeatSearch, key: str, text: str, name: str) -> DataFrame:
+def find_repeats(
+    docs: DataFrame, search: RepeatSearch, key: str, text: str, name: str
+) -> DataFrame:
     """``docs`` with a struct ``name`` of ``units``, ``repeated`` units and their ``spans``."""
     rows = _stored_blocks(docs, key, text, search.sharding.block_bytes)
-    anchors = store(_shared_anchors(search, rows), "shared_anchors")
-    passages = store(_dealt_passages(search, rows, anchors), "passages")
-    runs = (
-        passages.filter("shard IS NOT NULL")
-        .drop("windows", "same_as")
-        .groupBy("shard")
-        .applyInArrow(lambda shard: search.search_shard(shard), _REPEATED_RUNS)
-    )
-    unsent = passages.filter("shard IS NULL").select("block", "position", "windows", "same_as")
-    answers = store(runs, "repeated_runs").unionByName(unsent, allowMissingColumns=True)
+    with temporary_stores(docs.sparkSession) as until_searched:
+        with temporary_stores(docs.sparkSession) as until_dealt:
+            anchors = until_dealt(_shared_anchors(search, rows), "shared_anchors")
+            passages = until_searched(_dealt_passages(search, rows, anchors), "passages")
+        answers = store(_answers(search, passages), "repeated_windows")
     return (
         rows.groupBy("block")
         .cogroup(answers.groupBy("block"))
@@ -97,6 +94,18 @@ def _dealt_passages(search: RepeatSearch, rows: DataFrame, anchors: DataFrame) -
     )
 
 
+def _answers(search: RepeatSearch, passages: DataFrame) -> DataFrame:
+    """For each block, its runs of repeated windows and its notes on the passages not sent."""
+    runs = (
+        passages.filter("shard IS NOT NULL")
+        .drop("windows", "same_as")
+        .groupBy("shard")
+        .applyInArrow(lambda shard: search.search_shard(shard), _REPEATED_RUNS)
+    )
+    notes = passages.filter("shard IS NULL").select("block", "position", "windows", "same_as")
+    return runs.unionByName(notes, allowMissingColumns=True)
+
+
 def _stored_blocks(docs: DataFrame, key: str, text: str, block_bytes: int) -> DataFrame:
     """The documents with a ``rank``, ``row`` number and ``block`` that no retry can change."""
 

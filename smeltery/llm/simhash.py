@@ -21,9 +21,10 @@ from pyspark.sql import functions as F
 from smeltery.llm.arrays import bounds_of, elements, portions, ranges, sizes
 from smeltery.llm.columns import batch_function, row_key
 from smeltery.llm.components import connected_components, spanning_stars
-from smeltery.llm.frames import free_name, store, with_group_extreme
+from smeltery.llm.frames import free_name, store, temporary_stores, with_group_extreme
 from smeltery.llm.texts import as_bytes
 from smeltery.operators.joins import lookup_join
+from smeltery.session import Stage
 
 SEED = 42
 
@@ -110,16 +111,20 @@ def _groups(
     """Each row's key and fingerprint; and each distinct fingerprint with its group's first row."""
     prints = fingerprint(text, shingle_words).alias("fingerprint")
     rows = store(docs.select(row_key(key, text).alias("row"), prints), "fingerprints")
-    distinct = store(rows.groupBy("fingerprint").agg(F.min("row").alias("row")), "distinct_prints")
-    roots = connected_components(hamming_links(distinct.select("fingerprint"), max_distance))
-    members = distinct.join(roots, F.col("fingerprint") == F.col("node"), "left").select(
-        "fingerprint", "row", F.coalesce("root", "fingerprint").alias("root")
-    )
-    groups = with_group_extreme(members, "root", "row", F.min, "first")
-    return rows, store(groups.select("fingerprint", "first"), "near_duplicates")
+    with temporary_stores(docs.sparkSession) as keep:
+        distinct = keep(rows.groupBy("fingerprint").agg(F.min("row").alias("row")), "distinct")
+        links = hamming_links(distinct.select("fingerprint"), max_distance, keep=keep)
+        roots = connected_components(links, keep).withColumnRenamed("node", "fingerprint")
+        members = distinct.join(roots, "fingerprint", "left").withColumn(
+            "root", F.coalesce("root", "fingerprint")
+        )
+        groups = with_group_extreme(members, "root", "row", F.min, "first")
+        return rows, store(groups.select("fingerprint", "first"), "near_duplicates")
 
 
-def hamming_links(fingerprints: DataFrame, max_distance: int, cell_limit: int = 512) -> DataFrame:
+def hamming_links(
+    fingerprints: DataFrame, max_distance: int, cell_limit: int = 512, keep: Stage = store
+) -> DataFrame:
     """Links that connect distinct fingerprints just as all pairs within ``max_distance`` would.
 
     A *cell* is one value in one table: its entries and the fingerprints that look it up. A cell of
@@ -146,7 +151,7 @@ def hamming_links(fingerprints: DataFrame, max_distance: int, cell_limit: int =
 
     settled = []
     while rows is not None:
-        small, rows = _split_crowded_cells(rows, max_distance, cell_limit)
+        small, rows = _split_crowded_cells(rows, max_distance, cell_limit, keep)
         settled.append(small.select("mask", "value", "fingerprint", "is_entry"))
     cells = (
         reduce(lambda upper, deeper: upper.unionByName(deeper), settled)
@@ -173,19 +178,20 @@ def _lookups(max_distance: int) -> Iterator[tuple[int, int]]:
 
 
 def _split_crowded_cells(
-    rows: DataFrame, max_distance: int, cell_limit: int
+    rows: DataFrame, max_distance: int, cell_limit: int, keep: Stage
 ) -> tuple[DataFrame, DataFrame | None]:
     """The rows of the small cells, and those of the crowded ones dealt into finer cells."""
     cell = F.struct("mask", "value").alias("cell")
     # A cell with no more free bits than the distance holds a few fingerprints at most.
     can_split = F.bit_count(F.bitwise_not("mask")) > max_distance
-    crowded = store(
+    crowded = keep(
         rows.groupBy("mask", "value")
         .agg(F.count("*").alias("rows"), F.bool_or("is_entry").alias("has_entry"))
         .filter((F.col("rows") > cell_limit) & can_split)
         .select(cell, "has_entry"),
         "crowded_cells",
     )
+    # One number per table, so the distance bounds them and not the data.
     masks = [mask for (mask,) in crowded.select("cell.mask").distinct().collect()]
     if not masks:
         return rows, None
@@ -209,7 +215,7 @@ def _split_crowded_cells(
             "is_entry",
         )
     )
-    return marked.filter(F.col("has_entry").isNull()), store(finer, "finer_cells")
+    return marked.filter(F.col("has_entry").isNull()), keep(finer, "finer_cells")
 
 
 def _finer(mask: int, parts: int) -> list[int]:
