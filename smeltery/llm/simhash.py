@@ -97,7 +97,8 @@ def drop_near_duplicates(
     row, number = free_name(docs, "row"), free_name(docs, "number")
     keepers = groups.select(F.col("first").alias(row)).distinct()
     return (
-        docs.withColumn(row, row_key(key, text))
+        # With keys of the very same type, the window and the join share one shuffle.
+        docs.withColumn(row, row_key(key, text).cast(keepers.schema[row].dataType))
         .withColumn(number, F.row_number().over(Window.partitionBy(row).orderBy(row)))
         .filter(F.col(number) == 1)
         .join(keepers, row, "left_semi")
