@@ -22,6 +22,7 @@ from smeltery.llm.arrays import (
     scramble,
     sizes,
     sliding,
+    whole,
     window_hashes,
 )
 from smeltery.llm.texts import Bytes, Words, joined_bytes, spans_per_text, split_bytes, text_of
@@ -114,16 +115,24 @@ class RepeatSearch:
                 block = np.full(len(bucket), blocks[first])
                 yield pa.record_batch({"bucket": bucket % buckets, "block": block, **counts})
 
-    def keep_shared(self, bucket: pa.Table) -> pa.Table:
+    def keep_shared(self, bucket: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Tell each block which of its anchors in a bucket are shared, and which are hot."""
-        anchors, uses = elements(bucket["anchor"]), elements(bucket["uses"])
-        blocks = np.repeat(bucket["block"].to_numpy(), sizes(bucket["anchor"]))
-        codes = pa.array(anchors).dictionary_encode().indices.to_numpy()
-        totals = np.bincount(codes, uses)[codes]
-        kept = totals > 1
-        hot = totals[kept] > self.sharding.hot_uses
-        block, shared = grouped(blocks[kept], anchor=anchors[kept], uses=uses[kept], hot=hot)
-        return pa.table({"block": block, **shared})
+        known_hot = np.zeros(0, np.int64)
+
+        def settle(counts: pa.Table, is_last: bool) -> tuple[pa.RecordBatch, np.ndarray]:
+            nonlocal known_hot
+            blocks, anchors, uses = (column.to_numpy() for column in counts.columns)
+            codes = pa.array(anchors).dictionary_encode().indices.to_numpy()
+            totals = np.bincount(codes, uses)[codes]
+            hot = (totals > self.sharding.hot_uses) | np.isin(anchors, known_hot)
+            known_hot = np.union1d(known_hot, anchors[hot])
+            told = hot | (totals > 1) & is_last
+            answers = {"anchor": anchors[told], "uses": uses[told], "hot": hot[told]}
+            block, shared = grouped(blocks[told], **answers)
+            return pa.record_batch({"block": block, **shared}), hot
+
+        arrivals = (_flattened(rows, "anchor", "uses") for rows in bucket)
+        return _settled_in_turns(arrivals, 8 * self.sharding.block_bytes // self.reach, settle)
 
     def deal_block(self, block: pa.Table, shared: pa.Table, shards: int) -> pa.Table:
         """A row of passages for each shard, and one without a shard for those not sent."""
@@ -181,11 +190,22 @@ class RepeatSearch:
                 result = scramble(result + hashes[firsts + offset])
         return result
 
-    def search_shard(self, arrived: pa.Table) -> pa.Table:
-        """Index a shard's passages, and tell each block the runs of its windows that repeat."""
-        passages = _unpacked(arrived).dictionary_encode()
+    def search_shard(self, shard: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Index a shard's passages, and tell each block the runs of its windows that repeat.
+
+        A passage whose windows all repeat is settled: earlier ones hold all that it could add.
+        """
+        arrivals = (
+            _flattened(rows, "rank", "position").append_column("passage", _unpacked(rows))
+            for rows in shard
+        )
+        limit = 2 * self.sharding.shard_units // self.length
+        return _settled_in_turns(arrivals, limit, lambda arrived, _: self._search(arrived))
+
+    def _search(self, arrived: pa.Table) -> tuple[pa.RecordBatch, np.ndarray]:
+        passages = whole(arrived["passage"]).dictionary_encode()
         codes = passages.indices.to_numpy()
-        ranks = np.unique(elements(arrived["rank"]), return_inverse=True)[1].astype(np.int32)
+        ranks = np.unique(arrived["rank"].to_numpy(), return_inverse=True)[1].astype(np.int32)
         units = self.units(passages.dictionary)
         lengths = np.diff(units.bounds)
         shard = Shard(
@@ -198,16 +218,16 @@ class RepeatSearch:
         repeated = self.search(shard, self.length)
 
         windows = shard.lengths - self.length + 1
-        blocks = np.repeat(arrived["block"].to_numpy(), sizes(arrived["position"]))
-        blocks = np.repeat(blocks, windows)[repeated]
-        positions = ranges(elements(arrived["position"]), windows)[repeated]
+        blocks = np.repeat(arrived["block"].to_numpy(), windows)[repeated]
+        positions = ranges(arrived["position"].to_numpy(), windows)[repeated]
         heads = np.flatnonzero(run_heads(blocks) | run_heads(positions - np.arange(len(blocks))))
         block, runs = grouped(
             blocks[heads],
             position=positions[heads].astype(np.int32),
             windows=np.diff(heads, append=len(blocks)).astype(np.int32),
         )
-        return pa.table({"block": block, **runs})
+        wholly_repeated = np.logical_and.reduceat(repeated, bounds_of(windows)[:-1])
+        return pa.record_batch({"block": block, **runs}), wholly_repeated
 
     def mark_block(self, block: pa.Table, answers: pa.Table) -> pa.Table:
         """A block's rows, each with the spans that its repeated windows cover."""
@@ -232,6 +252,36 @@ class RepeatSearch:
         return block.append_column("found", found)
 
 
+def _settled_in_turns(
+    arrivals: Iterator[pa.Table],
+    limit: int,
+    settle: Callable[[pa.Table, bool], tuple[pa.RecordBatch, np.ndarray]],
+) -> Iterator[pa.RecordBatch]:
+    """Answer a group without ever holding what every block of the corpus may have sent to it.
+
+    Whenever over ``limit`` rows are held, and at the end, ``settle`` gives the answers so far and
+    marks the rows that are done with. A group of the usual size takes one turn.
+    """
+    held, count = [], 0
+    for rows in arrivals:
+        if count > limit:
+            table = pa.concat_tables(held)
+            answers, done = settle(table, False)
+            yield answers
+            held = [table.filter(~done)]
+            count = len(held[0])
+            limit = max(limit, 2 * count)
+        held.append(rows)
+        count += len(rows)
+    yield settle(pa.concat_tables(held), True)[0]
+
+
+def _flattened(rows: pa.RecordBatch, *names: str) -> pa.Table:
+    """One row per element of some equally long lists, with its block."""
+    blocks = np.repeat(rows["block"].to_numpy(), sizes(rows[names[0]]))
+    return pa.table({"block": blocks, **{name: rows[name].flatten() for name in names}})
+
+
 def _packed(passages: pa.ListArray) -> dict[str, pa.Array]:
     """Each list of passages as one zstandard frame, which is far smaller than the shuffle's own."""
     data, bounds = joined_bytes(passages.flatten())
@@ -243,7 +293,7 @@ def _packed(passages: pa.ListArray) -> dict[str, pa.Array]:
     }
 
 
-def _unpacked(rows: pa.Table) -> pa.Array:
+def _unpacked(rows: pa.RecordBatch) -> pa.Array:
     frames = map(zstandard.ZstdDecompressor().decompress, rows["passages"].to_pylist())
     return split_bytes(b"".join(frames), bounds_of(elements(rows["size"])))
 

@@ -17,7 +17,7 @@ Hashes only decide where text goes. Whether windows are equal is decided on thei
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -72,7 +72,7 @@ def _shared_anchors(search: RepeatSearch, rows: DataFrame) -> DataFrame:
         rows.select("block", "text")
         .mapInArrow(lambda batches: search.count_anchors(batches, buckets), _ANCHOR_COUNTS)
         .groupBy("bucket")
-        .applyInArrow(lambda bucket: search.keep_shared(bucket), _SHARED_ANCHORS)
+        .applyInArrow(_streamed(search.keep_shared), _SHARED_ANCHORS)
     )
 
 
@@ -100,7 +100,7 @@ def _answers(search: RepeatSearch, passages: DataFrame) -> DataFrame:
         passages.filter("shard IS NOT NULL")
         .drop("windows", "same_as")
         .groupBy("shard")
-        .applyInArrow(lambda shard: search.search_shard(shard), _REPEATED_RUNS)
+        .applyInArrow(_streamed(search.search_shard), _REPEATED_RUNS)
     )
     notes = passages.filter("shard IS NULL").select("block", "position", "windows", "same_as")
     return runs.unionByName(notes, allowMissingColumns=True)
@@ -125,6 +125,15 @@ def _stored_blocks(docs: DataFrame, key: str, text: str, block_bytes: int) -> Da
     return store(rows.toDF(*names, "rank", "size", "row").withColumn("block", block), "blocks")
 
 
+def _streamed(step: Callable) -> Callable:
+    """``step`` with the signature for which Spark passes a group batch by batch, and not whole."""
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from step(batches)
+
+    return apply
+
+
 def _shares(df: DataFrame, weight: Column, limit: int) -> int:
     """How many shares the total weight needs for none to be over ``limit`` on average."""
     return (df.agg(F.sum(weight)).first()[0] or 0) // limit + 1

@@ -93,6 +93,17 @@ def test_repeated_words_do_not_depend_on_the_sharding(spark, width):
     assert digested == sorted(brute_force.repeated_words(docs, width))
 
 
+def test_a_passage_that_every_block_sends_is_settled_in_turns(spark, settings):
+    settings("spark.sql.execution.arrow.maxRecordsPerBatch", "5")
+    rng = random.Random(15)
+    text = prose(rng, 14)
+    docs = [(key, f"{text} {key % 7}") for key in rng.sample(range(200), 200)]
+    sharding = Sharding(block_bytes=100, shard_units=2_000, hot_uses=20)
+    result = remove_repeated_bytes(documents(spark, docs), sharding=sharding)
+    expected = sorted(row[:3] for row in brute_force.repeated_bytes(docs))
+    assert rows(result, "doc_id", "n_bytes", "n_removed") == expected
+
+
 def test_a_line_that_every_document_has_is_spread_over_the_shards():
     rng = random.Random(3)
     line = prose(rng, 7)
@@ -100,8 +111,8 @@ def test_a_line_that_every_document_has_is_spread_over_the_shards():
     numbers = np.arange(len(texts))
     block = pa.table({"block": numbers * 0, "row": numbers, "rank": numbers, "text": texts})
     search = RepeatSearch(Bytes, 50, 24, None, Sharding(hot_uses=20))
-    counted = pa.Table.from_batches(search.count_anchors(block.to_batches(), 1))
-    loads = sizes(search.deal_block(block, search.keep_shared(counted), 40)["rank"])
+    shared = pa.Table.from_batches(search.keep_shared(search.count_anchors(block.to_batches(), 1)))
+    loads = sizes(search.deal_block(block, shared, 40)["rank"])
     assert loads.max() < 2 * loads.sum() / 40
 
 
