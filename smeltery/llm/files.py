@@ -1,27 +1,22 @@
-"""Binary files that tasks write and read themselves, on any file system that PyArrow reaches."""
+"""Binary files that tasks write themselves, on any file system that PyArrow reaches."""
 
 from __future__ import annotations
 
 import posixpath
-import re
 import uuid
 from collections.abc import Callable
 from typing import TypeVar
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import SparkSession
 
 from smeltery.errors import RejectedInput
+from smeltery.sources.task_files import locate
 from smeltery.storage.filesystem import full_path, has_data, make_folder
 
 Result = TypeVar("Result")
 
-_LOCATION = re.compile(r"(?P<scheme>[\w+.-]+):(?://(?P<authority>[^/]*))?(?P<path>.*)", re.DOTALL)
-# PyArrow's names for the file systems that Hadoop names differently.
-_SCHEMES = {"s3a": "s3", "s3n": "s3"}
-
 
 def new_folder(spark: SparkSession, folder: str) -> str:
     """Create ``folder``, or accept an empty one, and return its fully qualified path."""
@@ -31,12 +26,6 @@ def new_folder(spark: SparkSession, folder: str) -> str:
     return full_path(spark, folder)
 
 
-def open_file(location: str) -> pa.NativeFile:
-    """Open a fully qualified path for reading."""
-    files, path = _locate(location)
-    return files.open_input_file(path)
-
-
 def write_task_file(
     folder: str, suffix: str, write: Callable[[pa.NativeFile], Result]
 ) -> tuple[str, Result]:
@@ -45,16 +34,10 @@ def write_task_file(
     The file has a hidden name until it is complete, and then takes a name that depends only on
     the partition. A task that is lost or run twice therefore leaves no partial or second copy.
     """
-    files, path = _locate(folder)
+    files, path = locate(folder)
     name = f"part-{TaskContext.get().partitionId():07d}{suffix}"
     unfinished = posixpath.join(path, f".{name}.{uuid.uuid4().hex}")
     with files.open_output_stream(unfinished, compression=None) as stream:
         result = write(stream)
     files.move(unfinished, posixpath.join(path, name))
     return name, result
-
-
-def _locate(location: str) -> tuple[FileSystem, str]:
-    scheme, authority, path = _LOCATION.fullmatch(location).groups("")
-    files, root = FileSystem.from_uri(f"{_SCHEMES.get(scheme, scheme)}://{authority}/")
-    return files, root.rstrip("/") + path

@@ -12,12 +12,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from smeltery.llm.arrays import bounds_of, elements, lists, portions, sizes
-from smeltery.llm.files import new_folder, open_file, write_task_file
+from smeltery.llm.files import new_folder, write_task_file
 from smeltery.llm.frames import store
 from smeltery.llm.json_tokenizer import load_encoder
 from smeltery.llm.plane_format import DOCUMENT, PLANE_BITS, PlaneReader, PlaneWriter
 from smeltery.llm.texts import split_bytes
 from smeltery.sources.datasets import literal_path
+from smeltery.sources.task_files import open_file
 from smeltery.storage.filesystem import full_path
 
 _MANIFEST = "manifest"

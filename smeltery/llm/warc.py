@@ -17,11 +17,12 @@ from pyspark.sql.types import StructType
 
 from smeltery.llm.arrays import portions, sizes
 from smeltery.llm.columns import or_empty
-from smeltery.llm.files import new_folder, open_file, write_task_file
+from smeltery.llm.files import new_folder, write_task_file
 from smeltery.llm.frames import store
 from smeltery.llm.warc_format import Record, base32_digest, pack_record, read_records, whole_number
 from smeltery.operators.joins import lookup_join
 from smeltery.sources.datasets import literal_path
+from smeltery.sources.task_files import open_file
 
 _SUFFIX = ".warc.gz"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"

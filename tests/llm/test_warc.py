@@ -10,7 +10,7 @@ from pyspark.errors import PythonException
 from smeltery.errors import RejectedInput
 from smeltery.llm.warc import read_warc, write_warc
 from smeltery.llm.warc_format import pack_record, read_records
-from tests.support import frame, records, rows
+from tests.support import frame, records
 
 PAGE = "page_id long, url string, html string"
 
