@@ -7,7 +7,7 @@ from smeltery import Warehouse
 from smeltery.errors import SPARK_FAILURES
 from smeltery.plans.trips import queries, reports
 from smeltery.plans.trips.job import TripsJob
-from smeltery.plans.trips.star import misfit_counts, parse_trip_time
+from smeltery.plans.trips.star import Star, misfit_counts, parse_trip_time, trip_fact
 from tests.support import column, final_plan, frame, rows, utc
 
 
@@ -115,3 +115,45 @@ def test_long_trips_read_no_times(spark, data_dir):
 @pytest.mark.parametrize("query", [queries.hourly_pattern, queries.type_comparison])
 def test_means_and_medians_come_from_one_stored_pass(spark, data_dir, query):
     assert all("counted_trips" in path for path in query(spark, data_dir).inputFiles())
+
+
+@pytest.fixture(scope="module")
+def january(spark):
+    """Trips at both ends of January 2024, with ties, nulls and an unlisted vendor."""
+    columns = """
+        lpep_pickup_datetime STRING, vendorid INT, pulocationid INT, dolocationid INT,
+        total_amount DOUBLE
+    """
+    trips = [
+        ("2023-12-31 23:59:59", 1, 1, 2, 100.0),
+        ("2024-01-01 00:00:00", 1, 10, 2, 1.0),
+        ("2024-01-01 00:30:00", 1, 9, 2, 1.0),
+        ("2024-01-08 00:00:00", 1, 9, 9, 4.0),
+        ("2024-01-08 00:59:59", 7, 9, None, 10.0),
+        ("2024-01-31 23:59:59", 2, 9, 266, None),
+        ("2024-02-01 00:00:00", 2, 9, 9, 100.0),
+        ("never", 1, 1, 2, 100.0),
+    ]
+    return Star(trip_fact(frame(spark, columns, *trips))), date(2024, 1, 1), date(2024, 2, 1)
+
+
+def test_a_date_range_includes_its_start_and_excludes_its_end(january):
+    assert rows(reports.daily_vendor_revenue(*january), "pickup_date", "daily_revenue") == [
+        (date(2024, 1, 1), 2.0),
+        (date(2024, 1, 8), 4.0),
+        (date(2024, 1, 31), None),
+    ]
+    after_the_first = reports.vendor_totals(*january[:2])
+    assert rows(after_the_first, "trip_count", "total_revenue") == [(1, 4.0), (2, 100.0)]
+
+
+def test_hourly_medians_weigh_repeated_fares_and_skip_nulls(january):
+    assert rows(reports.hourly_pattern(*january).drop("avg_distance")) == [
+        (0, "Monday", 4, 4.0, 2.5),
+        (23, "Wednesday", 1, None, None),
+    ]
+
+
+def test_tied_routes_go_by_zone_code(january):
+    busiest = reports.top_routes(*january[:2], min_trips=1, k=1)
+    assert rows(busiest, "pickup_zone", "dropoff_zone") == [("Zone 9", "Zone 2")]
