@@ -48,6 +48,8 @@ _FURNITURE_WORDS = frozenset(
 )
 # A class that starts with one of these describes the content, as in "has-sidebar".
 _DESCRIBING_WORDS = frozenset("category has no tag with without".split())
+# Python refuses to read thousands of digits. Eight already lie beyond the last character.
+_ENDLESS_NUMBER = re.compile(r"&#(?=[0-9]{20})0*([0-9]{1,8})[0-9]*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -78,7 +80,7 @@ class Line(NamedTuple):
 def page_lines(html: str) -> list[Line]:
     """The non-empty blocks of a page in order, however broken its markup."""
     parser = _LineParser()
-    parser.feed(html)
+    parser.feed(_ENDLESS_NUMBER.sub(r"&#\1", html))
     parser.close()
     return parser.lines
 

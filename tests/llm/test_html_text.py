@@ -52,6 +52,10 @@ def test_a_page_without_content_gives_no_text(page):
     assert main_text(page) == ""
 
 
+def test_character_numbers_of_any_length_are_decoded():
+    assert main_text(f"&#{'0' * 5000}65;&#{'9' * 5000};") == "A\ufffd"
+
+
 def test_deep_nesting_is_no_obstacle():
     assert main_text("<div><b>" * 20_000 + "deep" + "</i>" * 20_000) == "deep"
 
