@@ -148,7 +148,8 @@ def _assessed(
         boilerplate = store(_boilerplate(lines, limits, keep).toDF(row, removed), "boilerplate")
     # A generator computes the statistics once; the optimiser would copy a column into each filter.
     measured = docs.withColumn(counts, F.explode(F.array(text_statistics(text))))
-    joined = measured.withColumn(row, identity).join(boilerplate, row, "left")
+    # The boilerplate grows with the corpus, so it is never broadcast; the texts need no sort.
+    joined = measured.withColumn(row, identity).join(boilerplate.hint("shuffle_hash"), row, "left")
 
     statistics = F.col(counts)
     n_words = statistics["n_words"]

@@ -101,7 +101,7 @@ def drop_near_duplicates(
         docs.withColumn(row, row_key(key, text).cast(keepers.schema[row].dataType))
         .withColumn(number, F.row_number().over(Window.partitionBy(row).orderBy(row)))
         .filter(F.col(number) == 1)
-        .join(keepers, row, "left_semi")
+        .join(keepers.hint("merge"), row, "left_semi")
         .drop(row, number)
     )
 
