@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smeltery.llm.decontamination import decontaminate
-from smeltery.llm.frames import store, temporary_stores
+from smeltery.llm.frames import prefer_small_batches, store, temporary_stores
 from smeltery.llm.pieces import encode_pieces
 from smeltery.llm.pii import redact_personal_data
 from smeltery.llm.quality import filter_quality
@@ -34,6 +34,7 @@ def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Repeated rows are copies, and so are all texts without words.
     """
+    prefer_small_batches(spark)
     return drop_near_duplicates(docs, shingle_words=3, max_distance=2)
 
 
@@ -42,11 +43,13 @@ def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
     Null and empty texts stay. Repeated rows share one verdict.
     """
+    prefer_small_batches(spark)
     return _recounted(decontaminate(docs, read_dataset(spark, sf_dir, "benchmark")))
 
 
 def pii_redaction(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by tags. Every row stays, and a null text stays null."""
+    prefer_small_batches(spark)
     return _recounted(redact_personal_data(docs))
 
 
@@ -56,6 +59,7 @@ def sentence_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     Every row stays, and a null or empty text has no ids. Columns of these names, and one named
     ``decoded``, are replaced.
     """
+    prefer_small_batches(spark)
     encoded = encode_pieces(docs, tokenizer_file(SENTENCEPIECE_MODEL), decode=True)
     lossless = F.col("decoded") == F.coalesce("text", F.lit(""))
     added = {"n_tokens": F.size("ids").cast("long"), "lossless": lossless}

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from smeltery.session import Stage, default_settings, stage, temporary_stages
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _STORE_SETTINGS = {
     "spark.sql.parquet.compression.codec": "zstd",
     # Nothing reads the shuffles behind a written table again, so their disk is freed at once.
@@ -17,6 +18,15 @@ _STORE_SETTINGS = {
 }
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have texts passed to Python in batches of 8 MB, unless the session has chosen a size.
+
+    Spark's default is 64 MB, of which every task holds several copies outside the heap.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, str(8 * 2**20))
+
+
 def store(df: DataFrame, purpose: str) -> DataFrame:
     """Cut the lineage of ``df`` with a compressed table in the shared checkpoint folder."""
     with default_settings(df.sparkSession, _STORE_SETTINGS):

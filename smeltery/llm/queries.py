@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from smeltery.llm.columns import or_empty, words
 from smeltery.llm.decontamination import find_contamination
+from smeltery.llm.frames import prefer_small_batches
 from smeltery.llm.html_text import extract_main_text
 from smeltery.llm.pieces import encode_pieces
 from smeltery.llm.pii import find_personal_data
@@ -29,6 +30,7 @@ SENTENCEPIECE_MODEL = "piece_bpe_32k.model"
 
 
 def _texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    prefer_small_batches(spark)
     return read_dataset(spark, sf_dir, "documents").select("doc_id", "text")
 
 
