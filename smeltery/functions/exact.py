@@ -92,9 +92,13 @@ def _rounded_quotient(amount: str, divisor: str, factor: int) -> str:
 
 
 def times(quantity: str, price: str) -> Amount:
-    """A count or an amount in cents, times a price; exact under 1e10 and 1e7 respectively."""
-    product = f"{_decimal(quantity, 12, 2)} * {_decimal(price, 25, 18)}"
-    return Amount(product, f"({quantity}) * ({price})")
+    """A count or an amount in cents, multiplied by a price.
+
+    The price's whole part and its fraction are multiplied apart, so that no digit has to go.
+    """
+    factor, fraction = _decimal(quantity, 17, 2), f"{_decimal(price)} - {_whole(price)}"
+    parts = _decimal(f"{factor} * {_whole(price)}", 37, 20), f"{factor} * {_decimal(fraction, 19)}"
+    return Amount(" + ".join(parts), f"({quantity}) * ({price})")
 
 
 def plus(left: str, right: str) -> Amount:

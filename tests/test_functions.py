@@ -44,6 +44,12 @@ def test_amounts_are_rounded_only_once(spark):
     assert amounts.selectExpr(exact.rounded_total("x")).first()[0] == 1002.67
 
 
+def test_products_are_exact_for_large_factors_too(spark):
+    pairs = [(3.0, 10000000.1), (1e11 + 1, 0.07), (-3.0, -0.1)]
+    products = evaluate(spark, "q DOUBLE, p DOUBLE", F.expr(exact.times("q", "p")), *pairs)
+    assert products == [30000000.3, 7000000000.07, 0.3]
+
+
 def test_totals_survive_values_beyond_the_decimal_range(spark):
     amounts = frame(spark, "x DOUBLE", (1e300,), (1.0,))
     figures = amounts.selectExpr(exact.rounded_total("x"), exact.rounded_mean("x")).first()
