@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.llm.columns import let, or_empty, row_key, words
-from smeltery.llm.frames import free_name, store, temporary_stores, with_fields
+from smeltery.llm.frames import free_name, store, temporary_stores
 from smeltery.operators.joins import lookup_join
 from smeltery.session import Stage
 
@@ -57,9 +57,9 @@ def assess_quality(
     and fails the base rules; a null one has a null ``clean_text``. Rows without a host share one.
     Lines without a word are never removed. Ids may be null or repeated.
     """
-    held = free_name(docs, "quality")
-    assessed = _assessed(docs, limits or QualityLimits(), key, host, text, held)
-    return with_fields(assessed, F.col(held)).drop(held)
+    joined, results = _assessed(docs, limits or QualityLimits(), key, host, text)
+    helpers = joined.columns[len(docs.columns) :]
+    return joined.withColumns(results).drop(*helpers)
 
 
 def filter_quality(
@@ -71,10 +71,9 @@ def filter_quality(
     text: str = "text",
 ) -> DataFrame:
     """The documents that :func:`assess_quality` keeps, without their boilerplate lines."""
-    held = free_name(docs, "quality")
-    assessed = _assessed(docs, limits or QualityLimits(), key, host, text, held)
-    kept = assessed.filter(F.col(held)["kept"])
-    return kept.withColumn(text, F.col(held)["clean_text"]).drop(held)
+    joined, results = _assessed(docs, limits or QualityLimits(), key, host, text)
+    helpers = joined.columns[len(docs.columns) :]
+    return joined.filter(results["kept"]).withColumn(text, results["clean_text"]).drop(*helpers)
 
 
 def text_statistics(text: Column | str) -> Column:
@@ -138,9 +137,12 @@ def _with_twins(items: Column, identity: Callable[[Column], Column]) -> Column:
 
 
 def _assessed(
-    docs: DataFrame, limits: QualityLimits, key: str, host: str, text: str, held: str
-) -> DataFrame:
-    """``docs`` with all results in the struct column ``held``."""
+    docs: DataFrame, limits: QualityLimits, key: str, host: str, text: str
+) -> tuple[DataFrame, dict[str, Column]]:
+    """``docs`` followed by some helper columns, and the results as expressions over them.
+
+    A caller who does not read ``clean_text`` therefore shuffles no text.
+    """
     row, counts, removed = (free_name(docs, name) for name in ("row", "counts", "removed"))
     identity = row_key(key, host, text)
     with temporary_stores(docs.sparkSession) as keep:
@@ -159,16 +161,15 @@ def _assessed(
         100 * statistics["n_repeat_words"] > limits.repeat_percent * n_words
     )
     depleted = 100 * removed_words > limits.removed_percent * n_words
-    results = F.struct(
-        *(statistics[name].alias(name) for name in measured.schema[counts].dataType.names),
-        F.size(numbers).cast("long").alias("n_removed_lines"),
-        removed_words.alias("n_removed_words"),
-        _without_lines(text, numbers).alias("clean_text"),
-        base_failed.alias("base_failed"),
-        depleted.alias("depleted"),
-        (~base_failed & ~depleted).alias("kept"),
-    )
-    return joined.withColumn(held, results).drop(row, counts, removed)
+    return joined.drop(row), {
+        **{name: statistics[name] for name in measured.schema[counts].dataType.names},
+        "n_removed_lines": F.size(numbers).cast("long"),
+        "n_removed_words": removed_words,
+        "clean_text": _without_lines(text, numbers),
+        "base_failed": base_failed,
+        "depleted": depleted,
+        "kept": ~base_failed & ~depleted,
+    }
 
 
 def _hashed_lines(docs: DataFrame, identity: Column, host: str, text: str) -> DataFrame:
