@@ -32,7 +32,7 @@ _CARD_IN_GROUPS = re.compile(
     r"(?<![0-9])(?:[0-9]{16,19}|3[47][0-9]{13}|[0-9]{4}([ -])[0-9]{4}\1[0-9]{4}\1[0-9]{4})(?![0-9])"
 )
 _IPV6 = re.compile(r"[0-9A-Fa-f:]*+(?:\.[0-9]++)*+")
-_LOGIN = re.compile(r"[^\s/@:]++:[^\s/@]++(?=@)")
+_LOGIN = re.compile(r"[^\s/@:]*+:[^\s/]+(?=@)")
 # What may stand between a cue and its value, as in 'account no. 1' or '"token": "1"'.
 _LABEL = r"(?i:[ _]?(?:number|no\b\.?|#))?[\"']?[ \t]*+[:=]?[ \t]*+[\"']?"
 _ASSIGNMENT = r"[\"']?[ \t]*+[:=][ \t]*+[\"']?"
@@ -82,13 +82,19 @@ def _anchored_parsers() -> list[tuple[Parser, list[str]]]:
     def spelled(*choices: Iterable[str]) -> list[str]:
         return ["".join(parts) for parts in product(*choices)]
 
-    def cues(*words: str) -> list[str]:
-        cases = (str.lower, str.upper, str.title, str.capitalize)
-        return [case(word) for word in words for case in cases]
+    def cues(*phrases: str) -> list[str]:
+        """Each phrase as prose and code spell it, such as "API key", "apiKey" and "API_KEY"."""
+        return [
+            joint.join(words)
+            for phrase in phrases
+            for words in product(*((word, word.upper(), word.title()) for word in phrase.split()))
+            for joint in ("", " ", "_", "-")
+        ]
 
     digit = string.digits
     ssn = r"(?!000|666|9)[0-9]{3}([ -]?)(?!00)[0-9]{2}\2(?!0000)[0-9]{4}"
     iban = r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?"
+    phone = r"\(?[0-9][ ().0-9-]{5,44}[0-9]"
     return [
         (_email, ["@"]),
         (_ipv4, spelled(digit, ".", digit)),
@@ -97,15 +103,15 @@ def _anchored_parsers() -> list[tuple[Parser, list[str]]]:
         (_ipv6, ["::", *spelled(string.hexdigits, ":", string.hexdigits)]),
         (_url_login, ["://"]),
         (
-            _after_cue("other_phone", _LABEL, r"\(?[0-9][ ().0-9-]{5,22}[0-9]", _is_local_phone),
+            _after_cue("other_phone", _LABEL, phone, _is_local_phone),
             cues("tel", "telephone", "phone", "mobile", "fax", "sms"),
         ),
-        (_after_cue("iban", _LABEL, iban, _passes_mod_97), cues("iban")),
+        (_after_cue("iban", _LABEL, iban, _is_iban), cues("iban")),
         (_after_cue("ssn", _LABEL, ssn), cues("ssn", "social security")),
         (_after_cue("account", _LABEL, r"[0-9](?:-?[0-9]){5,19}"), cues("account", "acct")),
         (
             _after_cue("secret", _ASSIGNMENT, r"[^\s\"'`,;]{6,}+", _is_secret),
-            cues("password", "passwd", "secret", "token", "api_key", "apikey", "access_key"),
+            cues("password", "passwd", "secret", "token", "api key", "access key", "secret key"),
         ),
     ]
 
@@ -155,6 +161,11 @@ def _phone(text: str, start: int, end: int, consumed: int) -> Parsed:
 def _ipv6(text: str, start: int, end: int, consumed: int) -> Parsed:
     first = _run_start(text, start, consumed, _HEXADECIMAL)
     last = _IPV6.match(text, start).end()
+    # A colon may also close a label before the address, as in "source:", or follow the address.
+    if text[first - 1 : first].isalnum():
+        first = text.index(":", start) + 1
+    if text.endswith(":", first, last) and not text.endswith("::", first, last):
+        last -= 1
     address = text[first:last]
     touches_word = text[first - 1 : first].isalnum() or text[last : last + 1].isalnum()
     # Shorter forms, such as "a::b" and "1::2", are far more often code than addresses.
@@ -173,14 +184,20 @@ def _url_login(text: str, start: int, end: int, consumed: int) -> Parsed:
 
 
 def _after_cue(kind: str, gap: str, value: str, is_valid: Callable[[str], bool] = bool) -> Parser:
-    """A parser for a ``value`` that follows a cue word after a ``gap``."""
+    """A parser for a ``value`` that follows a cue word after a ``gap``.
+
+    A value in groups may have run on into the next words, so its longest valid part is taken.
+    """
     pattern = re.compile(f"{gap}({value})(?![A-Za-z0-9])")
 
     def parse(text: str, start: int, end: int, consumed: int) -> Parsed:
         inside_word = start and text[start - 1].isalpha() and not text[start].isupper()
         if inside_word or not (found := pattern.match(text, end)):
-            return end, ()
-        return found.end(), [Span(kind, *found.span(1))] if is_valid(found[1]) else ()
+            return consumed, ()
+        first, valid = found.start(1), found[1]
+        while valid and not is_valid(valid):
+            valid = valid.rpartition(" ")[0]
+        return found.end(), [Span(kind, first, first + len(valid))] if valid else ()
 
     return parse
 
@@ -200,13 +217,15 @@ def _passes_luhn(number: str) -> bool:
     return (sum(digits[0::2]) + sum(sum(divmod(2 * d, 10)) for d in digits[1::2])) % 10 == 0
 
 
-def _passes_mod_97(iban: str) -> bool:
+def _is_iban(iban: str) -> bool:
     compact = iban.replace(" ", "")
-    return int("".join(str(int(symbol, 36)) for symbol in compact[4:] + compact[:4])) % 97 == 1
+    number = int("".join(str(int(symbol, 36)) for symbol in compact[4:] + compact[:4]))
+    return len(compact) >= 15 and number % 97 == 1
 
 
 def _is_local_phone(number: str) -> bool:
-    return 7 <= _count_digits(number) <= 15
+    """One number, or two that only a blank parts."""
+    return 7 <= _count_digits(number) <= 30
 
 
 def _is_secret(value: str) -> bool:

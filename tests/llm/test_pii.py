@@ -33,6 +33,17 @@ def test_base_kinds_equal_their_regular_expressions(text):
         ("ftp://ann:pw1@host/ http://host:80/", [("url_login", "ann:pw1")]),
         ("IBAN: GB82 WEST 1234 5698 7654 32.", [("iban", "GB82 WEST 1234 5698 7654 32")]),
         ("IBAN GB83WEST12345698765432", []),
+        ("IBAN BE68 5390 0754 7034 BIC ABCDBEBB", [("iban", "BE68 5390 0754 7034")]),
+        ("iban: BE68539007547034 2024 EUR", [("iban", "BE68539007547034")]),
+        ("Tel: 030 555-0100 030 555-0199", [("other_phone", "030 555-0100 030 555-0199")]),
+        ("from 2001:db8::8a2e:370: refused", [("ipv6", "2001:db8::8a2e:370")]),
+        ("host:2001:db8::8a2e:370", [("ipv6", "2001:db8::8a2e:370")]),
+        ("source:2001:db8::8a2e:370", [("ipv6", "2001:db8::8a2e:370")]),
+        ("redis://:pw1@cache", [("url_login", ":pw1")]),
+        ("ftp://ann:p@ss@host/", [("url_login", "ann:p@ss")]),
+        ('{"apiKey": "3f9a77c0"}', [("secret", "3f9a77c0")]),
+        ("X-API-Key: 5e1b22d4", [("secret", "5e1b22d4")]),
+        ("SECRET_KEY=3f9a77c0", [("secret", "3f9a77c0")]),
         ("SSN 078-05-1120, ssn 000-05-1120", [("ssn", "078-05-1120")]),
         ("account no. 12345678; hotel 12345678", [("account", "12345678")]),
         ('authToken = "3f9a77c0" and the secret: patience', [("secret", "3f9a77c0")]),
