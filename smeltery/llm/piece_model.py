@@ -21,6 +21,8 @@ _NORMAL, _UNKNOWN, _CONTROL, _USER_DEFINED, _UNUSED, _BYTE = 1, 2, 3, 4, 5, 6
 _UNIGRAM, _BPE = 1, 2
 
 _UNKNOWN_PENALTY = 10.0
+# What a unigram model adds to the score of a user-defined piece for each byte after its first.
+_USER_DEFINED_BONUS = 0.1
 
 
 def compile_model(model: bytes) -> dict:
@@ -40,7 +42,7 @@ def compile_model(model: bytes) -> dict:
     model_type = trainer.get(_MODEL_TYPE, _UNIGRAM)
     unsupported = {
         "a model type other than unigram and BPE": model_type not in (_UNIGRAM, _BPE),
-        "user-defined or unused pieces": _USER_DEFINED in kinds or _UNUSED in kinds,
+        "merges through unused pieces": model_type == _BPE and _UNUSED in kinds,
         "spaces at the end of pieces": trainer.get(_SPACE_AS_SUFFIX),
         "unescaped spaces": not normaliser.get(_ESCAPE_SPACES, True),
         "denormalisation rules": denormaliser.get(_CHARACTER_MAP),
@@ -50,7 +52,10 @@ def compile_model(model: bytes) -> dict:
             raise ValueError(f"SentencePiece models with {feature} are not supported")
 
     unknown = kinds.index(_UNKNOWN)
-    vocabulary = {text: id_ for id_, text in enumerate(texts) if kinds[id_] == _NORMAL}
+    # Normalised text has only space marks, so a piece that is written with a blank never matches.
+    usable = [(text, id_) for id_, text in enumerate(texts) if b" " not in entries[id_][_TEXT]]
+    vocabulary = {text: id_ for text, id_ in usable if kinds[id_] == _NORMAL}
+    user_defined = {text: id_ for text, id_ in usable if kinds[id_] == _USER_DEFINED}
     byte_ids = {int(texts[id_][1:-1], 16): id_ for id_, kind in enumerate(kinds) if kind == _BYTE}
     surfaces = [b"" if kinds[id_] == _CONTROL else text.encode() for id_, text in enumerate(texts)]
     surfaces[unknown] = trainer.get(_UNKNOWN_SURFACE, " ⁇ ".encode())
@@ -61,10 +66,14 @@ def compile_model(model: bytes) -> dict:
         merges, reachable = _merge_tables(texts, vocabulary, scores)
         weights = np.ones(len(texts))
     else:
-        merges, reachable = None, vocabulary
+        merges, reachable = None, vocabulary | user_defined
         weights = -scores
         weights[unknown] = weights[list(vocabulary.values())].max() + _UNKNOWN_PENALTY
+        for id_ in user_defined.values():
+            weights[id_] = -_USER_DEFINED_BONUS * (len(entries[id_][_TEXT]) - 1)
     return {
+        "never_rewritten": [entry[_TEXT] for entry in entries if entry.get(_KIND) == _USER_DEFINED],
+        "never_merged": user_defined if model_type == _BPE else {},
         "character_map": normaliser.get(_CHARACTER_MAP, b""),
         "dummy_prefix": bool(normaliser.get(_DUMMY_PREFIX, True)),
         "squeeze_spaces": bool(normaliser.get(_SQUEEZE_SPACES, True)),
@@ -72,11 +81,11 @@ def compile_model(model: bytes) -> dict:
         "weights": weights,
         "lengths": np.array([len(text) if text in reachable else 1 for text in texts]),
         "merges": merges,
-        "cuts": _cuts(vocabulary),
+        "cuts": _cuts(vocabulary | user_defined),
         "unknown": unknown,
         "byte_ids": np.array([byte_ids[value] for value in range(256)]) if byte_ids else None,
         "surfaces": surfaces,
-        "is_normal": np.array(kinds) == _NORMAL,
+        "is_text": np.isin(kinds, [_NORMAL, _USER_DEFINED]),
     }
 
 

@@ -10,6 +10,9 @@ The transducer is a cascade of four parts, composed as the input is read.
   across the two pieces, which leaves one finite path: the very one that merging arrives at.
 - The *byte fallback* rewrites an unknown piece as the pieces of its character's bytes.
 
+A user-defined piece passes the normaliser unchanged. In a BPE model it is the only arc over its
+characters, and in a unigram model it weighs less than any other way over them.
+
 Weights lie in the tropical semiring: they add along a path, and the least sum wins.
 """
 
@@ -17,6 +20,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections.abc import Iterable, Sequence
 from functools import lru_cache
 
 import numpy as np
@@ -43,7 +47,9 @@ class Transducer:
         self.arcs = pd.Index(tables["arcs"])
         self.merges = tables["merges"]
         self.pairs = pd.Index(self.merges["pairs"]) if self.merges else None
-        self.rewrite = _CharacterMap(tables["character_map"]) if tables["character_map"] else str
+        rules = tables["character_map"]
+        self.rewrite = _CharacterMap(rules, tables["never_rewritten"]) if rules else str
+        self.never_merged = re.compile(_longest_of(tables["never_merged"]))
         self.surfaces = pa.array(tables["surfaces"], pa.large_binary())
         self.weight = lru_cache(_REMEMBERED_WEIGHTS)(self._weight)
         self.segments = SegmentEncoder(tables["cuts"], self._encode_segments)
@@ -73,7 +79,7 @@ class Transducer:
         data, piece_bounds = joined_bytes(self.surfaces.take(ids))
         firsts = bounds_of(sizes(encoded))
         # Only the ordinary pieces that open a text can hold a space that the normaliser added.
-        others = np.flatnonzero(~self.tables["is_normal"][ids] & (np.diff(piece_bounds) > 0))
+        others = np.flatnonzero(~self.tables["is_text"][ids] & (np.diff(piece_bounds) > 0))
         first_others = np.append(others, len(ids))[np.searchsorted(others, firsts[:-1])]
         edges = piece_bounds[np.column_stack([firsts[:-1], first_others, firsts[1:]])]
         texts = []
@@ -98,6 +104,8 @@ class Transducer:
         # For each character, the last piece of the shortest path that ends with it.
         last = np.full(len(characters), self.unknown)
         on_path = np.zeros(len(characters), bool)
+        if self.tables["never_merged"]:
+            starts, ends = self._take_whole_pieces(data.decode(), starts, ends, last, on_path)
         short = ends - starts <= _LONGEST_IN_STEP
         self._search_in_step(characters, starts[short], ends[short], last, on_path)
         for span in map(slice, starts[~short], ends[~short]):
@@ -114,6 +122,18 @@ class Transducer:
             ids[ids == self.unknown] = self.tables["byte_ids"][spelled]
         return ids, np.diff(bounds_of(counts)[np.searchsorted(at, bounds)])
 
+    def _take_whole_pieces(self, text: str, starts, ends, last, on_path) -> np.ndarray:
+        """Put the pieces that never merge on the path, and return the stretches between them."""
+        stretches = []
+        for start, end in zip(starts.tolist(), ends.tolist(), strict=True):
+            done = start
+            for piece in self.never_merged.finditer(text, start, end):
+                stretches.append((done, piece.start()))
+                done = piece.end()
+                last[done - 1], on_path[done - 1] = self.tables["never_merged"][piece[0]], True
+            stretches.append((done, end))
+        return np.array([(a, b) for a, b in stretches if a < b], np.int64).reshape(-1, 2).T
+
     def _lattice(self, characters: np.ndarray, firsts: np.ndarray, limits: np.ndarray):
         """Compose the input with the lexicon: the first and last character and id of each piece.
 
@@ -201,36 +221,65 @@ class Transducer:
 class _CharacterMap:
     """A model's rewriting rules: a double-array trie over bytes, then the replacement texts."""
 
-    def __init__(self, compiled: bytes):
+    def __init__(self, compiled: bytes, protected: Sequence[bytes]):
         size = int.from_bytes(compiled[:4], "little")
         self.units = np.frombuffer(compiled[4 : 4 + size], "<u4").tolist()
         self.replacements = compiled[4 + size :]
+        self.protected = re.compile(_longest_of(map(bytes.decode, protected)).encode())
+        self.openings = self._openings(protected)
 
     def __call__(self, text: str) -> str:
-        data, result, at = text.encode(), bytearray(), 0
-        while at < len(data):
-            at, replacement = self._longest_rule(data, at)
-            result += replacement
-        return result.decode()
+        data, parts, done = text.encode(), [], 0
+        values = np.frombuffer(data + b"\0", np.uint8)
+        for start in np.flatnonzero(self.openings[values[:-1], values[1:]]).tolist():
+            if start >= done:
+                end, replacement = self._longest_rule(data, start)
+                parts += data[done:start], replacement
+                done = end
+        return b"".join([*parts, data[done:]]).decode()
+
+    def _openings(self, protected: Sequence[bytes]) -> np.ndarray:
+        """The pairs of bytes at which a rule or a protected piece may start; others are copied."""
+        openings = np.zeros((256, 256), bool)
+        for first in range(256):
+            if step := self._step(self._children(0), first):
+                state, is_final = step
+                openings[first] = is_final or [bool(self._step(state, b)) for b in range(256)]
+        for piece in protected:
+            openings[tuple(piece[:2])] = True
+        return openings
 
     def _longest_rule(self, data: bytes, start: int) -> tuple[int, bytes]:
+        if piece := self.protected.match(data, start):
+            return piece.end(), piece[0]
         found = start + 1, data[start : start + 1]
         state = self._children(0)
         for at in range(start, len(data)):
-            state ^= data[at]
-            if not data[at] or self.units[state] & 0x800000FF != data[at]:
+            if not (step := self._step(state, data[at])):
                 break
-            is_final, state = self.units[state] >> 8 & 1, self._children(state)
+            state, is_final = step
             if is_final:
                 offset = self.units[state] & 0x7FFFFFFF
                 found = at + 1, self.replacements[offset : self.replacements.index(0, offset)]
         return found
 
+    def _step(self, state: int, byte: int) -> tuple[int, bool] | None:
+        """The state after a byte and whether a rule ends there; None if no rule goes on so."""
+        arc = state ^ byte
+        if not byte or self.units[arc] & 0x800000FF != byte:
+            return None
+        return self._children(arc), bool(self.units[arc] >> 8 & 1)
+
     def _children(self, state: int) -> int:
         unit = self.units[state]
         return state ^ (unit >> 10 << (unit >> 6 & 8))
 
 
+def _longest_of(texts: Iterable[str]) -> str:
+    """A pattern for the longest of ``texts`` that starts at a place; with none it never matches."""
+    return "|".join(map(re.escape, sorted(texts, key=len, reverse=True))) or "(?!)"
+
+
 def _valid_text(raw: bytes) -> str:
     """Decode UTF-8, with one U+FFFD for each byte that belongs to no character."""
     try:

@@ -18,6 +18,7 @@ from tests.llm.support import awkward_texts, documents
 from tests.support import frame, rows
 
 UNIGRAM, BPE = 1, 2
+NORMAL, USER_DEFINED, UNUSED = 1, 4, 5
 
 
 def field(number, value):
@@ -30,12 +31,13 @@ def field(number, value):
     return bytes([number << 3 | 2, *size]) + value
 
 
-def small_model(model_type, scores, normaliser=b"", kind=1):
+def small_model(model_type, scores, normaliser=b"", kinds=None):
     """A model file that is written by hand, with no byte fallback."""
+    kinds = dict.fromkeys(scores, NORMAL) | (kinds or {})
     unknown = field(1, field(1, b"<unk>") + field(3, 2))
     pieces = (
-        field(1, field(1, text.encode()) + field(2, score) + field(3, kind))
-        for text, score in scores.items()
+        field(1, field(1, text.encode()) + field(2, scores.get(text, 0.0)) + field(3, kind))
+        for text, kind in kinds.items()
     )
     return b"".join([unknown, *pieces, field(2, field(3, model_type)), field(3, normaliser)])
 
@@ -76,9 +78,29 @@ def test_a_unigram_model_with_rewriting_rules(dummy_prefix):
     assert_agrees_with_the_library(small_model(UNIGRAM, scores, normaliser), texts)
 
 
+@pytest.mark.parametrize("model_type", [UNIGRAM, BPE])
+@pytest.mark.parametrize("squeeze_spaces", [0, 1])
+def test_user_defined_pieces_are_neither_rewritten_nor_split(model_type, squeeze_spaces):
+    rng = random.Random(14)
+    pieces = [*"abfi<>▁", "ab", "▁a", "fi", "<a", "a>", "b<", ">a"]
+    scores = {text: -rng.uniform(1, 9) for text in pieces}
+    kinds = dict.fromkeys(["<a>", "<a>b", "<ﬁ>", "\n", "▁<b>", "b b", "中"], USER_DEFINED)
+    rules = sentencepiece.SentencePieceNormalizer(rule_name="nmt_nfkc").serialized_normalizer_spec()
+    normaliser = rules + field(3, 1) + field(4, squeeze_spaces) + field(5, 1)
+    units = [*"ab <>\n?ﬁａ中", "<a>", "<ﬁ>", "<ａ>", " <b>", "b b"]
+    texts = ["".join(rng.choices(units, k=rng.choice([1, 3, 9, 300]))) for _ in range(600)]
+    assert_agrees_with_the_library(small_model(model_type, scores, normaliser, kinds), texts)
+
+
+def test_a_unigram_model_never_emits_unused_pieces():
+    scores = {"▁": -2.0, "a": -3.0, "b": -4.0, "ab": -1.0}
+    model = small_model(UNIGRAM, scores, kinds={"ab": UNUSED})
+    assert_agrees_with_the_library(model, ["ab", "b abab"])
+
+
 def test_a_model_that_cannot_be_matched_exactly_is_refused():
-    with pytest.raises(ValueError, match="user-defined"):
-        compile_model(small_model(BPE, {"a": 0.0}, kind=4))
+    with pytest.raises(ValueError, match="unused"):
+        compile_model(small_model(BPE, {"a": 0.0}, kinds={"aa": UNUSED}))
 
 
 def test_stored_ids_decode_and_odd_ids_have_a_text(spark):
