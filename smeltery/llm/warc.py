@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import io
 import re
 import uuid
 from collections.abc import Iterator
@@ -101,15 +102,16 @@ def read_warc(spark: SparkSession, folder: str, *, strict: bool = True) -> DataF
     Each file is read from start to end by one task, and its digests are verified. A revisit has an
     empty ``payload``, while its ``payload_bytes`` and ``payload_digest`` are those of the full one.
     ``page_id`` and ``refers_to`` are null in archives that :func:`write_warc` did not write. A
-    damaged record fails the read, or without ``strict`` gives a row whose ``problem`` says why.
+    damaged record fails the read, or without ``strict`` gives a row whose ``problem`` says why; the
+    sound records after it are still read.
     """
     schema = to_arrow_schema(StructType.fromDDL(_RECORDS))
 
     def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, held = [], 0
         for path in chain.from_iterable(batch["path"].to_pylist() for batch in batches):
-            with open_file(path) as file:
-                for record in read_records(pa.BufferedInputStream(file, _BATCH_BYTES)):
+            with io.BufferedReader(open_file(path), _BATCH_BYTES) as file:
+                for record in read_records(file):
                     if strict and record.problem:
                         raise ValueError(f"{path} at byte {record.offset}: {record.problem}")
                     rows.append(_row(path, record))

@@ -7,9 +7,12 @@ import hashlib
 import re
 import zlib
 from collections.abc import Iterator, Mapping
+from contextlib import suppress
 from typing import BinaryIO, NamedTuple
 
 _GZIP = 16 + zlib.MAX_WBITS
+_MEMBER_MAGIC = b"\x1f\x8b\x08"
+_RECORD_MAGIC = b"WARC/"
 _BLANK_LINE = b"\r\n\r\n"
 _FOLD = re.compile(r"\r\n[ \t]+")
 _READ_BYTES = 2**14
@@ -44,7 +47,8 @@ def read_records(stream: BinaryIO) -> Iterator[Record]:
     """The records of an archive in order, holding one at a time in memory.
 
     A record with a wrong digest or length is reported and reading goes on with the next member. A
-    broken or cut-off member is reported last, because nothing says where the next one starts.
+    broken or cut-off member does not say where it ends. It is reported once, and ``stream`` is then
+    searched for the next member that opens a record, which is the only time that it has to seek.
     """
     offset, compressed = 0, stream.read(_READ_BYTES)
     while compressed:
@@ -53,9 +57,26 @@ def read_records(stream: BinaryIO) -> Iterator[Record]:
             yield from _member_records(member, offset)
         except (zlib.error, EOFError) as error:
             yield Record(offset, {}, {}, b"", f"broken gzip member: {error}")
-            return
-        offset += member.consumed - len(member.inflater.unused_data)
-        compressed = member.inflater.unused_data or stream.read(_READ_BYTES)
+            offset, compressed = _next_member(stream, offset + 1)
+        else:
+            offset += member.consumed - len(member.inflater.unused_data)
+            compressed = member.inflater.unused_data or stream.read(_READ_BYTES)
+
+
+def _next_member(stream: BinaryIO, offset: int) -> tuple[int, bytes]:
+    """The place and first bytes of the next member that opens a record; no bytes if none does."""
+    while True:
+        stream.seek(offset)
+        compressed = stream.read(_READ_BYTES)
+        if len(compressed) < len(_MEMBER_MAGIC):
+            return offset, b""
+        with suppress(zlib.error):
+            opening = zlib.decompressobj(_GZIP).decompress(compressed, len(_RECORD_MAGIC))
+            if opening == _RECORD_MAGIC:
+                return offset, compressed
+        found = compressed.find(_MEMBER_MAGIC, 1)
+        # The last bytes may be the start of a magic number, so they are read again.
+        offset += found if found > 0 else len(compressed) - len(_MEMBER_MAGIC) + 1
 
 
 class _Member:
@@ -108,7 +129,7 @@ def _member_records(member: _Member, offset: int) -> Iterator[Record]:
         head = member.take_head()
         headers = _headers(head)
         length = whole_number(headers.get("content-length"))
-        if not head.startswith(b"WARC/") or length is None or length < 0:
+        if not head.startswith(_RECORD_MAGIC) or length is None or length < 0:
             member.skip()
             yield Record(offset, headers, {}, b"", "no WARC header with a Content-Length")
             return

@@ -58,6 +58,27 @@ def test_damage_is_reported_and_reading_goes_on_where_it_can():
     ]
 
 
+def test_a_broken_member_costs_no_other_record():
+    first, middle, last = resource(b"a"), resource(random.Random(10).randbytes(300)), resource(b"z")
+    # Members that are deliberately cut off or corrupted for the test, and junk between members.
+    damaged = [middle[:size] for size in range(1, len(middle) - 4)]
+    damaged += [middle[:at] + b"\xff" * 4 + middle[at + 4 :] for at in range(10, len(middle) - 4)]
+    damaged += [bytes(size) for size in range(2**14 - 4, 2**14 + 4)]
+    damaged += [b"?" + gzip.compress(b"no record") + b"\x1f\x8b\x08" * 50]
+    for part in damaged:
+        found = list(read_records(io.BytesIO(first + part + last)))
+        assert found[0] == next(read_records(io.BytesIO(first)))
+        assert found[-1] == next(read_records(io.BytesIO(last)))._replace(offset=len(first + part))
+        assert any(record.problem for record in found[1:-1])
+
+
+def test_a_file_is_read_on_after_a_broken_member(spark, tmp_path):
+    (tmp_path / "a.warc.gz").write_bytes(resource(b"a") + resource(b"cut")[:40] + resource(b"z"))
+    found = records(read_warc(spark, str(tmp_path), strict=False).orderBy("offset"))
+    outcomes = [(record["payload"], record["problem"] is None) for record in found]
+    assert outcomes == [(b"a", True), (b"", False), (b"z", True)]
+
+
 @pytest.mark.parametrize("broadcast_limit", ["10MB", "-1"])
 def test_revisits_point_at_the_page_with_the_largest_id(spark, tmp_path, settings, broadcast_limit):
     settings("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
