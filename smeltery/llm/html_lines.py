@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Iterator
 from html.parser import HTMLParser
 from typing import NamedTuple
 
@@ -42,12 +43,17 @@ _FURNITURE_ROLES = frozenset(
 )
 _FURNITURE_WORDS = frozenset(
     "ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment "
-    "comments consent cookie cookies copyright disclaimer footer gdpr header masthead menu modal "
-    "nav navbar navigation newsletter notice pager pagination popup promo related replies reply "
-    "share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
+    "commentlist comments consent cookie cookies copyright disclaimer footer gdpr header masthead "
+    "menu modal nav navbar navigation newsletter notice pager pagination popup promo related "
+    "replies reply share sharing sidebar signup social sponsor sponsored subscribe toolbar "
+    "widget".split()
 )
 # A class that starts with one of these describes the content, as in "has-sidebar".
 _DESCRIBING_WORDS = frozenset("category has no tag with without".split())
+# So does a class of an article that ends with one of these, as in "comments-open".
+_STATE_WORDS = frozenset("allowed closed disabled enabled off on open".split())
+# A header with one of these in its name, as in "post-header", is the article's and not the site's.
+_ARTICLE_WORDS = frozenset("article entry post story".split())
 # Python refuses to read thousands of digits. Eight already lie beyond the last character.
 _ENDLESS_NUMBER = re.compile(r"&#(?=[0-9]{20})0*([0-9]{1,8})[0-9]*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
@@ -55,7 +61,11 @@ _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORE
 
 
 class Place(NamedTuple):
-    """Where in a page some text stands. Divisions, cells and articles are numbered from 1."""
+    """Where in a page some text stands. Divisions, cells and articles are numbered from 1.
+
+    ``furniture`` counts the furniture around it, of which ``forms`` are forms, and ``wrapper``
+    numbers the outermost.
+    """
 
     tag: str = ""
     block: str = ""
@@ -64,6 +74,8 @@ class Place(NamedTuple):
     article: int = 0
     in_main: bool = False
     furniture: int = 0
+    forms: int = 0
+    wrapper: int = 0
     in_link: bool = False
     unread: bool = False
 
@@ -158,6 +170,8 @@ class _LineParser(HTMLParser):
             outer.article or (self._divisions if is_article else 0),
             outer.in_main or is_main,
             0 if is_main else outer.furniture + _is_furniture(tag, role, values, outer),
+            0 if is_main else outer.forms + (tag == "form"),
+            outer.wrapper if outer.furniture else self._divisions,
             outer.in_link or tag == "a" and "href" in values,
             outer.unread or tag in _UNREAD or bool(hidden) and tag not in ("html", "body"),
         )
@@ -189,13 +203,27 @@ def _is_furniture(tag: str, role: str, values: dict[str, str], outer: Place) ->
     if tag in ("html", "body"):
         return False
     marks = {tag} & _FURNITURE_TAGS | {role} & _FURNITURE_ROLES
-    # The id of a heading or a paragraph is an anchor, usually made from its own words.
-    anchor = "" if tag in HEADINGS or tag == "p" else values.get("id", "")
-    for name in f"{values.get('class', '')} {anchor}".split():
-        words = [word.lower() for word in _NAME_WORD.findall(name)]
-        if _DESCRIBING_WORDS.isdisjoint(words[:-1]):
+    for words in _names(tag, values):
+        is_state = tag == "article" and words[-1] in _STATE_WORDS
+        if _DESCRIBING_WORDS.isdisjoint(words[:-1]) and not is_state:
             marks |= _FURNITURE_WORDS.intersection(words)
-    if outer.article:
-        # An article's own header holds its title, and an article inside it is a comment.
-        return bool(marks - {"header"}) or tag == "article"
-    return bool(marks)
+        if not _ARTICLE_WORDS.isdisjoint(words):
+            marks.discard("header")
+    # The content's own header holds its title, and an article inside an article is a comment.
+    if outer.article or outer.in_main:
+        marks.discard("header")
+    return bool(marks or outer.article and tag == "article")
+
+
+def _names(tag: str, values: dict[str, str]) -> Iterator[list[str]]:
+    """The words of each name that an element goes by."""
+    names = f"{values.get('class', '')} {values.get('itemprop', '')}".split()
+    # The id of a heading or a paragraph is an anchor, usually made from its own words.
+    if tag not in HEADINGS and tag != "p":
+        names += values.get("id", "").split()
+    # A longer label is a title, which may well be about adverts or cookies.
+    if tag in _DIVISIONS and len(label := values.get("aria-label", "").split()) == 1:
+        names += label
+    for name in names:
+        if words := [word.lower() for word in _NAME_WORD.findall(name)]:
+            yield words

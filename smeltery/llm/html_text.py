@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from smeltery.llm.columns import batch_function
-from smeltery.llm.html_lines import HEADINGS, Line, page_lines
+from smeltery.llm.html_lines import HEADINGS, Line, Place, page_lines
 from smeltery.llm.texts import as_strings
 
 _PROSE = HEADINGS | {"p", "blockquote", "pre"}
@@ -73,14 +73,10 @@ def cluster_threshold(values: np.ndarray) -> float:
 
 def _eligible(lines: list[Line]) -> np.ndarray:
     """The lines that may be content: outside furniture, and prose or not mostly links."""
-    depth = 0
-    if not any(line.plain and not line.place.furniture for line in lines):
-        # A form or a misleading class wraps the whole page, so only furniture within it counts.
-        wrapped = (line.place.furniture for line in lines if line.place.article)
-        depth = min(wrapped, default=0)
+    home = _wrapped_content(lines)
     return np.array(
         [
-            line.place.furniture <= depth
+            line.place.furniture <= (home.furniture if line.place.wrapper == home.wrapper else 0)
             and (line.place.block in _PROSE or line.plain >= _MIN_PLAIN_SHARE * len(line.text))
             for line in lines
         ],
@@ -88,6 +84,29 @@ def _eligible(lines: list[Line]) -> np.ndarray:
     )
 
 
+def _wrapped_content(lines: list[Line]) -> Place:
+    """Where the content stands if a form or a misleading class wraps it; else the open page.
+
+    With no text outside furniture, any article will do. Against stray text, or without an article,
+    it takes a headline whose wrapper holds several paragraphs and more text than the open page.
+    """
+    outside = [line for line in lines if line.plain and not line.place.furniture]
+    if any(line.place.article or line.place.block in _PROSE for line in outside):
+        return Place()
+    stray, paragraphs, sizes = sum(line.plain for line in outside), Counter(), Counter()
+    for line in lines:
+        paragraphs[line.place.wrapper] += line.place.block == "p"
+        sizes[line.place.wrapper] += line.plain
+
+    def is_content(place: Place) -> bool:
+        is_headline = place.block == "h1" and (place.article > 0 or place.furniture == place.forms)
+        has_body = paragraphs[place.wrapper] > 1 and sizes[place.wrapper] > stray
+        return is_headline and has_body or place.article > 0 and not outside
+
+    places = filter(is_content, (line.place for line in lines))
+    return min(places, key=lambda place: place.furniture, default=Place())
+
+
 def _regions(lines: list[Line], dense: np.ndarray, eligible: np.ndarray) -> list[int]:
     """The numbers of the eligible lines in the regions that the dense lines lie in.
 

@@ -31,6 +31,16 @@ ARTICLE = f"Title\n\n{ONE}\n\nYes.\n\n{TWO}\n\nEnd."
         f"<![if x]><!-- <p>{NOISE}</p> --></div></p>{BODY}<a href='cut",
         BODY.replace("<p>Yes", f'<div class="ad-slot"><p>{NOISE}</p></div><p>Yes'),
         "<article>" + BODY.replace("<h1>Title</h1>", "<header><h1>Title</h1></header>"),
+        "<main>" + BODY.replace("<h1>Title</h1>", "<header><h1>Title</h1></header>"),
+        "<div>" + BODY.replace("<h1>Title</h1>", '<div class="post-header"><h1>Title</h1></div>'),
+        f'<form><div class="menu">{LINKS}</div><div>{BODY}</div></form><footer>{NOISE}</footer>',
+        f'Site<div class="content-sidebar-wrap"><article>{BODY}</article><aside>{NOISE}</aside>',
+        f'<p>Site</p><article class="post comments-open">{BODY}</article><footer>{NOISE}</footer>',
+        f'<div>{BODY}</div><div id="comments"><article><h1>Re</h1><p>{NOISE}<p>{NOISE}<p>{NOISE}',
+        f'<main>{BODY}<ol class="commentlist"><li><p>{NOISE}</p></li></ol></main>',
+        f'<main>{BODY}<div itemprop="comment"><p>{NOISE}</p></div></main>',
+        f'<main>{BODY}<section aria-label="Comments"><p>{NOISE}</p></section></main>',
+        f'<main><section aria-label="Why ads fail">{BODY}</section></main>',
     ],
     ids=lambda page: page.replace(BODY, "…").replace(NOISE, "…").replace(LINKS, "…")[:50],
 )
@@ -52,6 +62,11 @@ def test_a_page_without_content_gives_no_text(page):
     assert main_text(page) == ""
 
 
+def test_a_headline_does_not_turn_furniture_into_content():
+    assert main_text("<form><h1>Log in</h1><p>Your name</p></form>") == ""
+    assert main_text(f"<header><h1>Site</h1><p>{ONE}</p><p>{TWO}</p></header>") == ""
+
+
 def test_character_numbers_of_any_length_are_decoded():
     assert main_text(f"&#{'0' * 5000}65;&#{'9' * 5000};") == "A\ufffd"
 
