@@ -25,6 +25,7 @@ from smeltery.sources.datasets import literal_table
 from smeltery.sources.jdbc import Database
 from smeltery.sources.messages import stream_kafka, stream_message_files
 from smeltery.storage.warehouse import Warehouse
+from smeltery.streaming.evolving_csv import rescue_report
 from smeltery.streaming.progress import RunReport
 
 Command = Callable[[SparkSession, argparse.Namespace], DataFrame]
@@ -51,8 +52,20 @@ def run_trips(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def run_energy(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Take new readings, customers and plans through to daily usage and cost."""
-    reports = EnergyJob(_warehouse(spark, args)).run(args.readings, args.customers, args.plans)
-    return _stream_figures(spark, reports)
+    job = EnergyJob(_warehouse(spark, args), args.hold_unknown)
+    return _stream_figures(spark, job.run(args.readings, args.customers, args.plans))
+
+
+def report_waiting(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """List the customers that held readings wait for, those with the most energy first."""
+    report = EnergyJob(_warehouse(spark, args), hold_unknown=True).waiting_report()
+    return report.orderBy(F.desc("total_kwh"), "customer_id")
+
+
+def report_rescued(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """List the trip files and columns whose values were set aside, the worst first."""
+    report = rescue_report(TripsJob(_warehouse(spark, args)).records.read())
+    return report.orderBy(F.desc("rescued_values"), "source_file", "column_name")
 
 
 def extract_tables(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -104,8 +117,13 @@ def parse_arguments(arguments: Sequence[str] | None = None) -> argparse.Namespac
     retail = add("retail", run_retail, messages="a folder of messages, or a topic", root=_ROOT)
     retail.add_argument("--kafka", metavar="SERVERS", help="read the topic from these brokers")
     add("trips", run_trips, landing="the folder in which CSV files arrive", root=_ROOT)
+    add("trips-rescued", report_rescued, root=_ROOT).set_defaults(name="trips")
     landings = {name: f"where {name} arrive" for name in ("readings", "customers", "plans")}
-    add("energy", run_energy, **landings, root=_ROOT)
+    energy = add("energy", run_energy, **landings, root=_ROOT)
+    energy.add_argument(
+        "--hold-unknown", action="store_true", help="keep readings until their customer arrives"
+    )
+    add("energy-waiting", report_waiting, root=_ROOT).set_defaults(name="energy")
     add("extract", extract_tables, connection=_CONNECTION, manifest="a JSON file", root=_ROOT)
     add("export", export_tables, connection=_CONNECTION, folder="where to write the files")
     add("import-csv", import_to_lake, folder="the CSV files", root=_ROOT)

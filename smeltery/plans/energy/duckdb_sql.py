@@ -1,6 +1,6 @@
 """The metering answers in DuckDB SQL."""
 
-from smeltery.plans.duckdb_dialect import decimal, iso_time, to_cents
+from smeltery.plans.duckdb_dialect import decimal, instant, iso_time, to_cents
 
 
 def _us_date(text: str) -> str:
@@ -101,3 +101,16 @@ PLAN_DISTRIBUTION = f"""
            count(*) FILTER (total_kwh_daily > 20) AS selected_days
     FROM ({DAILY_CUSTOMER_USAGE}) GROUP BY plan_name
 """
+
+WAITING_REPORT = f"""
+    SELECT customer_id,
+           if(customer_id IN (SELECT customer_id FROM energy_customers WHERE customer_id != ''),
+              'rejected', 'missing') AS reason,
+           count(*) AS readings, {to_cents(f"sum({decimal('kwh_reading')})")} AS total_kwh,
+           min(landed_at) AS first_arrived_at, max(landed_at) AS last_arrived_at,
+           (SELECT {instant("max(landed_at)")}::DATE FROM meter_readings)
+               - {instant("min(landed_at)")}::DATE AS days_waiting
+    FROM meter_readings ANTI JOIN ({CLEAN_CUSTOMERS}) USING (customer_id)
+    WHERE customer_id IS NOT NULL AND kwh_reading > 0
+    GROUP BY customer_id
+"""

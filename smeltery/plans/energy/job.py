@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from smeltery.errors import RejectedInput
 from smeltery.functions import exact
 from smeltery.operators.aggregate import summarize
 from smeltery.operators.columns import stamp
@@ -46,7 +47,7 @@ class EnergyJob:
     """The metering tables of a warehouse, and the steps that fill them.
 
     A reading whose customer is unknown is dropped, or with ``hold_unknown`` waits for the customer
-    without expiry. A warehouse must keep the choice that it was first run with.
+    without expiry. A warehouse keeps the choice that it was first run with, and refuses the other.
     """
 
     warehouse: Warehouse
@@ -119,6 +120,9 @@ class EnergyJob:
 
     def run(self, readings: str, customers: str, plans: str) -> dict[str, RunReport]:
         """Take the new files of three landing folders through every layer, and stop."""
+        holds = self.waiting.exists()
+        if (holds or self.enriched.exists()) and holds != self.hold_unknown:
+            raise RejectedInput(f"this warehouse was first run with hold_unknown={holds}")
         reports = finish(
             self.load_readings(readings), self.load_customers(customers), self.load_plans(plans)
         )
@@ -202,6 +206,11 @@ class EnergyJob:
         )
         upsert_table(self.meters, meters, keys, ["last_landed_at", "last_delivery_kwh"])
 
+    def waiting_report(self) -> DataFrame:
+        """With ``hold_unknown``, the customers that readings wait for, and since when."""
+        waiting, customers = self.waiting.read(), self.raw_customers.read()
+        return silver.waiting_report(waiting, customers, _LOADED_AT, F.current_timestamp())
+
     def table_totals(self) -> DataFrame:
         """Rows, energy and cost of each table that :meth:`run` fills, to reconcile them."""
         none = "double(NULL)"

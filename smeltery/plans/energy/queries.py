@@ -92,6 +92,13 @@ def rule_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver.rule_report(_timed(readings), customers, plans)
 
 
+def waiting_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The missing and rejected customers that have readings, as of the latest delivery."""
+    readings, customers = (read_dataset(spark, data_dir, name) for name in (READINGS, CUSTOMERS))
+    latest = readings.agg(F.max("landed_at")).scalar()
+    return silver.waiting_report(readings, customers, "landed_at", latest)
+
+
 def peak_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer-day tied for the highest use."""
     return gold.peak_usage(stage(daily_usage(spark, data_dir), "usage"))

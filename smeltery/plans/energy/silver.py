@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from smeltery.functions.times import parse_iso_time, parse_us_date
+from smeltery.functions import exact
+from smeltery.functions.times import parse_iso_time, parse_us_date, utc_date
+from smeltery.operators.aggregate import summarize
 from smeltery.operators.joins import lookup_join
 from smeltery.operators.quality import Rules
 from smeltery.session import stage
@@ -95,6 +97,37 @@ def rule_report(readings: DataFrame, customers: DataFrame, plans: DataFrame) ->
     return reduce(DataFrame.unionByName, reports)
 
 
+def waiting_report(
+    readings: DataFrame, customers: DataFrame, arrived: str, as_of: Column
+) -> DataFrame:
+    """The energy that cannot be billed yet, for each customer id that no clean customer has.
+
+    ``customers`` are as they arrived. The ``reason`` is ``rejected`` if all of the id's lines fail
+    the rules, and ``missing`` if there is none. ``days_waiting`` counts the UTC days from the first
+    time in the column ``arrived`` to ``as_of``. Readings are added up before they are joined.
+    """
+    totals = summarize(
+        READING_RULES.keep_valid(readings),
+        ["customer_id"],
+        readings="count(*)",
+        kwh=exact.total("kwh_reading"),
+        first_arrived_at=f"min({arrived})",
+        last_arrived_at=f"max({arrived})",
+    )
+    sent = _empty_as_null(customers).select("customer_id", F.lit("rejected").alias("reason"))
+    waiting = totals.join(clean_customers(customers), "customer_id", "anti")
+    days = F.datediff(utc_date(as_of), utc_date(F.col("first_arrived_at")))
+    return waiting.join(sent.distinct(), "customer_id", "left").select(
+        "customer_id",
+        F.coalesce("reason", F.lit("missing")).alias("reason"),
+        "readings",
+        F.expr(exact.cents("kwh")).alias("total_kwh"),
+        "first_arrived_at",
+        "last_arrived_at",
+        days.cast("long").alias("days_waiting"),
+    )
+
+
 def _empty_as_null(df: DataFrame) -> DataFrame:
     """A CSV file cannot tell empty text from null, so they are the same here from any source."""
     return df.replace("", None)

@@ -128,3 +128,22 @@ class EvolvingCsvTable:
         columns = (f"{quote_name(name)} {kind}" for name, kind in (types | _AUDIT_COLUMNS).items())
         schema = StructType.fromDDL(", ".join(columns))
         self.table.register(schema, options={"recursiveFileLookup": "true"})
+
+
+def rescue_report(records: DataFrame, by: str = "source_file") -> DataFrame:
+    """What the rows of an :class:`EvolvingCsvTable` set aside, per value of the column ``by``.
+
+    Each ``column_name`` has its ``rescued_values`` and the first of them in sort order as an
+    ``example``. Non-empty fields beyond the header count under ``surplus_fields``.
+    """
+    misfits = F.map_entries(F.from_json("rescued_data", "MAP<STRING, STRING>"))
+    surplus = F.transform(
+        F.filter("surplus_fields", lambda value: value != ""),
+        lambda value: F.struct(F.lit("surplus_fields").alias("key"), value.alias("value")),
+    )
+    entries = F.flatten(F.array_compact(F.array(misfits, surplus)))
+    return (
+        records.select(F.col(quote_name(by)).alias("sender"), F.inline(entries))
+        .groupBy(F.col("sender").alias(by), F.col("key").alias("column_name"))
+        .agg(F.count("*").alias("rescued_values"), F.min("value").alias("example"))
+    )

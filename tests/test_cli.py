@@ -1,7 +1,11 @@
 import json
 
+import pytest
+
 from smeltery.cli import main
+from smeltery.errors import RejectedInput
 from tests.embedded import embedded_database
+from tests.plans.test_energy import CUSTOMERS, PLANS
 from tests.support import rows
 
 
@@ -49,3 +53,43 @@ def test_an_import_that_loses_a_file_says_so(spark, tmp_path):
         ("latin", "FAILED", 0, [], "the file is not UTF-8"),
         ("void", "FAILED", 0, [], "the file has no header record"),
     ]
+
+
+def test_held_readings_are_reported_until_their_customer_is_clean(spark, tmp_path):
+    folders = readings, customers, plans = [tmp_path / name for name in ("r", "c", "p")]
+    for folder in folders:
+        folder.mkdir()
+    lake = str(tmp_path / "lake")
+    command = ["energy", *map(str, folders), lake]
+
+    def waiting_after_run(name):
+        report = str(tmp_path / name)
+        assert main([*command, "--hold-unknown"]) == 0
+        assert main(["energy-waiting", lake, "--output", report]) == 0
+        return rows(spark.read.parquet(report), "customer_id", "reason", "readings", "total_kwh")
+
+    used = [("C1", 1.0), ("C3", 0.1), ("C3", 0.205), ("C3", -4.0), ("C4", 2.0), (None, 3.0)]
+    lines = (json.dumps({"customer_id": key, "kwh_reading": kwh}) for key, kwh in used)
+    (readings / "1.json").write_text("\n".join(lines))
+    (customers / "1.csv").write_text(CUSTOMERS)
+    (plans / "1.csv").write_text(PLANS)
+    assert waiting_after_run("first") == [("C3", "rejected", 2, 0.31), ("C4", "missing", 1, 2.0)]
+    with pytest.raises(RejectedInput, match="hold_unknown"):
+        main(command)
+    (customers / "2.csv").write_text(f"{CUSTOMERS.splitlines()[0]}\nC3,,,cy@example.com,,,,,P1\n")
+    assert waiting_after_run("second") == [("C4", "missing", 1, 2.0)]
+
+
+def test_set_aside_trip_values_are_reported_per_file(spark, tmp_path):
+    landing, lake, report = tmp_path / "landing", str(tmp_path / "lake"), str(tmp_path / "report")
+    landing.mkdir()
+    (landing / "a.csv").write_text("vendorid,fare_amount\n" + "1,2.5\n" * 4 + "NA,1,extra,\n")
+    (landing / "b.csv").write_text("vendorid,fare_amount\nNA,12F\n?,3\n")
+    assert main(["trips", str(landing), lake]) == 0
+    assert main(["trips-rescued", lake, "--output", report]) == 0
+    assert [(file[-5:], *rest) for file, *rest in rows(spark.read.parquet(report))] == [
+        ("a.csv", "surplus_fields", 1, "extra"),
+        ("a.csv", "vendorid", 1, "NA"),
+        ("b.csv", "fare_amount", 1, "12F"),
+        ("b.csv", "vendorid", 2, "?"),
+    ]
