@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import io
 import re
+import sys
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from datetime import UTC, datetime
 from itertools import chain
 from urllib.parse import quote
@@ -29,7 +30,6 @@ _SUFFIX = ".warc.gz"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _UNFIT_FOR_A_HEADER = re.compile(r"[\x00-\x20\x7f]")
 _BATCH_BYTES = 4 * 2**20
-_BYTES_PER_ROW = 512
 _RECORDS = (
     "file string, offset long, record_type string, record_id string, url string, page_id long, "
     "payload binary, payload_bytes long, payload_digest string, refers_to_record string, "
@@ -105,7 +105,19 @@ def read_warc(spark: SparkSession, folder: str, *, strict: bool = True) -> DataF
     damaged record fails the read, or without ``strict`` gives a row whose ``problem`` says why; the
     sound records after it are still read.
     """
-    schema = to_arrow_schema(StructType.fromDDL(_RECORDS))
+    return scan_warc(spark, folder, _row, _RECORDS, strict=strict)
+
+
+def scan_warc(
+    spark: SparkSession,
+    folder: str,
+    to_row: Callable[[str, Record], dict | None],
+    columns: str,
+    *,
+    strict: bool,
+) -> DataFrame:
+    """Read like :func:`read_warc`, but let ``to_row(file, record)`` give each row, or None."""
+    schema = to_arrow_schema(StructType.fromDDL(columns))
 
     def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, held = [], 0
@@ -114,8 +126,10 @@ def read_warc(spark: SparkSession, folder: str, *, strict: bool = True) -> DataF
                 for record in read_records(file):
                     if strict and record.problem:
                         raise ValueError(f"{path} at byte {record.offset}: {record.problem}")
-                    rows.append(_row(path, record))
-                    held += len(record.payload) + _BYTES_PER_ROW
+                    if (row := to_row(path, record)) is None:
+                        continue
+                    rows.append(row)
+                    held += sum(map(sys.getsizeof, row.values()))
                     if held >= _BATCH_BYTES:
                         yield pa.RecordBatch.from_pylist(rows, schema)
                         rows, held = [], 0
@@ -125,7 +139,7 @@ def read_warc(spark: SparkSession, folder: str, *, strict: bool = True) -> DataF
     files = spark.read.load(
         literal_path(folder), "binaryFile", pathGlobFilter=f"*{_SUFFIX}", recursiveFileLookup=True
     )
-    return files.select("path").mapInArrow(read_files, _RECORDS)
+    return files.select("path").mapInArrow(read_files, columns)
 
 
 def _pack_page(page: dict, date: str, level: int) -> bytes:

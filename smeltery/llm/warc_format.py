@@ -15,13 +15,17 @@ _MEMBER_MAGIC = b"\x1f\x8b\x08"
 _RECORD_MAGIC = b"WARC/"
 _BLANK_LINE = b"\r\n\r\n"
 _FOLD = re.compile(r"\r\n[ \t]+")
+_STATUS_LINE = re.compile(rb"HTTP/\S+ +([0-9]{3})")
 _READ_BYTES = 2**14
 _INFLATE_BYTES = 2**20
 _LONGEST_HEAD = 2**24
 
 
 class Record(NamedTuple):
-    """A record as read. Header names are in lower case, and ``problem`` is None if it is sound."""
+    """A record as read. Header names are in lower case, and ``problem`` is None if it is sound.
+
+    The code of an HTTP response is among its headers, as ``:status``.
+    """
 
     offset: int
     headers: dict[str, str]
@@ -141,7 +145,10 @@ def _member_records(member: _Member, offset: int) -> Iterator[Record]:
         http_head, payload = b"", block
         if headers.get("content-type", "").startswith("application/http"):
             http_head, _, payload = block.partition(_BLANK_LINE)
-        yield Record(offset, headers, _headers(http_head), payload, _audit(headers, block, payload))
+        http_headers = _headers(http_head)
+        if status := _STATUS_LINE.match(http_head):
+            http_headers[":status"] = status[1].decode()
+        yield Record(offset, headers, http_headers, payload, _audit(headers, block, payload))
 
 
 def whole_number(text: str | None) -> int | None:
