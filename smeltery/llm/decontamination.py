@@ -63,15 +63,25 @@ def decontaminate(
     """Drop the contaminated documents, and cut the hit spans out of the others.
 
     See :func:`find_contamination` for the rules. The columns stay as they are, and so do texts
-    without a hit, null ones included. A ``min_percent`` above 100 only cuts spans.
+    without a hit, null ones included. With a ``min_percent`` above 100 none is contaminated.
+
+    A cut can bring its neighbours together as a new window. The texts that were cut are therefore
+    scanned again, and dropped if they are hit again, so no window occurs in the result.
     """
-    held = free_name(docs, "hits")
-    return (
+    held, rest = free_name(docs, "hits"), free_name(docs, "rest")
+    hits = F.col(held)
+    cut = (
         _scan(docs, benchmark, held, window, text, broadcast_bytes)
-        .filter(~_contaminated(F.col(held), min_percent))
-        .withColumn(text, without_spans(text, F.col(held)["hit_spans"]))
+        .filter(~_contaminated(hits, min_percent))
+        .withColumn(rest, F.when(hits["n_hit"] > 0, without_spans(text, hits["hit_spans"])))
         .drop(held)
     )
+    return (
+        _scan(cut, benchmark, held, window, rest, broadcast_bytes)
+        .filter(hits["n_hit"] == 0)
+        .withColumn(text, F.coalesce(rest, text))
+        .drop(held, rest)
+    )
 
 
 def _contaminated(hits: Column, min_percent: float) -> Column:

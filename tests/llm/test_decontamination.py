@@ -21,6 +21,14 @@ def test_the_verdict_turns_at_a_twentieth_of_the_words(spark):
     assert rows(decontaminate(docs, benchmark)) == [(1, "x " * 39 + "!"), (2, ""), (3, None)]
 
 
+def test_a_cut_never_leaves_a_new_window_behind(spark):
+    benchmark = frame(spark, ITEM, (1, "secret answer"), (2, "one two"))
+    filler = "x " * 99
+    endings = ["one secret answer two", "secret secret answer answer", "one secret answer too"]
+    docs = documents(spark, [filler + ending for ending in endings])
+    assert rows(decontaminate(docs, benchmark)) == [(2, f"{filler}one  too")]
+
+
 def test_words_with_equal_hashes_are_told_apart(spark):
     benchmark = frame(spark, ITEM, (1, "aaaaaaaa1bbbbbbbb"))
     docs = documents(spark, ["aaaaaaaa1bbbbbbbb", "aaaaaaaa2bbbbbbbb"])
