@@ -17,7 +17,7 @@ from smeltery.operators.joins import lookup_join
 from smeltery.operators.matches import NO_FILTERS, Filters
 from smeltery.operators.vector_search import search_exact
 from smeltery.operators.word_search import search_words, with_words
-from smeltery.session import stage
+from smeltery.session import stage, temporary_stages
 from smeltery.storage import filesystem
 from smeltery.storage.tables import SwapTable
 from smeltery.storage.warehouse import Schema
@@ -80,9 +80,10 @@ class VectorIndex(_Index):
 
     def rebuild(self, source: DataFrame) -> None:
         """Replace the index, embedding every row of ``source``."""
-        rows = source if self.encoder else stage(source, "index_source")
-        encoder = self.encoder or self.fit(rows, self.text)
-        self._store(self._embedded(rows, encoder), encoder)
+        with temporary_stages(self.schema.spark) as keep:
+            rows = source if self.encoder else keep(source, "index_source")
+            encoder = self.encoder or self.fit(rows, self.text)
+            self._store(self._embedded(rows, encoder), encoder)
 
     def sync(self, source: DataFrame) -> DataFrame:
         """Bring the index up to date with ``source``, embedding only new and changed rows.
@@ -104,16 +105,9 @@ class VectorIndex(_Index):
         )
         to_embed = F.when(~old.eqNullSafe(new), new).alias("new")
         actions = stage(pairs.select(self.key, action.alias("sync_action"), to_embed), "sync")
-        changed = stage(actions.filter("sync_action != 'unchanged'").drop("new"), "changed")
-        if kinds := {kind for (kind,) in changed.select("sync_action").distinct().collect()}:
-            fresh = actions.filter(new.isNotNull()).select("new.*")
-            encoder = self.encoder or self._encoder().knowing(fresh, self.text)
-            embedded = self._embedded(fresh, encoder)
-            if kinds == {"inserted"}:
-                self._save(encoder, self.table.location)
-                embedded.write.save(self.table.location, self.table.format, "append")
-            else:
-                self._store(embedded.unionByName(stored.join(changed, self.key, "anti")), encoder)
+        with temporary_stages(self.schema.spark) as keep:
+            changed = keep(actions.filter("sync_action != 'unchanged'").drop("new"), "changed")
+            self._apply(stored, changed, actions.filter(new.isNotNull()).select("new.*"))
         return actions.drop("new")
 
     def search(self, requests: DataFrame) -> DataFrame:
@@ -123,6 +117,17 @@ class VectorIndex(_Index):
         matches = search_exact(self._entries().dropna(subset="embedding"), queries, self.filters)
         return matches.withColumnRenamed("id", self.key)
 
+    def _apply(self, stored: DataFrame, changed: DataFrame, fresh: DataFrame) -> None:
+        """Take the ``changed`` keys out of the index, and put the ``fresh`` rows in."""
+        if kinds := {kind for (kind,) in changed.select("sync_action").distinct().collect()}:
+            encoder = self.encoder or self._encoder().knowing(fresh, self.text)
+            embedded = self._embedded(fresh, encoder)
+            if kinds == {"inserted"}:
+                self._save(encoder, self.table.location)
+                embedded.write.save(self.table.location, self.table.format, "append")
+            else:
+                self._store(embedded.unionByName(stored.join(changed, self.key, "anti")), encoder)
+
     def _store(self, entries: DataFrame, encoder: Encoder) -> None:
         with self.table.replacing(entries) as folder:
             self._save(encoder, folder)

@@ -1,6 +1,7 @@
 import math
 from collections import Counter
 from itertools import combinations
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -221,6 +222,18 @@ def test_nonsense_matches_nothing_until_a_sync_brings_its_word(spark, schema, fi
     assert (1, "d", pytest.approx(1)) in found
 
 
+def test_an_index_leaves_only_its_sync_report_in_scratch_space(spark, schema):
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(scratch.glob("*"))
+    index = VectorIndex(schema, "notes", "key", "body")
+    index.rebuild(frame(spark, DOCUMENT, ("a", "wrong invoice")))
+    report = index.sync(frame(spark, DOCUMENT, ("a", "dead modem")))
+    purposes = {path.name.rpartition("_")[0] for path in set(scratch.glob("*")) - before}
+    assert purposes - {"test"} == {"sync"}
+    assert rows(report) == [("a", "updated")]
+    assert column(index.search(frame(spark, REQUEST, (1, 1, "modem"))), "key") == ["a"]
+
+
 def test_only_admitted_entries_are_scored_and_only_winners_are_shuffled(spark, tmp_path):
     spark.range(3000).selectExpr(
         "id", "string(id % 10) AS state", "double(id) AS size", "'energy plan ' || id AS text"
