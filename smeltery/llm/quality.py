@@ -57,7 +57,8 @@ def assess_quality(
     and fails the base rules; a null one has a null ``clean_text``. Rows without a host share one.
     Lines without a word are never removed. Ids may be null or repeated.
     """
-    joined, results = _assessed(docs, limits or QualityLimits(), key, host, text)
+    statistics = text_statistics(text)
+    joined, results = _assessed(docs, statistics, limits or QualityLimits(), key, host, text)
     helpers = joined.columns[len(docs.columns) :]
     return joined.withColumns(results).drop(*helpers)
 
@@ -71,17 +72,19 @@ def filter_quality(
     text: str = "text",
 ) -> DataFrame:
     """The documents that :func:`assess_quality` keeps, without their boilerplate lines."""
-    joined, results = _assessed(docs, limits or QualityLimits(), key, host, text)
+    statistics = text_statistics(text, "n_words", "n_repeat_words")
+    joined, results = _assessed(docs, statistics, limits or QualityLimits(), key, host, text)
     helpers = joined.columns[len(docs.columns) :]
     return joined.filter(results["kept"]).withColumn(text, results["clean_text"]).drop(*helpers)
 
 
-def text_statistics(text: Column | str) -> Column:
+def text_statistics(text: Column | str, *only: str) -> Column:
     """A struct of counts over the words of a text, which are the runs between ASCII white space.
 
     ``n_words`` and ``word_chars`` are the words and their code points, ``n_symbols`` the characters
     of ``#*$%&|<>``, ``n_dup_lines`` the lines with a word that equal an earlier line, and
-    ``n_repeat_words`` the words in three-word windows that occur more than once.
+    ``n_repeat_words`` the words in three-word windows that occur more than once. Spark computes
+    the whole struct even if one field is read, so name the fields that are needed in ``only``.
     """
     content = or_empty(text)
     lines = F.filter(F.split(content, "\n"), lambda line: F.btrim(line, F.lit(_WHITE_SPACE)) != "")
@@ -94,7 +97,7 @@ def text_statistics(text: Column | str) -> Column:
             "n_dup_lines": let(lines, lambda all_: F.size(all_) - F.size(F.array_distinct(all_))),
             "n_repeat_words": F.when(F.size(tokens) > 3, _repeat_words(tokens)).otherwise(0),
         }
-        return F.struct(*(value.cast("long").alias(name) for name, value in values.items()))
+        return F.struct(*(values[name].cast("long").alias(name) for name in only or values))
 
     return let(words(content), counts)
 
@@ -137,7 +140,7 @@ def _with_twins(items: Column, identity: Callable[[Column], Column]) -> Column:
 
 
 def _assessed(
-    docs: DataFrame, limits: QualityLimits, key: str, host: str, text: str
+    docs: DataFrame, measure: Column, limits: QualityLimits, key: str, host: str, text: str
 ) -> tuple[DataFrame, dict[str, Column]]:
     """``docs`` followed by some helper columns, and the results as expressions over them.
 
@@ -149,7 +152,7 @@ def _assessed(
         lines = keep(_hashed_lines(docs, identity, host, text), "lines")
         boilerplate = store(_boilerplate(lines, limits, keep).toDF(row, removed), "boilerplate")
     # A generator computes the statistics once; the optimiser would copy a column into each filter.
-    measured = docs.withColumn(counts, F.explode(F.array(text_statistics(text))))
+    measured = docs.withColumn(counts, F.explode(F.array(measure)))
     # The boilerplate grows with the corpus, so it is never broadcast; the texts need no sort.
     joined = measured.withColumn(row, identity).join(boilerplate.hint("shuffle_hash"), row, "left")
 

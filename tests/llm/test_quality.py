@@ -1,5 +1,7 @@
 import random
 
+import pytest
+
 from smeltery.llm.quality import QualityLimits, assess_quality, filter_quality, text_statistics
 from tests.llm import brute_force
 from tests.llm.support import assert_rows, documents
@@ -17,6 +19,17 @@ def test_statistics_of_random_short_texts(spark):
     assert_rows(found.select("doc_id", "counts.*"), (row[:-1] for row in brute_force.quality(docs)))
 
 
+@pytest.mark.parametrize("percent", [0, 30, 50, 99])
+def test_the_filter_judges_repetition_by_the_exact_count(spark, percent):
+    rng = random.Random(16)
+    texts = [" ".join(rng.choices("abcdef"[: n % 6 + 1], k=n % 41)) for n in range(600)]
+    docs = list(enumerate([*texts, "a b c a b c 1 2 3 4 5", "a b c a b c 1 2 3 4 5 6", None]))
+    limits = QualityLimits(min_words=0, repeat_percent=percent)
+    counts = ((key, total, repeated) for key, total, *_, repeated, _ in brute_force.quality(docs))
+    expected = [(key,) for key, total, repeated in counts if 100 * repeated <= percent * total]
+    assert_rows(filter_quality(documents(spark, docs), limits, host="doc_id"), expected)
+
+
 def test_lines_are_counted_per_host_and_depleted_documents_go(spark):
     docs = frame(
         spark,
