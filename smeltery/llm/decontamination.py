@@ -66,22 +66,21 @@ def decontaminate(
     without a hit, null ones included. With a ``min_percent`` above 100 none is contaminated.
 
     A cut can bring its neighbours together as a new window. The texts that were cut are therefore
-    scanned again, and dropped if they are hit again, so no window occurs in the result.
+    stored and scanned again, and dropped if they are hit again, so no window occurs in the result.
+    ``docs`` is read twice, and not shuffled.
     """
-    held, rest = free_name(docs, "hits"), free_name(docs, "rest")
+    held = free_name(docs, "hits")
     hits = F.col(held)
     cut = (
         _scan(docs, benchmark, held, window, text, broadcast_bytes)
-        .filter(~_contaminated(hits, min_percent))
-        .withColumn(rest, F.when(hits["n_hit"] > 0, without_spans(text, hits["hit_spans"])))
+        .filter((hits["n_hit"] > 0) & ~_contaminated(hits, min_percent))
+        .withColumn(text, without_spans(text, hits["hit_spans"]))
         .drop(held)
     )
-    return (
-        _scan(cut, benchmark, held, window, rest, broadcast_bytes)
-        .filter(hits["n_hit"] == 0)
-        .withColumn(text, F.coalesce(rest, text))
-        .drop(held, rest)
-    )
+    # Without a table between the two scans, every task would hold two Python workers.
+    versions = docs.union(store(cut, "cut_documents"))
+    scanned = _scan(versions, benchmark, held, window, text, broadcast_bytes)
+    return scanned.filter(hits["n_hit"] == 0).drop(held)
 
 
 def _contaminated(hits: Column, min_percent: float) -> Column:
