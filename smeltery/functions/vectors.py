@@ -9,7 +9,7 @@ from __future__ import annotations
 import hashlib
 import re
 import sys
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import chain
 
 import numpy as np
@@ -27,6 +27,7 @@ COUNT_BUCKETS = 2**22
 _LEAST_WEIGHT = 0.1
 _SCORES_AT_A_TIME = 1_000_000
 _WORDS_AT_A_TIME = 512
+_VALUES_AT_A_TIME = 250_000
 
 
 def unit_rows(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -56,6 +57,12 @@ def rarity_weights(shares: np.ndarray, min_share: float) -> np.ndarray:
     return np.sqrt(shares / floored) * (_LEAST_WEIGHT - np.log(floored))
 
 
+def word_slices(words: pa.ListArray, dimension: int) -> Iterator[pa.ListArray]:
+    """Lists of words in slices that :func:`embed_words` works off in a few megabytes each."""
+    values = dimension + SLOTS_PER_WORD * np.asarray(pc.list_value_length(words), np.int64)
+    return (words[run] for run in _runs(values, _VALUES_AT_A_TIME))
+
+
 def embed_words(
     words: pa.ListArray,
     sketch: tuple[np.ndarray, np.ndarray],
@@ -118,11 +125,11 @@ def embed_texts(
     return list_rows(unit.astype(np.float32), missing=~answered).take(coded.indices)
 
 
-def second_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def second_moments(batches: Iterable[pa.Array]) -> Iterator[pa.RecordBatch]:
     """The sum of the outer products of ``[1, *vector]`` over a partition, by ``position``."""
     sums = None
     for batch in batches:
-        rows = np.insert(unit_rows(batch[0]), 0, 1, axis=1)
+        rows = np.insert(unit_rows(batch), 0, 1, axis=1)
         sums = rows.T @ rows + (0 if sums is None else sums)
     if sums is not None:
         yield pa.record_batch({"position": np.arange(sums.size), "value": sums.ravel()})
@@ -183,6 +190,16 @@ def _directions(matrix: np.ndarray) -> np.ndarray:
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
+def _runs(sizes: np.ndarray, limit: int) -> Iterator[slice]:
+    """All items in runs whose sizes add up to ``limit`` at most. A larger item runs alone."""
+    ends, start = np.cumsum(sizes), 0
+    while start < len(sizes):
+        fitting = np.searchsorted(ends, ends[start] - sizes[start] + limit, "right")
+        stop = max(int(fitting), start + 1)
+        yield slice(start, stop)
+        start = stop
+
+
 def _blocks(queries: pa.Table, entries: pa.Table) -> Iterator[pa.Table]:
     step = max(1, _SCORES_AT_A_TIME // entries.num_rows)
     return (queries.slice(start, step) for start in range(0, queries.num_rows, step))

@@ -73,8 +73,14 @@ class WordEncoder:
         words, which are mostly names and case numbers, count for little.
         """
         keywords = cls.fit_keywords(df, text, _SUBJECT_WORD_SHARE)
-        encoded = df.filter(F.col(text).rlike(WORD)).select(keywords.encode(F.col(text)))
-        partial = encoded.mapInArrow(vectors.second_moments, "position BIGINT, value DOUBLE")
+        embed_slices = keywords._slice_embedder()
+
+        # Embedding in a step of its own would take a second Python worker for every task.
+        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return vectors.second_moments(part for b in batches for part in embed_slices(b[0]))
+
+        worded = df.filter(F.col(text).rlike(WORD)).select(words(F.col(text)).alias("words"))
+        partial = worded.mapInArrow(add_up, "position BIGINT, value DOUBLE")
         sums = partial.groupBy("position").sum("value").toArrow().sort_by("position")[1]
         if not len(sums):
             return keywords
@@ -107,14 +113,25 @@ class WordEncoder:
 
     def encode_words(self, word_list: Column) -> Column:
         """The vector of each text that has already been split into words."""
-        sketch = self.buckets, self.counts
-        settings = (sketch, self.texts, self.min_share, self.dimension, self.projection)
+        embed_slices = self._slice_embedder()
 
         def embed(word_lists: pa.Array) -> pa.Array:
-            return vectors.embed_words(word_lists, *settings)
+            parts = list(embed_slices(word_lists))
+            return pa.chunked_array(parts, pa.list_(pa.float32())).combine_chunks()
 
         return F.arrow_udf(embed, "array<float>")(word_list)
 
+    def _slice_embedder(self) -> Callable[[pa.Array], Iterator[pa.Array]]:
+        """A function for tasks, which gives the vectors of a batch of word lists slice by slice."""
+        sketch, dimension = (self.buckets, self.counts), self.dimension
+        settings = (sketch, self.texts, self.min_share, dimension, self.projection)
+
+        def embed_slices(word_lists: pa.Array) -> Iterator[pa.Array]:
+            for some in vectors.word_slices(word_lists, dimension):
+                yield vectors.embed_words(some, *settings)
+
+        return embed_slices
+
 
 @dataclass(frozen=True)
 class ModelEncoder:

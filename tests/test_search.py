@@ -126,6 +126,19 @@ def test_a_stored_encoder_gives_the_same_vectors(spark, tmp_path, fit, other):
         assert first is None or math.hypot(*first) == pytest.approx(1)
 
 
+def test_learning_subjects_takes_one_python_worker_per_task(spark, monkeypatch):
+    texts = frame(spark, "t STRING", ("the cat",), ("the dog",), ("a bird",))
+    plans, to_arrow = [], type(texts).toArrow
+
+    def recording(df):
+        plans.append(final_plan(df))
+        return to_arrow(df)
+
+    monkeypatch.setattr(type(texts), "toArrow", recording)
+    WordEncoder.fit_subjects(texts, "t")
+    assert max(plan.count("ArrowEvalPython") + plan.count("MapInArrow") for plan in plans) == 1
+
+
 def test_a_sync_embeds_only_changes_and_equals_a_rebuild(spark, schema, tmp_path):
     calls = tmp_path / "calls"
 
