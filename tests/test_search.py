@@ -1,9 +1,11 @@
 import math
+import tracemalloc
 from collections import Counter
 from itertools import combinations
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -139,6 +141,19 @@ def test_learning_subjects_takes_one_python_worker_per_task(spark, monkeypatch):
     assert max(plan.count("ArrowEvalPython") + plan.count("MapInArrow") for plan in plans) == 1
 
 
+def test_a_batch_of_long_texts_is_embedded_in_little_memory(monkeypatch):
+    monkeypatch.setattr(F, "arrow_udf", lambda function, _: function)
+    texts = pa.array([[str(word) for word in range(n % 400)] for n in range(4000)])
+    tracemalloc.start()
+    try:
+        embedded = WordEncoder().encode_words(texts)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 20e6
+    assert embedded.equals(kernels.embed_words(texts, (), 0, 0.0, 256, None))
+
+
 def test_a_sync_embeds_only_changes_and_equals_a_rebuild(spark, schema, tmp_path):
     calls = tmp_path / "calls"
 
