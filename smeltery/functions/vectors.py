@@ -26,8 +26,13 @@ COUNT_BUCKETS = 2**22
 # The weight of a word that every text has; above zero so that such a text still has a direction.
 _LEAST_WEIGHT = 0.1
 _SCORES_AT_A_TIME = 1_000_000
-_WORDS_AT_A_TIME = 512
 _VALUES_AT_A_TIME = 250_000
+_MATRIX_SIDE = 4_096
+# From this share of all pairs on, a matrix product counts a word faster than a list of its pairs.
+_COMMON_PAIR_SHARE = 0.001
+# More than single precision and the rounding to SCORE_PLACES can move two cosines apart.
+_SCREENING_MARGIN = 1e-6
+_GROUPS_PER_MATCH = 8
 
 
 def unit_rows(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -166,22 +171,38 @@ def best_vector_pairs(
 def best_word_pairs(
     queries: pa.Table, entries: pa.Table, equal: Sequence[str], above: Sequence[str]
 ) -> Iterator[pa.RecordBatch]:
-    """Each query's best ids by the cosine of their ``words``, among those that pass above 0."""
+    """Each query's best ids by the cosine of their ``words``, among those that pass above 0.
+
+    Every pair gets its exact dot product. Only those that come close to the query's k-th best so
+    far are then scored in double precision and ranked.
+    """
+    if not queries.num_rows:
+        return
     entries = entries.sort_by("id")
-    ids = pc.dictionary_encode(entries["id"].combine_chunks())
-    first_of_id = np.flatnonzero(np.diff(ids.indices, prepend=-1))
-    for block in _blocks(queries, entries):
-        vocabulary = pc.unique(pc.list_flatten(block["words"]))
-        dots = np.zeros((block.num_rows, entries.num_rows))
-        for start in range(0, len(vocabulary), _WORDS_AT_A_TIME):
-            some = vocabulary.slice(start, _WORDS_AT_A_TIME)
-            dots += _word_counts(block["words"], some) @ _word_counts(entries["words"], some).T
-        norms = np.sqrt(_numbers(block["squared_norm"]).T * _numbers(entries["squared_norm"]))
-        scores = np.divide(dots, norms, out=np.full_like(dots, -np.inf), where=dots > 0)
-        scores = _without_failures(scores, block, entries, equal, above)
-        best_of_id = np.maximum.reduceat(scores, first_of_id, axis=1)
-        rows, columns = _top_columns(best_of_id, pc.max(block["k"]).as_py())
-        yield from _pairs(block, rows, ids.dictionary.take(columns), best_of_id[rows, columns])
+    ids = pc.dictionary_encode(entries["id"].combine_chunks(), "encode")
+    id_numbers, ks = np.asarray(ids.indices), np.asarray(queries["k"])
+    [asked_squares], [stored_squares] = (_numbers(t["squared_norm"]) for t in (queries, entries))
+    asked_norms, scales = np.sqrt(asked_squares), 1 / np.sqrt(np.maximum(stored_squares, 1))
+    kth_scores, best = np.zeros(queries.num_rows), {}
+    for block, part, dots in _word_dots(queries, entries):
+        scaled = dots * scales[part].astype(dots.dtype)
+        scaled = _without_failures(scaled, queries[block], entries[part], equal, above)
+        floors = kth_scores[block] * asked_norms[block]
+        if len(unfilled := np.flatnonzero(floors == 0)):
+            floors[unfilled] = _reached_by_k(scaled[unfilled], id_numbers[part], ks[block].max())
+        floors = np.maximum(floors - _SCREENING_MARGIN * asked_norms[block], scales[part].min() / 2)
+        close = np.flatnonzero(scaled >= floors.astype(dots.dtype)[:, None])
+        rows, columns = close // dots.shape[1] + block.start, close % dots.shape[1] + part.start
+        scores = dots.ravel()[close] / np.sqrt(asked_squares[rows] * stored_squares[columns])
+        found = rows, id_numbers[columns], scores
+        if block.start in best:
+            found = map(np.concatenate, zip(best[block.start], found, strict=True))
+        rows, numbers, scores, ranks = _top_ids(*found, ks)
+        best[block.start] = rows, numbers, scores
+        last = ranks == ks[rows]
+        kth_scores[rows[last]] = scores[last]
+    for rows, numbers, scores in best.values():
+        yield from _pairs(queries, rows, ids.dictionary.take(numbers), scores)
 
 
 def _directions(matrix: np.ndarray) -> np.ndarray:
@@ -205,13 +226,94 @@ def _blocks(queries: pa.Table, entries: pa.Table) -> Iterator[pa.Table]:
     return (queries.slice(start, step) for start in range(0, queries.num_rows, step))
 
 
-def _word_counts(word_lists: pa.ChunkedArray, vocabulary: pa.Array) -> np.ndarray:
-    """How often each text has each word of ``vocabulary``."""
-    texts, size = len(word_lists), len(vocabulary)
-    positions = np.asarray(pc.index_in(pc.list_flatten(word_lists), vocabulary).fill_null(-1))
-    cells = np.repeat(np.arange(texts) * size, pc.list_value_length(word_lists)) + positions
-    counts = np.bincount(cells[positions >= 0], minlength=texts * size)
-    return counts.reshape(texts, size).astype(float)
+def _slices(count: int, step: int) -> list[slice]:
+    return [slice(start, min(start + step, count)) for start in range(0, count, step)]
+
+
+def _word_dots(queries: pa.Table, entries: pa.Table) -> Iterator[tuple[slice, slice, np.ndarray]]:
+    """The exact dot products of word counts, for each block of queries and part of the entries.
+
+    Common words go through a matrix product. The others are added to just the pairs that have them.
+    """
+    vocabulary = pc.unique(pc.list_flatten(queries["words"]))
+    sides = [_word_numbers(side["words"], vocabulary) for side in (queries, entries)]
+    asked, stored = (np.bincount(side.values, minlength=len(vocabulary) + 1) for side in sides)
+    shares = asked * stored / (queries.num_rows * entries.num_rows)
+    most_shared = np.argsort(-shares)[:_MATRIX_SIDE]
+    common = most_shared[shares[most_shared] >= _COMMON_PAIR_SHARE]
+    columns = np.full(len(shares), -1)
+    columns[common] = np.arange(len(common))
+    # Single precision is exact up to 2**24, and a dot product is at most that of the norms.
+    small = np.prod([_numbers(side["squared_norm"]).max() for side in (queries, entries)]) < 2**48
+    kind = np.float32 if small else np.float64
+
+    def counted(texts: pa.ListArray) -> tuple[tuple, tuple]:
+        """The counts of the common words by matrix cell, and of the others in order of word."""
+        words = np.asarray(texts.flatten(), np.int64)
+        cells = words * len(texts) + np.repeat(np.arange(len(texts)), texts.value_lengths())
+        cells, counts = np.unique(cells[shares[words] > 0], return_counts=True)
+        (words, rows), counts = np.divmod(cells, len(texts)), counts.astype(kind)
+        places, rare = (rows * len(common) + columns[words]).astype(np.int32), columns[words] < 0
+        return (len(texts), places[~rare], counts[~rare]), (words[rare], rows[rare], counts[rare])
+
+    def matrix(texts: int, places: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        cells = np.zeros(texts * len(common), kind)
+        cells[places] = counts
+        return cells.reshape(texts, len(common))
+
+    part_rows = min(entries.num_rows, _MATRIX_SIDE, _SCORES_AT_A_TIME // max(len(common), 1))
+    block_rows = min(_MATRIX_SIDE, _SCORES_AT_A_TIME // max(part_rows, len(common)))
+    blocks = [(block, *counted(sides[0][block])) for block in _slices(queries.num_rows, block_rows)]
+    for part in _slices(entries.num_rows, part_rows):
+        stored_common, stored_rare = counted(sides[1][part])
+        stored_matrix = matrix(*stored_common)
+        for block, asked_common, asked_rare in blocks:
+            dots = matrix(*asked_common) @ stored_matrix.T
+            _add_shared_words(dots, asked_rare, stored_rare)
+            yield block, part, dots
+
+
+def _word_numbers(word_lists: pa.ChunkedArray, vocabulary: pa.Array) -> pa.ListArray:
+    """Each word as its position in ``vocabulary``, or as the position after its end."""
+    numbers = pc.index_in(pc.list_flatten(word_lists), vocabulary).fill_null(len(vocabulary))
+    offsets = np.concatenate([[0], np.cumsum(pc.list_value_length(word_lists))])
+    return pa.ListArray.from_arrays(offsets, numbers.combine_chunks())
+
+
+def _add_shared_words(dots: np.ndarray, asked: tuple, stored: tuple) -> None:
+    """Add the products of the counts of equal words. A side is its words, texts and counts."""
+    (words, rows, counts), (stored_words, columns, stored_counts) = asked, stored
+    starts = np.searchsorted(stored_words, words)
+    sizes = np.searchsorted(stored_words, words, "right") - starts
+    for run in _runs(sizes, _VALUES_AT_A_TIME):
+        left = np.repeat(np.arange(run.start, run.stop), sizes[run])
+        shifts = starts[run] - np.cumsum(sizes[run]) + sizes[run]
+        right = np.repeat(shifts, sizes[run]) + np.arange(len(left))
+        cells = rows[left] * dots.shape[1] + columns[right]
+        np.add.at(dots.ravel(), cells, counts[left] * stored_counts[right])
+
+
+def _reached_by_k(scores: np.ndarray, sorted_ids: np.ndarray, k: int) -> np.ndarray:
+    """For each row, a score that k different ids reach: the k-th best of some groups of ids."""
+    step = max(1, len(sorted_ids) // (int(k) * _GROUPS_PER_MATCH))
+    starts = np.unique(np.searchsorted(sorted_ids, sorted_ids[::step]))
+    if len(starts) < k:
+        return np.zeros(len(scores))
+    return np.partition(np.maximum.reduceat(scores, starts, axis=1), -k, axis=1)[:, -k]
+
+
+def _top_ids(
+    rows: np.ndarray, ids: np.ndarray, scores: np.ndarray, ks: np.ndarray
+) -> tuple[np.ndarray, ...]:
+    """Each row's k best ids with their best scores and ranks. Of tied scores, the lower id wins."""
+    pairs = rows << 32 | ids
+    by_id = np.lexsort((-scores, pairs))
+    once = by_id[np.diff(pairs[by_id], prepend=-1) != 0]
+    order = once[np.lexsort((-np.round(scores[once], SCORE_PLACES), rows[once]))]
+    rows = rows[order]
+    ranks = np.arange(len(rows)) - np.searchsorted(rows, rows) + 1
+    kept = ranks <= ks[rows]
+    return rows[kept], ids[order[kept]], scores[order[kept]], ranks[kept]
 
 
 def _pairs(
@@ -234,6 +336,8 @@ def _without_failures(
         if name in equal:
             values = pc.unique(wanted).drop_null()
             wanted, actual = pc.index_in(wanted, values), pc.index_in(actual, values)
+            if not len(values) or (len(values) == 1 and not actual.null_count):
+                continue
         compare = np.equal if name in equal else np.greater
         passes = compare(_numbers(actual), _numbers(wanted).T)
         scores[np.asarray(pc.is_valid(wanted))[:, None] & ~passes] = -np.inf

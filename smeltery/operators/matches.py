@@ -58,12 +58,18 @@ NO_FILTERS = Filters()
 
 
 def search_filtered(
-    entries: DataFrame, queries: DataFrame, filters: Filters, best_pairs: Callable, tile_rows: int
+    entries: DataFrame,
+    queries: DataFrame,
+    filters: Filters,
+    best_pairs: Callable,
+    tile_rows: int,
+    weight: Column | int = 1,
 ) -> DataFrame:
     """The exact best entries of each query, by a kernel of :mod:`smeltery.functions.vectors`.
 
     The queries with the same equality filters form a cell. An entry goes only to the cells that
     admit it, and what every query demands of a column is pushed into the scan of the entries.
+    Toward the ``tile_rows`` of a tile, a row of either side counts ``weight`` times.
     """
     types = dict(entries.dtypes)
     wanted = {name: F.col(f"filter_{name}") for name in filters.columns}
@@ -92,7 +98,7 @@ def search_filtered(
         f"floor_{name}": F.when(F.count(wanted[name]) == F.count("*"), F.min(wanted[name]))
         for name in filters.above
     }
-    sizes = cell_sizes(offered, queries, **floors)
+    sizes = cell_sizes(offered, queries, weight, **floors)
     admitted = lookup_join(offered, sizes, "cell")
     for name, floor in zip(filters.above, floors, strict=True):
         admitted = admitted.filter(F.isnull(floor) | (F.col(name) > F.col(floor)))
@@ -101,11 +107,14 @@ def search_filtered(
     return rank_matches(scored, max((kind.k or 1 for kind in kinds), default=1))
 
 
-def cell_sizes(entries: DataFrame, queries: DataFrame, **of_queries: Column) -> DataFrame:
-    """Each ``cell`` that has both, with its numbers of ``entries`` and ``queries``."""
+def cell_sizes(
+    entries: DataFrame, queries: DataFrame, weight: Column | int = 1, **of_queries: Column
+) -> DataFrame:
+    """Each ``cell`` that has both, with the total ``weight`` of its ``entries`` and ``queries``."""
+    size = F.sum(F.lit(weight))
     more = (measure.alias(name) for name, measure in of_queries.items())
-    asked = queries.groupBy("cell").agg(F.count("*").alias("queries"), *more)
-    stored = entries.groupBy("cell").agg(F.count("*").alias("entries"))
+    asked = queries.groupBy("cell").agg(size.alias("queries"), *more)
+    stored = entries.groupBy("cell").agg(size.alias("entries"))
     return stage(asked.join(stored, "cell"), "cells")
 
 

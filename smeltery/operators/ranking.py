@@ -16,16 +16,24 @@ _PARTS_PER_VALUE = 1024
 
 
 def top_per_group(
-    df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int, rank: str
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    k: int,
+    rank: str,
+    *,
+    dense: bool = False,
 ) -> DataFrame:
     """The first ``k`` rows of each group, numbered from 1 in the column ``rank``.
 
     Each input partition passes on at most ``k`` rows of a group. Spark arranges that by itself for
-    a small ``k``; for a larger one it is an explicit first step.
+    a small ``k``; for a larger one it is an explicit first step. With ``dense``, rows that are
+    equal in ``order`` share a number and count as one.
     """
+    numbering = F.dense_rank() if dense else F.row_number()
 
     def first_rows(rows: DataFrame, group: Sequence[str]) -> DataFrame:
-        number = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+        number = numbering.over(Window.partitionBy(*group).orderBy(*order))
         return rows.withColumn(rank, number).filter(F.col(rank) <= k)
 
     if k >= int(df.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):

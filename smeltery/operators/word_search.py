@@ -8,10 +8,18 @@ from pyspark.sql import functions as F
 from smeltery.functions.text import words
 from smeltery.functions.vectors import best_word_pairs
 from smeltery.operators.columns import with_column_once
-from smeltery.operators.matches import NO_FILTERS, TILE_ROWS, Filters, search_filtered
+from smeltery.operators.joins import lookup_join
+from smeltery.operators.matches import NO_FILTERS, TILE_ROWS, Filters, rank_matches, search_filtered
+from smeltery.operators.ranking import top_per_group
+from smeltery.session import stage
 
 WORD_COLUMNS = ("words", "squared_norm")
 
+# Each row is copied once per tile of the other side, so two large sides need larger tiles.
+_LARGE_TILE_FACTOR = 12
+# A text of more words fills the place of several rows in a tile.
+_WORDS_PER_ROW = 32
+
 
 def with_words(df: DataFrame, text: str) -> DataFrame:
     """Add the sorted ``words`` of a text column, and the ``squared_norm`` of their counts."""
@@ -28,11 +36,37 @@ def search_words(
     """The best entries that share a word with each query; both come from :func:`with_words`.
 
     Entries may share an ``id``. Such an id counts once, with its best passing score.
+    When the queries fill more than a tile, texts with the same words are scored only once.
     """
     filters = filters.used_by(queries)
     entries = entries.select("id", *WORD_COLUMNS, *filters.columns)
     queries = queries.select("query_id", "k", *WORD_COLUMNS, *filters.query_columns)
-    return search_filtered(entries, queries, filters, best_word_pairs, tile_rows)
+    count, greatest_k = queries.filter("k > 0").agg(F.count("*"), F.max("k")).first()
+    if count <= tile_rows:
+        return search_filtered(entries, queries, filters, best_word_pairs, tile_rows)
+    return _search_wordings(entries, queries, filters, greatest_k, tile_rows * _LARGE_TILE_FACTOR)
+
+
+def _search_wordings(
+    entries: DataFrame, queries: DataFrame, filters: Filters, greatest_k: int, tile_rows: int
+) -> DataFrame:
+    """Search once for all queries that ask the same, and hand the matches to each of them."""
+    # Ties go to the lower id, so of equal entries only the first k ids can be anyone's match.
+    content = ["words", *filters.columns]
+    hashed = entries.withColumn("_hash", F.xxhash64(*content))
+    first = top_per_group(hashed, ["_hash", *content], ["id"], greatest_k, "_copy", dense=True)
+    entries = stage(first.select(*entries.columns), "entries")
+
+    wanted = (F.col(name).cast("string").alias(name) for name in filters.query_columns)
+    wording = F.unhex(F.sha2(F.to_json(F.struct("k", "words", *wanted)), 256))
+    askers = stage(queries.withColumn("_wording", wording), "askers")
+    distinct = askers.drop("query_id").withColumnRenamed("_wording", "query_id").distinct()
+
+    weight = F.greatest(F.size("words") / _WORDS_PER_ROW, F.lit(1))
+    found = search_filtered(entries, distinct, filters, best_word_pairs, tile_rows, weight)
+    found = stage(found.selectExpr("query_id AS _wording", "id", "score"), "answers")
+    answered = lookup_join(askers.select("query_id", "k", "_wording"), found, "_wording")
+    return rank_matches(answered, greatest_k)
 
 
 def _squared_norm(sorted_words: Column) -> Column:

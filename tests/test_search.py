@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from smeltery.functions import vectors as kernels
-from smeltery.operators import matches, vector_search
+from smeltery.operators import matches, vector_search, word_search
 from smeltery.operators.encoders import ModelEncoder, WordEncoder
 from smeltery.operators.matches import Filters
 from smeltery.operators.word_search import search_words, with_words
@@ -113,6 +113,45 @@ def test_word_search_equals_brute_force(spark, settings, tile_rows, join_limit):
     assert "NestedLoop" not in final_plan(found)
 
 
+def test_a_large_batch_scores_each_wording_once(spark, monkeypatch):
+    texts = ["slow modem", "Modem, slow", "dead modem"]
+    stored = [(n // 2, texts[n % 3], "ab"[n % 5 % 2]) for n in range(200)] * 2
+    asked = [(n, 3, texts[n % 3], [None, "a"][n % 2]) for n in range(60)]
+    entries = with_words(frame(spark, "id INT, text STRING, state STRING", *stored), "text")
+    queries = with_words(frame(spark, f"{REQUEST}, filter_state STRING", *asked), "text")
+    one_by_one = rows(search_words(entries, queries, FILTERS))
+    scored, best_pairs = spark.sparkContext.accumulator(0), kernels.best_word_pairs
+
+    def counting(asked, stored, equal, above):
+        scored.add(len(asked) * len(stored["id"].unique()))
+        return best_pairs(asked, stored, equal, above)
+
+    monkeypatch.setattr(word_search, "best_word_pairs", counting)
+    assert rows(search_words(entries, queries, FILTERS, tile_rows=50)) == one_by_one
+    assert len(one_by_one) == 60 * 3
+    # Two wordings meet three ids of two wordings: in both states, and in one.
+    assert 0 < scored.value <= 2 * 3 * 2 * (2 + 1)
+
+
+@pytest.mark.parametrize("repeats", [1, 5001])
+def test_a_large_tile_of_common_and_rare_words_is_scored_exactly(repeats):
+    random = np.random.default_rng(7)
+    counts = random.poisson(2 / np.arange(1, 201), size=(9300, 200))
+    counts[::299, 1] += repeats
+    squares = (counts**2).sum(axis=1).astype(float)
+    words = [np.repeat(np.arange(200), row).astype(str).tolist() for row in counts]
+    texts = pa.table({"words": words, "squared_norm": squares})
+    queries = texts[:300].append_column("query_id", [range(300)]).append_column("k", [[3] * 300])
+    entries = texts[300:].append_column("id", [np.arange(9000) // 3])
+    found = pa.Table.from_batches(kernels.best_word_pairs(queries, entries, (), ()))
+
+    dots = counts[:300].astype(float) @ counts[300:].T
+    scores = (dots / np.sqrt(np.outer(squares[:300], squares[300:]))).reshape(300, -1, 3).max(2)
+    best = np.argsort(-scores.round(9), axis=1, kind="stable")[:, :3]
+    expected = [(query, 3, n, scores[query, n]) for query in range(300) for n in best[query]]
+    assert [tuple(match.values()) for match in found.to_pylist()] == expected
+
+
 @pytest.mark.parametrize("fit", [WordEncoder.fit_keywords, WordEncoder.fit_subjects])
 @pytest.mark.parametrize("other", ["the dog", "the cat"])
 def test_a_stored_encoder_gives_the_same_vectors(spark, tmp_path, fit, other):
