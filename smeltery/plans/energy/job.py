@@ -174,7 +174,10 @@ class EnergyJob:
     def release_readings(self) -> StreamingQuery:
         """Release the new and the waiting readings whose customer is known, and hold the rest."""
         valid = silver.READING_RULES.keep_valid(self.readings.read_stream())
-        return release_when_known(valid, self.customers, "customer_id", self.released, self.waiting)
+        traffic = self.readings.unread_by(self.released)
+        return release_when_known(
+            valid, self.customers, "customer_id", self.released, self.waiting, traffic
+        )
 
     def enrich(self, readings: DataFrame, traffic: DataFrame) -> StreamingQuery:
         """Append a stream of readings to silver, matched to the accounts as they are.

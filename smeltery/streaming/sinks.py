@@ -101,7 +101,7 @@ def accumulate_days(
     stored_schema = StructType([*totals.schema]).add("_batch", "long").add("_slot", "integer")
 
     def replace_partitions(rows: DataFrame, path: str, row_format: str, *columns: str) -> None:
-        writer = rows.hint("rebalance", day).write.option("partitionOverwriteMode", "dynamic")
+        writer = rows.write.option("partitionOverwriteMode", "dynamic")
         writer.save(path, row_format, "overwrite", columns)
 
     def stored(days: Sequence[date | None]) -> DataFrame:
@@ -128,7 +128,9 @@ def accumulate_days(
             # The calendar bounds the days, and so the slots too.
             if not (days := [value for (value,) in added.select(day).distinct().collect()]):
                 return
-            replace_partitions(fold(added, days, batch_id), running, "parquet", day, "_slot")
+            by_day = fold(added, days, batch_id).hint("rebalance", day)
+            replace_partitions(by_day, running, "parquet", day, "_slot")
+        # Each file of running totals holds one day, so they need no second shuffle.
         latest = stored(days).filter(F.col("_batch") == batch_id).select(*totals.columns)
         replace_partitions(present(latest), table.path, table.format, day)
 
@@ -179,13 +181,20 @@ def merge_stream(
 
 
 def release_when_known(
-    stream: DataFrame, known: Table, key: str, released: Table, waiting: SwapTable
+    stream: DataFrame,
+    known: Table,
+    key: str,
+    released: Table,
+    waiting: SwapTable,
+    traffic: DataFrame | None = None,
 ) -> StreamingQuery:
     """Pass a stream's rows on to ``released`` once ``known`` has their key, and hold the others.
 
     New rows of either side start a batch. It writes its own folder of ``released`` and then swaps
     in the rows that still wait, marked with its number. A batch that runs again before that swap
     replaces its folder, and one that runs again after it is skipped.
+
+    ``traffic`` is a batch with the stream's spread of keys, which saves a pass over the stream.
     """
     spark = released.spark
 
@@ -193,11 +202,14 @@ def release_when_known(
         if filesystem.last_number(spark, waiting.location, _BATCH_MARKER) == batch_id:
             return
         keys = known.read().select(key, F.lit(True).alias("_known")).distinct()
-        rows = lookup_join(waiting.read().unionByName(batch), keys, key, "left")
-        ready = rows.filter("_known").select(*stream.columns)
-        ready.write.save(f"{released.path}/batch-{batch_id}", released.format, "overwrite")
-        with waiting.replacing(rows.filter("_known IS NULL").select(*stream.columns)) as folder:
-            filesystem.write_line(spark, f"{folder}/{_BATCH_MARKER}{batch_id}")
+        held = waiting.read()
+        spread = held.select(key).union((batch if traffic is None else traffic).select(key))
+        with temporary_stages(spark) as stage:
+            rows = stage(lookup_join(held.unionByName(batch), keys, key, "left", spread), "marked")
+            ready = rows.filter("_known").select(*stream.columns)
+            ready.write.save(f"{released.path}/batch-{batch_id}", released.format, "overwrite")
+            with waiting.replacing(rows.filter("_known IS NULL").select(*stream.columns)) as folder:
+                filesystem.write_line(spark, f"{folder}/{_BATCH_MARKER}{batch_id}")
 
     waiting.register(stream.schema)
     released.register(stream.schema, options={"recursiveFileLookup": "true"})

@@ -89,6 +89,25 @@ def test_readings_wait_for_their_customer(spark, warehouse, tmp_path):
     assert usage == [("C1", date(2024, 3, 1), 2.0)]
 
 
+@pytest.mark.parametrize("broadcast_limit", ["10MB", "-1"])
+def test_holding_reads_each_new_reading_once(warehouse, tmp_path, settings, broadcast_limit):
+    settings("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    job = EnergyJob(warehouse, hold_unknown=True)
+    folders = readings, customers, plans = [tmp_path / name for name in ("r", "c", "p")]
+    for folder in folders:
+        folder.mkdir()
+    (customers / "1.csv").write_text(CUSTOMERS)
+    (plans / "1.csv").write_text(PLANS)
+    lines = [json.dumps({"customer_id": who, "kwh_reading": 1.0}) for who in ("C1", "C3", None)]
+    (readings / "1.json").write_text("\n".join(lines))
+    report = job.run(*map(str, folders))[job.released.name]
+    assert report.rule_counts["enriched_readings"]["checked_rows"] == 3
+    # The stream also reads the two clean customers, whose arrival wakes it.
+    assert report.input_rows == 3 + 2
+    assert column(job.enriched.read(), "customer_id") == ["C1"]
+    assert column(job.waiting.read(), "customer_id") == ["C3"]
+
+
 def test_adding_up_before_the_join_gives_the_same_usage(spark, either_dir):
     usage = queries.daily_usage(spark, either_dir)
     assert_matches_sql(usage, duckdb_sql.DAILY_CUSTOMER_USAGE, either_dir)
