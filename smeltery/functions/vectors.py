@@ -159,12 +159,15 @@ def best_vector_pairs(
     """Each query's best entries by the cosine of their ``embedding``, among those that pass."""
     entries = entries.sort_by("id")
     stored = unit_rows(entries["embedding"])
+    pairs_at_a_time = max(1, _VALUES_AT_A_TIME // stored.shape[1])
     for block in _blocks(queries, entries):
         asked = unit_rows(block["embedding"])
         scores = _without_failures(asked @ stored.T, block, entries, equal, above)
         rows, columns = _top_columns(scores, pc.max(block["k"]).as_py())
-        # Unlike a matrix product, this gives equal vectors the same score to the last bit.
-        exact = (asked[rows] * stored[columns]).sum(axis=1)
+        exact = np.empty(len(rows))
+        for some in _slices(len(rows), pairs_at_a_time):
+            # Unlike a matrix product, this gives equal vectors the same score to the last bit.
+            exact[some] = (asked[rows[some]] * stored[columns[some]]).sum(axis=1)
         yield from _pairs(block, rows, entries["id"].take(columns), exact)
 
 

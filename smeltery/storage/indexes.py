@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from smeltery.operators.columns import with_column_once
 from smeltery.operators.encoders import Encoder, WordEncoder
 from smeltery.operators.joins import lookup_join
 from smeltery.operators.matches import NO_FILTERS, Filters
@@ -113,7 +114,7 @@ class VectorIndex(_Index):
     def search(self, requests: DataFrame) -> DataFrame:
         """The nearest entries of each request that has words, by exact cosine."""
         embedding = self._encoder().encode(F.col("text"))
-        queries = requests.withColumn("embedding", embedding).dropna(subset="embedding")
+        queries = with_column_once(requests, "embedding", embedding).dropna(subset="embedding")
         matches = search_exact(self._entries().dropna(subset="embedding"), queries, self.filters)
         return matches.withColumnRenamed("id", self.key)
 

@@ -193,6 +193,41 @@ def test_a_batch_of_long_texts_is_embedded_in_little_memory(monkeypatch):
     assert embedded.equals(kernels.embed_words(texts, (), 0, 0.0, 256, None))
 
 
+def test_many_matches_per_query_are_scored_in_little_memory():
+    random = np.random.default_rng(8)
+    asked, stored = (random.normal(size=(count, 256)).astype(np.float32) for count in (100, 600))
+    queries = pa.table({"query_id": range(100), "k": [500] * 100, "embedding": list(asked)})
+    entries = pa.table({"id": range(600), "embedding": list(stored)})
+    tracemalloc.start()
+    try:
+        found = pa.Table.from_batches(kernels.best_vector_pairs(queries, entries, (), ()))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 20e6
+
+    scores = cosines(asked, stored)
+    best = np.argsort(-scores.round(9), axis=1, kind="stable")[:, :500]
+    assert found["query_id"].to_pylist() == np.repeat(range(100), 500).tolist()
+    assert found["id"].to_pylist() == best.ravel().tolist()
+    assert np.allclose(found["score"], np.take_along_axis(scores, best, 1).ravel(), 0, 1e-12)
+
+
+def test_a_search_embeds_each_request_once(spark, schema):
+    embedded = spark.sparkContext.accumulator(0)
+
+    def model(texts):
+        embedded.add(len(texts))
+        return [[len(text), 1] for text in texts]
+
+    index = VectorIndex(schema, "notes", "key", "body", encoder=ModelEncoder(lambda: model))
+    index.rebuild(frame(spark, DOCUMENT, ("a", "wrong invoice")))
+    embedded.value = 0
+    requests = frame(spark, REQUEST, (1, 1, "bill"), (2, 1, "modem"), (3, 1, "?"), (4, 1, None))
+    assert rows(index.search(requests), "query_id", "key") == [(1, "a"), (2, "a")]
+    assert embedded.value == 2
+
+
 def test_a_sync_embeds_only_changes_and_equals_a_rebuild(spark, schema, tmp_path):
     calls = tmp_path / "calls"
 
